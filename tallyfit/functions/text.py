@@ -1,7 +1,6 @@
-"""Cutting text into terms and counting them within a row."""
+"""Cutting text into terms."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,28 +31,7 @@ def unicode_terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_UNICODE_WORD), "")
 
 
-def term_counts(terms: Column) -> Column:
-    """An array of ``(term, term_freq)`` for the distinct terms of one document.
-
-    Sorting puts equal terms side by side, and the length of each run is its count. That takes
-    n log n steps within the row, where grouping by document and term would shuffle the whole corpus.
-    """
-
-    def count_runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-        return _evaluate_once(F.array_compact(ends), lambda run_ends: _runs(ordered, run_ends))
-
-    return _evaluate_once(F.sort_array(terms), count_runs)
-
-
-def _runs(ordered: Column, ends: Column) -> Column:
-    def run(end: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-        return F.struct(ordered[start].alias("term"), (end - start).cast("bigint").alias("term_freq"))
-
-    return F.transform(ends, run)
-
-
-def _evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Bind ``value`` to a lambda variable. Used directly, it would be recomputed for every element."""
-    return F.transform(F.array(value), body)[0]
+def run_borders(ordered: Column) -> Column:
+    """The positions, from 0, at which the runs of equal terms in a sorted array begin or end."""
+    positions = F.sequence(F.lit(0), F.array_size(ordered))
+    return F.filter(positions, lambda i: ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i)))

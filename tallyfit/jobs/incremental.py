@@ -14,6 +14,7 @@ from tallyfit.operators.moments import STATE_COLUMNS, merge_summaries, merge_var
 from tallyfit.operators.ranking import greatest_row
 from tallyfit.operators.tfidf import distinct_terms
 from tallyfit.sources.batch_table import BatchTable
+from tallyfit.sources.scratch import checkpointed
 
 
 class CurrentListings:
@@ -103,7 +104,7 @@ class RunningMarketMoments:
         if self.table.has(batch):
             return
         dated = states.withColumn("through_day", day_of(F.col("emitted_at"))).dropna(subset="through_day")
-        arrived = merge_variances(dated, self.KEYS)
+        arrived = checkpointed(merge_variances(dated, self.KEYS))
         touched = arrived.groupBy("market").agg(F.min("through_day").alias("first_changed"))
         known = self.table.read(keys=touched.select("market")).select(*self.KEYS, *STATE_COLUMNS)
         daily = merge_summaries(known.unionByName(arrived), self.KEYS)

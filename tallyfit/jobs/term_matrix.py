@@ -1,14 +1,14 @@
 """From a CSV of texts to a wide document-by-term matrix of ``tf / df`` scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ascii_terms
-from tallyfit.operators.tfidf import score_vectors, top_vocabulary
+from tallyfit.operators.tfidf import Vocabulary
 from tallyfit.sources.csv_files import read_csv
 from tallyfit.sources.schemas import column_type
 from tallyfit.sources.scratch import checkpointed
-from tallyfit.sources.tables import local_table, spread
+from tallyfit.sources.tables import spread
 
 # Beyond this many columns, sparse vectors serve better than a table.
 MAX_TERM_COLUMNS = 10_000
@@ -23,16 +23,16 @@ def term_matrix(corpus: DataFrame, key: str, n_terms: int) -> DataFrame:
     A key that is named like one of the terms, such as ``id``, is renamed to ``doc_id``.
     """
     if not 0 < n_terms <= MAX_TERM_COLUMNS:
-        raise ValueError(f"a matrix has 1 to {MAX_TERM_COLUMNS} terms; use score_vectors for more")
-    vocabulary = top_vocabulary(corpus, n_terms)
-    entries = sorted(vocabulary.collect())
-    vectors = score_vectors(corpus.select(key, "terms"), local_table(corpus.sparkSession, entries, vocabulary.schema))
-
+        raise ValueError(f"a matrix has 1 to {MAX_TERM_COLUMNS} terms; use sparse vectors for more")
+    vocabulary = Vocabulary.of(corpus, n_terms)
     # Rows are sorted while still sparse. The checkpoint spares the sort's sampling pass from tokenising.
-    ordered = checkpointed(vectors).orderBy(key).withColumn("_row", F.map_from_arrays("term_numbers", "scores"))
-    cells = [F.coalesce(F.col("_row")[entry.term_number], F.lit(0.0)).alias(entry.term) for entry in entries]
-    clashes = key.lower() in {entry.term for entry in entries}
-    return ordered.select(F.col(key).alias(FALLBACK_KEY if clashes else key), *cells)
+    vectors = checkpointed(vocabulary.score_vectors(corpus.select(key, "terms"))).orderBy(key)
+    cells = [_cell(number).alias(term) for number, term in enumerate(vocabulary.terms)]
+    return vectors.select(F.col(key).alias(FALLBACK_KEY if key.lower() in vocabulary.terms else key), *cells)
+
+
+def _cell(term_number: int) -> Column:
+    return F.coalesce(F.get("scores", F.array_position("term_numbers", term_number) - 1), F.lit(0.0))
 
 
 def write_term_matrix(

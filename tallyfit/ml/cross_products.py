@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.ml.partial_sums import sum_over_batches
+from tallyfit.ml.partial_sums import sound_rows, sum_over_batches, value_positions
 
 # Up to here the sums stay within the 100 fields for which Spark generates code.
 MAX_NATIVE_WIDTH = 11
@@ -131,14 +131,13 @@ def _add_squared_residuals(models: np.ndarray, sums: np.ndarray, batch: pa.Recor
 
 def _dense_blocks(batch: pa.RecordBatch, width: int) -> dict[int, np.ndarray]:
     """The batch's sound rows as one matrix of ``(1, x, y)`` per group."""
-    if batch["label"].null_count:
-        batch = batch.filter(batch["label"].is_valid())
+    batch = sound_rows(batch)
     values = batch["values"].flatten().to_numpy()
     block = np.zeros((batch.num_rows, width + 2))
     block[:, 0], block[:, -1] = 1.0, batch["label"].to_numpy()
     if "indices" in batch.schema.names:
         row_of_value = pc.list_parent_indices(batch["values"]).to_numpy()
-        block[row_of_value, batch["indices"].flatten().to_numpy() + 1] = values
+        block[row_of_value, value_positions(batch) + 1] = values
     else:
         block[:, 1:-1] = values.reshape(batch.num_rows, width)
     groups = batch["group"].to_numpy()

@@ -7,11 +7,8 @@ import math
 from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tallyfit.errors import DivergedError
-from tallyfit.functions.numbers import number_array
 
 
 class Schedule(NamedTuple):
@@ -82,15 +79,12 @@ def descend(
     return Descent(weights, schedule.n_steps, False)
 
 
-def descend_in_row(products: Column, width: int, schedule: Schedule) -> Column:
-    """The same descent as an expression over a column of ``product_sums``, for training many models at once."""
-    positions = range(width + 1)
-
-    def step(weights: Column, _: Column) -> Column:
-        slopes = [
-            sum((products[i][j] * weights[j] for j in positions), -products[i][width + 1]) / products[0][0]
-            for i in positions
-        ]
-        return F.array(*[weights[i] - schedule.rate * slopes[i] for i in positions])
-
-    return F.aggregate(F.array_repeat(F.lit(0), schedule.n_steps), number_array([0.0] * (width + 1)), step)
+def descend_together(products: np.ndarray, schedule: Schedule) -> np.ndarray:
+    """The same descent for a stack of ``CrossProducts`` matrices at once; diverged rows are not finite."""
+    means = products / products[:, :1, :1]
+    squares, targets = means[:, :-1, :-1], means[:, :-1, -1]
+    weights = np.zeros_like(targets)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for _ in range(schedule.n_steps):
+            weights -= schedule.rate * (np.einsum("nij,nj->ni", squares, weights) - targets)
+    return weights

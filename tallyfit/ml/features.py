@@ -16,11 +16,15 @@ from tallyfit.sources.schemas import column_type, require_numeric
 
 @dataclass(frozen=True)
 class Features:
-    """A numeric array, an ML vector or a ``sparse_vector`` struct. Only arrays have no ``indices``."""
+    """The parts of a numeric array, an ML vector or a ``sparse_vector`` struct.
+
+    Arrays have no ``indices`` column, and in the dense rows of an ML vector column it is null.
+    """
 
     size: Column
     values: Column
     indices: Column | None = None
+    has_bad_positions: Column | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, name: str) -> "Features":
@@ -29,12 +33,11 @@ class Features:
         column = F.col(name)
         if isinstance(kind, ArrayType):
             return cls(F.array_size(column), column.cast("array<double>"))
-        if isinstance(kind, StructType):
-            return cls(column["size"], column["values"].cast("array<double>"), column["indices"].cast("array<int>"))
-        parts = F.unwrap_udt(column)
-        n_values = F.array_size(parts["values"])
-        every_position = F.slice(F.sequence(F.lit(0), n_values), F.lit(1), n_values)
-        return cls(F.coalesce(parts["size"], n_values), parts["values"], F.coalesce(parts["indices"], every_position))
+        if isinstance(kind, VectorUDT):
+            parts = F.unwrap_udt(column)
+            return cls(F.coalesce(parts["size"], F.array_size(parts["values"])), parts["values"], parts["indices"])
+        values, indices = column["values"].cast("array<double>"), column["indices"].cast("array<int>")
+        return cls(column["size"], values, indices, ~_are_sound_positions(indices, values, column["size"]))
 
     def flaw(self, width: int | None) -> Column:
         """The first reason why the vector cannot be used as one of ``width`` features; null if it can."""
@@ -43,20 +46,23 @@ class Features:
             .when(~self.size.eqNullSafe(width), "wrong_length")
             .when(~all_finite(self.values), "bad_feature")
         )
-        return flaw if self.indices is None else flaw.when(~self._has_sound_positions(), "bad_position")
+        return flaw if self.has_bad_positions is None else flaw.when(self.has_bad_positions, "bad_position")
 
     def score(self, weights: Sequence[float]) -> Column:
         """The prediction of a linear model whose ``weights`` begin with the intercept."""
-        if self.indices is None:
-            return float(weights[0]) + weighted_sum(self.values, weights[1:])
-        return float(weights[0]) + sparse_weighted_sum(self.indices, self.values, weights[1:])
-
-    def _has_sound_positions(self) -> Column:
-        indices = self.indices
-        rising = indices == F.array_distinct(F.sort_array(indices))
-        in_range = (F.get(indices, 0) >= 0) & (F.array_max(indices) < self.size)
-        sound = (F.array_size(indices) == F.array_size(self.values)) & ((F.size(indices) == 0) | rising & in_range)
-        return sound.eqNullSafe(True)
+        product = weighted_sum(self.values, weights[1:])
+        if self.indices is not None:
+            sparse_product = sparse_weighted_sum(self.indices, self.values, weights[1:])
+            product = F.when(self.indices.isNull(), product).otherwise(sparse_product)
+        return float(weights[0]) + product
+
+
+def _are_sound_positions(indices: Column, values: Column, size: Column) -> Column:
+    """Whether there is one position per value and they rise strictly within the vector's size."""
+    rising = indices == F.array_distinct(F.sort_array(indices))
+    in_range = (F.get(indices, 0) >= 0) & (F.array_max(indices) < size)
+    paired = F.array_size(indices) == F.array_size(values)
+    return (paired & ((F.size(indices) == 0) | (rising & in_range))).eqNullSafe(True)
 
 
 def require_features(schema: StructType, name: str) -> DataType:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.vectors import all_finite
 from tallyfit.ml.cross_products import product_sums
-from tallyfit.ml.descent import Schedule, descend_in_row
+from tallyfit.ml.descent import Schedule, descend_together
 from tallyfit.ml.features import usable_rows
 
 
@@ -29,11 +30,16 @@ def running_products(periods: DataFrame, period: str, width: int) -> DataFrame:
 
 def fit_each(groups: DataFrame, width: int, schedule: Schedule) -> DataFrame:
     """Replace each row's ``products`` by ``n_rows`` and fitted ``weights``, null where descent diverged."""
-    products = F.col("products")
-    fitted = groups.withColumns(
-        {"n_rows": products[0][0].cast("bigint"), "weights": descend_in_row(products, width, schedule)}
-    )
-    return fitted.withColumn("weights", F.when(all_finite(F.col("weights")), F.col("weights"))).drop("products")
+
+    @F.arrow_udf("array<double>")
+    def fit(products: pa.Array) -> pa.Array:
+        matrices = products.flatten().flatten().to_numpy().reshape(-1, width + 2, width + 2)
+        weights = descend_together(matrices, schedule)
+        offsets = np.arange(0, weights.size + 1, width + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, weights.ravel(), mask=pa.array(~np.isfinite(weights).all(axis=1)))
+
+    n_rows = F.col("products")[0][0].cast("bigint")
+    return groups.withColumns({"n_rows": n_rows, "weights": fit("products")}).drop("products")
 
 
 def unpack_weights(models: DataFrame, width: int) -> DataFrame:

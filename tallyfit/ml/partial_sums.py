@@ -1,4 +1,4 @@
-"""Summing a fixed-size array over all rows of a table."""
+"""Summing a fixed-size array over all training rows, an Arrow batch at a time."""
 
 from collections.abc import Callable, Iterator
 
@@ -29,3 +29,18 @@ def sum_over_batches(frame: DataFrame, size: int, add_batch: AddBatch) -> np.nda
     total = np.zeros(size)
     total[summed["slot"].to_numpy()] = summed["amount"].to_numpy()
     return total
+
+
+def sound_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of a batch of ``training_rows`` that have no flaw."""
+    return batch.filter(batch["label"].is_valid()) if batch["label"].null_count else batch
+
+
+def value_positions(batch: pa.RecordBatch) -> np.ndarray:
+    """For each of the batch's flattened feature values, its position in its own vector."""
+    lengths = batch["values"].value_lengths().to_numpy()
+    positions = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+    if "indices" in batch.schema.names:
+        is_sparse = batch["indices"].is_valid().to_numpy(zero_copy_only=False)
+        positions[np.repeat(is_sparse, lengths)] = batch["indices"].flatten().to_numpy()
+    return positions

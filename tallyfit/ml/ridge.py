@@ -5,14 +5,14 @@ pass for a small vocabulary, and by L-BFGS for wide vectors. Both functions take
 the flag ``is_train``, learn from the flagged rows alone, and add ``pred`` to all rows.
 """
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyfit.operators.tfidf import top_vocabulary
+from tallyfit.operators.tfidf import Vocabulary
 from tallyfit.sources.scratch import checkpointed, stored
 
 MAX_ITERATIONS = 25
@@ -25,16 +25,15 @@ def predict_from_terms(
 
     With ``unit_length``, each row's counts are scaled to length 1, so that long documents do not dominate.
     """
-    training = corpus.where("is_train")
-    vocabulary = [row.term for row in sorted(top_vocabulary(training, vocabulary_size).collect())]
-    if not vocabulary:
+    vocabulary = Vocabulary.of(corpus.where("is_train"), vocabulary_size)
+    if not vocabulary.terms:
         return _predict_mean(corpus.drop("terms"))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts" if unit_length else "features")
-    vectors = counter.transform(corpus.withColumn("terms", F.coalesce("terms", F.array())))
+    vectors = vocabulary.count_vectors(corpus)
     if unit_length:
-        vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectors)
-    return _fit_and_predict(checkpointed(vectors.drop("terms", "counts")), penalty)
+        vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectors).drop("counts")
+    else:
+        vectors = vectors.withColumnRenamed("counts", "features")
+    return _fit_and_predict(checkpointed(vectors), penalty)
 
 
 def predict_from_sparse(points: DataFrame, features: str, penalty: float = 0.3) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.ml.partial_sums import sum_over_batches
+from tallyfit.ml.partial_sums import sound_rows, sum_over_batches, value_positions
 
 # Every task holds the weights and one gradient, which is 128 MB each at this width.
 MAX_WIDTH = 2**24
@@ -38,7 +38,7 @@ def packed(rows: DataFrame, width: int) -> Iterator[WideRows]:
     """Cache ``training_rows`` as blocks while training lasts. Lost blocks are rebuilt from the source."""
     if width > MAX_WIDTH:
         raise ValueError(f"{width} features exceed the supported {MAX_WIDTH}")
-    blocks = rows.mapInArrow(partial(_pack, width), _BLOCK_SCHEMA).persist()
+    blocks = rows.mapInArrow(_pack, _BLOCK_SCHEMA).persist()
     try:
         n_rows, n_flawed = blocks.agg(F.sum("n_rows"), F.sum("n_flawed")).first()
         yield WideRows(blocks, width, n_rows or 0, n_flawed or 0)
@@ -46,13 +46,12 @@ def packed(rows: DataFrame, width: int) -> Iterator[WideRows]:
         blocks.unpersist()
 
 
-def _pack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sound = batch.filter(batch["label"].is_valid())
-        is_sparse = "indices" in batch.schema.names
+        sound = sound_rows(batch)
         arrays = {
             "lengths": sound["values"].value_lengths(),
-            "indices": sound["indices"].flatten() if is_sparse else np.tile(np.arange(width), sound.num_rows),
+            "indices": value_positions(sound),
             "values": sound["values"].flatten(),
             "labels": sound["label"],
         }

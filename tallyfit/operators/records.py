@@ -129,10 +129,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     is_data = F.col("reason").isNull() & ~F.col("repeats_header")
     cells = read_records(lines).select("file_id", F.posexplode(F.when(is_data, F.col("fields"))))
+    value = F.col("value")
     observed = (
         cells.withColumn("value", field_value(F.col("col")))
+        .withColumn("integer", F.when(value.rlike(r"\A[+-]?\d++\z"), value.try_cast("bigint")))
         .groupBy("file_id", "pos")
-        .agg(F.count("value").alias("n_values"), F.max(_type_number(F.col("value"))).alias("type_number"))
+        .agg(F.count("value").alias("n_values"), F.max(_type_number(value, F.col("integer"))).alias("type_number"))
     )
     declared = file_headers(lines).select(
         "file_id", F.posexplode(header_names(F.col("header"))).alias("pos", "column_name")
@@ -147,12 +149,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _type_number(value: Column) -> Column:
+def _type_number(value: Column, integer: Column) -> Column:
     """The index in ``COLUMN_TYPES`` of the narrowest type for one value; null for null."""
-    narrowest_number = (
-        F.when(value.try_cast("int").isNotNull(), COLUMN_TYPES.index("int"))
-        .when(value.try_cast("bigint").isNotNull(), COLUMN_TYPES.index("bigint"))
-        .otherwise(COLUMN_TYPES.index("double"))
+    return (
+        F.when(integer.between(-(2**31), 2**31 - 1), COLUMN_TYPES.index("int"))
+        .when(integer.isNotNull(), COLUMN_TYPES.index("bigint"))
+        .when(value.rlike(r"\A[+-]?\d++(?:\.\d++)?\z"), COLUMN_TYPES.index("double"))
+        .when(value.isNotNull(), COLUMN_TYPES.index("string"))
     )
-    is_number = value.rlike(r"\A[+-]?\d++(?:\.\d++)?\z")
-    return F.when(is_number, narrowest_number).when(value.isNotNull(), COLUMN_TYPES.index("string"))

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import number_array, rounded_ratio, significant
-from tallyfit.functions.text import term_counts
+from tallyfit.functions.text import run_borders
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
 from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.ranking import top_k, top_k_per_group
-from tallyfit.sources.scratch import checkpointed
+from tallyfit.sources.scratch import stored
+from tallyfit.sources.tables import local_table
 
 SCORE_DECIMALS = 7
 RANKING_DIGITS = 9
@@ -37,8 +38,20 @@ def distinct_terms(corpus: DataFrame) -> DataFrame:
 
 
 def term_frequencies(corpus: DataFrame) -> DataFrame:
-    """One row per document and distinct ``term``, with its occurrences ``term_freq``."""
-    return corpus.select("*", F.inline(term_counts(F.col("terms")))).drop("terms")
+    """One row per document and distinct ``term``, with its occurrences ``term_freq``.
+
+    Sorting a document's terms puts equal ones side by side, and the length of each run is its count.
+    That stays within the row, where grouping by document and term would shuffle the whole corpus.
+    """
+    n_runs = F.greatest(F.array_size("_borders") - 1, F.lit(0))
+    runs = F.arrays_zip(F.slice("_borders", F.lit(1), n_runs), F.slice("_borders", F.lit(2), n_runs))
+    term, length = F.col("_ordered")[F.col("_start")], F.col("_end") - F.col("_start")
+    return (
+        corpus.withColumn("_ordered", F.sort_array("terms"))
+        .withColumn("_borders", run_borders(F.col("_ordered")))
+        .select("*", F.inline(runs).alias("_start", "_end"))
+        .select(*_other_columns(corpus), term.alias("term"), length.cast("bigint").alias("term_freq"))
+    )
 
 
 def document_frequencies(corpus: DataFrame) -> DataFrame:
@@ -48,8 +61,13 @@ def document_frequencies(corpus: DataFrame) -> DataFrame:
 
 def rank_terms(corpus: DataFrame) -> DataFrame:
     """All terms as ``(term, place, doc_freq, occurrences)``, the most widespread at place 1."""
-    totals = term_frequencies(corpus).groupBy("term").agg(
-        F.count("*").alias("doc_freq"), F.sum("term_freq").alias("occurrences")
+    # Each term is seen once for its document and once more per occurrence, so one sum yields both counts.
+    both_lists = F.posexplode(F.array(F.array_distinct("terms"), "terms")).alias("is_occurrence", "terms")
+    occurrences = F.sum("is_occurrence")
+    totals = (
+        tokens(corpus.select(both_lists))
+        .groupBy("term")
+        .agg((F.count("*") - occurrences).alias("doc_freq"), occurrences.alias("occurrences"))
     )
     return number_rows(totals, _most_widespread(), "place").select("term", "place", "doc_freq", "occurrences")
 
@@ -64,34 +82,71 @@ def top_vocabulary(corpus: DataFrame, size: int) -> DataFrame:
     return ranked.select((F.col("place") - 1).cast("int").alias("term_number"), "term", "doc_freq")
 
 
-def score_terms(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and vocabulary term in it, with ``term_freq``, ``doc_freq`` and ``tf_idf``."""
-    matched = join_lookup(term_frequencies(corpus), vocabulary, ["term"], matches="doc_freq")
-    return matched.withColumn("tf_idf", _score(F.col("term_freq"), F.col("doc_freq")))
-
-
-def score_vectors(corpus: DataFrame, vocabulary: DataFrame, max_local_terms: int = MAX_LOCAL_TERMS) -> DataFrame:
-    """One sparse row per document that holds a vocabulary term: ascending ``term_numbers`` and ``scores``.
+class Vocabulary:
+    """Scores documents against the rows of ``top_vocabulary``, freshly computed or saved earlier.
 
-    A vocabulary of up to ``max_local_terms`` is looked up in place. A larger one is joined, and the
-    scores are gathered by the corpus's other columns, which must identify the document.
+    Up to ``max_local_terms`` terms are sent to every executor and counted in place. A larger vocabulary
+    stays distributed and is joined.
     """
-    keys = [name for name in corpus.columns if name != "terms"]
-    known = sorted(vocabulary.select("term_number", "term", "doc_freq").take(max_local_terms + 1))
-    if not 0 < len(known) <= max_local_terms:
-        entries = F.sort_array(F.collect_list(F.struct("term_number", "tf_idf"))).alias("entries")
-        gathered = score_terms(corpus, vocabulary).groupBy(*keys).agg(entries)
-        return gathered.select(*keys, "entries.term_number", "entries.tf_idf").toDF(*keys, "term_numbers", "scores")
-
-    counter = CountVectorizerModel.from_vocabulary([row.term for row in known], "terms", "counts")
-    counted = counter.transform(corpus.withColumn("terms", _terms()))
-    doc_freqs = number_array([row.doc_freq for row in known], "bigint")
-    # Exploding zero or one vectors drops empty documents. A filter would tokenise every text again.
-    filled = F.filter(F.array(F.unwrap_udt("counts")), lambda counts: F.size(counts["indices"]) > 0)
-    scores = F.zip_with("indices", "values", lambda number, count: _score(count, doc_freqs[number]))
-    return counted.select(*keys, F.inline(filled)).select(
-        *keys, F.col("indices").alias("term_numbers"), scores.alias("scores")
-    )
+
+    def __init__(self, table: DataFrame, max_local_terms: int = MAX_LOCAL_TERMS):
+        self._table = table.select("term_number", "term", "doc_freq")
+        self._entries = sorted(self._table.take(max_local_terms + 1))
+        self._is_local = len(self._entries) <= max_local_terms
+        if self._is_local:
+            self._table = local_table(table.sparkSession, self._entries, self._table.schema)
+
+    @classmethod
+    def of(cls, corpus: DataFrame, size: int) -> "Vocabulary":
+        """The ``size`` most widespread terms of a corpus."""
+        return cls(top_vocabulary(corpus, size))
+
+    @property
+    def terms(self) -> list[str]:
+        """The terms in the order of their numbers."""
+        if not self._is_local:
+            raise ValueError("this vocabulary is too large to list")
+        return [entry.term for entry in self._entries]
+
+    def count_vectors(self, corpus: DataFrame) -> DataFrame:
+        """Replace ``terms`` by ``counts``, a sparse ML vector. The vocabulary must be local and not empty."""
+        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="counts")
+        return counter.transform(corpus.withColumn("terms", _terms())).drop("terms")
+
+    def score_terms(self, corpus: DataFrame) -> DataFrame:
+        """One row per document and vocabulary ``term`` in it, with ``term_freq``, ``doc_freq`` and ``tf_idf``."""
+        return self._scored(corpus).select(*_other_columns(corpus), "term", "term_freq", "doc_freq", "tf_idf")
+
+    def score_vectors(self, corpus: DataFrame) -> DataFrame:
+        """One sparse row per document that holds a vocabulary term: rising ``term_numbers`` and ``scores``.
+
+        The corpus's other columns must identify the document.
+        """
+        keys = _other_columns(corpus)
+        if not self._counts_in_place():
+            entries = F.sort_array(F.collect_list(F.struct("term_number", "tf_idf")))
+            gathered = entries["term_number"].alias("term_numbers"), entries["tf_idf"].alias("scores")
+            return self._scored(corpus).groupBy(*keys).agg(*gathered)
+
+        # Exploding zero or one vectors drops empty documents. A filter would tokenise every text again.
+        filled = F.filter(F.array(F.unwrap_udt("counts")), lambda counts: F.size(counts["indices"]) > 0)
+        doc_freqs = number_array([entry.doc_freq for entry in self._entries], "bigint")
+        scores = F.zip_with("indices", "values", lambda number, count: _score(count, doc_freqs[number]))
+        vectors = self.count_vectors(corpus).select(*keys, F.inline(filled))
+        return vectors.select(*keys, F.col("indices").alias("term_numbers"), scores.alias("scores"))
+
+    def _counts_in_place(self) -> bool:
+        return self._is_local and bool(self._entries)
+
+    def _scored(self, corpus: DataFrame) -> DataFrame:
+        if self._counts_in_place():
+            counts = F.unwrap_udt("counts")
+            entries = F.inline(F.arrays_zip(counts["indices"], counts["values"].cast("array<bigint>")))
+            counted = self.count_vectors(corpus).select("*", entries.alias("term_number", "term_freq"))
+            matched = counted.join(F.broadcast(self._table), "term_number")
+        else:
+            matched = join_lookup(term_frequencies(corpus), self._table, ["term"], matches="doc_freq")
+        return matched.withColumn("tf_idf", _score(F.col("term_freq"), F.col("doc_freq")))
 
 
 def log_tfidf(corpus: DataFrame) -> DataFrame:
@@ -110,7 +165,7 @@ def distinctive_terms(corpus: DataFrame, group: str, k: int, vocabulary_size: in
     ``vocabulary_size``, only that many of the most widespread terms compete. A huge group is no burden,
     since its counts are spread over tasks by term.
     """
-    counts = checkpointed(tokens(corpus).groupBy(group, "term").agg(F.count("*").alias("term_freq")))
+    counts = stored(tokens(corpus).groupBy(group, "term").agg(F.count("*").alias("term_freq")))
     vocabulary = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
     if vocabulary_size is not None:
         vocabulary = vocabulary.orderBy(*_most_widespread()).limit(vocabulary_size)
@@ -127,7 +182,7 @@ def search(corpus: DataFrame, key: str, phrases: DataFrame, k: int) -> DataFrame
     """
     wanted = broadcast_if_small(distinct_terms(phrases).distinct())
     hits = tokens(corpus).join(wanted, "term", "left_semi")
-    counts = checkpointed(hits.groupBy(key, "term").agg(F.count("*").alias("term_freq")))
+    counts = stored(hits.groupBy(key, "term").agg(F.count("*").alias("term_freq")))
     frequencies = counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
     scores = (
         join_lookup(counts, frequencies, ["term"], matches="doc_freq")
@@ -138,6 +193,10 @@ def search(corpus: DataFrame, key: str, phrases: DataFrame, k: int) -> DataFrame
     return top_k_per_group(scores, ["phrase"], [significant(F.col("score"), RANKING_DIGITS).desc(), key], k)
 
 
+def _other_columns(corpus: DataFrame) -> list[str]:
+    return [name for name in corpus.columns if name != "terms"]
+
+
 def _terms() -> Column:
     """The terms, none for null. Exploding the bare column would make Spark tokenise again in a filter."""
     return F.coalesce("terms", F.array().cast("array<string>"))

@@ -228,7 +228,7 @@ def hotel_rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_scores_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each widespread term's summed ``tf / df`` per rating, which shows the ratings that it goes with."""
     corpus = review_corpus(spark, data_dir, "rating")
-    scores = tfidf.score_terms(corpus, tfidf.top_vocabulary(corpus, VOCABULARY_SIZE))
+    scores = tfidf.Vocabulary.of(corpus, VOCABULARY_SIZE).score_terms(corpus)
     return _rating_columns(scores.groupBy("term").pivot("rating", RATINGS).sum("tf_idf"))
 
 
@@ -240,7 +240,7 @@ def _rating_columns(pivoted: DataFrame) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews of each hotel use each of the widespread terms, beside the term's overall count."""
     corpus = review_corpus(spark, data_dir, "hotel_id")
-    matched = tfidf.score_terms(corpus, tfidf.top_vocabulary(corpus, VOCABULARY_SIZE))
+    matched = tfidf.Vocabulary.of(corpus, VOCABULARY_SIZE).score_terms(corpus)
     return matched.groupBy("hotel_id", "term", "doc_freq").agg(F.count("*").alias("n_reviews"))
 
 

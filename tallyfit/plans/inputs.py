@@ -15,7 +15,6 @@ POINT_WIDTH = 3
 EMBEDDING_WIDTH = 64
 SPARSE_WIDTH = 65_536
 VOCABULARY_SIZE = 100
-N_BATCHES = 3
 
 
 def plays() -> Column:

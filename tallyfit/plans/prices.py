@@ -15,11 +15,11 @@ from tallyfit.operators.moments import (
     with_total,
 )
 from tallyfit.operators.sketches import approx_percentiles
-from tallyfit.plans.inputs import N_BATCHES, distinct_updates, market_states
+from tallyfit.plans.inputs import distinct_updates, market_states
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.state_files import read_states, write_states
 from tallyfit.sources.tables import read_table
-from tallyfit.streaming.replay import arrival_batches
+from tallyfit.streaming.replay import apply_in_batches
 
 OUTLIER_DEVIATIONS = 3
 PERCENTS = (25, 50, 75, 90, 99)
@@ -63,17 +63,14 @@ def merge_variance_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_states_running_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cumulative moments per market and day, after the states have arrived in batches."""
     table = RunningMarketMoments(spark, scratch_folder(spark, "market-moments"))
-    for number, batch in enumerate(arrival_batches(market_states(spark, data_dir), "state_id", N_BATCHES)):
-        table.apply(batch, f"batch-{number}")
+    apply_in_batches(table.apply, market_states(spark, data_dir), "state_id")
     return name_moments(table.read(), "price")
 
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of listings on offer, after the feed has been applied in batches."""
     listings = CurrentListings(spark, scratch_folder(spark, "current-listings"))
-    updates = read_table(spark, data_dir, "listing_updates")
-    for number, batch in enumerate(arrival_batches(updates, "update_id", N_BATCHES)):
-        listings.apply(batch, f"batch-{number}")
+    apply_in_batches(listings.apply, read_table(spark, data_dir, "listing_updates"), "update_id")
     return listings.read()
 
 

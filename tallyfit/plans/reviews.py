@@ -11,11 +11,11 @@ from tallyfit.jobs.term_matrix import write_term_matrix
 from tallyfit.operators import tfidf
 from tallyfit.operators.moments import moments, name_moments
 from tallyfit.operators.sketches import running_distinct, term_sketches, widespread_terms
-from tallyfit.plans.inputs import N_BATCHES, VOCABULARY_SIZE, review_corpus, valid_rating
+from tallyfit.plans.inputs import VOCABULARY_SIZE, review_corpus, valid_rating
 from tallyfit.sources.csv_files import write_csv
 from tallyfit.sources.scratch import scratch_folder, stored
 from tallyfit.sources.tables import local_table, read_table, spread
-from tallyfit.streaming.replay import arrival_batches
+from tallyfit.streaming.replay import apply_in_batches
 
 SPARSE_VOCABULARY_SIZE = 10_000
 SEARCH_PHRASES = ("Clean, quiet room", "rude staff", "pool VIEW pool")
@@ -44,7 +44,7 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tf / df`` scores of the 100 most widespread terms, one row per review and term."""
     corpus = review_corpus(spark, data_dir, "review_id")
-    return tfidf.score_terms(corpus, tfidf.top_vocabulary(corpus, VOCABULARY_SIZE).drop("term_number"))
+    return tfidf.Vocabulary.of(corpus, VOCABULARY_SIZE).score_terms(corpus)
 
 
 def tfidf_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def tfidf_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of sparse ``tf / df`` vectors over a stored vocabulary of 10,000 terms."""
     corpus = review_corpus(spark, data_dir, "review_id")
     vocabulary = stored(tfidf.top_vocabulary(corpus, SPARSE_VOCABULARY_SIZE))
-    return stored(tfidf.score_vectors(corpus, vocabulary))
+    return stored(tfidf.Vocabulary(vocabulary).score_vectors(corpus))
 
 
 def tfidf_log_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,7 @@ def term_rating_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored document frequencies of all terms, after the reviews have arrived in batches."""
     terms = TermTable(spark, scratch_folder(spark, "terms"))
-    for number, batch in enumerate(arrival_batches(read_table(spark, data_dir, "reviews"), "review_id", N_BATCHES)):
-        terms.apply(spread(batch), f"batch-{number}")
+    apply_in_batches(terms.apply, spread(read_table(spark, data_dir, "reviews")), "review_id")
     return terms.read()
 
 

@@ -85,9 +85,9 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model("held_out int, row_id bigint, set_name string, label double")
 def export_fold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every fold's training and validation set to its own folder and list what they hold."""
-    folder = f"{scratch_folder(spark, 'folds')}/sets"
-    written = folds.write_fold_sets(_folded_students(spark, data_dir), N_FOLDS, folder)
-    return written.select("held_out", KEY, "set_name", "label")
+    folded = folds.cut_folds(read_table(spark, data_dir, "students_train").dropna(), KEY, N_FOLDS)
+    written = folds.write_fold_sets(folded, N_FOLDS, f"{scratch_folder(spark, 'folds')}/sets")
+    return written.select("held_out", KEY, "set_name", F.col("dalc").cast("double").alias("label"))
 
 
 @empty_without_model(FOLDED_SCHEMA)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
-from tallyfit.operators.ordering import preceding_totals
+from tallyfit.operators.ordering import BLOCK_BITS, preceding_totals
+from tallyfit.session import session_settings
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
 
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 
 FromHeader = Callable[[Column], Mapping[str, Column]]
 
-SEGMENT_BYTES = 128 * 1024**2
+SEGMENT_BYTES = 32 * 1024**2
 SMALL_FILE_BYTES = 8 * 1024**2
 SEGMENT_MARK = ".segment-"
 BYTE_ORDER_MARK = "\ufeff"
@@ -61,18 +62,21 @@ def _write_files(lines: DataFrame, segment_bytes: int, folder: str) -> None:
 
 
 def _split_large_files(lines: DataFrame, segment_bytes: int) -> DataFrame:
-    """Append a segment number to the ``file_id`` of lines whose file exceeds ``segment_bytes``."""
-    size = F.octet_length("line").cast("bigint") + 1
-    sizes = lines.groupBy("file_id").agg(F.sum(size).alias("size"))
-    large = broadcast_if_small(sizes.where(F.col("size") > segment_bytes).select("file_id"))
+    """Append a segment number to the ``file_id`` of lines whose file exceeds ``segment_bytes``.
+
+    Segments are cut between blocks of line ids, so only the blocks' sizes have to be added up in order.
+    """
+    blocked = lines.withColumn("block", F.shiftright("line_id", BLOCK_BITS[0]))
+    blocks = checkpointed(blocked.groupBy("file_id", "block").agg(F.sum(F.octet_length("line") + 1).alias("size")))
+    large = blocks.groupBy("file_id").agg(F.sum("size").alias("total")).where(F.col("total") > segment_bytes)
     if large.isEmpty():
         return lines
 
-    placed = preceding_totals(lines.join(large, "file_id", "left_semi"), "file_id", "line_id", {"offset": size})
-    segment = F.floor(F.col("offset") / segment_bytes) + 1
-    segments = placed.withColumn("file_id", F.format_string(f"%s{SEGMENT_MARK}%06d", "file_id", segment))
-    whole = lines.join(large, "file_id", "left_anti").withColumn("file_id", F.col("file_id").cast("string"))
-    return whole.unionByName(segments.drop("offset"))
+    placed = preceding_totals(blocks.join(large, "file_id"), "file_id", "block", {"offset": F.col("size")})
+    name = F.format_string(f"%s{SEGMENT_MARK}%06d", "file_id", F.floor(F.col("offset") / segment_bytes) + 1)
+    segments = broadcast_if_small(placed.select("file_id", "block", name.alias("segment")))
+    named = blocked.join(segments, ["file_id", "block"], "left")
+    return named.withColumn("file_id", F.coalesce("segment", F.col("file_id").cast("string"))).select(*lines.columns)
 
 
 def landed_file_id(file: Column) -> Column:
@@ -88,7 +92,7 @@ def copy_files(spark: SparkSession, source: str, target: str) -> int:
     """
     origin, destination = Folder(spark, source), Folder(spark, target)
     destination.create()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    files = _scan_files(spark, source, "binaryFile")
     copy = partial(_copy_files_in_task, origin.uri, destination.uri)
     copied = files.select("path", "length").mapInArrow(copy, "path string").count()
     if not (destination / "_SUCCESS").exists():
@@ -177,12 +181,12 @@ def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tupl
 
     value = F.col("value")
     text = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
-    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    whole = _scan_files(spark, folder, "text", wholetext=True)
     small = whole.where(is_small).select(path.alias("file"), text.alias("text"))
     if whole.where(~is_small).rdd.getNumPartitions() == 0:
         return small, None
 
-    large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    large = _scan_files(spark, folder, "text", lineSep="\n").where(~is_small)
     return small, large.select(
         F.substring_index(path, SEGMENT_MARK, 1).alias("file"),
         path.alias("path"),
@@ -192,6 +196,13 @@ def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tupl
     )
 
 
+def _scan_files(spark: SparkSession, folder: str, file_format: str, **options: str | bool) -> DataFrame:
+    """Scan all files below a folder, listed by one task per core instead of one per subfolder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+
+
 def _lines_of_text() -> Column:
     """The lines of ``text``. A final LF ends the last line and does not start another."""
     text = F.col("text")

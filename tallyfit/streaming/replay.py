@@ -1,36 +1,66 @@
-"""Backfilling incremental and streaming jobs from a table that already holds the history."""
+"""Backfilling incremental and streaming jobs from a table that already holds the history.
 
+The table is cut into batches of similar size along a non-null key that rises with arrival. Every row is
+in exactly one batch, and each batch's key range is pushed down to its scan.
+"""
+
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.sources.tables import spread
+from tallyfit.session import session_settings
 from tallyfit.streaming.job import StreamJob
 
 BORDER_ACCURACY = 100
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 
-def arrival_batches(table: DataFrame, key: str, n_batches: int) -> list[DataFrame]:
-    """Cut a table into batches of similar size along a non-null key that rises with arrival.
-
-    Every row is in exactly one batch, and each batch's key range is pushed down to its scan.
-    """
-    shares = [i / n_batches for i in range(1, n_batches)]
-    borders = table.agg(F.percentile_approx(key, shares, BORDER_ACCURACY)).first()[0] or [0] * len(shares)
-    position = F.col(key)
-    middle = [(position > low) & (position <= high) for low, high in pairwise(borders)]
-    return [table.where(part) for part in [position <= borders[0], *middle, position > borders[-1]]]
+def apply_in_batches(apply: Callable[[DataFrame, str], None], table: DataFrame, key: str, n_batches: int = 3) -> None:
+    """Hand a table's rows to a new incremental table, one named batch after the other."""
+    batches, _ = _cut(table, key, n_batches)
+    with session_settings(table.sparkSession, _scan_settings(table, n_batches)):
+        for number, batch in enumerate(batches):
+            apply(batch, f"backfill-{number}")
 
 
 def replay(job: StreamJob, table: DataFrame, key: str, n_deliveries: int = 2) -> DataFrame:
     """Deliver a table's rows to a new job's inbox as files, and return the job's result after the last.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next.
+    The stream stops after each delivery and resumes from its checkpoint for the next. Its state gets a
+    partition per core, or more if the table is large.
     """
-    inbox = f"{job.folder}/inbox"
-    for delivery in arrival_batches(table, key, n_deliveries):
-        spread(delivery.select(*StructType.fromDDL(job.INPUT_SCHEMA).names)).write.mode("append").parquet(inbox)
-        job.catch_up(inbox)
+    deliveries, n_rows = _cut(table, key, n_deliveries)
+    cores = job.spark.sparkContext.defaultParallelism
+    settings = {
+        **_scan_settings(table, n_deliveries),
+        "spark.sql.shuffle.partitions": str(max(cores, n_rows // ROWS_PER_STATE_PARTITION)),
+    }
+    inbox, columns = f"{job.folder}/inbox", StructType.fromDDL(job.INPUT_SCHEMA).names
+    rows_per_file = n_rows // (n_deliveries * cores) + 1
+    with session_settings(job.spark, settings):
+        for delivery in deliveries:
+            delivery.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+            job.catch_up(inbox)
     return job.result()
+
+
+def _cut(table: DataFrame, key: str, n_batches: int) -> tuple[list[DataFrame], int]:
+    """The batches and the table's row count."""
+    shares = [(number + 1) / n_batches for number in range(n_batches)]
+    ends, n_rows = table.agg(F.percentile_approx(key, shares, BORDER_ACCURACY), F.count("*")).first()
+    borders = [None, *(ends or [0] * n_batches)[:-1], None]
+    return [_between(table, key, after, until) for after, until in pairwise(borders)], n_rows
+
+
+def _between(table: DataFrame, key: str, after: int | None, until: int | None) -> DataFrame:
+    table = table if after is None else table.where(F.col(key) > after)
+    return table if until is None else table.where(F.col(key) <= until)
+
+
+def _scan_settings(table: DataFrame, n_batches: int) -> dict[str, str]:
+    """A batch lies in a fraction of the splits, so there must be more of them to keep every core busy."""
+    n_splits = table.sparkSession.sparkContext.defaultParallelism * n_batches
+    return {"spark.sql.files.minPartitionNum": str(n_splits)}

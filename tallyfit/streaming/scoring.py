@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.text import ascii_terms
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import screen
-from tallyfit.operators.tfidf import score_terms
+from tallyfit.operators.tfidf import Vocabulary
 from tallyfit.streaming.job import StreamJob
 
 
@@ -17,12 +17,12 @@ class FrozenVocabularyScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary_path: str):
         super().__init__(spark, folder)
-        self._vocabulary = spark.read.parquet(vocabulary_path).select("term", "doc_freq")
+        self._vocabulary = Vocabulary(spark.read.parquet(vocabulary_path))
         self._scores = self._table("scores", "review_id bigint, term string, tf_idf double")
 
     def publish(self, rows: DataFrame, batch: str) -> None:
         corpus = rows.select("review_id", ascii_terms(F.col("review")).alias("terms"))
-        self._scores.merge(score_terms(corpus, self._vocabulary), batch)
+        self._scores.merge(self._vocabulary.score_terms(corpus), batch)
 
     def result(self) -> DataFrame:
         return self._scores.read()
