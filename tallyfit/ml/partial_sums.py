@@ -1,19 +1,25 @@
 """Summing a fixed-size array over all training rows, an Arrow batch at a time."""
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 AddBatch = Callable[[np.ndarray, pa.RecordBatch], None]
 
+SLICE_LENGTH = 512
+SLICE_SCHEMA = "start bigint, amounts binary"
+# The tasks' arrays are fetched as they are while together they hold at most this many doubles (32 MB).
+MAX_FETCHED = 2**22
 
-def sum_over_batches(frame: DataFrame, size: int, add_batch: AddBatch) -> np.ndarray:
+
+def sum_over_batches(frame: DataFrame, size: int, add_batch: AddBatch, n_tasks: int | None = None) -> np.ndarray:
     """Let every task add its batches into an array of ``size`` doubles, and sum those arrays.
 
-    Spark adds the tasks' arrays slot by slot, so only ``size`` numbers come back however many tasks ran.
+    The arrays are cut into slices that are added up on the cluster, so only ``size`` numbers come back
+    however many tasks ran. That stage is skipped if ``n_tasks`` is known to be small.
     """
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -21,16 +27,31 @@ def sum_over_batches(frame: DataFrame, size: int, add_batch: AddBatch) -> np.nda
         with np.errstate(over="ignore", invalid="ignore"):
             for batch in batches:
                 add_batch(sums, batch)
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "amount": sums[slots]})
+        yield _as_batch({start: sums[start : start + SLICE_LENGTH] for start in range(0, size, SLICE_LENGTH)})
 
-    partial_sums = frame.mapInArrow(sum_in_task, "slot bigint, amount double")
-    summed = partial_sums.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
+    slices = frame.mapInArrow(sum_in_task, SLICE_SCHEMA)
+    if n_tasks is None or n_tasks * size > MAX_FETCHED:
+        slices = slices.repartition("start").mapInArrow(lambda batches: [_as_batch(_add_slices(batches))], SLICE_SCHEMA)
     total = np.zeros(size)
-    total[summed["slot"].to_numpy()] = summed["amount"].to_numpy()
+    for start, amounts in _add_slices(slices.toArrow().to_batches()).items():
+        total[start : start + SLICE_LENGTH] = amounts
     return total
 
 
+def _as_batch(slices: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    amounts = pa.array([piece.tobytes() for piece in slices.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "amounts": amounts})
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    sums = defaultdict(float)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for batch in batches:
+            for piece in batch.to_pylist():
+                sums[piece["start"]] += np.frombuffer(piece["amounts"])
+    return sums
+
+
 def sound_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The rows of a batch of ``training_rows`` that have no flaw."""
     return batch.filter(batch["label"].is_valid()) if batch["label"].null_count else batch

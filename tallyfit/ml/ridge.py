@@ -1,21 +1,54 @@
 """Regularised linear models on sparse features, for when held-out accuracy is the goal.
 
-Plain descent crawls on features of very uneven frequency, so these models are solved by Spark ML: in one
-pass for a small vocabulary, and by L-BFGS for wide vectors. Both functions take rows with a ``label`` and
-the flag ``is_train``, learn from the flagged rows alone, and add ``pred`` to all rows.
+They minimise the sum of squared errors plus ``penalty`` times the sum of squared coefficients. Plain
+descent crawls on features of very uneven frequency, so a small vocabulary is solved exactly from one pass
+and wide vectors by conjugate gradients. The ``predict_`` functions take rows with a ``label`` and the flag
+``is_train``, learn from the flagged rows alone, and add ``pred`` to all rows.
 """
 
+import numpy as np
 from pyspark.ml.feature import Normalizer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from tallyfit.ml.descent import Objective
+from tallyfit.ml.estimator import DescentRegressionModel
+from tallyfit.ml.features import training_rows
+from tallyfit.ml.objectives import open_objective
 from tallyfit.operators.tfidf import Vocabulary
-from tallyfit.sources.scratch import checkpointed, stored
+from tallyfit.sources.scratch import checkpointed
 
-MAX_ITERATIONS = 25
+
+def solve_ridge(objective: Objective, penalty: float, max_steps: int = 20, tolerance: float = 1e-4) -> np.ndarray:
+    """The weights, intercept first, by conjugate gradients. Each step costs one gradient of the objective.
+
+    The search ends early once the gradient has shrunk to ``tolerance`` times its first length.
+    """
+    weights = np.zeros(objective.width + 1)
+    if objective.n_rows == 0:
+        return weights
+    shrinkage = np.append(0.0, np.full(objective.width, penalty / objective.n_rows))
+    at_zero = objective.gradient(weights)
+    gradient, direction = at_zero, -at_zero
+    for _ in range(max_steps):
+        if np.linalg.norm(gradient) <= tolerance * np.linalg.norm(at_zero):
+            break
+        # The gradient is linear in the weights, so this is how it changes along the direction.
+        change = objective.gradient(direction) - at_zero + shrinkage * direction
+        slope = gradient @ gradient
+        distance = slope / (direction @ change)
+        weights, gradient = weights + distance * direction, gradient + distance * change
+        direction = (gradient @ gradient) / slope * direction - gradient
+    return weights
+
+
+def predict_from_vectors(points: DataFrame, features: str, width: int, penalty: float = 0.3) -> DataFrame:
+    """Replace a column of usable feature vectors by a prediction that is linear in them."""
+    rows = training_rows(points.where("is_train"), features, "label", width)
+    with open_objective(rows, width) as (objective, _):
+        weights = solve_ridge(objective, penalty)
+    return DescentRegressionModel(weights, featuresCol=features, predictionCol="pred").transform(points).drop(features)
 
 
 def predict_from_terms(
@@ -24,39 +57,20 @@ def predict_from_terms(
     """Replace the array ``terms`` by a prediction from the counts of the training rows' most widespread terms.
 
     With ``unit_length``, each row's counts are scaled to length 1, so that long documents do not dominate.
+    Where there is nothing to learn, the prediction is the mean training label, or 0 without one.
     """
-    vocabulary = Vocabulary.of(corpus.where("is_train"), vocabulary_size)
-    if not vocabulary.terms:
-        return _predict_mean(corpus.drop("terms"))
+    training = corpus.where("is_train")
+    n_rows, mean, deviation = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    vocabulary = Vocabulary.of(training, vocabulary_size)
+    if not (deviation and vocabulary.terms):
+        return corpus.drop("terms").withColumn("pred", F.lit(mean or 0.0))
+
     vectors = vocabulary.count_vectors(corpus)
     if unit_length:
         vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectors).drop("counts")
     else:
         vectors = vectors.withColumnRenamed("counts", "features")
-    return _fit_and_predict(checkpointed(vectors), penalty)
-
-
-def predict_from_sparse(points: DataFrame, features: str, penalty: float = 0.3) -> DataFrame:
-    """Replace a column of usable ``sparse_vector`` structs by a prediction that is linear in them."""
-    # A sparse ML vector is stored as type 0, size, indices and values, so it can be read back as one.
-    as_stored = F.struct(F.lit(0).cast("tinyint").alias("type"), f"{features}.*")
-    others = points.drop(features)
-    schema = StructType([*others.schema, StructField("features", VectorUDT())])
-    return _fit_and_predict(stored(points.select(*others.columns, as_stored.alias("features")), schema=schema), penalty)
-
-
-def _fit_and_predict(rows: DataFrame, penalty: float) -> DataFrame:
-    """Minimise the sum of squared errors plus ``penalty`` times the sum of squared weights."""
-    training = rows.where("is_train")
-    n_rows, label_spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
-    if not label_spread:
-        return _predict_mean(rows.drop("features"))
-    # Spark ML penalises the mean error of a standardised label.
-    strength = penalty * label_spread / n_rows
-    ridge = LinearRegression(predictionCol="pred", regParam=strength, standardization=False, maxIter=MAX_ITERATIONS)
-    return ridge.fit(training).transform(rows).drop("features")
-
-
-def _predict_mean(rows: DataFrame) -> DataFrame:
-    (mean,) = rows.where("is_train").agg(F.avg("label")).first()
-    return rows.withColumn("pred", F.lit(mean or 0.0))
+    vectors = checkpointed(vectors)
+    # Spark ML weighs its penalty against the mean error of a standardised label.
+    ridge = LinearRegression(predictionCol="pred", regParam=penalty * deviation / n_rows, standardization=False)
+    return ridge.fit(vectors.where("is_train")).transform(vectors).drop("features")

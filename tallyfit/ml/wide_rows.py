@@ -24,13 +24,15 @@ class WideRows:
     """Training rows packed into compressed sparse blocks. Work per step follows the non-zero values."""
 
     blocks: DataFrame
+    n_tasks: int
     width: int
     n_rows: int
     n_flawed: int
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The mean of ``z (z·w - y)`` with ``z = (1, x)``."""
-        return sum_over_batches(self.blocks, len(weights), partial(_add_gradient, weights)) / self.n_rows
+        total = sum_over_batches(self.blocks, len(weights), partial(_add_gradient, weights), self.n_tasks)
+        return total / self.n_rows
 
 
 @contextmanager
@@ -41,7 +43,7 @@ def packed(rows: DataFrame, width: int) -> Iterator[WideRows]:
     blocks = rows.mapInArrow(_pack, _BLOCK_SCHEMA).persist()
     try:
         n_rows, n_flawed = blocks.agg(F.sum("n_rows"), F.sum("n_flawed")).first()
-        yield WideRows(blocks, width, n_rows or 0, n_flawed or 0)
+        yield WideRows(blocks, blocks.rdd.getNumPartitions(), width, n_rows or 0, n_flawed or 0)
     finally:
         blocks.unpersist()
 

@@ -130,7 +130,8 @@ def shortest_stay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's lowest and highest price, with the updates that set them."""
     offer = F.struct("price", "update_id")
-    ends = priced_updates(spark, data_dir).groupBy("listing_id").agg(F.min(offer).alias("low"), F.max(offer).alias("high"))
+    listings = priced_updates(spark, data_dir).groupBy("listing_id")
+    ends = listings.agg(F.min(offer).alias("low"), F.max(offer).alias("high"))
     fields = [F.col(end)[field].alias(f"{end}_{field}") for end in ("low", "high") for field in ("price", "update_id")]
     return ends.select("listing_id", *fields)
 

@@ -11,6 +11,7 @@ from tallyfit.ml.registry import named_model
 from tallyfit.sources.tables import read_table, spread
 
 TAGS = "tags_lastfm"
+POINT_COLUMNS = {"featuresCol": "x", "labelCol": "y", "predictionCol": "pred"}
 POINT_WIDTH = 3
 EMBEDDING_WIDTH = 64
 SPARSE_WIDTH = 65_536
@@ -58,7 +59,7 @@ def sparse_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model(spark: SparkSession, data_dir: str, name: str) -> DescentRegressionModel:
     """A model for the dense points from the table ``saved_models``."""
     registry = read_table(spark, data_dir, "saved_models")
-    return named_model(registry, name, POINT_WIDTH, featuresCol="x", labelCol="y", predictionCol="pred")
+    return named_model(registry, name, POINT_WIDTH, **POINT_COLUMNS)
 
 
 def student_labels(spark: SparkSession, data_dir: str) -> DataFrame:

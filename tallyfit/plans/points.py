@@ -11,7 +11,7 @@ from tallyfit.ml.estimator import DEFAULT_ITERS, DEFAULT_LEARNING_RATE
 from tallyfit.ml.features import usable_rows
 from tallyfit.ml.resumable import ResumableTraining
 from tallyfit.operators.vector_stats import summarize_vectors
-from tallyfit.plans.inputs import EMBEDDING_WIDTH, POINT_WIDTH, SPARSE_WIDTH, saved_model, sparse_points
+from tallyfit.plans.inputs import EMBEDDING_WIDTH, POINT_COLUMNS, POINT_WIDTH, SPARSE_WIDTH, saved_model, sparse_points
 from tallyfit.plans.outcomes import empty_without_model
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.synthetic import linear_data
@@ -26,7 +26,7 @@ CONVERGENCE_SCHEMA = "pos int, weight double, n_steps int, converged boolean"
 
 def point_estimator(width: int = POINT_WIDTH) -> DescentRegression:
     """An estimator with default settings for the usable rows of a table with the columns ``x`` and ``y``."""
-    return DescentRegression(featuresCol="x", labelCol="y", predictionCol="pred", numFeatures=width, handleInvalid="skip")
+    return DescentRegression(**POINT_COLUMNS, numFeatures=width, handleInvalid="skip")
 
 
 def weight_table(spark: SparkSession, model: DescentRegressionModel) -> DataFrame:
@@ -56,7 +56,7 @@ def vector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimator_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that the estimator reaches with its default parameters."""
     points = read_table(spark, data_dir, "dense_points")
-    estimator = DescentRegression(featuresCol="x", labelCol="y")
+    estimator = DescentRegression(**POINT_COLUMNS)
     quarantine = f"{scratch_folder(spark, 'fit')}/quarantine"
     return weight_table(spark, modelling.train(points, estimator, quarantine, POINT_WIDTH))
 
@@ -73,7 +73,7 @@ def model_save_load_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_transform_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the points with a model that is built from given weights and has no intercept."""
-    model = DescentRegressionModel.from_coefficients(GIVEN_COEFFICIENTS, featuresCol="x", predictionCol="pred")
+    model = DescentRegressionModel.from_coefficients(GIVEN_COEFFICIENTS, **POINT_COLUMNS)
     quarantine = f"{scratch_folder(spark, 'scoring')}/quarantine"
     return modelling.score(read_table(spark, data_dir, "dense_points"), model, quarantine).select("point_id", "pred")
 

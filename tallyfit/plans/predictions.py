@@ -8,7 +8,7 @@ from tallyfit.functions.numbers import clip, is_finite
 from tallyfit.functions.tags import tag_set
 from tallyfit.ml.features import usable_rows
 from tallyfit.ml.folds import is_training_row
-from tallyfit.ml.ridge import predict_from_sparse, predict_from_terms
+from tallyfit.ml.ridge import predict_from_terms, predict_from_vectors
 from tallyfit.plans.inputs import (
     SPARSE_WIDTH,
     TAGS,
@@ -18,7 +18,7 @@ from tallyfit.plans.inputs import (
     sparse_points,
     valid_rating,
 )
-from tallyfit.sources.scratch import checkpointed
+from tallyfit.sources.scratch import stored
 
 TRAINING_ENDS_ON = "2024-10-01"
 HOLD_OUT_ONE_IN = 4
@@ -40,7 +40,7 @@ def price_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     stay = F.floor(F.log2("minimum_nights")).alias("stay")
     categories = F.array(*[_category(column) for column in ("district", "neighbourhood", "room_type", stay)])
     rows = updates.select("update_id", is_train.alias("is_train"), label.alias("label"), categories.alias("terms"))
-    return predict_from_terms(checkpointed(rows), unit_length=False)
+    return predict_from_terms(stored(rows), unit_length=False)
 
 
 def _category(column: str | Column) -> Column:
@@ -52,7 +52,7 @@ def plays_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ``ln(1 + plays)`` from an artist's tags, holding out the newest quarter of the artists."""
     artists = artists_with_plays(spark, data_dir).select("artist_id", "plays", TAGS).distinct()
     label = F.when(F.col("plays") >= 0, F.log1p("plays"))
-    rows = checkpointed(artists.select("artist_id", label.alias("label"), tag_set(F.col(TAGS)).alias("terms")))
+    rows = stored(artists.select("artist_id", label.alias("label"), tag_set(F.col(TAGS)).alias("terms")))
     is_train = is_training_row(rows, "artist_id", "label", HOLD_OUT_ONE_IN)
     return predict_from_terms(rows.select("artist_id", is_train.alias("is_train"), "label", "terms"))
 
@@ -62,4 +62,4 @@ def sparse_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_rows(sparse_points(spark, data_dir), "x", SPARSE_WIDTH)
     points = usable.withColumn("label", F.when(is_finite(F.col("y")), F.col("y")))
     is_train = is_training_row(points, "point_id", "label", HOLD_OUT_ONE_IN)
-    return predict_from_sparse(points.select("point_id", is_train.alias("is_train"), "label", "x"), "x")
+    return predict_from_vectors(points.select("point_id", is_train.alias("is_train"), "label", "x"), "x", SPARSE_WIDTH)

@@ -46,7 +46,7 @@ def assemble_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(numeric_tables.COVARIANCE_SCHEMA)
 def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Covariance and correlation of all features and the label, to judge scaling and collinearity."""
+    """Covariance and correlation of all features and the label, to assess scaling and collinearity."""
     return numeric_tables.column_covariances(read_table(spark, data_dir, "students_train"), KEY)
 
 

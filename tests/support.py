@@ -7,6 +7,8 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyfit.sources.tables import local_table
@@ -78,3 +80,23 @@ def _agree(found: Any, wanted: Any) -> bool:
 def physical_plan(frame: DataFrame) -> str:
     """The text of the frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_in_file_order(folder: Path) -> list[tuple]:
+    """The rows of a folder's Parquet parts, as a reader who opens them by name would see them."""
+    parts = sorted(folder.glob("part-*.parquet"))
+    return [tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+
+
+def lines_in_file_order(folder: Path) -> list[str]:
+    """The lines of a folder's text parts, as a reader who opens them by name would see them."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def descend_over_rows(x: np.ndarray, y: np.ndarray, n_steps: int, rate: float) -> np.ndarray:
+    """Gradient descent that visits every row at every step. The intercept comes first."""
+    z = np.column_stack([np.ones(len(x)), x])
+    weights = np.zeros(z.shape[1])
+    for _ in range(n_steps):
+        weights -= rate * z.T @ (z @ weights - y) / len(y)
+    return weights
