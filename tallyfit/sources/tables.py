@@ -29,12 +29,9 @@ def catalog_name(name: str, data_dir: str) -> str:
 
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point the external catalog table ``name`` at Parquet data and scan it. No file is moved or removed."""
-    location = Folder(spark, path).uri
-    if spark.catalog.tableExists(name):
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": location})
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
-    spark.catalog.refreshTable(name)
+    arguments = {"name": name, "path": Folder(spark, path).uri}
+    spark.sql("CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING parquet LOCATION :path", arguments)
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
     return spark.table(name)
 
 

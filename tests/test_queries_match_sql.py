@@ -1,6 +1,9 @@
 """Each ready-made query returns what its SQL states: on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tallyfit.session import session_settings
 from tests.stated_queries import STATED_QUERIES
@@ -10,20 +13,37 @@ from tests.support import assert_matches_sql, physical_plan, sample_tables
 UNFRIENDLY_SESSION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), STATED_QUERIES, ids=[q.__name__ for q, _ in STATED_QUERIES])
-
-
-def test_sample_tables(spark, query, sql):
-    data_dir = sample_tables("sf0.001")
-    result = query(spark, data_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    assert_matches_sql(result, sql, data_dir)
-
-
-def test_odd_tables(spark, odd_tables, query, sql):
-    with session_settings(spark, UNFRIENDLY_SESSION):
-        assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
-
 
-def test_empty_tables(spark, empty_tables, query, sql):
-    assert_matches_sql(query(spark, empty_tables), sql, empty_tables)
+def compare(session, query, sql, data_dir, settings):
+    with session_settings(session, settings):
+        result = query(session, data_dir)
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_sql(result, sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, empty_tables):
+    """The selected cases, run side by side in sessions of their own, as each mostly waits for tiny jobs."""
+    setups = {
+        "sample": (sample_tables("sf0.001"), {}),
+        "odd": (odd_tables, UNFRIENDLY_SESSION),
+        "empty": (empty_tables, {}),
+    }
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # The first stream would do this, but two first streams at once would race.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (case["query"], case["tables"]): pool.submit(
+                compare, spark.newSession(), case["query"], case["sql"], *setups[case["tables"]]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES])
+def test_query_matches_its_sql(comparisons, query, sql, tables):
+    comparisons[query, tables].result()
