@@ -14,10 +14,15 @@ from tallyfit.functions.numbers import number_array
 UNROLLED_WIDTH = 32
 
 
+def quoted(name: str) -> str:
+    """A column name that SQL takes literally, even if it is a keyword or holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def assemble(columns: Sequence[str]) -> Column:
-    """Pack numeric columns into one vector. Names are taken literally, dots included."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in columns)
-    return F.array(*[F.col(name).cast("double") for name in quoted])
+    """Pack numeric columns into one vector."""
+    elements = ", ".join(f"double({quoted(name)})" for name in columns)
+    return F.expr(f"array({elements})").cast("array<double>")
 
 
 def with_intercept(vector: Column, first: bool = True) -> Column:

@@ -1,13 +1,14 @@
-"""From raw artist rows to a typed, named catalog table."""
+"""From raw artist rows to stored tables: the typed catalog, rows with stable ids, and the play chart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import parse_integer
 from tallyfit.functions.tags import tag_set
+from tallyfit.operators.ordering import number_rows
 from tallyfit.sources.batch_table import BatchTable
 from tallyfit.sources.schemas import require_columns
-from tallyfit.sources.tables import register_table
+from tallyfit.sources.tables import register_table, write_table
 
 RAW_SCHEMA = "artist_id bigint, artist_lastfm string, scrobbles_lastfm string, tags_lastfm string"
 CATALOG_SCHEMA = "artist_id bigint, artist string, plays bigint, plays_state string, tag_list array<string>"
@@ -46,3 +47,22 @@ def load_artist_catalog(raw: DataFrame, table_name: str, folder: str) -> DataFra
     versions.replace(typed_artists(raw))
     (location,) = versions.current_folders()
     return register_table(raw.sparkSession, table_name, location)
+
+
+def write_with_row_ids(rows: DataFrame, folder: str) -> DataFrame:
+    """Give every row, copies included, a unique ``row_id`` and return a scan of the written rows.
+
+    The ids depend on how the input is split. Only storing them makes every later read see the same ones.
+    """
+    return write_table(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"), folder)
+
+
+def write_play_chart(entries: DataFrame, folder: str) -> DataFrame:
+    """Rank the names of ``(artist_id, artist, plays)`` rows by their highest play count.
+
+    The chart ``(artist, place, plays, n_entries)`` is written as parts that read in place order by file name.
+    """
+    named = entries.where(F.col("plays").isNotNull() & (F.col("artist") != ""))
+    best = named.groupBy("artist").agg(F.max("plays").alias("plays"), F.count_distinct("artist_id").alias("n_entries"))
+    chart = number_rows(best, [F.desc("plays"), "artist"], "place")
+    return write_table(chart.select("artist", "place", "plays", "n_entries"), folder)

@@ -4,17 +4,15 @@ Batches are named by the caller and may come in any order. Applying a name again
 a stop it is enough to open the same folder and apply all batches again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import day_of
 from tallyfit.functions.text import ascii_terms
-from tallyfit.operators.joins import join_null_safe
 from tallyfit.operators.moments import STATE_COLUMNS, merge_summaries, merge_variances, running_states
 from tallyfit.operators.ranking import greatest_row
 from tallyfit.operators.tfidf import distinct_terms
 from tallyfit.sources.batch_table import BatchTable
-from tallyfit.sources.scratch import checkpointed
 
 
 class CurrentListings:
@@ -104,12 +102,12 @@ class RunningMarketMoments:
         if self.table.has(batch):
             return
         dated = states.withColumn("through_day", day_of(F.col("emitted_at"))).dropna(subset="through_day")
-        arrived = checkpointed(merge_variances(dated, self.KEYS))
-        touched = arrived.groupBy("market").agg(F.min("through_day").alias("first_changed"))
-        known = self.table.read(keys=touched.select("market")).select(*self.KEYS, *STATE_COLUMNS)
-        daily = merge_summaries(known.unionByName(arrived), self.KEYS)
-        running = join_null_safe(running_states(daily, ["market"], "through_day"), touched, ["market"])
-        self.table.merge(running.where(F.col("through_day") >= F.col("first_changed")).drop("first_changed"), batch)
+        arrived = merge_variances(dated, self.KEYS).withColumn("first_changed", F.col("through_day"))
+        known = self.table.read().select(*self.KEYS, *STATE_COLUMNS)
+        first_changed = F.min("first_changed").over(Window.partitionBy("market"))
+        both = arrived.unionByName(known, allowMissingColumns=True).withColumn("first_changed", first_changed)
+        running = running_states(merge_summaries(both, [*self.KEYS, "first_changed"]), ["market"], "through_day")
+        self.table.merge(running.where(F.col("through_day") >= F.col("first_changed")), batch)
 
     def read(self) -> DataFrame:
         """The cumulative state ``(market, through_day, mean, var, cnt)`` of every day with a state."""

@@ -51,5 +51,5 @@ class ListingIngest:
         return quarantine.kept(self._table.read()).select(*LISTING_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        """The lines of all other records, with their file and the reason."""
+        """All other records with their file and the reason. Those that are not sound CSV come line by line."""
         return quarantine.quarantined(self._table.read()).select("file_id", "record_id", "line_id", "reason", "text")

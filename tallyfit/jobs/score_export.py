@@ -26,5 +26,5 @@ def export_scores(scores: DataFrame, labels: DataFrame, folder: str) -> Export:
     aligned = paired.where(F.col("label").isNotNull())
     write_predictions(aligned, folder, partition_by=["scorer"])
     n_unlabelled = paired.where(F.col("label").isNull()).count()
-    log.info("%d scores found no label", n_unlabelled)
+    log.log(logging.WARNING if n_unlabelled else logging.INFO, "%d scores found no label", n_unlabelled)
     return Export(aligned, n_unlabelled)

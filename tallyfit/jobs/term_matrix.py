@@ -1,14 +1,15 @@
-"""From a CSV of texts to a wide document-by-term matrix of ``tf / df`` scores."""
+"""From texts to a stored document-by-term matrix of ``tf / df`` scores, wide or sparse."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ascii_terms
-from tallyfit.operators.tfidf import Vocabulary
+from tallyfit.functions.vectors import quoted
+from tallyfit.operators.tfidf import Vocabulary, top_vocabulary
 from tallyfit.sources.csv_files import read_csv
 from tallyfit.sources.schemas import column_type
 from tallyfit.sources.scratch import checkpointed
-from tallyfit.sources.tables import spread
+from tallyfit.sources.tables import spread, write_table
 
 # Beyond this many columns, sparse vectors serve better than a table.
 MAX_TERM_COLUMNS = 10_000
@@ -27,12 +28,12 @@ def term_matrix(corpus: DataFrame, key: str, n_terms: int) -> DataFrame:
     vocabulary = Vocabulary.of(corpus, n_terms)
     # Rows are sorted while still sparse. The checkpoint spares the sort's sampling pass from tokenising.
     vectors = checkpointed(vocabulary.score_vectors(corpus.select(key, "terms"))).orderBy(key)
-    cells = [_cell(number).alias(term) for number, term in enumerate(vocabulary.terms)]
-    return vectors.select(F.col(key).alias(FALLBACK_KEY if key.lower() in vocabulary.terms else key), *cells)
-
-
-def _cell(term_number: int) -> Column:
-    return F.coalesce(F.get("scores", F.array_position("term_numbers", term_number) - 1), F.lit(0.0))
+    cells = [
+        f"coalesce(get(scores, array_position(term_numbers, {number}) - 1), 0) AS {quoted(term)}"
+        for number, term in enumerate(vocabulary.terms)
+    ]
+    key_name = FALLBACK_KEY if key.lower() in vocabulary.terms else key
+    return vectors.selectExpr(f"{quoted(key)} AS {quoted(key_name)}", *cells)
 
 
 def write_term_matrix(
@@ -53,6 +54,14 @@ def write_term_matrix(
     for name in (key, text_column):
         column_type(rows.schema, name)
     corpus = spread(rows).select(key, ascii_terms(F.col(text_column)).alias("terms"))
-    matrix = term_matrix(corpus, key, n_terms)
-    matrix.write.parquet(output_folder)
-    return spark.read.schema(matrix.schema).parquet(output_folder)
+    return write_table(term_matrix(corpus, key, n_terms), output_folder)
+
+
+def write_term_vectors(corpus: DataFrame, n_terms: int, output_folder: str) -> DataFrame:
+    """The sparse form of the matrix, for a vocabulary too large for one column per term.
+
+    ``<output_folder>/vocabulary`` gets each term's number and document frequency, and
+    ``<output_folder>/vectors`` each document's ``term_numbers`` and ``scores``. Returns a scan of the latter.
+    """
+    vocabulary = Vocabulary(write_table(top_vocabulary(corpus, n_terms), f"{output_folder}/vocabulary"))
+    return write_table(vocabulary.score_vectors(corpus), f"{output_folder}/vectors")

@@ -56,6 +56,10 @@ class CrossProducts:
         reliable = np.isfinite(magnitudes) & (errors >= MIN_RELIABLE_SHARE * magnitudes)
         return errors if reliable.all() else None
 
+    def least_squares(self) -> np.ndarray:
+        """The weights that descent from zero converges to; the shortest ones if features are collinear."""
+        return np.linalg.lstsq(self.matrix[:-1, :-1], self.matrix[:-1, -1])[0]
+
     def top_eigenvalue(self) -> float:
         """The largest eigenvalue of ``mean(z zᵀ)``. Descent converges for rates below 2 over this."""
         return float(np.linalg.eigvalsh(self.matrix[:-1, :-1] / self.n_rows)[-1])

@@ -247,8 +247,10 @@ class _ModelWriter(DefaultParamsWriter):
 
 class _ModelReader(DefaultParamsReader):
     def load(self, path: str) -> DescentRegressionModel:
-        model = super().load(path)
-        model.weights = _checked_weights(self.sparkSession.read.parquet(f"{path}/{WEIGHTS_FOLDER}").first()[0])
+        # Neither the writer's class nor the column's name matters, so JVM jobs can use this layout too.
+        metadata = self.loadMetadata(path, self.sparkSession)
+        model = self.cls(self.sparkSession.read.parquet(f"{path}/{WEIGHTS_FOLDER}").first()[0])
+        self.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.errors import NoTrainingRowsError
-from tallyfit.operators.ordering import key_span, keys_at_ranks, number_rows
+from tallyfit.operators.ordering import KeyIndex, number_rows
+from tallyfit.sources.tables import write_table
 
 
 def number_and_fold(frame: DataFrame, key: str, n_folds: int) -> DataFrame:
@@ -27,11 +28,11 @@ def cut_folds(frame: DataFrame, key: str, n_folds: int) -> DataFrame:
     rows are never sorted or shuffled.
     """
     _require_folds(n_folds)
-    span = key_span(frame, key)
-    size = span.n_rows // n_folds
+    index = KeyIndex(frame, key)
+    size = index.n_rows // n_folds
     if size == 0:
-        raise NoTrainingRowsError(f"{span.n_rows} rows cannot fill {n_folds} folds")
-    *borders, last = keys_at_ranks(frame, key, [size * (fold + 1) - 1 for fold in range(n_folds)], span)
+        raise NoTrainingRowsError(f"{index.n_rows} rows cannot fill {n_folds} folds")
+    *borders, last = index.keys_at([size * (fold + 1) - 1 for fold in range(n_folds)])
     fold = sum(((F.col(key) > border).cast("int") for border in borders), F.lit(0))
     return frame.where(F.col(key) <= last).withColumn("fold", fold)
 
@@ -53,18 +54,16 @@ def write_fold_sets(folded: DataFrame, n_folds: int, folder: str) -> DataFrame:
         .withColumn("set_name", F.when(F.col("fold") == F.col("held_out"), "validation").otherwise("train"))
         .drop("fold")
     )
-    sets.write.partitionBy("held_out", "set_name").parquet(folder)
-    return sets.sparkSession.read.schema(sets.schema).parquet(folder)
+    return write_table(sets, folder, partition_by=["held_out", "set_name"])
 
 
 def is_training_row(frame: DataFrame, key: str, label: str, hold_out_one_in: int) -> Column:
     """True for the n labelled rows, except the ``n div hold_out_one_in`` with the greatest keys."""
     is_labelled = F.col(label).isNotNull()
-    labelled = frame.where(is_labelled)
-    span = key_span(labelled, key)
-    if span.n_rows < hold_out_one_in:
+    index = KeyIndex(frame.where(is_labelled), key)
+    if index.n_rows < hold_out_one_in:
         return is_labelled
-    (first_held_out,) = keys_at_ranks(labelled, key, [span.n_rows - span.n_rows // hold_out_one_in], span)
+    (first_held_out,) = index.keys_at([index.n_rows - index.n_rows // hold_out_one_in])
     return is_labelled & (F.col(key) < first_held_out)
 
 

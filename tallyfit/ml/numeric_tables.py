@@ -3,6 +3,7 @@
 Rows with a null are left out. Each function reads the table once.
 """
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.errors import NoTrainingRowsError, UnusableRowsError
-from tallyfit.ml.cross_products import CrossProducts, cross_products
+from tallyfit.ml.cross_products import CrossProducts, cross_products, squared_errors
 from tallyfit.ml.descent import Schedule, descend
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import design_matrix, feature_names, training_rows
 from tallyfit.sources.tables import local_table
 
 COVARIANCE_SCHEMA = "column_a string, column_b string, covariance double, correlation double"
+GAP_SCHEMA = "epochs int, rmse double, optimum_rmse double, distance_to_optimum double"
 
 
 class StandardizedFit(NamedTuple):
@@ -38,6 +40,21 @@ def fit_table(table: DataFrame, key: str, epochs: int, lr: float) -> DescentRegr
     return DescentRegressionModel(weights, predictionCol="pred")
 
 
+def optimum_gaps(table: DataFrame, key: str, epoch_counts: Sequence[int], lr: float) -> DataFrame:
+    """How far descent is from the least-squares fit after each number of epochs, in loss and in weights."""
+    width, design = len(feature_names(table, key)), design_matrix(table, key)
+    products = _products(design, width)
+    optimum = products.least_squares()
+    models = [descend(products, Schedule.of_epochs(epochs, lr)).weights for epochs in epoch_counts]
+    errors = squared_errors(training_rows(design, "features", "label", width), [products], np.array([*models, optimum]))
+    *losses, best_loss = np.sqrt(errors[0] / products.n_rows)
+    rows = [
+        (epochs, loss, best_loss, np.linalg.norm(weights - optimum))
+        for epochs, loss, weights in zip(epoch_counts, losses, models, strict=True)
+    ]
+    return local_table(table.sparkSession, rows, GAP_SCHEMA)
+
+
 def fit_standardized(table: DataFrame, key: str, epochs: int, lr: float) -> StandardizedFit:
     """Fit on features scaled to mean 0 and variance 1; a constant feature becomes 0 and gets no weight.
 

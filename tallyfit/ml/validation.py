@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ REPORT_EVERY = 10
 # A search treats a setting as diverged once a weight ends beyond this magnitude.
 MAX_SOUND_WEIGHT = 1e6
 GRID_SCHEMA = "lr double, epochs int, diverged boolean, mean_rmse double, is_best boolean"
+LEARNING_CURVE_SCHEMA = "n_train bigint, train_rmse double, valid_rmse double"
 
 
 class CrossValidation:
@@ -69,6 +70,20 @@ class CrossValidation:
         table = local_table(self.spark, sorted(rows), "fold int, epoch int, error double")
         return table.select("fold", "epoch", *loss_columns(F.col("error"), F.lit(self.n_train)))
 
+    def learning_curve(self, epochs: int, lr: float) -> DataFrame:
+        """``(n_train, train_rmse, valid_rmse)`` for training on the first fold, the first two, and so on.
+
+        Every model is validated on the last fold, which shows whether more rows would still help.
+        """
+        schedule = Schedule.of_epochs(epochs, lr)
+        models = np.array([descend(products, schedule).weights for products in accumulate(self._folds[:-1])])
+        mean_errors = self._squared_errors(models).T / self.n_valid
+        rows = [
+            (n_folds * self.n_valid, np.sqrt(by_fold[:n_folds].mean()), np.sqrt(by_fold[-1]))
+            for n_folds, by_fold in enumerate(mean_errors, 1)
+        ]
+        return local_table(self.spark, rows, LEARNING_CURVE_SCHEMA)
+
     def out_of_fold(self, epochs: int, lr: float) -> DataFrame:
         """The folded rows with ``pred``, each predicted by the model that did not train on it."""
         features = Features.of(self.folded, "features")

@@ -46,12 +46,12 @@ def moments_of_sums(sums: DataFrame) -> DataFrame:
     return _centred(sums).withColumn("mean", F.col("_centre") + F.col("_drift")).drop("_centre", "_drift")
 
 
-def z_scores(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def z_scores(frame: DataFrame, sums: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``z_score``: how many standard deviations a row's value lies from the mean of its group.
 
-    Groups whose values are all equal have no scale and give no rows.
+    ``sums`` are the groups' ``integer_sums``. Groups whose values are all equal give no rows.
     """
-    groups = _centred(integer_sums(frame, keys, value)).where(F.col("var") > 0)
+    groups = _centred(sums).where(F.col("var") > 0)
     scales = groups.select(*keys, "_centre", "_drift", F.sqrt("var").alias("_sd"), F.col("cnt").alias("_cnt"))
     centre = F.col("_centre")
     distance = F.coalesce(F.try_subtract(value, centre).cast("double"), F.col(value).cast("double") - centre)

@@ -66,6 +66,9 @@ def _preceding(
     totals = frame.groupBy(group, block).agg(
         *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]
     )
+    if len(block_bits) > 1:
+        # The next level reads these totals twice, which must not mean reading the rows twice.
+        totals = checkpointed(totals)
     carried = _preceding(totals, group, block, sums, maxima, block_bits[1:])
     return (
         _preceding_in_window(frame, [group, block], key, sums, maxima)
@@ -86,19 +89,6 @@ def _preceding_in_window(
     )
 
 
-class KeySpan(NamedTuple):
-    """The number of keys in a table and their extremes."""
-
-    n_rows: int
-    lowest: int | None
-    highest: int | None
-
-
-def key_span(frame: DataFrame, key: str) -> KeySpan:
-    """Count the keys and find the lowest and the highest."""
-    return KeySpan(*frame.agg(F.count(key), F.min(key), F.max(key)).first())
-
-
 class _Search(NamedTuple):
     """The wanted key has ``rank`` among the keys from ``lowest`` to ``highest``."""
 
@@ -114,18 +104,27 @@ class _Search(NamedTuple):
         return _Search(lowest, lowest + (1 << shift) - 1, self.rank - before[found])
 
 
-def keys_at_ranks(frame: DataFrame, key: str, ranks: Sequence[int], span: KeySpan) -> list[int]:
-    """The exact integer keys at the given positions, from 0, of the ascending order.
+class KeyIndex:
+    """Finds the exact integer keys at given positions of their ascending order, without sorting the rows.
 
-    Nothing is sorted or shuffled but small histograms. Each pass narrows the range around every wanted
-    key to one of 4096 bins, and the next pass pushes those ranges down to the scan.
+    One pass counts the rows per block of 4096 keys. Histograms of those counts narrow each wanted key
+    down to its block, and a last pass, with the blocks' ranges pushed down to the scan, finds it there.
     """
-    searches = [_Search(span.lowest, span.highest, rank) for rank in ranks]
-    shift = (span.highest - span.lowest).bit_length()
-    while shift > 0:
-        shift = max(shift - HISTOGRAM_BITS, 0)
-        wanted = reduce(operator.or_, (F.col(key).between(s.lowest, s.highest) for s in searches))
-        bins = frame.where(wanted).groupBy(F.shiftright(F.col(key).cast("bigint"), shift)).count()
-        histogram = sorted(bins.collect())
-        searches = [search.narrowed(histogram, shift) for search in searches]
-    return [search.lowest for search in searches]
+
+    def __init__(self, frame: DataFrame, key: str):
+        self._keys = frame.select(F.col(key).cast("bigint").alias("key"), F.lit(1).alias("n"))
+        block_start = F.shiftleft(F.shiftright("key", HISTOGRAM_BITS), HISTOGRAM_BITS).alias("key")
+        self._blocks = checkpointed(self._keys.groupBy(block_start).agg(F.count("key").alias("n")))
+        n_rows, self._lowest, self._highest = self._blocks.agg(F.sum("n"), F.min("key"), F.max("key")).first()
+        self.n_rows: int = n_rows or 0
+
+    def keys_at(self, ranks: Sequence[int]) -> list[int]:
+        """The keys at these positions, which count from 0."""
+        searches = [_Search(self._lowest, self._highest, rank) for rank in ranks]
+        n_bits = max((self._highest - self._lowest).bit_length(), HISTOGRAM_BITS + 1)
+        for shift in reversed(range(0, n_bits, HISTOGRAM_BITS)):
+            wanted = reduce(operator.or_, (F.col("key").between(s.lowest, s.highest) for s in searches))
+            counts = (self._blocks if shift else self._keys).where(wanted)
+            histogram = sorted(counts.groupBy(F.shiftright("key", shift)).sum("n").collect())
+            searches = [search.narrowed(histogram, shift) for search in searches]
+        return [search.lowest for search in searches]

@@ -24,6 +24,7 @@ SCORE_DECIMALS = 7
 RANKING_DIGITS = 9
 # The most terms that are ranked in one task or held in every executor's memory.
 MAX_LOCAL_TERMS = 50_000
+MAX_LOCAL_BYTES = 8 * 1024**2
 
 
 def tokens(corpus: DataFrame) -> DataFrame:
@@ -85,14 +86,15 @@ def top_vocabulary(corpus: DataFrame, size: int) -> DataFrame:
 class Vocabulary:
     """Scores documents against the rows of ``top_vocabulary``, freshly computed or saved earlier.
 
-    Up to ``max_local_terms`` terms are sent to every executor and counted in place. A larger vocabulary
-    stays distributed and is joined.
+    A vocabulary of up to ``max_local_terms`` terms and 8 MB is sent to every executor and counted in
+    place. A larger one stays distributed and is joined.
     """
 
     def __init__(self, table: DataFrame, max_local_terms: int = MAX_LOCAL_TERMS):
         self._table = table.select("term_number", "term", "doc_freq")
         self._entries = sorted(self._table.take(max_local_terms + 1))
-        self._is_local = len(self._entries) <= max_local_terms
+        n_bytes = sum(len(entry.term.encode()) for entry in self._entries)
+        self._is_local = len(self._entries) <= max_local_terms and n_bytes <= MAX_LOCAL_BYTES
         if self._is_local:
             self._table = local_table(table.sparkSession, self._entries, self._table.schema)
 

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.tags import tag_list, tag_set
-from tallyfit.jobs.artist_catalog import load_artist_catalog
+from tallyfit.jobs.artist_catalog import load_artist_catalog, write_play_chart, write_with_row_ids
 from tallyfit.operators import overlap, tags
 from tallyfit.operators.moments import moments, name_moments
-from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.ranking import greatest_row
 from tallyfit.operators.sketches import distinct_sketch
 from tallyfit.operators.tfidf import distinctive_terms
 from tallyfit.plans.inputs import TAGS, artists_with_plays, plays
-from tallyfit.sources.scratch import scratch_folder, stored
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import catalog_name, catalog_table, read_table
 
 N_TOP_TAGS = 10
@@ -58,21 +57,18 @@ def most_tagged_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw rows into a typed catalog table and scan that table."""
     raw = read_table(spark, data_dir, "artists")
-    return load_artist_catalog(raw, catalog_name("artist_catalog", data_dir), scratch_folder(spark, "artists"))
+    return load_artist_catalog(raw, catalog_name("artist_catalog", data_dir), scratch_path(spark, "artists"))
 
 
 def artist_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, copies included, with a unique id. The rows are stored, so each read sees the same ids."""
-    artists = read_table(spark, data_dir, "artists")
-    return stored(artists.select(F.monotonically_increasing_id().alias("row_id"), "artist_id", "artist_mb"))
+    artists = read_table(spark, data_dir, "artists").select("artist_id", "artist_mb")
+    return write_with_row_ids(artists, scratch_path(spark, "numbered-artists"))
 
 
 def artist_play_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """All artist names ranked by their highest play count, written as files that read in chart order."""
-    named = artists_with_plays(spark, data_dir).where(F.col("plays").isNotNull() & (F.col("artist") != ""))
-    best = named.groupBy("artist").agg(F.max("plays").alias("plays"), F.count_distinct("artist_id").alias("n_entries"))
-    chart = number_rows(best, [F.desc("plays"), "artist"], "place").select("artist", "place", "plays", "n_entries")
-    return stored(chart)
+    return write_play_chart(artists_with_plays(spark, data_dir), scratch_path(spark, "play-chart"))
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

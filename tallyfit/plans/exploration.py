@@ -25,7 +25,7 @@ from tallyfit.plans.inputs import (
     review_corpus,
 )
 from tallyfit.sources.csv_files import UNPARSED, read_csv, read_numeric_csv, write_csv
-from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import catalog_table, convert_table, read_table, spread
 
 PREVIEW_ROWS = 20
@@ -163,7 +163,7 @@ def state_power_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def states_copied_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the collectors' states into an ORC folder and scan the copy."""
-    copy = f"{scratch_folder(spark, 'copy')}/states"
+    copy = scratch_path(spark, "copy-states")
     convert_table(spark, f"{data_dir}/price_states.parquet", copy, from_format="parquet", to_format="orc")
     return spark.read.orc(copy)
 
@@ -171,7 +171,7 @@ def states_copied_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews after an export to CSV and an import with inferred types. Empty texts come back as null."""
     reviews = read_table(spark, data_dir, "reviews").select("review_id", "rating", "review")
-    folder = f"{scratch_folder(spark, 'export')}/reviews"
+    folder = scratch_path(spark, "export-reviews")
     write_csv(spread(reviews), folder)
     imported = read_csv(spark, folder, text_columns=["review"])
     return imported.select(*[F.col(field.name).cast(field.dataType) for field in reviews.schema])
@@ -248,13 +248,13 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_term_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of the ten most widespread terms, its columns named by rank so that the schema is fixed."""
     matrix = term_matrix(review_corpus(spark, data_dir, "review_id"), "review_id", 10)
-    row = vectors.assemble(matrix.columns[1:]).cast("array<double>")
+    row = vectors.assemble(matrix.columns[1:])
     return matrix.select("review_id", *[F.get(row, i).alias(f"t{i + 1:02d}") for i in range(10)])
 
 
 def students_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test students after an export to CSV and an import as doubles."""
-    folder = f"{scratch_folder(spark, 'export')}/students"
+    folder = scratch_path(spark, "export-students")
     write_csv(read_table(spark, data_dir, "students_test"), folder)
     return read_numeric_csv(spark, folder).drop(UNPARSED)
 

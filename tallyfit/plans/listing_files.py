@@ -10,7 +10,7 @@ from tallyfit.operators.file_lines import attach_header, head_lines, tail_lines
 from tallyfit.operators.moments import moments, name_moments
 from tallyfit.operators.ragged import column_offset, extract_integers
 from tallyfit.operators.records import infer_column_types, read_records
-from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.state_files import MEAN_STATE
 from tallyfit.sources.tables import read_table
 from tallyfit.sources.text_files import (
@@ -27,19 +27,19 @@ TAIL_BYTES = 1024
 
 def price_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and count of all prices, from raw text files to a written line."""
-    files, output = _landed_exports(spark, data_dir), scratch_folder(spark, "price-mean")
+    files, output = _landed_exports(spark, data_dir), scratch_path(spark, "price-mean")
     return name_moments(column_moments(spark, files, "price", output, MEAN_STATE), "price")
 
 
 def price_variance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population variance and count of all prices, from raw text files to a mergeable line."""
-    files, output = _landed_exports(spark, data_dir), scratch_folder(spark, "price-variance")
+    files, output = _landed_exports(spark, data_dir), scratch_path(spark, "price-variance")
     return name_moments(column_moments(spark, files, "price", output), "price")
 
 
 def minimum_stay_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population variance and count of the minimum stays in the raw text files."""
-    files, output = _landed_exports(spark, data_dir), scratch_folder(spark, "stay-variance")
+    files, output = _landed_exports(spark, data_dir), scratch_path(spark, "stay-variance")
     return name_moments(column_moments(spark, files, "minimum_nights", output), "nights")
 
 
@@ -62,7 +62,7 @@ def file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_files_land_and_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exports as text files, copy them to a second folder, and read the copy as numbered lines."""
-    copy = f"{scratch_folder(spark, 'copy')}/files"
+    copy = scratch_path(spark, "copy-files")
     copy_files(spark, _landed_exports(spark, data_dir, line_break=""), copy)
     lines = read_numbered_lines(spark, copy)
     return lines.select(landed_file_id(F.col("file")).alias("file_id"), "line_no", "line")
@@ -70,7 +70,7 @@ def text_files_land_and_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_exports(spark: SparkSession, data_dir: str, line_break: str = " ") -> str:
     """Land the exports as files. A break inside a line stays white space, lest it join two numbers."""
-    folder = f"{scratch_folder(spark, 'landing')}/files"
+    folder = scratch_path(spark, "landing-files")
     land_lines(read_table(spark, data_dir, "listing_lines"), folder, line_break)
     return folder
 
@@ -95,9 +95,23 @@ def _loose_prices(lines: DataFrame) -> DataFrame:
 
 def listing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of all sound listing records; the others go to a quarantine."""
-    ingest = ListingIngest(spark, scratch_folder(spark, "listings"))
+    return _ingested(spark, data_dir).listings()
+
+
+def listing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest set aside, per file and reason, with a first line to look at."""
+    refused = _ingested(spark, data_dir).quarantined()
+    return refused.groupBy("file_id", "reason").agg(
+        F.count_if(F.col("line_id") == F.col("record_id")).alias("n_records"),
+        F.sum(F.octet_length("text") + 1).alias("n_bytes"),
+        F.min("line_id").alias("first_line_id"),
+    )
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> ListingIngest:
+    ingest = ListingIngest(spark, scratch_path(spark, "listings"))
     ingest.load(read_table(spark, data_dir, "listing_lines"))
-    return ingest.listings()
+    return ingest
 
 
 def listing_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,22 @@ SELECT record_id AS line_id, {integer(_field("id"))} AS listing_id, {_field("nam
 FROM sound WHERE listing_id IS NOT NULL AND (price IS NOT NULL OR {_field("price")} IS NULL)
 """
 
+QUARANTINE_REPORT = f"""
+WITH {_HEADERS}, {_SOUND_RECORDS},
+judged AS (
+    SELECT file_id, record_id, text,
+           CASE WHEN (length(text) - length(replace(text, '"', ''))) & 1 = 1 THEN 'unclosed_quote'
+                WHEN NOT regexp_full_match(text, '{_FIELD}(,{_FIELD})*') THEN 'stray_quote'
+                WHEN fields IS NULL THEN 'wrong_field_count'
+                WHEN {integer(_field("id"))} IS NULL THEN if(text = header, 'repeated_header', 'bad_id')
+                WHEN {integer(_field("price"))} IS NULL AND {_field("price")} IS NOT NULL THEN 'bad_price'
+                END AS reason
+    FROM records LEFT JOIN (SELECT record_id, fields FROM sound) USING (record_id))
+SELECT file_id, reason, count(*) AS n_records, sum(strlen(text) + 1)::BIGINT AS n_bytes,
+       min(record_id) AS first_line_id
+FROM judged WHERE reason IS NOT NULL GROUP BY file_id, reason
+"""
+
 INFERRED_TYPES = rf"""
 WITH {_HEADERS}, {_SOUND_RECORDS},
 declared AS (SELECT file_id, generate_subscripts(names, 1)::INT AS pos, unnest(names) AS column_name FROM headers),

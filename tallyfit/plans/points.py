@@ -13,7 +13,7 @@ from tallyfit.ml.resumable import ResumableTraining
 from tallyfit.operators.vector_stats import summarize_vectors
 from tallyfit.plans.inputs import EMBEDDING_WIDTH, POINT_COLUMNS, POINT_WIDTH, SPARSE_WIDTH, saved_model, sparse_points
 from tallyfit.plans.outcomes import empty_without_model
-from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.synthetic import linear_data
 from tallyfit.sources.tables import local_table, read_table
 
@@ -38,7 +38,7 @@ def weight_table(spark: SparkSession, model: DescentRegressionModel) -> DataFram
 def validate_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the points into a training table and a quarantine, and count the verdicts."""
     points = read_table(spark, data_dir, "dense_points")
-    return modelling.validate_training_table(points, "point_id", "x", "y", f"{scratch_folder(spark, 'points')}/rows")
+    return modelling.validate_training_table(points, "point_id", "x", "y", scratch_path(spark, "points-rows"))
 
 
 def generate_linear_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def estimator_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that the estimator reaches with its default parameters."""
     points = read_table(spark, data_dir, "dense_points")
     estimator = DescentRegression(**POINT_COLUMNS)
-    quarantine = f"{scratch_folder(spark, 'fit')}/quarantine"
+    quarantine = scratch_path(spark, "fit-quarantine")
     return weight_table(spark, modelling.train(points, estimator, quarantine, POINT_WIDTH))
 
 
 @empty_without_model("point_id bigint, pred double")
 def model_save_load_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model, save it, load it from its folder and score the points with the loaded one."""
-    folder = scratch_folder(spark, "model")
+    folder = scratch_path(spark, "model")
     points = read_table(spark, data_dir, "dense_points")
     point_estimator().setIters(300).setLearningRate(1.0).fit(points).save(f"{folder}/model")
     loaded = DescentRegressionModel.load(f"{folder}/model")
@@ -74,14 +74,14 @@ def model_save_load_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_transform_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the points with a model that is built from given weights and has no intercept."""
     model = DescentRegressionModel.from_coefficients(GIVEN_COEFFICIENTS, **POINT_COLUMNS)
-    quarantine = f"{scratch_folder(spark, 'scoring')}/quarantine"
+    quarantine = scratch_path(spark, "scoring-quarantine")
     return modelling.score(read_table(spark, data_dir, "dense_points"), model, quarantine).select("point_id", "pred")
 
 
 @empty_without_model(SETUPS_SCHEMA)
 def estimator_params_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with a default estimator, with one that was saved and loaded, and with an altered copy of that."""
-    path = f"{scratch_folder(spark, 'estimator')}/estimator"
+    path = scratch_path(spark, "estimator")
     point_estimator().setIters(300).setLearningRate(1.0).save(path)
     reloaded = DescentRegression.load(path)
     setups = {"default": point_estimator(), "reloaded": reloaded, "copied": reloaded.copy({reloaded.iters: 0})}
@@ -108,7 +108,7 @@ def fit_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model("n_steps int, pos int, weight double")
 def fit_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the model ``previous`` for 100 steps in two separate runs, and list every save."""
-    folder = scratch_folder(spark, "training")
+    folder = scratch_path(spark, "training")
     points, start = read_table(spark, data_dir, "dense_points"), saved_model(spark, data_dir, "previous")
     for until_step in (50, 100):
         training = ResumableTraining(spark, folder, lr=0.1, save_every=25)

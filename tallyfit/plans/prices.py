@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import month_start
 from tallyfit.jobs.incremental import CurrentListings, RunningMarketMoments
-from tallyfit.operators.integer_sums import z_scores
+from tallyfit.operators.integer_sums import integer_sums, z_scores
 from tallyfit.operators.moments import (
     merge_means,
     merge_variances,
@@ -16,7 +16,7 @@ from tallyfit.operators.moments import (
 )
 from tallyfit.operators.sketches import approx_percentiles
 from tallyfit.plans.inputs import distinct_updates, market_states
-from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.state_files import read_states, write_states
 from tallyfit.sources.tables import read_table
 from tallyfit.streaming.replay import apply_in_batches
@@ -43,7 +43,7 @@ def monthly_collector_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the collectors' states as text lines, as the file jobs do, and merge those lines into one state."""
-    folder = f"{scratch_folder(spark, 'states')}/lines"
+    folder = scratch_path(spark, "states-lines")
     write_states(market_states(spark, data_dir), folder)
     return name_moments(merge_variances(read_states(spark, folder)), "price")
 
@@ -62,14 +62,14 @@ def merge_variance_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_states_running_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cumulative moments per market and day, after the states have arrived in batches."""
-    table = RunningMarketMoments(spark, scratch_folder(spark, "market-moments"))
+    table = RunningMarketMoments(spark, scratch_path(spark, "market-moments"))
     apply_in_batches(table.apply, market_states(spark, data_dir), "state_id")
     return name_moments(table.read(), "price")
 
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of listings on offer, after the feed has been applied in batches."""
-    listings = CurrentListings(spark, scratch_folder(spark, "current-listings"))
+    listings = CurrentListings(spark, scratch_path(spark, "current-listings"))
     apply_in_batches(listings.apply, read_table(spark, data_dir, "listing_updates"), "update_id")
     return listings.read()
 
@@ -84,10 +84,11 @@ def price_moments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates priced over three standard deviations from the mean of their district and room type."""
     peers = ["district", "room_type"]
-    updates = distinct_updates(spark, data_dir, "listing_id", *peers, "price").dropna(subset="price")
+    sums = integer_sums(distinct_updates(spark, data_dir, *peers, "price"), peers, "price")
+    scored = z_scores(read_table(spark, data_dir, "listing_updates"), sums, peers, "price")
     # Rounded for the comparison, so that noise cannot push a score of exactly 3 over the line.
-    outliers = z_scores(updates, peers, "price").where(F.round(F.abs("z_score"), 6) > OUTLIER_DEVIATIONS)
-    return outliers.select("update_id", "listing_id", "price", "z_score")
+    outliers = scored.where(F.rint(F.abs("z_score") * 1e6) > OUTLIER_DEVIATIONS * 1e6)
+    return outliers.select("update_id", "listing_id", "price", "z_score").distinct()
 
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

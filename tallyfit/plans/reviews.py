@@ -7,14 +7,14 @@ from tallyfit.functions.dates import month_start
 from tallyfit.functions.text import ascii_terms, unicode_terms
 from tallyfit.functions.vectors import assemble
 from tallyfit.jobs.incremental import TermTable
-from tallyfit.jobs.term_matrix import write_term_matrix
+from tallyfit.jobs.term_matrix import write_term_matrix, write_term_vectors
 from tallyfit.operators import tfidf
 from tallyfit.operators.moments import moments, name_moments
 from tallyfit.operators.sketches import running_distinct, term_sketches, widespread_terms
 from tallyfit.plans.inputs import VOCABULARY_SIZE, review_corpus, valid_rating
 from tallyfit.sources.csv_files import write_csv
-from tallyfit.sources.scratch import scratch_folder, stored
-from tallyfit.sources.tables import local_table, read_table, spread
+from tallyfit.sources.scratch import scratch_path
+from tallyfit.sources.tables import local_table, read_table, spread, write_table
 from tallyfit.streaming.replay import apply_in_batches
 
 SPARSE_VOCABULARY_SIZE = 10_000
@@ -49,18 +49,16 @@ def tfidf_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reviews as CSV, write their matrix of 100 term columns, and return its rows as arrays."""
-    folder = scratch_folder(spark, "term-matrix")
+    folder = scratch_path(spark, "term-matrix")
     write_csv(spread(read_table(spark, data_dir, "reviews").select("review_id", "review")), f"{folder}/reviews")
     matrix = write_term_matrix(spark, f"{folder}/reviews", VOCABULARY_SIZE, f"{folder}/matrix", key="review_id")
-    scores = assemble(matrix.columns[1:]).cast("array<double>")
-    return matrix.select(F.col("review_id").cast("bigint"), scores.alias("scores"))
+    return matrix.select(F.col("review_id").cast("bigint"), assemble(matrix.columns[1:]).alias("scores"))
 
 
 def tfidf_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of sparse ``tf / df`` vectors over a stored vocabulary of 10,000 terms."""
     corpus = review_corpus(spark, data_dir, "review_id")
-    vocabulary = stored(tfidf.top_vocabulary(corpus, SPARSE_VOCABULARY_SIZE))
-    return stored(tfidf.Vocabulary(vocabulary).score_vectors(corpus))
+    return write_term_vectors(corpus, SPARSE_VOCABULARY_SIZE, scratch_path(spark, "term-vectors"))
 
 
 def tfidf_log_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,7 @@ def term_rating_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored document frequencies of all terms, after the reviews have arrived in batches."""
-    terms = TermTable(spark, scratch_folder(spark, "terms"))
+    terms = TermTable(spark, scratch_path(spark, "terms"))
     apply_in_batches(terms.apply, spread(read_table(spark, data_dir, "reviews")), "review_id")
     return terms.read()
 
@@ -105,6 +103,7 @@ def top_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_growth_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct terms per month and so far, read from one stored, mergeable sketch per month."""
     corpus = review_corpus(spark, data_dir, month_start(F.col("posted_at")).alias("month_start"))
-    sketches = stored(term_sketches(corpus.dropna(subset="month_start"), "month_start"))
+    months = term_sketches(corpus.dropna(subset="month_start"), "month_start")
+    sketches = write_table(months, scratch_path(spark, "monthly-sketches"))
     names = {"n_documents": "n_reviews", "in_period": "month_terms", "so_far": "terms_so_far"}
     return running_distinct(sketches, "month_start").withColumnsRenamed(names)

@@ -9,7 +9,7 @@ from tallyfit.ml.estimator import DEFAULT_ITERS, DEFAULT_LEARNING_RATE
 from tallyfit.operators.tfidf import top_vocabulary
 from tallyfit.plans.inputs import POINT_WIDTH, VOCABULARY_SIZE, review_corpus, saved_model, student_labels
 from tallyfit.plans.outcomes import empty_without_model
-from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import read_table
 from tallyfit.streaming.leaders import MonthlyVocabulary, TopTags
 from tallyfit.streaming.models import LossMonitor, MonthlyRefit
@@ -22,37 +22,37 @@ VOCABULARY_FROZEN_ON = "2024-07-01"
 
 def stream_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running price mean and variance per host, each update counting once however often it is delivered."""
-    job = HostPriceMoments(spark, scratch_folder(spark, "host-prices"))
+    job = HostPriceMoments(spark, scratch_path(spark, "host-prices"))
     return replay(job, read_table(spark, data_dir, "listing_updates"), "update_id")
 
 
 def stream_daily_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price moments per district by event time, with updates over 48 hours late counted apart."""
-    job = DailyPriceWindows(spark, scratch_folder(spark, "daily-prices"))
+    job = DailyPriceWindows(spark, scratch_path(spark, "daily-prices"))
     return replay(job, read_table(spark, data_dir, "listing_updates"), "update_id")
 
 
 def stream_current_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and variance of the prices now on offer, as listings change price, move or are withdrawn."""
-    job = CurrentPriceMoments(spark, scratch_folder(spark, "current-prices"))
+    job = CurrentPriceMoments(spark, scratch_path(spark, "current-prices"))
     return replay(job, read_table(spark, data_dir, "listing_updates"), "update_id")
 
 
 def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top ten of tags, each with its most played artist."""
-    job = TopTags(spark, scratch_folder(spark, "top-tags"))
+    job = TopTags(spark, scratch_path(spark, "top-tags"))
     return replay(job, read_table(spark, data_dir, "artists"), "artist_id")
 
 
 def stream_monthly_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most widespread terms of each month."""
-    job = MonthlyVocabulary(spark, scratch_folder(spark, "monthly-terms"), VOCABULARY_SIZE)
+    job = MonthlyVocabulary(spark, scratch_path(spark, "monthly-terms"), VOCABULARY_SIZE)
     return replay(job, read_table(spark, data_dir, "reviews"), "review_id")
 
 
 def stream_tfidf_frozen_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the later and undated reviews under the vocabulary saved from the first half of 2024."""
-    folder = scratch_folder(spark, "frozen-vocabulary")
+    folder = scratch_path(spark, "frozen-vocabulary")
     is_history = is_before(F.col("posted_at"), VOCABULARY_FROZEN_ON)
     history = review_corpus(spark, data_dir, "posted_at").where(is_history)
     top_vocabulary(history, VOCABULARY_SIZE).write.parquet(f"{folder}/vocabulary")
@@ -63,18 +63,18 @@ def stream_tfidf_frozen_vocabulary(spark: SparkSession, data_dir: str) -> DataFr
 @empty_without_model("point_id bigint, site_id bigint, pred double")
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable point scored exactly once by the model ``current``."""
-    job = ModelScoring(spark, scratch_folder(spark, "point-scores"), saved_model(spark, data_dir, "current"))
+    job = ModelScoring(spark, scratch_path(spark, "point-scores"), saved_model(spark, data_dir, "current"))
     return replay(job, read_table(spark, data_dir, "dense_points"), "point_id")
 
 
 def stream_loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly regression losses of each outside scorer."""
-    job = LossMonitor(spark, scratch_folder(spark, "losses"), student_labels(spark, data_dir))
+    job = LossMonitor(spark, scratch_path(spark, "losses"), student_labels(spark, data_dir))
     return replay(job, read_table(spark, data_dir, "outside_scores"), "score_id")
 
 
 def stream_regression_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month, the model of all points observed up to its end."""
     schedule = Schedule.of_iters(DEFAULT_ITERS, DEFAULT_LEARNING_RATE)
-    job = MonthlyRefit(spark, scratch_folder(spark, "monthly-models"), POINT_WIDTH, schedule)
+    job = MonthlyRefit(spark, scratch_path(spark, "monthly-models"), POINT_WIDTH, schedule)
     return replay(job, read_table(spark, data_dir, "dense_points"), "point_id")

@@ -11,11 +11,11 @@ from tallyfit.ml import CrossValidation, DescentRegression, folds, numeric_table
 from tallyfit.ml.features import design_matrix, feature_names
 from tallyfit.ml.losses import latest_scores_with_labels, regression_losses, residual_summary
 from tallyfit.ml.stages import fit_on_columns
-from tallyfit.ml.validation import GRID_SCHEMA
+from tallyfit.ml.validation import GRID_SCHEMA, LEARNING_CURVE_SCHEMA
 from tallyfit.plans.inputs import student_labels
 from tallyfit.plans.outcomes import empty_without_model
 from tallyfit.sources.csv_files import read_predictions, write_csv, write_predictions
-from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import local_table, read_table
 
 KEY = "row_id"
@@ -67,6 +67,13 @@ def fit_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [(pos, *entry) for pos, entry in enumerate(named)], WEIGHTS_SCHEMA)
 
 
+@empty_without_model(numeric_tables.GAP_SCHEMA)
+def descent_optimum_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fixed number of epochs gives away against the least-squares fit, from 10 to 10,000 epochs."""
+    students = read_table(spark, data_dir, "students_train")
+    return numeric_tables.optimum_gaps(students, KEY, (10, 100, 1000, 10_000), LEARNING_RATE)
+
+
 @empty_without_model(SCALED_WEIGHTS_SCHEMA)
 def fit_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a fit on standardised features, in scaled and in original units."""
@@ -86,7 +93,7 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_fold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every fold's training and validation set to its own folder and list what they hold."""
     folded = folds.cut_folds(read_table(spark, data_dir, "students_train").dropna(), KEY, N_FOLDS)
-    written = folds.write_fold_sets(folded, N_FOLDS, f"{scratch_folder(spark, 'folds')}/sets")
+    written = folds.write_fold_sets(folded, N_FOLDS, scratch_path(spark, "folds-sets"))
     return written.select("held_out", KEY, "set_name", F.col("dalc").cast("double").alias("label"))
 
 
@@ -131,6 +138,13 @@ def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validation(spark, data_dir).grid_search(GRID_RATES, GRID_EPOCHS)
 
 
+@empty_without_model(LEARNING_CURVE_SCHEMA)
+def cv_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more rows would help: losses after training on one to nine tenths, validated on the last."""
+    tenths = CrossValidation(read_table(spark, data_dir, "students_train"), KEY, n_folds=10)
+    return tenths.learning_curve(EPOCHS, LEARNING_RATE)
+
+
 def _validation(spark: SparkSession, data_dir: str) -> CrossValidation:
     return CrossValidation(read_table(spark, data_dir, "students_train"), KEY, N_FOLDS)
 
@@ -139,7 +153,7 @@ def _validation(spark: SparkSession, data_dir: str) -> CrossValidation:
 def single_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one model on the whole table, write its test predictions as CSV, and read that file."""
     model = numeric_tables.fit_table(read_table(spark, data_dir, "students_train"), KEY, EPOCHS, LEARNING_RATE)
-    folder = f"{scratch_folder(spark, 'predictions')}/csv"
+    folder = scratch_path(spark, "predictions-csv")
     write_predictions(model.transform(design_matrix(read_table(spark, data_dir, "students_test"), KEY)), folder)
     return read_predictions(spark, folder)
 
@@ -154,7 +168,7 @@ def ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_model("row_id bigint, label double, pred double")
 def cv_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both tables as CSV, cross-validate, and write the fold ensemble's test predictions."""
-    folder = scratch_folder(spark, "cv-regression")
+    folder = scratch_path(spark, "cv-regression")
     train_path, test_path = f"{folder}/train_csv", f"{folder}/test_csv"
     write_csv(read_table(spark, data_dir, "students_train"), train_path)
     write_csv(read_table(spark, data_dir, "students_test"), test_path)
@@ -166,7 +180,7 @@ def staged_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit assembly and estimator as one model, save and load it, and score the unlabelled test columns."""
     students = read_table(spark, data_dir, "students_train")
     estimator = DescentRegression(labelCol="dalc", predictionCol="pred", iters=300, lr=0.002)
-    path = f"{scratch_folder(spark, 'staged-model')}/model"
+    path = scratch_path(spark, "staged-model")
     fit_on_columns(students.dropna(), feature_names(students, KEY), estimator).save(path)
     unlabelled = read_table(spark, data_dir, "students_test").drop("dalc")
     return PipelineModel.load(path).transform(unlabelled).select(KEY, "pred")
@@ -175,7 +189,7 @@ def staged_model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside system's latest prediction per student beside the true label, also exported as CSV."""
     scores = read_table(spark, data_dir, "outside_scores")
-    return export_scores(scores, student_labels(spark, data_dir), f"{scratch_folder(spark, 'scores')}/csv").aligned
+    return export_scores(scores, student_labels(spark, data_dir), scratch_path(spark, "scores-csv")).aligned
 
 
 def scorer_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,19 @@ SELECT *, NOT diverged AND row_number() OVER (ORDER BY mean_rmse NULLS LAST, epo
 FROM settings
 """
 
+LEARNING_CURVE = f"""
+WITH RECURSIVE {_COMPLETE},
+tenths AS (
+    SELECT *, (row_number() OVER (ORDER BY row_id) - 1) // nullif(count(*) OVER () // 10, 0) AS tenth FROM complete),
+sets AS (SELECT *, unnest(range(1, 10)) AS model FROM tenths),
+training AS MATERIALIZED (SELECT * FROM sets WHERE tenth < model),
+{descent("training", 18, 100, 0.0002)},
+errors AS (SELECT model, tenth, pow(list_dot_product(z, w) - y, 2) AS error FROM sets JOIN fitted USING (model))
+SELECT count(*) FILTER (tenth < model) AS n_train, sqrt(avg(error) FILTER (tenth < model)) AS train_rmse,
+       sqrt(avg(error) FILTER (tenth = 9)) AS valid_rmse
+FROM errors GROUP BY model
+"""
+
 ENSEMBLE_PREDICTIONS = f"""
 {_FOLD_MODELS}, {_TEST}
 SELECT row_id, y AS label, (SELECT avg(list_dot_product(z, w)) FROM fitted) AS pred

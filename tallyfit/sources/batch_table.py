@@ -66,7 +66,7 @@ class BatchTable:
             return
         current = self._current()
         if self._combine and self._snapshot_is_due(current):
-            self._commit(self._combine(self._scan(current).unionByName(rows)), SNAPSHOT, batch)
+            self._commit(self._combine(self._scan(current).unionByName(self._typed(rows))), SNAPSHOT, batch)
         else:
             self._commit(rows, CHANGES, batch)
 
@@ -99,6 +99,9 @@ class BatchTable:
         folders = [f"{self._data.path}/{commit.name}" for commit in commits]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
     def _snapshot_is_due(self, current: list[_Commit]) -> bool:
         if not current or len(current) > MAX_PENDING_CHANGES:
             return True
@@ -109,6 +112,5 @@ class BatchTable:
         if not re.fullmatch(r"[\w.-]*", batch):
             raise ValueError(f"batch name {batch!r} may hold only letters, digits, '_', '.' and '-'")
         commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex[:12], batch)
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.partitionBy(*partition_by).parquet(f"{self._data.path}/{commit.name}")
+        self._typed(rows).write.partitionBy(*partition_by).parquet(f"{self._data.path}/{commit.name}")
         self._markers.mark(commit.name)

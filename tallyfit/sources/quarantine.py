@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.sources.tables import write_table
+
 STATUS = "status"
 KEPT = "kept"
 QUARANTINED = "quarantined"
@@ -25,6 +27,4 @@ def quarantined(table: DataFrame) -> DataFrame:
 
 def write_screened(screened: DataFrame, folder: str) -> DataFrame:
     """Write ``<folder>/status=kept`` and ``<folder>/status=quarantined`` and return a scan of both."""
-    rows = with_status(screened)
-    rows.write.partitionBy(STATUS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_table(with_status(screened), folder, partition_by=[STATUS])

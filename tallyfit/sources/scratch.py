@@ -4,10 +4,10 @@ import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyfit.errors import TallyfitError
 from tallyfit.sources.folders import Folder
+from tallyfit.sources.tables import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,9 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared storage that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).new_temporary_child(purpose).path
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in shared storage. What is written there lasts as long as the application."""
+    return f"{Folder(spark, shared_folder(spark)).new_temporary_child('tallyfit').path}/{purpose}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -34,8 +34,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, partition_by: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
+def stored(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a scratch table and scan that. Unlike a checkpoint, the scan can be pruned."""
-    path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(schema or frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession, "table"), partition_by)

@@ -16,6 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as Parquet into a new folder and return a scan of what was written."""
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits. A large table is returned as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -84,10 +84,9 @@ class StreamJob(ABC):
     def _publish_once(self, rows: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
         self._refusal = None
-        if all(table.has(batch) for table in self._tables):
-            # Spark commits its own state only if a replayed batch is computed in full.
-            rows.write.format("noop").mode("append").save()
-            return
+        if any(table.has(batch) for table in self._tables):
+            # Tables skip a replayed batch, but Spark commits its own state only once that is computed.
+            rows = checkpointed(rows)
         try:
             self.publish(rows, batch)
         except TallyfitError as refusal:

@@ -68,9 +68,9 @@ class MonthlyRefit(StreamJob):
         return group_products(dated, ["month_start"], "x", "y", self.width)
 
     def publish(self, rows: DataFrame, batch: str) -> None:
-        self._months.merge(checkpointed(rows), batch)
+        self._months.merge(rows, batch)
         history = running_products(self._months.read(), "month_start", self.width)
-        models = fit_each(history, self.width, self.schedule)
+        models = checkpointed(fit_each(history, self.width, self.schedule))
         diverged = models.where(F.col("weights").isNull()).first()
         if diverged:
             raise DivergedError(f"the weights for {diverged.month_start} are not finite; lower the learning rate")

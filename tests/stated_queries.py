@@ -26,6 +26,7 @@ STATED_QUERIES = [
     (listing_files.file_head_tail, listing_files_sql.FILE_PREVIEWS),
     (listing_files.ragged_price_extract, listing_files_sql.LINE_OUTCOMES),
     (listing_files.listing_csv_ingest, listing_files_sql.TYPED_LISTINGS),
+    (listing_files.listing_quarantine_report, listing_files_sql.QUARANTINE_REPORT),
     (listing_files.listing_csv_infer_schema, listing_files_sql.INFERRED_TYPES),
     (listing_files.price_reader_reconcile, listing_files_sql.READER_COMPARISON),
     (listing_files.minimum_stay_moments, listing_files_sql.MINIMUM_STAY_MOMENTS),
@@ -77,6 +78,7 @@ STATED_QUERIES = [
     (students.cv_loss_history, students_sql.LOSS_HISTORY),
     (students.cv_out_of_fold_residuals, students_sql.OUT_OF_FOLD_RESIDUALS),
     (students.cv_grid_search, students_sql.GRID_LOSSES),
+    (students.cv_learning_curve, students_sql.LEARNING_CURVE),
     (students.fit_gradient_descent, students_sql.FITTED_WEIGHTS),
     (students.fit_standardized, students_sql.STANDARDIZED_WEIGHTS),
     (students.staged_model_round_trip, students_sql.STAGED_PREDICTIONS),

@@ -13,7 +13,7 @@ from tallyfit.plans.students_sql import DESIGN_MATRIX
 from tallyfit.session import session_settings
 from tallyfit.sources import synthetic
 from tallyfit.sources.tables import read_table
-from tests.support import assert_rows, rows_of, run_sql, sample_tables
+from tests.support import assert_rows, descend_over_rows, rows_of, run_sql, sample_tables
 
 NEWEST_QUARTER_HELD_OUT = """
     SELECT id, label IS NOT NULL AND count(label) OVER (ORDER BY id DESC) > count(label) OVER () // 4, label
@@ -106,6 +106,18 @@ def test_stable_learning_rate_follows_from_the_largest_singular_value(spark, dat
     assert_rows(students.stable_learning_rate(spark, data_dir), [(len(z), top, 1 / top, 2 / top) for top in tops])
 
 
+def test_optimum_gap_compares_descent_over_rows_with_least_squares(spark, data_dir):
+    design, expected = sql_rows(DESIGN_MATRIX, data_dir), []
+    if design:
+        z, y = np.array([row[2] for row in design]), np.array([row[4] for row in design])
+        optimum = np.linalg.lstsq(z, y)[0]
+        for epochs in (10, 100, 1000, 10_000):
+            weights = descend_over_rows(z[:, 1:], y, epochs, rate=0.0002)
+            losses = [np.sqrt(np.mean((z @ model - y) ** 2)) for model in (weights, optimum)]
+            expected.append((epochs, *losses, np.linalg.norm(weights - optimum)))
+    assert_rows(students.descent_optimum_gap(spark, data_dir), expected)
+
+
 def test_generated_features_are_uniform_independent_and_repeatable(spark, monkeypatch):
     data_dir = sample_tables("sf0.01")
     rows = np.array(rows_of(points.generate_linear_data(spark, data_dir)))

@@ -1,5 +1,6 @@
 """The estimator and its model, against descent over the rows in numpy."""
 
+import json
 import math
 
 import numpy as np
@@ -121,6 +122,15 @@ def test_a_loaded_model_has_the_weights_parameters_and_identity_of_the_saved_one
     assert loaded.getPredictionCol() == "guess"
 
 
+def test_a_model_saved_by_a_jvm_job_loads(spark, tmp_path):
+    params = {"paramMap": {"featuresCol": "x", "iters": 300}, "defaultParamMap": {"lr": 0.1}}
+    metadata = {"class": "org.example.LinearModel", "sparkVersion": "3.0.1", "uid": "model_1", **params}
+    table(spark, "value string", (json.dumps(metadata),)).write.text(str(tmp_path / "metadata"))
+    spark.createDataFrame([(Vectors.dense(1, 2),)]).write.parquet(str(tmp_path / "vectors"))
+    model = DescentRegressionModel.load(str(tmp_path))
+    assert (model.uid, model.getIters(), model.getFeaturesCol(), model.predict([3.0])) == ("model_1", 300, "x", 7.0)
+
+
 def test_a_copy_overrides_parameters_and_leaves_the_original_alone(spark, tmp_path):
     DescentRegression(iters=300, lr=1.0, featuresCol="x").save(str(tmp_path / "estimator"))
     loaded = DescentRegression.load(str(tmp_path / "estimator"))

@@ -68,5 +68,6 @@ def test_a_subtracted_value_leaves_no_trace(spark):
 
 def test_z_scores_ignore_shifts_and_skip_constant_groups(spark):
     rows = [(part, shift + price) for part, shift in [("low", 0), (None, 2**62)] for price in (1, 1, 1, 1, 6)]
-    scores = z_scores(table(spark, "part string, price bigint", ("flat", 3), ("flat", 3), *rows), ["part"], "price")
+    frame = table(spark, "part string, price bigint", ("flat", 3), ("flat", 3), *rows)
+    scores = z_scores(frame, integer_sums(frame, ["part"], "price"), ["part"], "price")
     assert_rows(scores, [(*row, z_score) for row, z_score in zip(rows, [-0.5, -0.5, -0.5, -0.5, 2.0] * 2)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
-from tallyfit.operators.ordering import key_span, keys_at_ranks, number_rows, preceding_totals
+from tallyfit.operators.ordering import KeyIndex, number_rows, preceding_totals
 from tallyfit.operators.ranking import greatest_row, last_rows, top_k, top_k_per_group
 from tallyfit.session import session_settings
 from tests.support import assert_rows, physical_plan, rows_of, table
@@ -47,7 +47,7 @@ def test_preceding_totals_carry_over_block_borders(spark, keys):
 def test_keys_at_ranks_are_exact(spark, keys, n_keys):
     frame = table(spark, "key bigint", *[(key,) for key in keys[:n_keys]])
     ranks = [0, n_keys // 3, n_keys // 2, n_keys - 1]
-    assert keys_at_ranks(frame, "key", ranks, key_span(frame, "key")) == [sorted(keys[:n_keys])[i] for i in ranks]
+    assert KeyIndex(frame, "key").keys_at(ranks) == [sorted(keys[:n_keys])[i] for i in ranks]
 
 
 @pytest.mark.parametrize("k", [2, 1001])

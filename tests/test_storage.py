@@ -12,7 +12,7 @@ from tallyfit.errors import TallyfitError
 from tallyfit.operators.integer_sums import add_sums
 from tallyfit.sources.batch_table import BatchTable
 from tallyfit.sources.csv_files import read_csv, read_numeric_csv, write_csv
-from tallyfit.sources.scratch import scratch_folder, shared_folder
+from tallyfit.sources.scratch import scratch_path, shared_folder
 from tests.support import assert_rows, table
 
 COUNTS = "key bigint, n bigint"
@@ -63,8 +63,8 @@ def test_batch_names_cannot_leave_the_folder(spark, open_counts):
         open_counts().merge(table(spark, COUNTS), "../elsewhere")
 
 
-def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
+def test_scratch_paths_are_fresh_and_lie_in_the_shared_folder(spark):
+    first, second = scratch_path(spark, "test"), scratch_path(spark, "test")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
 
