@@ -51,6 +51,7 @@ def cross_validate_and_predict(
 
 def _load_complete_rows(rows: DataFrame, folder: str) -> DataFrame:
     """Parse the CSV once into Parquet, which the later passes can prune."""
+    rows = rows.withColumnsRenamed({name: f"{name}_value" for name in ("reason", quarantine.STATUS)})
     numbers = assemble([name for name in rows.columns if name != UNPARSED])
     reason = F.when(F.col(UNPARSED).isNotNull(), "malformed_line").when(~all_finite(numbers), "missing_value")
     return quarantine.kept(quarantine.write_screened(rows.withColumn("reason", reason), folder)).drop(UNPARSED)

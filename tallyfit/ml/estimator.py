@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyfit.errors import NoTrainingRowsError, SchemaError, UnusableRowsError
+from tallyfit.errors import NoTrainingRowsError, UnusableRowsError
 from tallyfit.ml.descent import Schedule, descend
 from tallyfit.ml.features import Features, most_common_width, require_features, training_rows
 from tallyfit.ml.objectives import open_objective
-from tallyfit.sources.schemas import require_numeric
+from tallyfit.sources.schemas import require_absent, require_numeric
 from tallyfit.sources.tables import local_table
 
 DEFAULT_ITERS = 100
@@ -98,8 +98,7 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasHandleInv
     def transformSchema(self, schema: StructType) -> StructType:
         """Check an input schema without reading data, and return the schema after scoring."""
         require_features(schema, self.getFeaturesCol())
-        if self.getPredictionCol() in schema.names:
-            raise SchemaError(f"column {self.getPredictionCol()!r} exists already")
+        require_absent(schema, self.getPredictionCol())
         return StructType([*schema, StructField(self.getPredictionCol(), DoubleType())])
 
 

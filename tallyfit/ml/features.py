@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from tallyfit.errors import SchemaError
 from tallyfit.functions.numbers import is_finite
-from tallyfit.functions.vectors import all_finite, assemble, sparse_weighted_sum, weighted_sum
-from tallyfit.sources.schemas import column_type, require_numeric
+from tallyfit.functions.vectors import all_finite, assemble, quoted, sparse_weighted_sum, weighted_sum
+from tallyfit.sources.schemas import column_type, require_absent, require_numeric
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,7 @@ def row_flaw(frame: DataFrame, features: str, width: int | None, label: str | No
 
 def screen(frame: DataFrame, features: str, width: int | None, label: str | None = None) -> DataFrame:
     """Add each row's flaw as the column ``reason``."""
+    require_absent(frame.schema, "reason")
     return frame.withColumn("reason", row_flaw(frame, features, width, label))
 
 
@@ -122,4 +123,5 @@ def design_matrix(table: DataFrame, key: str) -> DataFrame:
     """Split the complete rows of a numeric table into ``(key, features, label)``."""
     require_numeric(table.schema, table.columns)
     *features, label = [name for name in table.columns if name != key]
-    return table.dropna().select(key, assemble(features).alias("features"), assemble([label])[0].alias("label"))
+    complete = table.dropna(subset=[quoted(name) for name in table.columns])
+    return complete.select(key, assemble(features), F.col(quoted(label)).cast("double")).toDF(key, "features", "label")

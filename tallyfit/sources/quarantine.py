@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.sources.schemas import require_absent
 from tallyfit.sources.tables import write_table
 
 STATUS = "status"
@@ -12,6 +13,7 @@ QUARANTINED = "quarantined"
 
 def with_status(screened: DataFrame) -> DataFrame:
     """Add ``status``: rows whose ``reason`` is null are kept, all others quarantined."""
+    require_absent(screened.schema, STATUS)
     return screened.withColumn(STATUS, F.when(F.col("reason").isNull(), KEPT).otherwise(QUARANTINED))
 
 

@@ -14,6 +14,12 @@ def column_type(schema: StructType, name: str) -> DataType:
     return schema[name].dataType
 
 
+def require_absent(schema: StructType, name: str) -> None:
+    """Refuse the schema if adding the column ``name`` would replace one of its own."""
+    if name.lower() in map(str.lower, schema.names):
+        raise SchemaError(f"column {name!r} exists already; rename it first")
+
+
 def require_numeric(schema: StructType, names: Iterable[str]) -> None:
     """Refuse the schema unless all the named columns exist and hold numbers."""
     for name in names:

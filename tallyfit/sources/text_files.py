@@ -10,11 +10,11 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
@@ -29,7 +29,9 @@ FromHeader = Callable[[Column], Mapping[str, Column]]
 
 SEGMENT_BYTES = 32 * 1024**2
 SMALL_FILE_BYTES = 8 * 1024**2
-SEGMENT_MARK = ".segment-"
+SEGMENT_FORMAT = "%s.segment-%06d"
+SEGMENT_SUFFIX = r"\.segment-\d+/[^/]+\z"
+SPLIT_KEYS = ("path", "split")
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -73,7 +75,7 @@ def _split_large_files(lines: DataFrame, segment_bytes: int) -> DataFrame:
         return lines
 
     placed = preceding_totals(blocks.join(large, "file_id"), "file_id", "block", {"offset": F.col("size")})
-    name = F.format_string(f"%s{SEGMENT_MARK}%06d", "file_id", F.floor(F.col("offset") / segment_bytes) + 1)
+    name = F.format_string(SEGMENT_FORMAT, "file_id", F.floor(F.col("offset") / segment_bytes) + 1)
     segments = broadcast_if_small(placed.select("file_id", "block", name.alias("segment")))
     named = blocked.join(segments, ["file_id", "block"], "left")
     return named.withColumn("file_id", F.coalesce("segment", F.col("file_id").cast("string"))).select(*lines.columns)
@@ -89,6 +91,7 @@ def copy_files(spark: SparkSession, source: str, target: str) -> int:
 
     The files are shared out among tasks. Each is written beside the target folder and moved in when it
     is complete, and files that have already arrived are skipped, so a stopped copy resumes where it was.
+    Like every Spark scan, it passes over hidden and empty files.
     """
     origin, destination = Folder(spark, source), Folder(spark, target)
     destination.create()
@@ -107,7 +110,7 @@ def _copy_files_in_task(source: str, target: str, batches: Iterator[pa.RecordBat
     target_files.create_dir(unfinished)
     for batch in batches:
         for file in batch.to_pylist():
-            relative = unquote(file["path"]).partition(f"{source_root}/")[2]
+            relative = file["path"].partition(f"{source_root}/")[2]
             final = f"{target_root}/{relative}"
             arrived = target_files.get_file_info(final).size
             if arrived == file["length"]:
@@ -144,11 +147,10 @@ def read_numbered_lines(spark: SparkSession, folder: str, small_file_bytes: int
         return numbered
 
     large = checkpointed(large)
-    splits = large.groupBy("file", "path", "split").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
-    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy(_split_order())) - F.col("n")
-    shifts = splits.select("path", "split", "n", (lines_before - F.col("first") + 1).alias("shift"))
+    splits = _summarize_splits(large, F.min("serial").alias("first"))
+    shifts = splits.withColumn("shift", F.sum("n").over(_earlier_splits()) - F.col("n") - F.col("first") + 1)
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return numbered.unionByName(join_lookup(large, shifts, ["path", "split"], "n").select("file", line_no, "line"))
+    return numbered.unionByName(join_lookup(large, shifts, SPLIT_KEYS, "n").select("file", line_no, "line"))
 
 
 def read_lines_with_header(
@@ -165,19 +167,15 @@ def read_lines_with_header(
     if large is None:
         return lines
 
-    # Only the first line of a split can be a header, and it follows no line of the same split.
-    first_lines = large.groupBy("file", "path", "split").agg(
-        F.min_by("line", "serial").alias("line"), F.count("*").alias("n")
-    )
-    headers = first_lines.groupBy("file").agg(F.min_by("line", _split_order()).alias("header"), F.sum("n").alias("n"))
-    return lines.unionByName(join_lookup(large, headers.withColumns(derived), ["file"], "n").select(*lines.columns))
+    splits = _summarize_splits(large, F.min_by("line", "serial").alias("header"))
+    headers = splits.withColumn("header", F.first("header").over(_earlier_splits())).withColumns(derived)
+    return lines.unionByName(join_lookup(large, headers, SPLIT_KEYS, "n").select(*lines.columns))
 
 
 def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
     """Small files as ``(file, text)`` and, if there are others, their lines with split and serial number."""
     path = F.col("_metadata.file_path")
-    is_segment = path.rlike(rf"\Q{SEGMENT_MARK}\E\d+/[^/]+\z")
-    is_small = (F.col("_metadata.file_size") <= small_file_bytes) & ~is_segment
+    is_small = (F.col("_metadata.file_size") <= small_file_bytes) & ~path.rlike(SEGMENT_SUFFIX)
 
     value = F.col("value")
     text = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
@@ -188,7 +186,6 @@ def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tupl
 
     large = _scan_files(spark, folder, "text", lineSep="\n").where(~is_small)
     return small, large.select(
-        F.substring_index(path, SEGMENT_MARK, 1).alias("file"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -209,5 +206,12 @@ def _lines_of_text() -> Column:
     return F.split(F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text), "\n")
 
 
-def _split_order() -> Column:
-    return F.struct(F.length("path"), "path", "split")
+def _summarize_splits(lines: DataFrame, summary: Column) -> DataFrame:
+    """Per split: its number of lines ``n``, the summary, and the ``file`` that it is a part of."""
+    splits = lines.groupBy(*SPLIT_KEYS).agg(F.count("*").alias("n"), summary)
+    return splits.withColumn("file", F.regexp_replace("path", SEGMENT_SUFFIX, ""))
+
+
+def _earlier_splits() -> WindowSpec:
+    """A split and those before it in its file. Longer segment numbers come after shorter ones."""
+    return Window.partitionBy("file").orderBy(F.length("path"), *SPLIT_KEYS)

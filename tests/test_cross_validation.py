@@ -22,7 +22,7 @@ def samples():
 
 
 def write_numbers(path, rows, extra_lines=()):
-    path.write_text("\n".join(["a,b,label", *extra_lines, *(",".join(map(str, row)) for row in rows)]))
+    path.write_text("\n".join(["status,size.cm,Reason", *extra_lines, *(",".join(map(str, row)) for row in rows)]))
     return str(path)
 
 

@@ -92,7 +92,7 @@ def test_a_stopped_landing_shows_nothing_and_a_rerun_doubles_nothing(spark, line
 
 
 def test_copy_is_exact_and_resumes_without_touching_what_has_arrived(spark, lines, tmp_path):
-    source, target = tmp_path / "landed 100% é", tmp_path / "copy #1"
+    source, target = tmp_path / "landed %20 é", tmp_path / "copy #1"
     land_lines(lines, str(source))
     original = contents(source)
     arrived, data = next(iter(original.items()))
