@@ -12,6 +12,8 @@ from tallyfit.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+PLAIN_NAME = r"\A\p{Alnum}[\w .-]{0,99}\z"
+
 
 class Export(NamedTuple):
     """The exported ``(scorer, row_id, label, pred)`` rows and how many latest scores found no label."""
@@ -21,10 +23,14 @@ class Export(NamedTuple):
 
 
 def export_scores(scores: DataFrame, labels: DataFrame, folder: str) -> Export:
-    """Write each scorer's latest labelled scores to ``<folder>/scorer=<name>`` as ``true,pred`` CSV."""
+    """Write each scorer's latest labelled scores to ``<folder>/scorer=<name>`` as ``true,pred`` CSV.
+
+    A name that is unfit for a folder, being empty, very long or unusual, is replaced there by its SHA-256.
+    """
     paired = checkpointed(latest_scores_with_labels(scores, labels))
     aligned = paired.where(F.col("label").isNotNull())
-    write_predictions(aligned, folder, partition_by=["scorer"])
+    folder_name = F.when(F.col("scorer").rlike(PLAIN_NAME), F.col("scorer")).otherwise(F.sha2("scorer", 256))
+    write_predictions(aligned.withColumn("scorer", folder_name), folder, partition_by=["scorer"])
     n_unlabelled = paired.where(F.col("label").isNull()).count()
     log.log(logging.WARNING if n_unlabelled else logging.INFO, "%d scores found no label", n_unlabelled)
     return Export(aligned, n_unlabelled)

@@ -1,13 +1,15 @@
 """Exact overlap between tags, without making a row for every pair of tags in a list.
 
 Tags are ranked from most to least frequent, and a pair is counted by its rarer tag. Each tag receives the
-more frequent part of the lists it is in and tallies them inside its task. Only pairs that reach the
-minimum overlap become rows. A frequent tag has few partners above it and is split over several tasks.
+more frequent part of the lists it is in and tallies them inside its task. Only pairs that can still reach
+the top list of one of their tags become rows. A frequent tag has few partners above it and is split over
+several tasks.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -36,10 +38,10 @@ def related_tags(
     lists = checkpointed(lists.withColumn("list_id", F.monotonically_increasing_id()))
     members = lists.select("list_id", "weight", F.explode("tags").alias("tag"))
     sizes = members.groupBy("tag").agg(F.sum("weight").alias("size"), F.count("*").alias("n_lists"))
-    ranks = number_rows(sizes.where(F.col("size") >= min_overlap), [F.desc("n_lists"), "tag"], "rank")
+    ranks = number_rows(sizes.where(F.col("size") >= min_overlap), [F.desc("size"), F.desc("tag")], "rank")
 
     ranked_members = join_lookup(members, ranks.drop("size"), ["tag"], matches="n_lists")
-    pairs = _count_overlaps(ranked_members, min_overlap, lists_per_slice)
+    pairs = _count_overlaps(ranked_members, k, min_overlap, lists_per_slice)
     others = ranks.toDF(*[f"other_{name}" for name in ranks.columns])
     named = join_lookup(pairs, ranks, ["rank"], matches="n_lists")
     named = join_lookup(named, others, ["other_rank"], matches="other_n_lists")
@@ -51,8 +53,8 @@ def related_tags(
     return top_k_per_group(scored, ["tag"], [F.desc("jaccard"), "other_tag"], k)
 
 
-def _count_overlaps(members: DataFrame, min_overlap: int, lists_per_slice: int) -> DataFrame:
-    """``(rank, other_rank, n_both)`` for the pairs that overlap enough, the rarer tag first."""
+def _count_overlaps(members: DataFrame, k: int, min_overlap: int, lists_per_slice: int) -> DataFrame:
+    """``(rank, other_rank, n_both)`` for all pairs in the top lists and some others, the rarer tag first."""
     lists = members.groupBy("list_id", "weight").agg(
         F.sort_array(F.collect_list(F.struct("rank", "n_lists"))).alias("members")
     )
@@ -72,13 +74,13 @@ def _count_overlaps(members: DataFrame, min_overlap: int, lists_per_slice: int)
     tallies = (
         shares.repartition("rank", "slice")
         .sortWithinPartitions("rank")
-        .mapInArrow(partial(_tally_partners, min_overlap), "rank bigint, other_rank bigint, n_both bigint")
+        .mapInArrow(partial(_tally_partners, k, min_overlap), "rank bigint, other_rank bigint, n_both bigint")
     )
     pairs = tallies.groupBy("rank", "other_rank").agg(F.sum("n_both").alias("n_both"))
     return checkpointed(pairs.where(F.col("n_both") >= min_overlap))
 
 
-def _tally_partners(min_overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_partners(k: int, min_overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the weights per tag and partner. Input is sorted by tag, so only the last tag's sums stay open."""
     unfinished = []
     for batch in batches:
@@ -87,9 +89,9 @@ def _tally_partners(min_overlap: int, batches: Iterator[pa.RecordBatch]) -> Iter
         tally = _sum_weights([*unfinished, partners])
         is_open = pc.equal(tally["rank"], batch["rank"][-1])
         unfinished = [tally.filter(is_open)]
-        yield from _reportable(tally.filter(pc.invert(is_open)), min_overlap)
+        yield from _reportable(tally.filter(pc.invert(is_open)), k, min_overlap)
     for tally in unfinished:
-        yield from _reportable(tally, min_overlap)
+        yield from _reportable(tally, k, min_overlap)
 
 
 def _sum_weights(tables: list[pa.Table]) -> pa.Table:
@@ -98,7 +100,24 @@ def _sum_weights(tables: list[pa.Table]) -> pa.Table:
     return sums.rename_columns({"weight_sum": "weight"})
 
 
-def _reportable(tally: pa.Table, min_overlap: int) -> list[pa.RecordBatch]:
-    """Complete sums that reach the minimum, and all partial sums of tags that were split."""
-    wanted = tally.filter((pc.field("weight") >= min_overlap) | (pc.field("slice") != _WHOLE))
+def _reportable(tally: pa.Table, k: int, min_overlap: int) -> list[pa.RecordBatch]:
+    """All partial sums of tags that were split, and the complete sums that may matter to either tag."""
+    is_complete = pc.field("slice") == _WHOLE
+    complete = tally.filter(is_complete & (pc.field("weight") >= min_overlap))
+    rank, other_rank, n_both = (complete[name].to_numpy() for name in ("rank", "other_rank", "weight"))
+    contends = _among_best(rank, n_both, other_rank, k) | _among_best(other_rank, n_both, rank, k)
+    wanted = pa.concat_tables([tally.filter(~is_complete), complete.filter(contends)])
     return wanted.select(["rank", "other_rank", "weight"]).rename_columns({"weight": "n_both"}).to_batches()
+
+
+def _among_best(tag: np.ndarray, n_both: np.ndarray, partner: np.ndarray, k: int) -> np.ndarray:
+    """Whether a partner is among the tag's ``k`` highest ranked with the same overlap.
+
+    At equal overlap the smaller partner is more similar, and at equal size the lower name wins. A higher
+    rank means exactly that, so a partner with ``k`` such rivals can never make the tag's top list.
+    """
+    order = np.lexsort((-partner, n_both, tag))
+    later, k_before = order[k:], order[: max(len(order) - k, 0)]
+    best = np.ones(len(order), dtype=bool)
+    best[later] = (tag[later] != tag[k_before]) | (n_both[later] != n_both[k_before])
+    return best

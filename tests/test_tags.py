@@ -66,3 +66,10 @@ def test_overlap_is_exact_when_tags_are_split_over_tasks_and_batches(spark, list
     entities = table(spark, "tags array<string>", (None,), *[(list(held),) for held in lists])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_rows(related_tags(entities, "tags", 3, min_overlap, lists_per_slice), expected)
+
+
+def test_a_long_list_shared_by_two_entities_ties_on_the_lowest_names(spark):
+    names = [f"t{i:04d}" for i in range(2000)]
+    found = related_tags(table(spark, "tags array<string>", (names,), (names[::-1],)), "tags", 2)
+    lowest = {tag: [other for other in names[:3] if other != tag][:2] for tag in names}
+    assert_rows(found, [(tag, place, other, 2, 1.0) for tag in names for place, other in enumerate(lowest[tag], 1)])
