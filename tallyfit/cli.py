@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,7 @@ from tallyfit.jobs.column_moments import column_moments
 from tallyfit.jobs.cv_regression import cross_validate_and_predict
 from tallyfit.jobs.term_matrix import write_term_matrix
 from tallyfit.operators.moments import merge_means, merge_variances
+from tallyfit.plans import TOPICS
 from tallyfit.plans.outcomes import Query
 from tallyfit.session import get_session
 from tallyfit.sources.state_files import MEAN_STATE, VARIANCE_STATE, read_states, write_states
@@ -62,19 +64,24 @@ def _copy_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = arguments.name(spark, arguments.data_dir)
+    result = ready_made_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
 
 
-def _find_query(name: str) -> Query:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tallyfit.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"tallyfit.plans has no query {name!r}") from error
+def ready_made_queries() -> dict[str, Query]:
+    """All public functions of ``(spark, data_dir)`` in the query modules, by ``module.function``."""
+    return {
+        f"{topic}.{name}": function
+        for topic in TOPICS
+        for name, function in vars(importlib.import_module(f"tallyfit.plans.{topic}")).items()
+        if inspect.isfunction(function)
+        and function.__module__ == f"tallyfit.plans.{topic}"
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,8 +117,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("copy-files", _copy_files, "source", "target")
 
+    queries = ready_made_queries()
     query = add("query", _query)
-    query.add_argument("name", type=_find_query, help="module and function, such as artists.related_tags")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {function.__doc__}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
     return parser

@@ -9,6 +9,10 @@ class SchemaError(TallyfitError):
     """A column is missing or has a type that the job cannot use."""
 
 
+class OutputExistsError(TallyfitError):
+    """An output folder holds files already, and jobs never overwrite."""
+
+
 class NoTrainingRowsError(TallyfitError):
     """There are too few usable rows to train a model."""
 

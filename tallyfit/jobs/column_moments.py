@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.integer_sums import integer_sums, moments_of_sums
 from tallyfit.operators.ragged import REJECTED, column_offset, extract_integers
+from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
 from tallyfit.sources.state_files import VARIANCE_STATE, read_states, write_states
 from tallyfit.sources.text_files import read_lines_with_header
@@ -21,6 +22,7 @@ def column_moments(
     ``mean count``, that can be merged with those of other runs. ``<output_folder>/quarantine`` gets the
     lines whose value is no integer, with their file and number of copies. The text is read once for both.
     """
+    Folder(spark, output_folder).require_empty()
     lines = extract_integers(read_lines_with_header(spark, input_folder, column_offset(column)), column)
     if_rejected = [F.when(F.col("outcome") == REJECTED, F.col(name)).alias(name) for name in ("file", "line")]
     tally = checkpointed(lines.groupBy("value", *if_rejected).agg(F.count("*").alias("copies")))

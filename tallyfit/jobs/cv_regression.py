@@ -11,6 +11,7 @@ from tallyfit.ml.features import design_matrix
 from tallyfit.ml.validation import CrossValidation
 from tallyfit.sources import quarantine
 from tallyfit.sources.csv_files import UNPARSED, read_numeric_csv, write_predictions
+from tallyfit.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ def cross_validate_and_predict(
     rows, with incomplete ones in quarantine, and ``.../predictions`` gets ``true,pred`` CSV in row order.
     Returns ``(key, label, pred)``.
     """
+    Folder(spark, output_folder).require_empty()
     train, test = (read_numeric_csv(spark, path, key) for path in (train_path, test_path))
     if train.columns != test.columns:
         raise SchemaError(f"{train_path} and {test_path} have different columns")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import day_of
 from tallyfit.functions.text import ascii_terms
+from tallyfit.operators.joins import broadcast_if_small
 from tallyfit.operators.moments import STATE_COLUMNS, merge_summaries, merge_variances, running_states
 from tallyfit.operators.ranking import greatest_row
 from tallyfit.operators.tfidf import distinct_terms
@@ -103,7 +104,8 @@ class RunningMarketMoments:
             return
         dated = states.withColumn("through_day", day_of(F.col("emitted_at"))).dropna(subset="through_day")
         arrived = merge_variances(dated, self.KEYS).withColumn("first_changed", F.col("through_day"))
-        known = self.table.read().select(*self.KEYS, *STATE_COLUMNS)
+        touched = broadcast_if_small(dated.select("market").distinct())
+        known = self.table.read(keys=touched).select(*self.KEYS, *STATE_COLUMNS)
         first_changed = F.min("first_changed").over(Window.partitionBy("market"))
         both = arrived.unionByName(known, allowMissingColumns=True).withColumn("first_changed", first_changed)
         running = running_states(merge_summaries(both, [*self.KEYS, "first_changed"]), ["market"], "through_day")

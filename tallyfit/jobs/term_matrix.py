@@ -7,6 +7,7 @@ from tallyfit.functions.text import ascii_terms
 from tallyfit.functions.vectors import quoted
 from tallyfit.operators.tfidf import Vocabulary, top_vocabulary
 from tallyfit.sources.csv_files import read_csv
+from tallyfit.sources.folders import Folder
 from tallyfit.sources.schemas import column_type
 from tallyfit.sources.scratch import checkpointed
 from tallyfit.sources.tables import spread, write_table
@@ -48,6 +49,7 @@ def write_term_matrix(
 
     Without a ``key`` column, documents get rising ids in the order in which they are read.
     """
+    Folder(spark, output_folder).require_empty()
     rows = read_csv(spark, csv_path, text_columns=[text_column])
     if key is None:
         key, rows = FALLBACK_KEY, rows.withColumn(FALLBACK_KEY, F.monotonically_increasing_id())

@@ -3,3 +3,15 @@
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where SQL can state the
 result, the ``*_sql`` module beside it holds a DuckDB statement that the tests compare it with.
 """
+
+TOPICS = (
+    "listing_files",
+    "prices",
+    "artists",
+    "reviews",
+    "students",
+    "points",
+    "predictions",
+    "streams",
+    "exploration",
+)

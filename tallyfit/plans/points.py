@@ -29,7 +29,7 @@ def point_estimator(width: int = POINT_WIDTH) -> DescentRegression:
     return DescentRegression(**POINT_COLUMNS, numFeatures=width, handleInvalid="skip")
 
 
-def weight_table(spark: SparkSession, model: DescentRegressionModel) -> DataFrame:
+def _weight_table(spark: SparkSession, model: DescentRegressionModel) -> DataFrame:
     """A fitted model as ``(pos, weight, n_rows)``, with the intercept at position 0."""
     rows = [(pos, weight, model.summary.n_rows) for pos, weight in enumerate(model.weights)]
     return local_table(spark, rows, WEIGHTS_SCHEMA)
@@ -58,7 +58,7 @@ def estimator_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_table(spark, data_dir, "dense_points")
     estimator = DescentRegression(**POINT_COLUMNS)
     quarantine = scratch_path(spark, "fit-quarantine")
-    return weight_table(spark, modelling.train(points, estimator, quarantine, POINT_WIDTH))
+    return _weight_table(spark, modelling.train(points, estimator, quarantine, POINT_WIDTH))
 
 
 @empty_without_model("point_id bigint, pred double")
@@ -127,7 +127,7 @@ def fit_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_dense_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights fitted to the 64 single-precision elements of the embeddings."""
     estimator = point_estimator(EMBEDDING_WIDTH).setFeaturesCol("embedding").setLabelCol("label")
-    return weight_table(spark, estimator.fit(read_table(spark, data_dir, "embeddings")))
+    return _weight_table(spark, estimator.fit(read_table(spark, data_dir, "embeddings")))
 
 
 @empty_without_model(WEIGHTS_SCHEMA)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from tallyfit.errors import OutputExistsError
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -42,6 +44,11 @@ class Folder:
         listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
+    def require_empty(self) -> None:
+        """Refuse a used output folder before a job spends time on its input."""
+        if self.names():
+            raise OutputExistsError(f"{self.path} is not empty; choose a new output folder")
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -82,7 +82,7 @@ class CurrentPriceMoments(StreamJob):
     """Mean and variance of the prices now on offer, per district and room type.
 
     When a listing changes, its old price is subtracted from its old group and the new one added. The
-    sums are exact, so earlier updates leave no trace, and a batch touches only the listings it names.
+    sums are exact, so earlier updates leave no trace, and a batch rewrites only the listings it names.
     """
 
     INPUT_SCHEMA = CurrentListings.SCHEMA

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyfit.cli import main
-from tallyfit.errors import SchemaError
+from tallyfit.errors import OutputExistsError, SchemaError
 from tallyfit.jobs.artist_catalog import RAW_SCHEMA, load_artist_catalog
 from tallyfit.jobs.column_moments import column_moments
 from tallyfit.jobs.listing_ingest import ListingIngest
@@ -49,6 +49,11 @@ def test_a_column_that_no_file_has_gives_an_empty_state(spark, exports, tmp_path
     assert lines_in_file_order(tmp_path / "out" / "result") == ["null 0"]
 
 
+def test_a_used_output_folder_is_refused_before_the_input_is_opened(spark, exports):
+    with pytest.raises(OutputExistsError):
+        column_moments(spark, "nowhere", "price", output_folder=exports)
+
+
 def test_results_of_separate_runs_merge_on_the_command_line(spark, exports, tmp_path):
     for column in ("price", "rate"):
         main(["column-moments", exports, column, str(tmp_path / column), "--mean-only"])
@@ -61,7 +66,7 @@ def test_ready_made_queries_run_on_the_command_line(spark, tmp_path, capsys):
     assert [row[0] for row in rows_in_file_order(tmp_path / "out")] == list(range(1, 11))
     with pytest.raises(SystemExit):
         main(["query", "artists.unknown", "anywhere"])
-    assert "no query 'artists.unknown'" in capsys.readouterr().err
+    assert "invalid choice: 'artists.unknown'" in capsys.readouterr().err
 
 
 def test_ingest_accounts_for_every_record_and_can_be_rerun(spark, tmp_path):
