@@ -16,8 +16,8 @@ from tallyfit.operators.moments import merge_means, merge_variances
 from tallyfit.plans import TOPICS
 from tallyfit.plans.outcomes import Query
 from tallyfit.session import get_session
+from tallyfit.sources.file_copy import copy_files
 from tallyfit.sources.state_files import MEAN_STATE, VARIANCE_STATE, read_states, write_states
-from tallyfit.sources.text_files import copy_files
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 

@@ -10,16 +10,11 @@ from tallyfit.operators.file_lines import attach_header, head_lines, tail_lines
 from tallyfit.operators.moments import moments, name_moments
 from tallyfit.operators.ragged import column_offset, extract_integers
 from tallyfit.operators.records import infer_column_types, read_records
+from tallyfit.sources.file_copy import copy_files
 from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.state_files import MEAN_STATE
 from tallyfit.sources.tables import read_table
-from tallyfit.sources.text_files import (
-    copy_files,
-    land_lines,
-    landed_file_id,
-    read_lines_with_header,
-    read_numbered_lines,
-)
+from tallyfit.sources.text_files import land_lines, landed_file_id, read_lines_with_header, read_numbered_lines
 
 HEAD_LINES = 2
 TAIL_BYTES = 1024

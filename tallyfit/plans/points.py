@@ -141,9 +141,7 @@ def fit_sparse_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("pos", weight.alias("weight"), F.col("count").alias("n_rows"))
 
 
-@empty_without_model(
-    "point_id bigint, residual double, g0 double, g1 double, g2 double, g3 double, grad_norm double"
-)
+@empty_without_model("point_id bigint, residual double, g0 double, g1 double, g2 double, g3 double, grad_norm double")
 def row_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's residual and gradient under the model ``current``, to see which pull the fit hardest."""
     points = read_table(spark, data_dir, "dense_points")

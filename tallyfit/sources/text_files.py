@@ -1,4 +1,4 @@
-"""Raw text files: landing them in storage, copying them, and reading their lines in order.
+"""Raw text files: landing them in storage and reading their lines in order.
 
 A landed file is the single part in the folder ``file_id=<id>``. One that is too large for one task is
 written in parallel as ``file_id=<id>.segment-000001``, ``...-000002`` and so on, and the readers here
@@ -6,14 +6,9 @@ treat those as one file again. The readers also accept any other folder of UTF-8
 """
 
 import logging
-import posixpath
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,7 +26,6 @@ SEGMENT_BYTES = 32 * 1024**2
 SMALL_FILE_BYTES = 8 * 1024**2
 SEGMENT_FORMAT = "%s.segment-%06d"
 SEGMENT_SUFFIX = r"\.segment-\d+/[^/]+\z"
-SPLIT_KEYS = ("path", "split")
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -59,6 +53,7 @@ def _write_files(lines: DataFrame, segment_bytes: int, folder: str) -> None:
         .sortWithinPartitions("file_id", "line_id")
         .select("file_id", "line")
         .write.partitionBy("file_id")
+        .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )
 
@@ -86,53 +81,6 @@ def landed_file_id(file: Column) -> Column:
     return F.substring_index(F.substring_index(file, "file_id=", -1), "/", 1).cast("bigint")
 
 
-def copy_files(spark: SparkSession, source: str, target: str) -> int:
-    """Copy all files below ``source`` to ``target`` byte for byte and return how many were copied.
-
-    The files are shared out among tasks. Each is written beside the target folder and moved in when it
-    is complete, and files that have already arrived are skipped, so a stopped copy resumes where it was.
-    Like every Spark scan, it passes over hidden and empty files.
-    """
-    origin, destination = Folder(spark, source), Folder(spark, target)
-    destination.create()
-    files = _scan_files(spark, source, "binaryFile")
-    copy = partial(_copy_files_in_task, origin.uri, destination.uri)
-    copied = files.select("path", "length").mapInArrow(copy, "path string").count()
-    if not (destination / "_SUCCESS").exists():
-        destination.mark("_SUCCESS")
-    return copied
-
-
-def _copy_files_in_task(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source_files, source_root = _open_file_system(source)
-    target_files, target_root = _open_file_system(target)
-    unfinished = posixpath.join(posixpath.dirname(target_root), "_copying")
-    target_files.create_dir(unfinished)
-    for batch in batches:
-        for file in batch.to_pylist():
-            relative = file["path"].partition(f"{source_root}/")[2]
-            final = f"{target_root}/{relative}"
-            arrived = target_files.get_file_info(final).size
-            if arrived == file["length"]:
-                continue
-            if arrived is not None:
-                raise FileExistsError(f"{final} exists and differs from {file['path']}")
-            attempt = f"{unfinished}/{uuid.uuid4().hex}"
-            with (
-                source_files.open_input_stream(f"{source_root}/{relative}", compression=None) as reader,
-                target_files.open_output_stream(attempt, compression=None) as writer,
-            ):
-                while chunk := reader.read(SMALL_FILE_BYTES):
-                    writer.write(chunk)
-            target_files.create_dir(posixpath.dirname(final))
-            target_files.move(attempt, final)
-            yield pa.record_batch({"path": [final]})
-
-
-def _open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
-
-
 def read_numbered_lines(spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Every line below ``folder`` as ``(file, line_no, line)``, numbered from 1 within its file.
 
@@ -147,10 +95,11 @@ def read_numbered_lines(spark: SparkSession, folder: str, small_file_bytes: int
         return numbered
 
     large = checkpointed(large)
-    splits = _summarize_splits(large, F.min("serial").alias("first"))
-    shifts = splits.withColumn("shift", F.sum("n").over(_earlier_splits()) - F.col("n") - F.col("first") + 1)
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return numbered.unionByName(join_lookup(large, shifts, SPLIT_KEYS, "n").select("file", line_no, "line"))
+    splits = _with_file(large.groupBy("path", "split").agg(F.count("*").alias("n"), F.min("serial").alias("first")))
+    lines_before = F.sum("n").over(_file_so_far("split")) - F.col("n")
+    placed = join_lookup(large, splits.withColumn("before", lines_before), ["path", "split"], matches="n")
+    line_no = F.col("before") + F.col("serial") - F.col("first") + 1
+    return numbered.unionByName(placed.select("file", line_no.alias("line_no"), "line"))
 
 
 def read_lines_with_header(
@@ -167,9 +116,11 @@ def read_lines_with_header(
     if large is None:
         return lines
 
-    splits = _summarize_splits(large, F.min_by("line", "serial").alias("header"))
-    headers = splits.withColumn("header", F.first("header").over(_earlier_splits())).withColumns(derived)
-    return lines.unionByName(join_lookup(large, headers, SPLIT_KEYS, "n").select(*lines.columns))
+    # Headers are matched by path, not by split, since a second scan may split the files differently.
+    first_line = F.min_by("line", F.when(F.col("split") == 0, F.col("serial")))
+    parts = _with_file(large.groupBy("path").agg(F.count("*").alias("n"), first_line.alias("header")))
+    headers = parts.withColumn("header", F.first("header").over(_file_so_far())).withColumns(derived)
+    return lines.unionByName(join_lookup(large, headers, ["path"], matches="n").select(*lines.columns))
 
 
 def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
@@ -179,12 +130,12 @@ def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tupl
 
     value = F.col("value")
     text = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
-    whole = _scan_files(spark, folder, "text", wholetext=True)
+    whole = scan_files(spark, folder, "text", wholetext=True)
     small = whole.where(is_small).select(path.alias("file"), text.alias("text"))
     if whole.where(~is_small).rdd.getNumPartitions() == 0:
         return small, None
 
-    large = _scan_files(spark, folder, "text", lineSep="\n").where(~is_small)
+    large = scan_files(spark, folder, "text", lineSep="\n").where(~is_small)
     return small, large.select(
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -193,7 +144,7 @@ def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tupl
     )
 
 
-def _scan_files(spark: SparkSession, folder: str, file_format: str, **options: str | bool) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str, file_format: str, **options: str | bool) -> DataFrame:
     """Scan all files below a folder, listed by one task per core instead of one per subfolder."""
     cores = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
@@ -206,12 +157,11 @@ def _lines_of_text() -> Column:
     return F.split(F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text), "\n")
 
 
-def _summarize_splits(lines: DataFrame, summary: Column) -> DataFrame:
-    """Per split: its number of lines ``n``, the summary, and the ``file`` that it is a part of."""
-    splits = lines.groupBy(*SPLIT_KEYS).agg(F.count("*").alias("n"), summary)
-    return splits.withColumn("file", F.regexp_replace("path", SEGMENT_SUFFIX, ""))
+def _with_file(parts: DataFrame) -> DataFrame:
+    """Add the ``file`` that each ``path`` is, or is a segment of."""
+    return parts.withColumn("file", F.regexp_replace("path", SEGMENT_SUFFIX, ""))
 
 
-def _earlier_splits() -> WindowSpec:
-    """A split and those before it in its file. Longer segment numbers come after shorter ones."""
-    return Window.partitionBy("file").orderBy(F.length("path"), *SPLIT_KEYS)
+def _file_so_far(*within_path: str) -> WindowSpec:
+    """A part and those before it in its file. Longer segment numbers come after shorter ones."""
+    return Window.partitionBy("file").orderBy(F.length("path"), "path", *within_path)

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.file_lines import tail_lines
 from tallyfit.session import session_settings
+from tallyfit.sources.file_copy import copy_files
 from tallyfit.sources.folders import Folder
-from tallyfit.sources.text_files import (
-    copy_files,
-    land_lines,
-    landed_file_id,
-    read_lines_with_header,
-    read_numbered_lines,
-)
+from tallyfit.sources.text_files import land_lines, landed_file_id, read_lines_with_header, read_numbered_lines
 from tests.support import assert_rows, table
 
 LINES = "file_id bigint, line_id bigint, line string"
@@ -67,6 +62,14 @@ def test_lines_and_headers_come_back_unchanged(spark, lines, tmp_path, segment_b
         )
 
 
+def test_no_line_is_lost_if_the_cluster_splits_files_differently_later_on(spark, lines, tmp_path):
+    folder = str(tmp_path / "landed")
+    land_lines(lines, folder)
+    readers = read_numbered_lines(spark, folder, 0), read_lines_with_header(spark, folder, lambda _: {}, 0)
+    with session_settings(spark, SMALL_SPLITS):
+        assert [reader.count() for reader in readers] == [lines.count()] * 2
+
+
 def test_foreign_files_may_be_compressed_or_lack_a_final_line_end(spark, tmp_path):
     (tmp_path / "plain.txt").write_text("a\nb")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"c\n\n"))
