@@ -87,14 +87,15 @@ class Vocabulary:
     """Scores documents against the rows of ``top_vocabulary``, freshly computed or saved earlier.
 
     A vocabulary of up to ``max_local_terms`` terms and 8 MB is sent to every executor and counted in
-    place. A larger one stays distributed and is joined.
+    place. A larger one, or one from which terms were removed, stays distributed and is joined.
     """
 
     def __init__(self, table: DataFrame, max_local_terms: int = MAX_LOCAL_TERMS):
         self._table = table.select("term_number", "term", "doc_freq")
         self._entries = sorted(self._table.take(max_local_terms + 1))
         n_bytes = sum(len(entry.term.encode()) for entry in self._entries)
-        self._is_local = len(self._entries) <= max_local_terms and n_bytes <= MAX_LOCAL_BYTES
+        has_gaps = any(entry.term_number != number for number, entry in enumerate(self._entries))
+        self._is_local = len(self._entries) <= max_local_terms and n_bytes <= MAX_LOCAL_BYTES and not has_gaps
         if self._is_local:
             self._table = local_table(table.sparkSession, self._entries, self._table.schema)
 
@@ -107,7 +108,7 @@ class Vocabulary:
     def terms(self) -> list[str]:
         """The terms in the order of their numbers."""
         if not self._is_local:
-            raise ValueError("this vocabulary is too large to list")
+            raise ValueError("a distributed vocabulary cannot be listed")
         return [entry.term for entry in self._entries]
 
     def count_vectors(self, corpus: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs leave in storage besides their results. All records, the broken ones too, are made up."""
 
+import hashlib
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -124,3 +125,13 @@ def test_scores_are_exported_per_scorer_in_row_order(spark, tmp_path):
     assert export_scores(scores, labels, str(tmp_path / "out")).n_unlabelled == 3
     assert lines_in_file_order(tmp_path / "out" / "scorer=a") == ["true,pred", "1.0,1.5", "2.0,0.5"]
     assert lines_in_file_order(tmp_path / "out" / "scorer=b") == ["true,pred", "1.0,2.5"]
+
+
+def test_exported_parts_read_in_row_order(spark, tmp_path):
+    rows = spark.range(600).repartition(5)
+    scores = rows.selectExpr("id score_id", "if(id & 1 = 0, 'a', '') scorer", "id row_id", "1D pred", "0 scored_at")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export_scores(scores, rows.selectExpr("id row_id", "double(id) label"), str(tmp_path / "out"))
+    for name, first in [("a", 0), (hashlib.sha256(b"").hexdigest(), 1)]:
+        lines = [line for line in lines_in_file_order(tmp_path / "out" / f"scorer={name}") if line != "true,pred"]
+        assert lines == [f"{row_id}.0,1.0" for row_id in range(first, 600, 2)]

@@ -46,6 +46,12 @@ def test_a_joined_vocabulary_scores_like_a_local_one(spark):
     assert_rows(joined.score_vectors(corpus), rows_of(local.score_vectors(corpus)))
 
 
+def test_terms_keep_their_numbers_when_others_are_removed(spark):
+    corpus = corpus_of(spark, TEXTS)
+    vocabulary = tfidf.Vocabulary(tfidf.top_vocabulary(corpus, 2).where("term != 'good'"))
+    assert_rows(vocabulary.score_vectors(corpus), [(1, [1], [0.5]), (5, [1], [0.5])])
+
+
 def test_a_very_long_text_is_counted_to_its_end(spark):
     words = [f"w{i * i % 90_001}" for i in range(300_000)] + ["last"]
     counts = tfidf.term_frequencies(corpus_of(spark, [" ".join(words)]))
