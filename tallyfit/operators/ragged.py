@@ -19,11 +19,7 @@ REJECTED = "rejected"
 
 
 def column_offset(column: str) -> FromHeader:
-    """Derive from a header that ``column`` is the ``from_right``-th field of lines with ``min_fields``.
-
-    A line must have a field before the wanted one, or it might be the cut-off end of a number; a column
-    that leads the header needs lines of exactly the header's width instead.
-    """
+    """Derive from a header that ``column`` is its ``from_right``-th field, and whether it ``leads`` it."""
 
     def from_header(header: Column) -> dict[str, Column]:
         position = header_position(header, column)
@@ -36,24 +32,34 @@ def extract_integers(lines: DataFrame, column: str) -> DataFrame:
     """Add ``outcome`` and ``value`` to lines that carry their ``header`` and its ``column_offset``.
 
     The outcome is the column's name if the line gives a value. Otherwise it is ``header``, ``no_column``
-    (the file lacks it), ``skipped`` (too few fields), ``empty`` or ``rejected`` (no 64-bit integer).
+    (the file lacks it), ``skipped`` (wrong field count), ``empty`` or ``rejected`` (no 64-bit integer).
     """
-    fields, from_right = F.col("_fields"), F.col("from_right")
-    fits = F.when(F.col("leads"), F.size(fields) == from_right).otherwise(F.size(fields) > from_right)
     is_header = F.col("line") == F.col("header")
-    field = F.when(~is_header & fits, F.try_element_at(fields, -from_right))
     outcome = (
         F.when(is_header, HEADER)
-        .when(from_right.isNull(), NO_COLUMN)
+        .when(F.col("from_right").isNull(), NO_COLUMN)
         .when(F.col("_field").isNull(), SKIPPED)
         .when(F.col("_field") == "", EMPTY)
         .when(F.col("value").isNull(), REJECTED)
         .otherwise(column)
     )
     return (
-        lines.withColumn("_fields", F.split("line", ","))
-        .withColumn("_field", field)
-        .withColumn("value", parse_integer(F.col("_field")))
+        _with_field(lines)
+        .withColumn("value", F.when(~is_header, parse_integer(F.col("_field"))))
         .withColumn("outcome", outcome)
-        .drop("_fields", "_field")
+        .drop("_field")
     )
+
+
+def _with_field(lines: DataFrame) -> DataFrame:
+    """Add the wanted ``_field`` without splitting the line; null if the line has the wrong number of fields.
+
+    A line needs a field before the wanted one, which could otherwise be the cut-off end of a number. If
+    the column leads the header, the line needs exactly the header's width instead.
+    """
+    # Behind one more comma, the last fields are shorter than a line with more of them and longer with fewer.
+    last_fields = F.call_function("substring_index", F.concat(F.lit(","), "line"), F.lit(","), -F.col("from_right"))
+    bytes_before = F.octet_length("line") - F.octet_length("_field")
+    fits = F.when(F.col("leads"), bytes_before == 0).otherwise(bytes_before > 0)
+    first_of_them = F.substring_index("_field", ",", 1)
+    return lines.withColumn("_field", last_fields).withColumn("_field", F.when(fits, first_of_them))

@@ -91,6 +91,16 @@ def test_streams_resume_after_a_stop_in_the_middle_of_a_batch(
     assert_matches_sql(new_job().result(), sql, odd_tables)
 
 
+def test_copies_are_recognised_across_the_batches_of_one_run(spark, tmp_path):
+    job, inbox = HostPriceMoments(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    for update_id in (2, 3, 4):
+        delivery = table(spark, job.INPUT_SCHEMA, (1, 7, 10), (update_id, 7, 30))
+        delivery.coalesce(1).write.parquet(inbox, mode="append")
+    job.catch_up(inbox, max_files_per_batch=1)
+    assert len(list((tmp_path / "job" / "hosts" / "commits").glob("0*"))) == 3
+    assert_rows(job.result(), [(7, 4, 25.0, 75.0)])
+
+
 def test_late_updates_reach_the_side_output_once(spark, tmp_path):
     job = DailyPriceWindows(spark, str(tmp_path))
     scraped = datetime(2024, 5, 1)
