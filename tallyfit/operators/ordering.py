@@ -14,8 +14,8 @@ from tallyfit.functions.numbers import number_array
 from tallyfit.operators.ranking import Order
 from tallyfit.sources.scratch import checkpointed
 
-# A 64-bit key is cut into blocks of 2**16 keys, and those into blocks of 2**24 blocks.
-BLOCK_BITS = (16, 24)
+# A block spans 2**16 consecutive keys, so no window ever holds more rows than that.
+BLOCK_BITS = 16
 HISTOGRAM_BITS = 12
 
 
@@ -52,24 +52,19 @@ def preceding_totals(
     """
     maxima = maxima or {}
     amounts = frame.withColumns({**sums, **maxima})
-    return _preceding(amounts, group, key, list(sums), list(maxima), BLOCK_BITS)
-
-
-def _preceding(
-    frame: DataFrame, group: str, key: str, sums: list[str], maxima: list[str], block_bits: Sequence[int]
-) -> DataFrame:
-    if not block_bits:
-        return _preceding_in_window(frame, [group], key, sums, maxima)
-
-    block = f"_block_{len(block_bits)}"
-    frame = frame.withColumn(block, F.shiftright(F.col(key).cast("bigint"), block_bits[0]))
-    totals = frame.groupBy(group, block).agg(
-        *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]
-    )
-    if len(block_bits) > 1:
-        # The next level reads these totals twice, which must not mean reading the rows twice.
-        totals = checkpointed(totals)
-    carried = _preceding(totals, group, block, sums, maxima, block_bits[1:])
+    return _preceding(amounts, group, key, list(sums), list(maxima))
+
+
+def _preceding(frame: DataFrame, group: str, key: str, sums: list[str], maxima: list[str]) -> DataFrame:
+    block = f"_block_of_{key}"
+    frame = frame.withColumn(block, F.shiftright(F.col(key).cast("bigint"), BLOCK_BITS))
+    measures = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
+    totals = checkpointed(frame.groupBy(group, block).agg(*measures))
+    (span,) = totals.agg(F.max(block) - F.min(block)).first()
+    if span is None or span < 2**BLOCK_BITS:
+        carried = _preceding_in_window(totals, [group], block, sums, maxima)
+    else:
+        carried = _preceding(totals, group, block, sums, maxima)
     return (
         _preceding_in_window(frame, [group, block], key, sums, maxima)
         .join(carried.select(group, block, F.struct(*sums, *maxima).alias("_carried")), [group, block])

@@ -63,7 +63,7 @@ def _split_large_files(lines: DataFrame, segment_bytes: int) -> DataFrame:
 
     Segments are cut between blocks of line ids, so only the blocks' sizes have to be added up in order.
     """
-    blocked = lines.withColumn("block", F.shiftright("line_id", BLOCK_BITS[0]))
+    blocked = lines.withColumn("block", F.shiftright("line_id", BLOCK_BITS))
     blocks = checkpointed(blocked.groupBy("file_id", "block").agg(F.sum(F.octet_length("line") + 1).alias("size")))
     large = blocks.groupBy("file_id").agg(F.sum("size").alias("total")).where(F.col("total") > segment_bytes)
     if large.isEmpty():

@@ -38,7 +38,8 @@ def replay(job: StreamJob, table: DataFrame, key: str, n_deliveries: int = 2) ->
         **_scan_settings(table, n_deliveries),
         "spark.sql.shuffle.partitions": str(max(cores, n_rows // ROWS_PER_STATE_PARTITION)),
     }
-    inbox, columns = f"{job.folder}/inbox", StructType.fromDDL(job.INPUT_SCHEMA).names
+    inbox = f"{job.folder}/inbox"
+    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(job.INPUT_SCHEMA)]
     rows_per_file = n_rows // (n_deliveries * cores) + 1
     with session_settings(job.spark, settings):
         for delivery in deliveries:
