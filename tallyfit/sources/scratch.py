@@ -36,4 +36,4 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def stored(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a scratch table and scan that. Unlike a checkpoint, the scan can be pruned."""
-    return write_table(frame, scratch_path(frame.sparkSession, "table"), partition_by)
+    return write_table(frame, scratch_path(frame.sparkSession, "table"), partition_by, compression="zstd")

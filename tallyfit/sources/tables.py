@@ -16,9 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    frame: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write the rows as Parquet into a new folder and return a scan of what was written."""
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
