@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators.integer_sums import integer_sums, moments_of_sums
-from tallyfit.operators.ragged import REJECTED, column_offset, extract_integers
+from tallyfit.operators.ragged import NO_COLUMN, REJECTED, column_offset, extract_integers
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
 from tallyfit.sources.state_files import VARIANCE_STATE, read_states, write_states
@@ -19,15 +19,18 @@ def column_moments(
     """Summarise ``column``, found in each file's own header, and return the written state.
 
     ``<output_folder>/result`` gets one text line, ``mean variance count`` or with ``MEAN_STATE`` just
-    ``mean count``, that can be merged with those of other runs. ``<output_folder>/quarantine`` gets the
-    lines whose value is no integer, with their file and number of copies. The text is read once for both.
+    ``mean count``, that can be merged with those of other runs. ``<output_folder>/quarantine`` gets
+    ``(file, line, reason, copies)`` for the lines whose value is no integer, and for the header of each file
+    that lacks the column. The lines are parsed once for both.
     """
     Folder(spark, output_folder).require_empty()
     lines = extract_integers(read_lines_with_header(spark, input_folder, column_offset(column)), column)
-    if_rejected = [F.when(F.col("outcome") == REJECTED, F.col(name)).alias(name) for name in ("file", "line")]
-    tally = checkpointed(lines.groupBy("value", *if_rejected).agg(F.count("*").alias("copies")))
+    lacks_column = (F.col("line") == F.col("header")) & F.col("from_right").isNull()
+    lines = lines.withColumn("reason", F.when(lacks_column, NO_COLUMN).when(F.col("outcome") == REJECTED, REJECTED))
+    if_refused = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file", "line")]
+    tally = checkpointed(lines.groupBy("value", *if_refused, "reason").agg(F.count("*").alias("copies")))
 
-    tally.where(F.col("line").isNotNull()).drop("value").write.parquet(f"{output_folder}/quarantine")
+    tally.where(F.col("reason").isNotNull()).drop("value").write.parquet(f"{output_folder}/quarantine")
     result = moments_of_sums(integer_sums(tally, [], "value", times=F.col("copies")))
     write_states(result, f"{output_folder}/result", state)
     return read_states(spark, f"{output_folder}/result", state)

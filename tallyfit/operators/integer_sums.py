@@ -20,11 +20,21 @@ _POWER_SUMS = ("sum_high", "sum_low", "sum_high_high", "sum_high_low", "sum_low_
 SUMS_SCHEMA = ", ".join(["cnt bigint", *(f"{name} {WIDE}" for name in _POWER_SUMS)])
 
 
-def integer_sums(frame: DataFrame, keys: Sequence[str], value: str, times: Column | None = None) -> DataFrame:
+def integer_moments(frame: DataFrame, keys: Sequence[str], value: str, *extremes: Column) -> DataFrame:
+    """``(keys, mean, var, cnt)`` of an integer column, rounded only at the end, and any ``extremes`` of it."""
+    states = moments_of_sums(integer_sums(frame, keys, value, extremes=extremes))
+    leading = [*keys, "mean", "var", "cnt"]
+    return states.select(*leading, *[name for name in states.columns if name not in leading])
+
+
+def integer_sums(
+    frame: DataFrame, keys: Sequence[str], value: str, times: Column | None = None, extremes: Sequence[Column] = ()
+) -> DataFrame:
     """The exact sums per key of an integer column. Null values are skipped.
 
     Each row counts ``times`` times, once by default; a negative number takes a value back out. Equal
-    values are counted first, so that the slow decimal arithmetic runs once per distinct value.
+    values are counted first, so that the slow decimal arithmetic runs once per distinct value. ``extremes``
+    are further aggregates of those distinct values, such as their maximum.
     """
     times = F.lit(1) if times is None else times
     counted = frame.groupBy(*keys, value).agg(F.sum(times).alias("_times"))
@@ -33,6 +43,7 @@ def integer_sums(frame: DataFrame, keys: Sequence[str], value: str, times: Colum
     return counted.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_times"))), F.lit(0)).alias("cnt"),
         *[F.sum(term * F.col("_times")).alias(name) for name, term in terms],
+        *extremes,
     )
 
 

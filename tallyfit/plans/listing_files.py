@@ -7,14 +7,21 @@ from tallyfit.functions.numbers import parse_integer
 from tallyfit.jobs.column_moments import column_moments
 from tallyfit.jobs.listing_ingest import ListingIngest
 from tallyfit.operators.file_lines import attach_header, head_lines, tail_lines
-from tallyfit.operators.moments import moments, name_moments
+from tallyfit.operators.integer_sums import integer_moments
+from tallyfit.operators.moments import name_moments
 from tallyfit.operators.ragged import column_offset, extract_integers
 from tallyfit.operators.records import infer_column_types, read_records
 from tallyfit.sources.file_copy import copy_files
 from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.state_files import MEAN_STATE
 from tallyfit.sources.tables import read_table
-from tallyfit.sources.text_files import land_lines, landed_file_id, read_lines_with_header, read_numbered_lines
+from tallyfit.sources.text_files import (
+    land_lines,
+    landed_file_id,
+    read_lines,
+    read_lines_with_header,
+    read_numbered_lines,
+)
 
 HEAD_LINES = 2
 TAIL_BYTES = 1024
@@ -48,10 +55,8 @@ def file_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and bytes of every landed text file, to check a delivery against its manifest."""
-    lines = read_numbered_lines(spark, _landed_exports(spark, data_dir, line_break=""))
-    sizes = lines.groupBy("file").agg(
-        F.max("line_no").alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("n_bytes")
-    )
+    lines = read_lines(spark, _landed_exports(spark, data_dir, line_break=""))
+    sizes = lines.groupBy("file").agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("n_bytes"))
     return sizes.select(landed_file_id(F.col("file")).alias("file_id"), "n_lines", "n_bytes")
 
 
@@ -125,5 +130,5 @@ def price_reader_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_moments(prices: DataFrame, reader: str) -> DataFrame:
-    states = prices.groupBy("file_id").agg(*moments("value"))
+    states = integer_moments(prices, ["file_id"], "value")
     return states.select("file_id", *[F.col(name).alias(f"{reader}_{name}") for name in ("cnt", "mean", "var")])

@@ -1,63 +1,87 @@
 """Copying a folder of files byte for byte, shared out among tasks."""
 
-import posixpath
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfit.errors import OutputExistsError
 from tallyfit.sources.folders import Folder
-from tallyfit.sources.text_files import scan_files
+from tallyfit.sources.scratch import checkpointed
+from tallyfit.sources.tables import local_table
+from tallyfit.sources.task_files import CHUNK_BYTES, TaskFolder
 
-CHUNK_BYTES = 8 * 1024**2
+SUCCESS = "_SUCCESS"
+BYTES_PER_TASK = 256 * 1024**2
+# Opening a file costs about as much as reading so many bytes.
+OPEN_COST_BYTES = 1024**2
 
 
 def copy_files(spark: SparkSession, source: str, target: str) -> int:
-    """Copy all files below ``source`` to ``target`` and return how many were copied.
+    """Copy all files below ``source``, hidden and empty ones too, to ``target``. Returns how many were copied.
 
-    Each file is written beside the target folder and moved in when it is complete, and files that have
-    already arrived are skipped. A lost task or a stopped copy therefore resumes where it was. Like every
-    Spark scan, the copy passes over hidden and empty files.
+    Both folders are listed by tasks and the lists are joined. Files that are in both are compared byte for
+    byte, in parallel ranges, and any difference refuses the copy before it begins. The others appear only
+    when complete, so a lost task or a stopped copy resumes where it was. ``_SUCCESS`` comes last.
     """
-    files = scan_files(spark, source, "binaryFile").select("path", "length")
-    destination = Folder(spark, target)
+    origin, destination = Folder(spark, source), Folder(spark, target)
+    reader = TaskFolder.of(origin)
     destination.create()
-    copy = partial(_copy_in_task, Folder(spark, source).uri, destination.uri)
-    n_copied = files.mapInArrow(copy, "path string").count()
-    if not (destination / "_SUCCESS").exists():
-        destination.mark("_SUCCESS")
-    return n_copied
-
-
-def _copy_in_task(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source_files, source_root = _open_file_system(source)
-    target_files, target_root = _open_file_system(target)
-    unfinished = posixpath.join(posixpath.dirname(target_root), "_copying")
-    target_files.create_dir(unfinished)
-    for file in (row for batch in batches for row in batch.to_pylist()):
-        relative = file["path"].partition(f"{source_root}/")[2]
-        final = f"{target_root}/{relative}"
-        arrived = target_files.get_file_info(final).size
-        if arrived == file["length"]:
-            continue
-        if arrived is not None:
-            raise FileExistsError(f"{final} exists and differs from {file['path']}")
-
-        attempt = f"{unfinished}/{uuid.uuid4().hex}"
-        with (
-            source_files.open_input_stream(f"{source_root}/{relative}", compression=None) as reader,
-            target_files.open_output_stream(attempt, compression=None) as writer,
-        ):
-            while chunk := reader.read(CHUNK_BYTES):
-                writer.write(chunk)
-        target_files.create_dir(posixpath.dirname(final))
-        target_files.move(attempt, final)
-        yield pa.record_batch({"path": [final]})
-
-
-def _open_file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
+    writer = TaskFolder.of(destination)
+
+    files = _list_files(origin, reader)
+    if destination.names():
+        arrived = _list_files(destination, writer).toDF("path", "arrived_size")
+        both = checkpointed(files.join(arrived, "path", "left"))
+        _require_equal(both.where(F.col("arrived_size").isNotNull()), reader, writer)
+        files = both.where(F.col("arrived_size").isNull())
+    missing = checkpointed(files.where(F.col("path") != SUCCESS))
+    n_files, n_tasks = _workload(missing)
+    copies = missing.repartition(n_tasks).mapInArrow(partial(_copy, reader, writer), missing.schema)
+    copies.write.format("noop").mode("append").save()
+
+    if not (destination / SUCCESS).exists():
+        writer.write(SUCCESS, [reader.open(SUCCESS)] if (origin / SUCCESS).exists() else [])
+    return n_files
+
+
+def _list_files(folder: Folder, in_task: TaskFolder) -> DataFrame:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (file for batch in batches for name in batch["name"].to_pylist() for file in in_task.walk(name))
+        while files := list(islice(found, 10_000)):
+            yield pa.record_batch(list(zip(*files)), names=["path", "size"])
+
+    entries = local_table(folder.spark, [(name,) for name in folder.names()], "name string")
+    return entries.mapInArrow(walk, "path string, size bigint")
+
+
+def _workload(files: DataFrame) -> tuple[int, int]:
+    """The number of files, and of tasks to share them."""
+    n_files, cost = files.agg(F.count("*"), F.sum(F.col("size") + OPEN_COST_BYTES)).first()
+    return n_files, max(files.sparkSession.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK)
+
+
+def _require_equal(files: DataFrame, source: TaskFolder, target: TaskFolder) -> None:
+    def differs(path: str, size: int, arrived_size: int, start: int) -> bool:
+        if size != arrived_size:
+            return True
+        with source.open(path) as original, target.open(path) as copy:
+            return original.read_at(CHUNK_BYTES, start) != copy.read_at(CHUNK_BYTES, start)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter([differs(**chunk) for chunk in batch.to_pylist()]) for batch in batches)
+
+    chunks = files.withColumn("start", F.explode(F.sequence(F.lit(0), "size", F.lit(CHUNK_BYTES))))
+    (path,) = chunks.repartition(_workload(files)[1]).mapInArrow(compare, chunks.schema).agg(F.min("path")).first()
+    if path is not None:
+        raise OutputExistsError(f"{target.root}/{path} exists and differs from {source.root}/{path}")
+
+
+def _copy(source: TaskFolder, target: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            target.write(path, [source.open(path)])
+        yield batch

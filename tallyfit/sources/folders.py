@@ -1,12 +1,15 @@
 """Folders in cluster storage, reached through the same Hadoop file systems that Spark uses."""
 
+import copy
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from tallyfit.errors import OutputExistsError
 
+STAGING_PREFIX = "_staging-"
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -16,17 +19,29 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         given = self._hadoop.Path(self.path)
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = given.getFileSystem(self._settings)
         self._path = self._files.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._hadoop.Path(f"{self.uri}/{name}")
+        return child
 
     @property
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._path.toString()
 
+    def resolve(self) -> tuple[str, str]:
+        """The store, as ``scheme://authority``, and the path in it at which mount tables and links lead."""
+        found = self._files.resolvePath(self._path).toUri()
+        return f"{found.getScheme()}://{found.getAuthority() or ''}", found.getPath()
+
+    def settings(self) -> dict[str, str]:
+        """The session's settings for file systems."""
+        return dict(self._settings.getValByRegex(r"^(fs|dfs|hadoop\.security)\."))
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
@@ -57,6 +72,36 @@ class Folder:
         """Create an empty file, which is a single atomic step on object stores too."""
         self._files.create(self._hadoop.Path(self._path, name), False).close()
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system can join files without moving their bytes, as HDFS does."""
+        return self._files.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate_staged(self, folders: Sequence[str], target: str) -> None:
+        """Turn the files of these subfolders of a staging folder, in their order, into its file ``target``."""
+        parts = [self / folder / name for folder in folders for name in (self / folder).names()]
+        # The files to be joined must lie side by side.
+        joined, *names = (uuid.uuid4().hex for _ in range(len(parts) + 1))
+        paths = self.spark.sparkContext._gateway.new_array(self._hadoop.Path, len(parts))
+        for i, (part, name) in enumerate(zip(parts, names)):
+            part._move_to(self / name)
+            paths[i] = (self / name)._path
+        self.mark(joined)
+        self._files.concat((self / joined)._path, paths)
+        (self / joined)._move_to(self / target)
+        self.discard_staged(names)
+
+    def discard_staged(self, names: Iterable[str]) -> None:
+        """Remove intermediate entries from a folder that ``publish`` has handed out. Any other is refused."""
+        if not self._path.getName().startswith(STAGING_PREFIX):
+            raise ValueError(f"{self.path} is not a staging folder")
+        for name in names:
+            self._files.delete((self / name)._path, True)
+
+    def _move_to(self, target: "Folder") -> None:
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def new_temporary_child(self, prefix: str) -> "Folder":
         """Make a subfolder with a fresh name. It alone is removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -72,7 +117,7 @@ class Folder:
         """
         if self.exists():
             return False
-        staging = self._hadoop.Path(self._path.getParent(), f"_staging-{uuid.uuid4().hex}")
+        staging = self._hadoop.Path(self._path.getParent(), f"{STAGING_PREFIX}{uuid.uuid4().hex}")
         write(staging.toString())
         if not self._files.rename(staging, self._path):
             raise OSError(f"could not publish {staging.toString()} as {self.path}")

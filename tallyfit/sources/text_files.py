@@ -1,15 +1,17 @@
 """Raw text files: landing them in storage and reading their lines in order.
 
-A landed file is the single part in the folder ``file_id=<id>``. One that is too large for one task is
-written in parallel as ``file_id=<id>.segment-000001``, ``...-000002`` and so on, and the readers here
-treat those as one file again. The readers also accept any other folder of UTF-8 text files.
+A landed file is the single part in the folder ``file_id=<id>``. The readers also accept any other folder of
+text files, compressed or not. They all rest on one scan, in which LF, CRLF and CR end a line, a leading byte
+order mark is dropped, and all other bytes are kept even if they are not UTF-8.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
@@ -17,23 +19,25 @@ from tallyfit.operators.ordering import BLOCK_BITS, preceding_totals
 from tallyfit.session import session_settings
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
+from tallyfit.sources.tables import local_table
+from tallyfit.sources.task_files import TaskFolder
 
 log = logging.getLogger(__name__)
 
 FromHeader = Callable[[Column], Mapping[str, Column]]
 
 SEGMENT_BYTES = 32 * 1024**2
-SMALL_FILE_BYTES = 8 * 1024**2
-SEGMENT_FORMAT = "%s.segment-%06d"
-SEGMENT_SUFFIX = r"\.segment-\d+/[^/]+\z"
+SEGMENT_MARK = ".segment-"
+JOINED_PART = "part-00000.txt"
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def land_lines(lines: DataFrame, folder: str, line_break: str = "", segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``(file_id, line_id, line)`` rows as one text file per ``file_id``, in ``line_id`` order.
 
-    A CR or LF inside a line is replaced by ``line_break``. The folder appears only once it is complete
-    and is never written twice, so a rerun after a stop leaves no partial or doubled files.
+    A CR or LF inside a line is replaced by ``line_break``. A file beyond ``segment_bytes`` is sorted and
+    written in segments by many tasks, and those are then joined. The folder appears only once it is
+    complete and is never written twice, so a rerun after a stop leaves no partial or doubled files.
     """
     unbroken = F.col("line")
     for character in "\r\n":
@@ -43,125 +47,129 @@ def land_lines(lines: DataFrame, folder: str, line_break: str = "", segment_byte
         log.warning("%s has been landed before and is left as it is", folder)
 
 
-def _write_files(lines: DataFrame, segment_bytes: int, folder: str) -> None:
+def _write_files(lines: DataFrame, segment_bytes: int, staging: str) -> None:
+    segmented = _split_large_files(lines, segment_bytes)
     # Readers drop a leading byte order mark, so a text that begins with that character needs a second one.
-    is_first = F.row_number().over(Window.partitionBy("file_id").orderBy("line_id")) == 1
+    name = F.col("file_id").cast("string")
+    begins_file = ~name.contains(SEGMENT_MARK) | name.endswith(f"{SEGMENT_MARK}0")
+    is_first = begins_file & (F.row_number().over(Window.partitionBy("file_id").orderBy("line_id")) == 1)
     mark = F.when(is_first & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     (
-        _split_large_files(lines, segment_bytes)
+        (lines if segmented is None else segmented)
         .withColumn("line", F.concat(mark, "line"))
         .sortWithinPartitions("file_id", "line_id")
         .select("file_id", "line")
         .write.partitionBy("file_id")
         .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep="\n")
+        .text(staging, lineSep="\n")
     )
+    if segmented is not None:
+        _join_segments(Folder(lines.sparkSession, staging))
 
 
-def _split_large_files(lines: DataFrame, segment_bytes: int) -> DataFrame:
-    """Append a segment number to the ``file_id`` of lines whose file exceeds ``segment_bytes``.
+def _split_large_files(lines: DataFrame, segment_bytes: int) -> DataFrame | None:
+    """Append a segment number to the ``file_id`` of lines whose file exceeds ``segment_bytes``; None if none does.
 
     Segments are cut between blocks of line ids, so only the blocks' sizes have to be added up in order.
     """
-    blocked = lines.withColumn("block", F.shiftright("line_id", BLOCK_BITS))
-    blocks = checkpointed(blocked.groupBy("file_id", "block").agg(F.sum(F.octet_length("line") + 1).alias("size")))
+    blocked, seen = lines.withColumn("block", F.shiftright("line_id", BLOCK_BITS)), Observation()
+    blocks = blocked.groupBy("file_id", "block").agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    blocks = checkpointed(blocks.observe(seen, F.sum("size").alias("total")))
     large = blocks.groupBy("file_id").agg(F.sum("size").alias("total")).where(F.col("total") > segment_bytes)
-    if large.isEmpty():
-        return lines
+    if (seen.get["total"] or 0) <= segment_bytes or large.isEmpty():
+        return None
 
     placed = preceding_totals(blocks.join(large, "file_id"), "file_id", "block", {"offset": F.col("size")})
-    name = F.format_string(SEGMENT_FORMAT, "file_id", F.floor(F.col("offset") / segment_bytes) + 1)
+    name = F.concat_ws(SEGMENT_MARK, "file_id", F.floor(F.col("offset") / segment_bytes))
     segments = broadcast_if_small(placed.select("file_id", "block", name.alias("segment")))
     named = blocked.join(segments, ["file_id", "block"], "left")
     return named.withColumn("file_id", F.coalesce("segment", F.col("file_id").cast("string"))).select(*lines.columns)
 
 
-def landed_file_id(file: Column) -> Column:
-    """The ``file_id`` under which a file was landed."""
-    return F.substring_index(F.substring_index(file, "file_id=", -1), "/", 1).cast("bigint")
+def _join_segments(staging: Folder) -> None:
+    """Make one file of each id's segments: by the file system if it can, or else by streaming them in a task."""
+    by_file = defaultdict(list)
+    for name in sorted(staging.names(), key=len):
+        if SEGMENT_MARK in name:
+            by_file[name.partition(SEGMENT_MARK)[0]].append(name)
 
+    if staging.can_concatenate():
+        for file, segments in by_file.items():
+            staging.concatenate_staged(segments, f"{file}/{JOINED_PART}")
+    else:
+        files = local_table(staging.spark, by_file.items(), "file string, segments array<string>")
+        appended = files.repartition(len(by_file)).mapInArrow(partial(_append, TaskFolder.of(staging)), files.schema)
+        appended.write.format("noop").mode("append").save()
+    for segments in by_file.values():
+        staging.discard_staged(segments)
 
-def read_numbered_lines(spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Every line below ``folder`` as ``(file, line_no, line)``, numbered from 1 within its file.
 
-    A small file is read whole and numbered in place. A large one is read in splits, each of which adds
-    the line counts of the splits before it. No line is sorted.
-    """
-    small, large = _open_files(spark, folder, small_file_bytes)
-    numbered = small.select("file", F.posexplode(_lines_of_text()).alias("index", "line")).select(
-        "file", (F.col("index").cast("bigint") + 1).alias("line_no"), "line"
-    )
-    if large is None:
-        return numbered
+def _append(staging: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            parts = (staging.open(path) for segment in row["segments"] for path, _ in staging.walk(segment))
+            staging.write(f"{row['file']}/{JOINED_PART}", parts)
+        yield batch
 
-    large = checkpointed(large)
-    splits = _with_file(large.groupBy("path", "split").agg(F.count("*").alias("n"), F.min("serial").alias("first")))
-    lines_before = F.sum("n").over(_file_so_far("split")) - F.col("n")
-    placed = join_lookup(large, splits.withColumn("before", lines_before), ["path", "split"], matches="n")
-    line_no = F.col("before") + F.col("serial") - F.col("first") + 1
-    return numbered.unionByName(placed.select("file", line_no.alias("line_no"), "line"))
 
+def landed_file_id(file: Column) -> Column:
+    """The ``file_id`` under which a file was landed."""
+    return F.substring_index(F.substring_index(file, "file_id=", -1), "/", 1).cast("bigint")
 
-def read_lines_with_header(
-    spark: SparkSession, folder: str, from_header: FromHeader, small_file_bytes: int = SMALL_FILE_BYTES
-) -> DataFrame:
-    """Every line below ``folder`` as ``(file, header, ..., line)``, ``header`` being its file's first line.
 
-    ``from_header`` derives further columns from the header, once per file rather than once per line.
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """Every line below ``folder`` as ``(file, split, serial, line)``. With ``line_end``, only that ends a line.
+
+    ``split`` is the offset at which the line's task entered the file, and ``serial`` rises by one from each
+    line of a split to the next.
     """
-    small, large = _open_files(spark, folder, small_file_bytes)
-    derived = dict(from_header(F.col("header")))
-    described = small.withColumn("header", F.substring_index("text", "\n", 1)).withColumns(derived)
-    lines = described.select("file", "header", *derived, F.explode(_lines_of_text()).alias("line"))
-    if large is None:
-        return lines
-
-    # Headers are matched by path, not by split, since a second scan may split the files differently.
-    first_line = F.min_by("line", F.when(F.col("split") == 0, F.col("serial")))
-    parts = _with_file(large.groupBy("path").agg(F.count("*").alias("n"), first_line.alias("header")))
-    headers = parts.withColumn("header", F.first("header").over(_file_so_far())).withColumns(derived)
-    return lines.unionByName(join_lookup(large, headers, ["path"], matches="n").select(*lines.columns))
-
-
-def _open_files(spark: SparkSession, folder: str, small_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """Small files as ``(file, text)`` and, if there are others, their lines with split and serial number."""
-    path = F.col("_metadata.file_path")
-    is_small = (F.col("_metadata.file_size") <= small_file_bytes) & ~path.rlike(SEGMENT_SUFFIX)
-
-    value = F.col("value")
-    text = F.when(value.startswith(BYTE_ORDER_MARK), F.substr(value, F.lit(2))).otherwise(value)
-    whole = scan_files(spark, folder, "text", wholetext=True)
-    small = whole.where(is_small).select(path.alias("file"), text.alias("text"))
-    if whole.where(~is_small).rdd.getNumPartitions() == 0:
-        return small, None
-
-    large = scan_files(spark, folder, "text", lineSep="\n").where(~is_small)
-    return small, large.select(
-        path.alias("path"),
+    cores = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        scan = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    return scan.select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        value.alias("line"),
+        F.col("value").alias("line"),
     )
 
 
-def scan_files(spark: SparkSession, folder: str, file_format: str, **options: str | bool) -> DataFrame:
-    """Scan all files below a folder, listed by one task per core instead of one per subfolder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        return spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+def read_lines_in_fixed_splits(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """Like ``read_lines``, but every run of the scan gives a line the same ``split`` and ``serial``.
+
+    A scan is split by the settings of the session that opened it, and by the number of cores at the time.
+    So the files are opened in a private copy of the session, in which both are frozen.
+    """
+    private = spark.newSession()
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in settings.items():
+        if name.startswith("spark.sql.files.") or not name.startswith("spark."):
+            private.conf.set(name, value)
+    lines = read_lines(private, folder, line_end)
+    # The union hands the scan back to the caller's session.
+    return local_table(spark, [], lines.schema).union(lines)
 
 
-def _lines_of_text() -> Column:
-    """The lines of ``text``. A final LF ends the last line and does not start another."""
-    text = F.col("text")
-    return F.split(F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text), "\n")
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line below ``folder`` as ``(file, line_no, line)``, numbered from 1 within its file.
 
+    A first scan counts the lines of each split, and each split then adds the counts of those before it.
+    No line is sorted or stored.
+    """
+    lines = read_lines_in_fixed_splits(spark, folder)
+    splits = lines.groupBy("file", "split").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
+    placed = join_lookup(lines, splits.withColumn("before", lines_before), ["file", "split"], matches="n")
+    return placed.select("file", (F.col("before") + F.col("serial") - F.col("first") + 1).alias("line_no"), "line")
 
-def _with_file(parts: DataFrame) -> DataFrame:
-    """Add the ``file`` that each ``path`` is, or is a segment of."""
-    return parts.withColumn("file", F.regexp_replace("path", SEGMENT_SUFFIX, ""))
 
+def read_lines_with_header(spark: SparkSession, folder: str, from_header: FromHeader) -> DataFrame:
+    """Every line below ``folder`` as ``(file, header, ..., line)``, ``header`` being its file's first line.
 
-def _file_so_far(*within_path: str) -> WindowSpec:
-    """A part and those before it in its file. Longer segment numbers come after shorter ones."""
-    return Window.partitionBy("file").orderBy(F.length("path"), "path", *within_path)
+    ``from_header`` derives further columns from the header, once per file rather than once per line.
+    """
+    lines, derived = read_lines(spark, folder), dict(from_header(F.col("header")))
+    first_line = F.min_by("line", F.when(F.col("split") == 0, F.col("serial")))
+    headers = lines.groupBy("file").agg(F.count("*").alias("n"), first_line.alias("header")).withColumns(derived)
+    described = join_lookup(lines.select("file", "line"), headers, ["file"], matches="n")
+    return described.select("file", "header", *derived, "line")

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyfit.errors import OutputExistsError
 from tallyfit.operators.file_lines import tail_lines
 from tallyfit.session import session_settings
+from tallyfit.sources import text_files
 from tallyfit.sources.file_copy import copy_files
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.text_files import land_lines, landed_file_id, read_lines_with_header, read_numbered_lines
@@ -20,6 +22,7 @@ FILES = {
     3: ["big,header", *[f"\ufeffline {i} ★" for i in range(300)]],
 }
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+CONCATENATING_STORE = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @pytest.fixture
@@ -32,26 +35,45 @@ def contents(folder):
     return {path.relative_to(folder): path.read_bytes() for path in folder.glob("*/part-*")}
 
 
+def write_files(folder, files):
+    for name, data in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(data)
+
+
+def all_files(folder):
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def test_each_id_becomes_one_file_in_line_order(spark, tmp_path):
     land_lines(table(spark, LINES, (7, 9, "b\r\nc"), (7, -1, "é"), (8, 0, "")), str(tmp_path / "landed"))
     found = sorted((path.parent.name, data) for path, data in contents(tmp_path / "landed").items())
     assert found == [("file_id=7", "é\nbc\n".encode()), ("file_id=8", b"\n")]
 
 
-@pytest.mark.parametrize(
-    ("segment_bytes", "small_file_bytes", "n_parts"),
-    [(10**6, 10**6, 3), (10**6, 0, 3), (1000, 10**6, 7)],
-    ids=["whole", "split", "segmented"],
-)
-def test_lines_and_headers_come_back_unchanged(spark, lines, tmp_path, segment_bytes, small_file_bytes, n_parts):
+@pytest.mark.parametrize("settings", [{}, CONCATENATING_STORE], ids=["appended", "concatenated"])
+def test_a_large_file_is_sorted_by_several_tasks_and_still_lands_as_one(spark, lines, tmp_path, settings):
+    land_lines(lines, str(tmp_path / "whole"))
+    with session_settings(spark, settings):
+        assert Folder(spark, str(tmp_path)).can_concatenate() == bool(settings)
+        land_lines(lines, str(tmp_path / "joined"), segment_bytes=400)
+    whole, joined = (
+        sorted((path.parent.name, data) for path, data in contents(tmp_path / name).items())
+        for name in ("whole", "joined")
+    )
+    assert joined == whole and len(joined) == len(FILES)
+    assert text_files._split_large_files(lines, 400).select("file_id").distinct().count() > 10 + len(FILES)
+
+
+@pytest.mark.parametrize("splits", [{}, SMALL_SPLITS], ids=["whole", "split"])
+def test_lines_and_headers_come_back_unchanged(spark, lines, tmp_path, splits):
     folder = tmp_path / "landed"
-    land_lines(lines, str(folder), segment_bytes=segment_bytes)
-    assert len(contents(folder)) == n_parts
+    land_lines(lines, str(folder))
 
     file_id = landed_file_id(F.col("file"))
-    with session_settings(spark, SMALL_SPLITS):
-        numbered = read_numbered_lines(spark, str(folder), small_file_bytes)
-        described = read_lines_with_header(spark, str(folder), lambda h: {"size": F.length(h)}, small_file_bytes)
+    with session_settings(spark, splits):
+        numbered = read_numbered_lines(spark, str(folder))
+        described = read_lines_with_header(spark, str(folder), lambda h: {"size": F.length(h)})
         assert_rows(
             numbered.select(file_id, "line_no", "line"),
             [(key, number, line) for key, texts in FILES.items() for number, line in enumerate(texts, 1)],
@@ -65,7 +87,7 @@ def test_lines_and_headers_come_back_unchanged(spark, lines, tmp_path, segment_b
 def test_no_line_is_lost_if_the_cluster_splits_files_differently_later_on(spark, lines, tmp_path):
     folder = str(tmp_path / "landed")
     land_lines(lines, folder)
-    readers = read_numbered_lines(spark, folder, 0), read_lines_with_header(spark, folder, lambda _: {}, 0)
+    readers = read_numbered_lines(spark, folder), read_lines_with_header(spark, folder, lambda _: {})
     with session_settings(spark, SMALL_SPLITS):
         assert [reader.count() for reader in readers] == [lines.count()] * 2
 
@@ -107,13 +129,28 @@ def test_copy_is_exact_and_resumes_without_touching_what_has_arrived(spark, line
     assert contents(target) == contents(source) == original
 
 
-def test_copy_refuses_to_replace_a_different_file(spark, tmp_path):
-    for name, text in [("source", "new"), ("target", "precious")]:
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "a.txt").write_text(text)
-    with pytest.raises(PySparkException, match="exists and differs"):
+@pytest.mark.parametrize("existing", [b"precious", b"old", b"new" * 2**22 + b"?"], ids=["longer", "as_long", "end"])
+def test_copy_refuses_to_replace_a_different_file(spark, tmp_path, existing):
+    original = b"new" * 2**22 + b"!" if existing.endswith(b"?") else b"new"
+    write_files(tmp_path, {"source/a.txt": original, "source/b.txt": b"b", "target/a.txt": existing})
+    with pytest.raises(OutputExistsError, match="a.txt exists and differs"):
         copy_files(spark, str(tmp_path / "source"), str(tmp_path / "target"))
-    assert (tmp_path / "target" / "a.txt").read_text() == "precious"
+    assert all_files(tmp_path / "target") == {"a.txt": existing}
+
+
+def test_copy_takes_every_file_through_the_sessions_own_mount_table(spark, tmp_path):
+    files = {"empty": b"", "_notes": b"n", "_SUCCESS": b"{}", "a/.hidden": b"\xff\r\n", "_log/b/c.gz": b"not packed"}
+    write_files(tmp_path / "source", files)
+    with session_settings(spark, {"fs.viewfs.mounttable.copies.link./data": tmp_path.as_uri()}):
+        assert copy_files(spark, "viewfs://copies/data/source", "viewfs://copies/data/target") == len(files) - 1
+    assert all_files(tmp_path / "target") == files
+
+
+def test_only_staging_folders_can_have_entries_removed(spark, tmp_path):
+    write_files(tmp_path, {"kept/a.txt": b"a"})
+    with pytest.raises(ValueError, match="not a staging folder"):
+        Folder(spark, str(tmp_path)).discard_staged(["kept"])
+    assert all_files(tmp_path) == {"kept/a.txt": b"a"}
 
 
 def test_tail_stops_at_the_first_line_that_does_not_fit(spark):
