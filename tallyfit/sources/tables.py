@@ -1,7 +1,9 @@
 """Parquet tables by folder or by catalog name, and small tables of computed figures."""
 
 import hashlib
+import json
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +38,21 @@ def catalog_name(name: str, data_dir: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point the external catalog table ``name`` at Parquet data and scan it. No file is moved or removed."""
+    """Point the external catalog table ``name`` at Parquet data and scan it. No file is moved or removed.
+
+    A folder with partition columns has its partitions brought up to date, since the catalog would otherwise
+    know none of them. The table is altered only if it pointed elsewhere.
+    """
     arguments = {"name": name, "path": Folder(spark, path).uri}
-    spark.sql("CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING parquet LOCATION :path", arguments)
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql("CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) USING parquet LOCATION :path", arguments)
+    details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", arguments).collect()[0][0])
+    if arguments["path"] not in (details["location"], unquote(details["location"])):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)
+    if details.get("partition_columns"):
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", arguments)
     return spark.table(name)
 
 
