@@ -48,7 +48,8 @@ def _merge_states(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _term_matrix(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """The document-by-term matrix of tf/df scores of a CSV's text column."""
-    write_term_matrix(spark, arguments.csv, arguments.terms, arguments.output, arguments.text_column, arguments.key)
+    columns = arguments.text_column, arguments.key, not arguments.drop_id
+    write_term_matrix(spark, arguments.csv, arguments.terms, arguments.output, *columns)
 
 
 def _cv_regression(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     matrix = add("term-matrix", _term_matrix, "csv", "output")
     matrix.add_argument("--terms", type=int, default=100, help="the vocabulary size (default: 100)")
     matrix.add_argument("--text-column", default="review", help="the column of texts (default: review)")
-    matrix.add_argument("--key", help="the column that identifies a document; by default ids are generated")
+    matrix.add_argument("--key", help="the column that identifies a document; by default doc_id or a new one")
+    matrix.add_argument("--drop-id", action="store_true", help="write only the term columns")
 
     regression = add("cv-regression", _cv_regression, "train", "test", "output")
     regression.add_argument("--folds", type=int, default=3, help="the number of folds (default: 3)")

@@ -1,40 +1,51 @@
 """From texts to a stored document-by-term matrix of ``tf / df`` scores, wide or sparse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import ascii_terms
 from tallyfit.functions.vectors import quoted
 from tallyfit.operators.tfidf import Vocabulary, top_vocabulary
-from tallyfit.sources.csv_files import read_csv
+from tallyfit.sources.csv_files import read_csv_as_text
 from tallyfit.sources.folders import Folder
-from tallyfit.sources.schemas import column_type
+from tallyfit.sources.schemas import column_name
 from tallyfit.sources.scratch import checkpointed
-from tallyfit.sources.tables import spread, write_table
+from tallyfit.sources.tables import write_table
 
-# Beyond this many columns, sparse vectors serve better than a table.
-MAX_TERM_COLUMNS = 10_000
 # Terms never hold an underscore, so this name cannot clash with one.
 FALLBACK_KEY = "doc_id"
+# A key takes the first of these types that fits all its values.
+KEY_TYPES = ("int", "bigint", "double", "string")
 
 
-def term_matrix(corpus: DataFrame, key: str, n_terms: int) -> DataFrame:
+def term_matrix(corpus: DataFrame, key: str, n_terms: int, keep_id: bool = True) -> DataFrame:
     """One row per document that holds a vocabulary term, in key order, and one column per term.
 
     Columns are named by their terms, most widespread first, and hold 0 where a document lacks the term.
-    A key that is named like one of the terms, such as ``id``, is renamed to ``doc_id``.
+    The key leads them unless ``keep_id`` is false. If it is named like one of the terms, such as ``id``, it
+    is renamed to ``doc_id``. Beyond some thousand terms, ``write_term_vectors`` is much the faster form.
     """
-    if not 0 < n_terms <= MAX_TERM_COLUMNS:
-        raise ValueError(f"a matrix has 1 to {MAX_TERM_COLUMNS} terms; use sparse vectors for more")
+    if n_terms < 1:
+        raise ValueError(f"a matrix needs at least one term, not {n_terms}")
     vocabulary = Vocabulary.of(corpus, n_terms)
-    # Rows are sorted while still sparse. The checkpoint spares the sort's sampling pass from tokenising.
-    vectors = checkpointed(vocabulary.score_vectors(corpus.select(key, "terms"))).orderBy(key)
-    cells = [
-        f"coalesce(get(scores, array_position(term_numbers, {number}) - 1), 0) AS {quoted(term)}"
-        for number, term in enumerate(vocabulary.terms)
-    ]
-    key_name = FALLBACK_KEY if key.lower() in vocabulary.terms else key
-    return vectors.selectExpr(f"{quoted(key)} AS {quoted(key_name)}", *cells)
+    terms = vocabulary.terms
+    # Rows are sorted while still sparse. The checkpoint spares the sort's sampling pass from scoring.
+    vectors = checkpointed(vocabulary.score_vectors(corpus.select(F.col(quoted(key)).alias("key"), "terms")))
+    rows = vectors.orderBy("key").select("key", _dense(F.col("term_numbers"), F.col("scores")).alias("dense"))
+    cells = [f"coalesce(get(dense, {number}), 0)" for number in range(len(terms))]
+    if not keep_id:
+        return rows.selectExpr(*cells).toDF(*terms)
+    return rows.selectExpr("key", *cells).toDF(FALLBACK_KEY if key.lower() in terms else key, *terms)
+
+
+def _dense(numbers: Column, scores: Column) -> Column:
+    """The scores up to the last one, with a zero for every term number in between."""
+
+    def zeros_and_score(number: Column, i: Column) -> Column:
+        gap = number - F.coalesce(F.get(numbers, i - 1) + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(scores[i]))
+
+    return F.flatten(F.transform(numbers, zeros_and_score))
 
 
 def write_term_matrix(
@@ -44,19 +55,30 @@ def write_term_matrix(
     output_folder: str,
     text_column: str = "review",
     key: str | None = None,
+    keep_id: bool = True,
 ) -> DataFrame:
     """Write the matrix of a CSV's ``text_column`` as Parquet and return a scan of it.
 
-    Without a ``key`` column, documents get rising ids in the order in which they are read.
+    Column names may be in any case. The CSV is parsed and tokenised once, by many tasks even if it is a
+    single file, and the key's type is inferred on the way. Without a ``key``, the column ``doc_id`` is used.
+    If there is none, the rows are given one and stored as ``<output_folder>_documents``, so that each row
+    of the matrix can be traced to its text.
     """
-    Folder(spark, output_folder).require_empty()
-    rows = read_csv(spark, csv_path, text_columns=[text_column])
-    if key is None:
-        key, rows = FALLBACK_KEY, rows.withColumn(FALLBACK_KEY, F.monotonically_increasing_id())
-    for name in (key, text_column):
-        column_type(rows.schema, name)
-    corpus = spread(rows).select(key, ascii_terms(F.col(text_column)).alias("terms"))
-    return write_table(term_matrix(corpus, key, n_terms), output_folder)
+    output = Folder(spark, output_folder)
+    output.require_empty()
+    rows = read_csv_as_text(spark, csv_path)
+    text = F.col(quoted(column_name(rows.schema, text_column)))
+    if key is None and FALLBACK_KEY not in map(str.lower, rows.columns):
+        numbered = rows.select(F.monotonically_increasing_id().alias(FALLBACK_KEY), "*")
+        rows = write_table(numbered, f"{output.path}_documents")
+    key = column_name(rows.schema, key or FALLBACK_KEY)
+
+    ids, seen = F.col(quoted(key)), Observation()
+    misfits = [(F.count(ids) - F.count(ids.try_cast(kind))).alias(kind) for kind in KEY_TYPES]
+    corpus = checkpointed(rows.select(ids, ascii_terms(text).alias("terms")).observe(seen, *misfits))
+    if dict(rows.dtypes)[key] == "string":
+        corpus = corpus.withColumn(key, ids.cast(next(kind for kind in KEY_TYPES if not seen.get[kind])))
+    return write_table(term_matrix(corpus, key, n_terms, keep_id), output_folder)
 
 
 def write_term_vectors(corpus: DataFrame, n_terms: int, output_folder: str) -> DataFrame:

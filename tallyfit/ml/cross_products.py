@@ -18,8 +18,6 @@ from tallyfit.ml.partial_sums import sound_rows, sum_over_batches, value_positio
 
 # Up to here the sums stay within the 100 fields for which Spark generates code.
 MAX_NATIVE_WIDTH = 11
-# Beyond this the matrix of products costs more than a pass per step.
-MAX_WIDTH = 1024
 # A squared error that is this small a part of its terms has lost too many digits to cancellation.
 MIN_RELIABLE_SHARE = 1e-4
 
@@ -47,6 +45,10 @@ class CrossProducts:
         """The mean of ``z (z·w - y)``."""
         return (self.matrix[:-1, :-1] @ weights - self.matrix[:-1, -1]) / self.n_rows
 
+    def mean_squares(self) -> np.ndarray:
+        """The mean of ``z²``, element by element."""
+        return self.matrix.diagonal()[:-1] / self.n_rows
+
     def squared_errors(self, models: np.ndarray) -> np.ndarray | None:
         """The sum of ``(z·w - y)²`` for each row ``w`` of ``models``; None if a fit is too close to tell."""
         extended = np.column_stack([models, -np.ones(len(models))])
@@ -82,8 +84,6 @@ def product_sums(values: Column, label: Column, width: int) -> Column:
 
 def cross_products(rows: DataFrame, width: int, n_groups: int = 1) -> tuple[list[CrossProducts], int]:
     """Sum ``training_rows`` per group, numbered from 0, in one pass. Also count the flawed rows."""
-    if width > MAX_WIDTH:
-        raise ValueError(f"{width} features are too many for a matrix of products; use DescentRegression")
     shape = (n_groups, width + 2, width + 2)
     if width <= MAX_NATIVE_WIDTH and "indices" not in rows.columns:
         matrices, n_flawed = _sum_natively(rows, shape)

@@ -4,12 +4,15 @@ Weights always begin with the intercept. There is no scaling, penalty or momentu
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from tallyfit.errors import DivergedError
 
+Gradient = Callable[[np.ndarray], np.ndarray]
+
 
 class Schedule(NamedTuple):
     """How many steps to take and how far each moves along the mean gradient."""
@@ -48,6 +51,9 @@ class Objective(Protocol):
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The mean gradient at ``weights``."""
 
+    def mean_squares(self) -> np.ndarray:
+        """The mean of ``z²``, element by element."""
+
 
 class Descent(NamedTuple):
     """Where a run ended."""
@@ -66,9 +72,16 @@ def descend(
     ``DivergedError`` as soon as a weight is not finite.
     """
     weights = np.zeros(objective.width + 1) if start is None else np.asarray(start, dtype=float)
+    return follow_gradient(objective.gradient, schedule, weights, tolerance)
+
+
+def follow_gradient(
+    gradient: Gradient, schedule: Schedule, weights: np.ndarray, tolerance: float | None = None
+) -> Descent:
+    """The steps of ``descend`` for weights of any shape, such as one row per model."""
     for step in range(1, schedule.n_steps + 1):
         with np.errstate(over="ignore", invalid="ignore"):
-            earlier, weights = weights, weights - schedule.rate * objective.gradient(weights)
+            earlier, weights = weights, weights - schedule.rate * gradient(weights)
             moved = np.abs(weights - earlier).max()
         if not np.isfinite(weights).all():
             raise DivergedError(

@@ -1,24 +1,65 @@
-"""Choosing how gradients are computed, by the width of the data."""
+"""Choosing how gradients are computed, by the width of the data. Both ways take the same steps."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyfit.ml.cross_products import MAX_WIDTH, cross_products
-from tallyfit.ml.descent import Objective
-from tallyfit.ml.wide_rows import packed
+from tallyfit.ml.cross_products import CrossProducts, cross_products, squared_errors
+from tallyfit.ml.descent import Objective, Schedule, follow_gradient
+from tallyfit.ml.wide_rows import WideRows, pack_rows
+from tallyfit.sources.scratch import checkpointed
+
+# Beyond this the matrix of products costs more than a pass per step.
+MAX_NARROW_WIDTH = 1024
 
 
 @contextmanager
 def open_objective(rows: DataFrame, width: int) -> Iterator[tuple[Objective, int]]:
     """Prepare ``training_rows`` for descent, and count the flawed ones.
 
-    Narrow data is read once into sums of products. Wide data stays cached until the block ends.
+    Narrow data is read once into sums of products. Wide data stays cached until the block ends, and lost
+    parts of it are rebuilt from the source.
     """
-    if width <= MAX_WIDTH:
+    if width <= MAX_NARROW_WIDTH:
         (products,), n_flawed = cross_products(rows, width)
         yield products, n_flawed
-    else:
-        with packed(rows, width) as cached:
-            yield cached, cached.n_flawed
+        return
+    blocks = pack_rows(rows).persist()
+    try:
+        wide = WideRows.of(blocks, width)
+        yield wide, wide.n_flawed
+    finally:
+        blocks.unpersist()
+
+
+class GroupedRows:
+    """``training_rows`` of any width in groups numbered from 0, on which several models are trained and judged.
+
+    Narrow data is read once. Wide data is checkpointed and read once per step, for all the models together.
+    """
+
+    def __init__(self, rows: DataFrame, width: int, n_groups: int = 1):
+        self._rows, self._width, self._wide = rows, width, None
+        if width <= MAX_NARROW_WIDTH:
+            self._products, self.n_flawed = cross_products(rows, width, n_groups)
+            self.sizes = [products.n_rows for products in self._products]
+        else:
+            self._wide = WideRows.of(checkpointed(pack_rows(rows)), width, n_groups)
+            self.sizes, self.n_flawed = self._wide.sizes.tolist(), self._wide.n_flawed
+
+    def fit(self, trains_on: np.ndarray, schedule: Schedule, start: np.ndarray | None = None) -> np.ndarray:
+        """One row of weights for each row of ``trains_on``, which marks the groups that the model learns from."""
+        start = np.zeros((len(trains_on), self._width + 1)) if start is None else start
+        if self._wide:
+            return follow_gradient(partial(self._wide.gradients, trains_on=trains_on), schedule, start).weights
+        sums = [CrossProducts(sum(self._products[group].matrix for group in np.flatnonzero(row))) for row in trains_on]
+        return np.array([follow_gradient(own.gradient, schedule, at).weights for own, at in zip(sums, start)])
+
+    def squared_errors(self, models: np.ndarray) -> np.ndarray:
+        """The squared error of every model on every group, indexed ``[group, model]``, in at most one pass."""
+        if not len(models):
+            return np.zeros((len(self.sizes), 0))
+        return self._wide.squared_errors(models) if self._wide else squared_errors(self._rows, self._products, models)

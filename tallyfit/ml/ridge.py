@@ -1,76 +1,93 @@
 """Regularised linear models on sparse features, for when held-out accuracy is the goal.
 
 They minimise the sum of squared errors plus ``penalty`` times the sum of squared coefficients. Plain
-descent crawls on features of very uneven frequency, so a small vocabulary is solved exactly from one pass
-and wide vectors by conjugate gradients. The ``predict_`` functions take rows with a ``label`` and the flag
-``is_train``, learn from the flagged rows alone, and add ``pred`` to all rows.
+descent crawls on features of very uneven frequency, so they are solved by conjugate gradients. The
+``predict_`` functions take rows with a ``label`` and the flag ``is_train``, learn from the flagged rows
+alone, and add ``pred`` to all rows.
 """
 
+import logging
+
 import numpy as np
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.ml.descent import Objective
+from tallyfit.functions.vectors import norm, scale, sparse_vector
+from tallyfit.ml.cross_products import CrossProducts
+from tallyfit.ml.descent import Descent, Objective
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import training_rows
 from tallyfit.ml.objectives import open_objective
 from tallyfit.operators.tfidf import Vocabulary
 from tallyfit.sources.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
+TOLERANCE = 1e-4
+
 
-def solve_ridge(objective: Objective, penalty: float, max_steps: int = 20, tolerance: float = 1e-4) -> np.ndarray:
-    """The weights, intercept first, by conjugate gradients. Each step costs one gradient of the objective.
+def solve_ridge(
+    objective: Objective, penalty: float, tolerance: float = TOLERANCE, max_steps: int | None = None
+) -> Descent:
+    """Step until the gradient has shrunk to ``tolerance`` times its first length, and tell whether it has.
 
-    The search ends early once the gradient has shrunk to ``tolerance`` times its first length.
+    Each step costs one gradient of the objective and is scaled by the features' mean squares, which evens
+    out frequent and rare ones. Exact arithmetic would need at most a step per weight, so without
+    ``max_steps`` the search gives up only after ten times as many.
     """
     weights = np.zeros(objective.width + 1)
     if objective.n_rows == 0:
-        return weights
+        return Descent(weights, 0, True)
+    max_steps = 10 * len(weights) if max_steps is None else max_steps
     shrinkage = np.append(0.0, np.full(objective.width, penalty / objective.n_rows))
+    curvature = objective.mean_squares() + shrinkage
+    scales = np.divide(1.0, curvature, out=np.zeros_like(curvature), where=curvature > 0)
     at_zero = objective.gradient(weights)
-    gradient, direction = at_zero, -at_zero
-    for _ in range(max_steps):
-        if np.linalg.norm(gradient) <= tolerance * np.linalg.norm(at_zero):
-            break
+    gradient, direction, n_steps = at_zero, -scales * at_zero, 0
+    while not np.linalg.norm(gradient) <= tolerance * np.linalg.norm(at_zero):
+        if n_steps == max_steps or not np.isfinite(gradient).all():
+            return Descent(weights, n_steps, False)
         # The gradient is linear in the weights, so this is how it changes along the direction.
         change = objective.gradient(direction) - at_zero + shrinkage * direction
-        slope = gradient @ gradient
+        slope = gradient @ (scales * gradient)
         distance = slope / (direction @ change)
         weights, gradient = weights + distance * direction, gradient + distance * change
-        direction = (gradient @ gradient) / slope * direction - gradient
-    return weights
+        direction = gradient @ (scales * gradient) / slope * direction - scales * gradient
+        n_steps += 1
+    return Descent(weights, n_steps, True)
 
 
-def predict_from_vectors(points: DataFrame, features: str, width: int, penalty: float = 0.3) -> DataFrame:
-    """Replace a column of usable feature vectors by a prediction that is linear in them."""
+def predict_from_vectors(
+    points: DataFrame, features: str, width: int, penalty: float = 0.3, max_steps: int | None = None
+) -> DataFrame:
+    """Replace a column of usable feature vectors by a prediction that is linear in them.
+
+    The steps taken are logged, as a warning if they ended short of the solver's tolerance.
+    """
     rows = training_rows(points.where("is_train"), features, "label", width)
     with open_objective(rows, width) as (objective, _):
-        weights = solve_ridge(objective, penalty)
+        # Steps on sums of products read no data, so those may as well go on until only rounding is left.
+        tolerance = 1e-12 if isinstance(objective, CrossProducts) else TOLERANCE
+        weights, n_steps, converged = solve_ridge(objective, penalty, tolerance, max_steps)
+    if converged:
+        log.info("ridge regression converged in %d steps", n_steps)
+    else:
+        log.warning("ridge regression has not converged after %d steps", n_steps)
     return DescentRegressionModel(weights, featuresCol=features, predictionCol="pred").transform(points).drop(features)
 
 
 def predict_from_terms(
-    corpus: DataFrame, vocabulary_size: int = 1000, penalty: float = 3.0, unit_length: bool = True
+    corpus: DataFrame, vocabulary_size: int | None = None, penalty: float = 3.0, unit_length: bool = True
 ) -> DataFrame:
-    """Replace the array ``terms`` by a prediction from the counts of the training rows' most widespread terms.
+    """Replace the array ``terms`` by a prediction from the counts of all terms of the training rows.
 
-    With ``unit_length``, each row's counts are scaled to length 1, so that long documents do not dominate.
-    Where there is nothing to learn, the prediction is the mean training label, or 0 without one.
+    With ``vocabulary_size``, only that many of the most widespread terms are used. With ``unit_length``, each
+    row's counts are scaled to length 1, so that long documents do not dominate. The other columns must identify
+    a row. Where there is nothing to learn, the prediction is the mean training label, or 0 without one.
     """
-    training = corpus.where("is_train")
-    n_rows, mean, deviation = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    vocabulary = Vocabulary.of(training, vocabulary_size)
-    if not (deviation and vocabulary.terms):
-        return corpus.drop("terms").withColumn("pred", F.lit(mean or 0.0))
-
-    vectors = vocabulary.count_vectors(corpus)
-    if unit_length:
-        vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectors).drop("counts")
-    else:
-        vectors = vectors.withColumnRenamed("counts", "features")
-    vectors = checkpointed(vectors)
-    # Spark ML weighs its penalty against the mean error of a standardised label.
-    ridge = LinearRegression(predictionCol="pred", regParam=penalty * deviation / n_rows, standardization=False)
-    return ridge.fit(vectors.where("is_train")).transform(vectors).drop("features")
+    vocabulary = Vocabulary.of(corpus.where("is_train"), vocabulary_size)
+    counted = vocabulary.count_vectors(corpus).withColumn("_length", norm(F.col("counts")))
+    values = scale(F.col("counts"), F.try_divide(F.lit(1.0), "_length")) if unit_length else F.col("counts")
+    features = sparse_vector(vocabulary.size, F.col("term_numbers"), values)
+    vectors = checkpointed(counted).withColumn("features", features).drop("term_numbers", "counts", "_length")
+    return predict_from_vectors(vectors, "features", vocabulary.size, penalty)

@@ -1,73 +1,118 @@
-"""Gradients for feature spaces too wide for a matrix of products: one pass over cached rows per step."""
+"""Gradients for feature spaces too wide for a matrix of products: one pass over packed rows per step."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.ml.partial_sums import sound_rows, sum_over_batches, value_positions
 
-# Every task holds the weights and one gradient, which is 128 MB each at this width.
-MAX_WIDTH = 2**24
-
 _BLOCK_ARRAYS = {"lengths": np.int32, "indices": np.int32, "values": np.float64, "labels": np.float64}
-_BLOCK_SCHEMA = ", ".join(["n_rows bigint", "n_flawed bigint", *(f"{name} binary" for name in _BLOCK_ARRAYS)])
+_BLOCK_SCHEMA = "group bigint, n_rows bigint, n_flawed bigint" + "".join(f", {name} binary" for name in _BLOCK_ARRAYS)
+
+
+def pack_rows(rows: DataFrame) -> DataFrame:
+    """``training_rows`` as compressed sparse blocks, each of one group."""
+    return rows.mapInArrow(_pack, _BLOCK_SCHEMA)
 
 
 @dataclass(frozen=True)
 class WideRows:
-    """Training rows packed into compressed sparse blocks. Work per step follows the non-zero values."""
+    """Packed training rows in groups of the given ``sizes``. Work per pass follows the non-zero values."""
 
     blocks: DataFrame
     n_tasks: int
     width: int
-    n_rows: int
+    sizes: np.ndarray
     n_flawed: int
 
+    @classmethod
+    def of(cls, blocks: DataFrame, width: int, n_groups: int = 1) -> "WideRows":
+        """Count the result of ``pack_rows``, which should be cached or checkpointed."""
+        sizes, flawed = np.zeros((2, n_groups), int)
+        for group, n_rows, n_flawed in blocks.groupBy("group").agg(F.sum("n_rows"), F.sum("n_flawed")).collect():
+            sizes[group], flawed[group] = n_rows, n_flawed
+        return cls(blocks, blocks.rdd.getNumPartitions(), width, sizes, int(flawed.sum()))
+
+    @property
+    def n_rows(self) -> int:
+        """The number of sound rows."""
+        return int(self.sizes.sum())
+
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The mean of ``z (z·w - y)`` with ``z = (1, x)``."""
-        total = sum_over_batches(self.blocks, len(weights), partial(_add_gradient, weights), self.n_tasks)
-        return total / self.n_rows
+        return self.gradients(weights[None], np.ones((1, len(self.sizes)), bool))[0]
+
+    def gradients(self, models: np.ndarray, trains_on: np.ndarray) -> np.ndarray:
+        """The gradient of each model over the groups marked in its row of ``trains_on``, all in one pass."""
+        sums = sum_over_batches(self.blocks, models.size, partial(_add_gradients, models, trains_on), self.n_tasks)
+        return sums.reshape(models.shape) / (trains_on @ self.sizes)[:, None]
+
+    def mean_squares(self) -> np.ndarray:
+        """The mean of ``z²``, element by element."""
+        return sum_over_batches(self.blocks, self.width + 1, _add_squares, self.n_tasks) / self.n_rows
+
+    def squared_errors(self, models: np.ndarray) -> np.ndarray:
+        """The squared error of every model on every group, indexed ``[group, model]``."""
+        size = len(self.sizes) * len(models)
+        return sum_over_batches(self.blocks, size, partial(_add_errors, models), self.n_tasks).reshape(-1, len(models))
+
 
+class _Block(NamedTuple):
+    group: int
+    row_of_value: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
 
-@contextmanager
-def packed(rows: DataFrame, width: int) -> Iterator[WideRows]:
-    """Cache ``training_rows`` as blocks while training lasts. Lost blocks are rebuilt from the source."""
-    if width > MAX_WIDTH:
-        raise ValueError(f"{width} features exceed the supported {MAX_WIDTH}")
-    blocks = rows.mapInArrow(_pack, _BLOCK_SCHEMA).persist()
-    try:
-        n_rows, n_flawed = blocks.agg(F.sum("n_rows"), F.sum("n_flawed")).first()
-        yield WideRows(blocks, blocks.rdd.getNumPartitions(), width, n_rows or 0, n_flawed or 0)
-    finally:
-        blocks.unpersist()
+    def residuals(self, weights: np.ndarray) -> np.ndarray:
+        products = weights[1:][self.indices] * self.values
+        return weights[0] + np.bincount(self.row_of_value, products, len(self.labels)) - self.labels
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sound = sound_rows(batch)
-        arrays = {
-            "lengths": sound["values"].value_lengths(),
-            "indices": value_positions(sound),
-            "values": sound["values"].flatten(),
-            "labels": sound["label"],
-        }
-        counts = {"n_rows": [sound.num_rows], "n_flawed": [batch.num_rows - sound.num_rows]}
-        buffers = {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _BLOCK_ARRAYS.items()}
-        yield pa.record_batch(counts | buffers)
-
-
-def _add_gradient(weights: np.ndarray, gradient: np.ndarray, blocks: pa.RecordBatch) -> None:
-    for i in range(blocks.num_rows):
-        lengths, indices, values, labels = (
-            np.frombuffer(blocks[name][i].as_py(), kind) for name, kind in _BLOCK_ARRAYS.items()
-        )
-        row_of_value = np.repeat(np.arange(len(labels)), lengths)
-        residuals = weights[0] + np.bincount(row_of_value, weights[1:][indices] * values, len(labels)) - labels
-        gradient[0] += residuals.sum()
-        np.add.at(gradient[1:], indices, values * residuals[row_of_value])
+        for group in batch["group"].unique():
+            own = batch.filter(pc.equal(batch["group"], group))
+            sound = sound_rows(own)
+            arrays = {
+                "lengths": sound["values"].value_lengths(),
+                "indices": value_positions(sound),
+                "values": sound["values"].flatten(),
+                "labels": sound["label"],
+            }
+            counts = {"group": [group.as_py()], "n_rows": [len(sound)], "n_flawed": [len(own) - len(sound)]}
+            buffers = {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _BLOCK_ARRAYS.items()}
+            yield pa.record_batch(counts | buffers)
+
+
+def _unpack(blocks: pa.RecordBatch) -> Iterator[_Block]:
+    for i, group in enumerate(blocks["group"].to_pylist()):
+        lengths, *arrays = (np.frombuffer(blocks[name][i].as_py(), kind) for name, kind in _BLOCK_ARRAYS.items())
+        yield _Block(group, np.repeat(np.arange(len(lengths)), lengths), *arrays)
+
+
+def _add_gradients(models: np.ndarray, trains_on: np.ndarray, sums: np.ndarray, blocks: pa.RecordBatch) -> None:
+    gradients = sums.reshape(models.shape)
+    for block in _unpack(blocks):
+        for model in np.flatnonzero(trains_on[:, block.group]):
+            residuals = block.residuals(models[model])
+            gradients[model, 0] += residuals.sum()
+            np.add.at(gradients[model, 1:], block.indices, block.values * residuals[block.row_of_value])
+
+
+def _add_squares(sums: np.ndarray, blocks: pa.RecordBatch) -> None:
+    for block in _unpack(blocks):
+        sums[0] += len(block.labels)
+        np.add.at(sums[1:], block.indices, block.values**2)
+
+
+def _add_errors(models: np.ndarray, sums: np.ndarray, blocks: pa.RecordBatch) -> None:
+    for block in _unpack(blocks):
+        sums.reshape(-1, len(models))[block.group] += [np.square(block.residuals(weights)).sum() for weights in models]

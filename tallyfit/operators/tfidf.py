@@ -8,13 +8,15 @@ The default score is ``tf / df``: a term's occurrences in the document over the
 hold it, without a logarithm or length scaling.
 """
 
+from functools import cached_property
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import number_array, rounded_ratio, significant
 from tallyfit.functions.text import run_borders
-from tallyfit.operators.joins import broadcast_if_small, join_lookup
+from tallyfit.operators.joins import broadcast_if_small, join_lookup, join_null_safe
 from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.ranking import top_k, top_k_per_group
 from tallyfit.sources.scratch import stored
@@ -73,10 +75,12 @@ def rank_terms(corpus: DataFrame) -> DataFrame:
     return number_rows(totals, _most_widespread(), "place").select("term", "place", "doc_freq", "occurrences")
 
 
-def top_vocabulary(corpus: DataFrame, size: int) -> DataFrame:
-    """The ``size`` most widespread terms as ``(term_number, term, doc_freq)``, numbered from 0."""
+def top_vocabulary(corpus: DataFrame, size: int | None) -> DataFrame:
+    """The ``size`` most widespread terms, or all, as ``(term_number, term, doc_freq)``, numbered from 0."""
     frequencies = document_frequencies(corpus)
-    if size <= MAX_LOCAL_TERMS:
+    if size is None:
+        ranked = number_rows(frequencies, _most_widespread(), "place")
+    elif size <= MAX_LOCAL_TERMS:
         ranked = top_k(frequencies, _most_widespread(), size)
     else:
         ranked = number_rows(frequencies, _most_widespread(), "place").where(F.col("place") <= size)
@@ -100,21 +104,33 @@ class Vocabulary:
             self._table = local_table(table.sparkSession, self._entries, self._table.schema)
 
     @classmethod
-    def of(cls, corpus: DataFrame, size: int) -> "Vocabulary":
-        """The ``size`` most widespread terms of a corpus."""
+    def of(cls, corpus: DataFrame, size: int | None = None) -> "Vocabulary":
+        """The ``size`` most widespread terms of a corpus, or all of them."""
         return cls(top_vocabulary(corpus, size))
 
     @property
     def terms(self) -> list[str]:
-        """The terms in the order of their numbers."""
-        if not self._is_local:
-            raise ValueError("a distributed vocabulary cannot be listed")
-        return [entry.term for entry in self._entries]
+        """The terms in the order of their numbers. A distributed vocabulary is fetched for this."""
+        return [entry.term for entry in (self._entries if self._is_local else sorted(self._table.collect()))]
+
+    @cached_property
+    def size(self) -> int:
+        """One more than the greatest term number."""
+        return len(self._entries) if self._is_local else self._table.agg(F.max("term_number")).first()[0] + 1
 
     def count_vectors(self, corpus: DataFrame) -> DataFrame:
-        """Replace ``terms`` by ``counts``, a sparse ML vector. The vocabulary must be local and not empty."""
-        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="counts")
-        return counter.transform(corpus.withColumn("terms", _terms())).drop("terms")
+        """Replace every document's ``terms`` by rising ``term_numbers`` and their ``counts``, which may be empty.
+
+        The corpus's other columns must identify the document.
+        """
+        keys = _other_columns(corpus)
+        if self._counts_in_place():
+            vector = F.unwrap_udt("counts")
+            parts = vector["indices"].alias("term_numbers"), vector["values"].alias("counts")
+            return self._count_in_place(corpus).select(*keys, *parts)
+        gathered = self._gathered(corpus, F.col("term_freq").cast("double"), "counts")
+        filled = {name: F.coalesce(name, F.array()) for name in ("term_numbers", "counts")}
+        return join_null_safe(corpus.select(*keys), gathered, keys, "left").withColumns(filled)
 
     def score_terms(self, corpus: DataFrame) -> DataFrame:
         """One row per document and vocabulary ``term`` in it, with ``term_freq``, ``doc_freq`` and ``tf_idf``."""
@@ -127,25 +143,32 @@ class Vocabulary:
         """
         keys = _other_columns(corpus)
         if not self._counts_in_place():
-            entries = F.sort_array(F.collect_list(F.struct("term_number", "tf_idf")))
-            gathered = entries["term_number"].alias("term_numbers"), entries["tf_idf"].alias("scores")
-            return self._scored(corpus).groupBy(*keys).agg(*gathered)
+            return self._gathered(corpus, F.col("tf_idf"), "scores")
 
         # Exploding zero or one vectors drops empty documents. A filter would tokenise every text again.
         filled = F.filter(F.array(F.unwrap_udt("counts")), lambda counts: F.size(counts["indices"]) > 0)
         doc_freqs = number_array([entry.doc_freq for entry in self._entries], "bigint")
         scores = F.zip_with("indices", "values", lambda number, count: _score(count, doc_freqs[number]))
-        vectors = self.count_vectors(corpus).select(*keys, F.inline(filled))
+        vectors = self._count_in_place(corpus).select(*keys, F.inline(filled))
         return vectors.select(*keys, F.col("indices").alias("term_numbers"), scores.alias("scores"))
 
     def _counts_in_place(self) -> bool:
         return self._is_local and bool(self._entries)
 
+    def _count_in_place(self, corpus: DataFrame) -> DataFrame:
+        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="counts")
+        return counter.transform(corpus.withColumn("terms", _terms())).drop("terms")
+
+    def _gathered(self, corpus: DataFrame, value: Column, name: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("term_number", value.alias("value"))))
+        lists = entries["term_number"].alias("term_numbers"), entries["value"].alias(name)
+        return self._scored(corpus).groupBy(*_other_columns(corpus)).agg(*lists)
+
     def _scored(self, corpus: DataFrame) -> DataFrame:
         if self._counts_in_place():
             counts = F.unwrap_udt("counts")
             entries = F.inline(F.arrays_zip(counts["indices"], counts["values"].cast("array<bigint>")))
-            counted = self.count_vectors(corpus).select("*", entries.alias("term_number", "term_freq"))
+            counted = self._count_in_place(corpus).select("*", entries.alias("term_number", "term_freq"))
             matched = counted.join(F.broadcast(self._table), "term_number")
         else:
             matched = join_lookup(term_frequencies(corpus), self._table, ["term"], matches="doc_freq")

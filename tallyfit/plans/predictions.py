@@ -22,13 +22,15 @@ from tallyfit.sources.scratch import stored
 
 TRAINING_ENDS_ON = "2024-10-01"
 HOLD_OUT_ONE_IN = 4
+# Words grow without end, and so few let the model be solved from a single pass over the reviews.
+RATING_VOCABULARY_SIZE = 1000
 
 
 def rating_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each review's rating from its terms, learning from the reviews posted before October."""
+    """Predict each review's rating from the 1,000 most widespread terms, learning from those before October."""
     is_train = valid_rating().isNotNull() & is_before(F.col("posted_at"), TRAINING_ENDS_ON)
     corpus = review_corpus(spark, data_dir, "review_id", is_train.alias("is_train"), valid_rating().alias("label"))
-    return predict_from_terms(corpus).withColumn("pred", clip(F.col("pred"), 1.0, 5.0))
+    return predict_from_terms(corpus, RATING_VOCABULARY_SIZE).withColumn("pred", clip(F.col("pred"), 1.0, 5.0))
 
 
 def price_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """CSV files with a header: free text with inferred types, all-numeric tables, and predictions."""
 
-from collections.abc import Sequence
+import logging
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallyfit.errors import SchemaError
 from tallyfit.operators.ordering import number_rows
+from tallyfit.sources.csv_records import split_records
+from tallyfit.sources.tables import local_table
+
+log = logging.getLogger(__name__)
 
 # Inner quotes are doubled rather than escaped by a backslash, and padding is part of the value.
 DIALECT = {
@@ -35,14 +41,41 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header. Without a schema, one extra pass infers the types from all values.
 
-    ``text_columns`` stay strings even if all their values look like numbers. Files whose records may
-    span lines cannot be split, so pass ``multi_line=False`` for large files without such records.
+    ``text_columns`` stay strings even if all their values look like numbers. Large files are read by many
+    tasks, and their rows come in no order. ``multi_line=False`` saves the search for records that span lines.
     """
-    options = {**DIALECT, "multiLine": multi_line}
+    parse = _parser(spark, path, multi_line)
     if schema is None:
-        inferred = spark.read.options(**options, inferSchema=True).csv(path).schema
-        schema = StructType([StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred])
-    return spark.read.options(**options).schema(schema).csv(path)
+        texts = {name.lower() for name in text_columns}
+        inferred = parse(spark.read.option("inferSchema", True)).schema
+        schema = StructType([StructField(f.name, StringType()) if f.name.lower() in texts else f for f in inferred])
+    return parse(spark.read.schema(schema))
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_csv``, but with a string column for every field and so without the extra pass."""
+    return _parser(spark, path, multi_line=True)(spark.read)
+
+
+def _parser(spark: SparkSession, path: str, multi_line: bool) -> Callable[[DataFrameReader], DataFrame]:
+    """Spark's parser takes multi-line files whole. If more tasks could share them, it is given their records."""
+
+    def parse_files(reader: DataFrameReader) -> DataFrame:
+        return reader.options(**DIALECT, multiLine=multi_line).csv(path)
+
+    split, whole = (spark.read.text(path, wholetext=wholetext) for wholetext in (False, True))
+    has_partition_columns = len(split.columns) > 1
+    if not multi_line or has_partition_columns or split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions():
+        return parse_files
+    records = split_records(spark, path)
+    if records is None:
+        log.warning("%s has quotes inside unquoted fields, so each file is read by a single task", path)
+        return parse_files
+    # The parser drops every record that equals its header, so it gets one of stand-in names.
+    names = {uuid.uuid4().hex: name for name in parse_files(spark.read).columns}
+    rows = local_table(spark, [(",".join(names),)], "value string").union(records)
+    texts = getattr(rows._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return lambda reader: DataFrame(reader.options(**DIALECT)._jreader.csv(texts), spark).withColumnsRenamed(names)
 
 
 def read_numeric_csv(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:

@@ -7,11 +7,17 @@ from pyspark.sql.types import DataType, NumericType, StructType
 from tallyfit.errors import SchemaError
 
 
+def column_name(schema: StructType, name: str) -> str:
+    """The schema's spelling of a column that must exist. As in Spark, case does not matter."""
+    spellings = [found for found in schema.names if found.lower() == name.lower()]
+    if not spellings:
+        raise SchemaError(f"column {name!r} is missing; the input has {', '.join(schema.names)}")
+    return name if name in spellings else spellings[0]
+
+
 def column_type(schema: StructType, name: str) -> DataType:
     """The type of a column that must exist."""
-    if name not in schema.names:
-        raise SchemaError(f"column {name!r} is missing; the input has {', '.join(schema.names)}")
-    return schema[name].dataType
+    return schema[column_name(schema, name)].dataType
 
 
 def require_absent(schema: StructType, name: str) -> None:

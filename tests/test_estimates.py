@@ -156,8 +156,28 @@ def test_models_beat_the_training_mean_on_held_out_rows(spark, query, scale, mos
     assert np.linalg.norm(held_out.pred - held_out.label) <= most * np.linalg.norm(training_mean - held_out.label)
 
 
-def test_held_out_reviews_have_no_influence_on_the_model(spark, odd_tables, tmp_path):
-    earlier = read_table(spark, odd_tables, "reviews").where(F.col("posted_at") < "2024-10-01")
-    earlier.write.parquet(str(tmp_path / "reviews.parquet"))
-    with_all, without_later = (predictions.rating_from_reviews(spark, folder) for folder in (odd_tables, str(tmp_path)))
-    assert_rows(with_all.where("is_train"), rows_of(without_later.where("is_train")))
+@pytest.mark.parametrize(
+    ("query", "source", "changes"),
+    [
+        (predictions.rating_from_reviews, "reviews", {"rating": "6 - rating", "review": "'unheard words'"}),
+        (predictions.price_from_listing, "listing_updates", {"price": "sign(price)", "district": "'Elsewhere'"}),
+        (
+            predictions.plays_from_tags,
+            "artists",
+            {"scrobbles_lastfm": "translate(scrobbles_lastfm, '23', '32')", "tags_lastfm": "'unheard'"},
+        ),
+        (predictions.sparse_regression_holdout, "sparse_points", {"y": "-y", "vals": "reverse(vals)"}),
+    ],
+    ids=["reviews", "listings", "artists", "points"],
+)
+def test_held_out_rows_have_no_influence_on_the_model(spark, tmp_path, query, source, changes):
+    rows, original = read_table(spark, sample_tables("sf0.001"), source), query(spark, sample_tables("sf0.001"))
+    changed = {
+        name: F.when(F.col("is_train"), F.col(name)).otherwise(F.expr(change).cast(rows.schema[name].dataType))
+        for name, change in changes.items()
+    }
+    marked = rows.join(original.drop("label", "pred"), original.columns[0])
+    marked.withColumns(changed).drop("is_train").write.parquet(f"{tmp_path}/{source}.parquet")
+    before, after = (sorted(rows_of(result.where("is_train"))) for result in (original, query(spark, str(tmp_path))))
+    assert 0 < len(before) < original.count()
+    assert np.array(after, float) == pytest.approx(np.array(before, float), abs=1e-6)

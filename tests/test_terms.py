@@ -10,6 +10,8 @@ from tallyfit.errors import SchemaError
 from tallyfit.functions.text import ascii_terms
 from tallyfit.jobs.term_matrix import term_matrix, write_term_matrix
 from tallyfit.operators import tfidf
+from tallyfit.session import session_settings
+from tallyfit.sources.csv_files import read_csv_as_text
 from tallyfit.sources.tables import read_table
 from tests.support import assert_rows, physical_plan, rows_in_file_order, rows_of, sample_tables, table
 
@@ -44,6 +46,8 @@ def test_a_joined_vocabulary_scores_like_a_local_one(spark):
     local, joined = tfidf.Vocabulary.of(corpus, 100), tfidf.Vocabulary(ranked, max_local_terms=2)
     assert_rows(joined.score_terms(corpus), rows_of(local.score_terms(corpus)))
     assert_rows(joined.score_vectors(corpus), rows_of(local.score_vectors(corpus)))
+    assert_rows(joined.count_vectors(corpus), rows_of(local.count_vectors(corpus)))
+    assert (joined.terms, joined.size) == (local.terms, local.size)
 
 
 def test_terms_keep_their_numbers_when_others_are_removed(spark):
@@ -82,6 +86,33 @@ def test_matrix_job_numbers_documents_and_keeps_numeric_texts_as_written(spark,
     matrix = write_term_matrix(spark, path, 10, str(tmp_path / "matrix"))
     assert matrix.columns == ["doc_id", "007", "7"]
     assert_rows(matrix, [(0, 1.0, 0.0), (1, 0.0, 1.0)])
+    assert rows_in_file_order(tmp_path / "matrix_documents") == [(0, "007"), (1, "7")]
+
+
+def test_matrix_job_finds_its_columns_in_any_case_and_keeps_given_ids(spark, tmp_path):
+    path = write_reviews(tmp_path / "in.csv", [("doc_id", "Review"), (1, "aa"), (0, "bb")])
+    write_term_matrix(spark, path, 10, str(tmp_path / "keyed"))
+    assert write_term_matrix(spark, path, 10, str(tmp_path / "bare"), keep_id=False).columns == ["aa", "bb"]
+    assert rows_in_file_order(tmp_path / "keyed") == [(0, 0.0, 1.0), (1, 1.0, 0.0)]
+    assert rows_in_file_order(tmp_path / "bare") == [(0.0, 1.0), (1.0, 0.0)]
+
+
+def test_one_file_gives_the_same_matrix_when_many_tasks_read_it(spark, tmp_path):
+    reviews = rows_of(read_table(spark, sample_tables("sf0.001"), "reviews").select("review_id", "review"))
+    path = write_reviews(tmp_path / "in.csv", [("doc_id", "review"), *reviews])
+    whole = write_term_matrix(spark, path, 20, str(tmp_path / "whole"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert read_csv_as_text(spark, path).rdd.getNumPartitions() > 4
+        split = write_term_matrix(spark, path, 20, str(tmp_path / "split"))
+    assert split.dtypes == whole.dtypes
+    assert rows_in_file_order(tmp_path / "split") == rows_in_file_order(tmp_path / "whole")
+
+
+def test_a_huge_token_and_a_large_size_are_no_obstacle(spark):
+    huge = "z" * 9 * 2**20
+    matrix = term_matrix(corpus_of(spark, ["a b", f"a {huge}", "a"]), "id", 60_000)
+    assert matrix.columns == ["id", "a", "b", huge]
+    assert matrix.collect() == [(1, 0.3333333, 1.0, 0.0), (2, 0.3333333, 0.0, 1.0), (3, 0.3333333, 0.0, 0.0)]
 
 
 def test_matrix_job_refuses_a_missing_text_column(spark, tmp_path):
