@@ -41,10 +41,10 @@ def cross_validate_and_predict(
     test = _load_complete_rows(test, f"{output_folder}/test")
 
     validation = CrossValidation(train, key, n_folds)
-    for row in validation.loss_history(epochs, lr).collect():
-        log.info("fold %d, epoch %d: training root_l2=%.2f rmse=%.4f", row.fold, row.epoch, row.root_l2, row.rmse)
-    for row in validation.validation_losses(epochs, lr).collect():
-        log.info("fold %d: validation root_l2=%.2f rmse=%.4f", row.fold, row.root_l2, row.rmse)
+    for losses in validation.training_report(epochs, lr):
+        log.info("fold %d, epoch %d: training root_l2=%.2f rmse=%.4f", *losses)
+    for losses in validation.validation_report(epochs, lr):
+        log.info("fold %d: validation root_l2=%.2f rmse=%.4f", *losses)
 
     scored = validation.ensemble(epochs, lr).transform(design_matrix(test, key)).select(key, "label", "pred")
     write_predictions(scored, f"{output_folder}/predictions", key)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyfit.errors import NoTrainingRowsError, UnusableRowsError
+from tallyfit.errors import NoTrainingRowsError, SchemaError, UnusableRowsError
 from tallyfit.ml.descent import Schedule, descend
 from tallyfit.ml.features import Features, most_common_width, require_features, training_rows
 from tallyfit.ml.objectives import open_objective
@@ -49,6 +49,9 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasHandleInv
     numFeatures = Param(
         Params._dummy(), "numFeatures", "vector length; found from the data if unset", TypeConverters.toInt
     )
+    maxFeatures = Param(
+        Params._dummy(), "maxFeatures", "longest vector to train on; tasks need 16 bytes each", TypeConverters.toInt
+    )
     handleInvalid = Param(
         Params._dummy(),
         "handleInvalid",
@@ -58,7 +61,7 @@ class _DescentParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasHandleInv
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(iters=DEFAULT_ITERS, lr=DEFAULT_LEARNING_RATE, handleInvalid="error")
+        self._setDefault(iters=DEFAULT_ITERS, lr=DEFAULT_LEARNING_RATE, maxFeatures=2**24, handleInvalid="error")
 
     def getIters(self) -> int:
         """The number of the last iteration."""
@@ -131,6 +134,8 @@ class DescentRegression(Estimator, _DescentParams, DefaultParamsReadable, Defaul
         self.transformSchema(dataset.schema)
         schedule = Schedule.of_iters(self.getIters(), self.getLearningRate())
         width = self._find_width(dataset)
+        if width > self.getOrDefault(self.maxFeatures):
+            raise SchemaError(f"the vectors have {width} features; raise maxFeatures if the executors can hold them")
         rows = training_rows(dataset, self.getFeaturesCol(), self.getLabelCol(), width)
         with open_objective(rows, width) as (objective, n_flawed):
             if n_flawed and self.getHandleInvalid() == "error":
@@ -246,7 +251,7 @@ class _ModelWriter(DefaultParamsWriter):
 
 class _ModelReader(DefaultParamsReader):
     def load(self, path: str) -> DescentRegressionModel:
-        # Neither the writer's class nor the column's name matters, so JVM jobs can use this layout too.
+        # Neither the writer's class nor the column's name matters, so models saved by JVM jobs load here too.
         metadata = self.loadMetadata(path, self.sparkSession)
         model = self.cls(self.sparkSession.read.parquet(f"{path}/{WEIGHTS_FOLDER}").first()[0])
         self.getAndSetParams(model._resetUid(metadata["uid"]), metadata)

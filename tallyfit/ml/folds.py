@@ -25,14 +25,14 @@ def cut_folds(frame: DataFrame, key: str, n_folds: int) -> DataFrame:
     """The rows that lie in a fold, with their ``fold`` from 0.
 
     Only the last key of each fold is looked up. The fold is then a comparison with those keys, so the
-    rows are never sorted or shuffled.
+    rows are never sorted or shuffled. A repeated key that would make the folds unequal is refused.
     """
     _require_folds(n_folds)
     index = KeyIndex(frame, key)
     size = index.n_rows // n_folds
     if size == 0:
         raise NoTrainingRowsError(f"{index.n_rows} rows cannot fill {n_folds} folds")
-    *borders, last = index.keys_at([size * (fold + 1) - 1 for fold in range(n_folds)])
+    *borders, last = index.borders_after([size * (fold + 1) - 1 for fold in range(n_folds)])
     fold = sum(((F.col(key) > border).cast("int") for border in borders), F.lit(0))
     return frame.where(F.col(key) <= last).withColumn("fold", fold)
 

@@ -4,6 +4,7 @@ Two losses are reported side by side: ``rmse``, and ``root_l2``, the square root
 Euclidean length. The latter is the fourth root of the squared error and grows with the row count.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,11 @@ def loss_columns(squared_error: Column, n_rows: Column) -> list[Column]:
     return [F.sqrt(F.sqrt(squared_error)).alias("root_l2"), F.sqrt(squared_error / n_rows).alias("rmse")]
 
 
+def losses_of(squared_error: float, n_rows: int) -> tuple[float, float]:
+    """The same two losses for plain numbers."""
+    return math.sqrt(math.sqrt(squared_error)), math.sqrt(squared_error / n_rows)
+
+
 def regression_losses(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and both losses per group of rows with a ``pred`` and a ``label``."""
     residual = F.col("pred") - F.col("label")

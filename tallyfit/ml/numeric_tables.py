@@ -1,6 +1,7 @@
 """Single fits and diagnostics for an all-numeric table with a key and the label in its last column.
 
-Rows with a null are left out. Each function reads the table once.
+Rows with a null are left out. Each function reads the table once, except that fits on more than 1024 features
+take a pass per step. Covariances and the least-squares fit need memory for every pair of columns.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.errors import NoTrainingRowsError, UnusableRowsError
+from tallyfit.functions.numbers import number_array
+from tallyfit.functions.vectors import subtract
 from tallyfit.ml.cross_products import CrossProducts, cross_products, squared_errors
 from tallyfit.ml.descent import Schedule, descend
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import design_matrix, feature_names, training_rows
+from tallyfit.ml.objectives import MAX_NARROW_WIDTH, GroupedRows
 from tallyfit.sources.tables import local_table
 
 COVARIANCE_SCHEMA = "column_a string, column_b string, covariance double, correlation double"
@@ -36,7 +40,7 @@ def table_products(table: DataFrame, key: str) -> CrossProducts:
 
 def fit_table(table: DataFrame, key: str, epochs: int, lr: float) -> DescentRegressionModel:
     """Fit one model on the unscaled features by a fixed number of epochs."""
-    weights = descend(table_products(table, key), Schedule.of_epochs(epochs, lr)).weights
+    weights = _fit(design_matrix(table, key), len(feature_names(table, key)), Schedule.of_epochs(epochs, lr))
     return DescentRegressionModel(weights, predictionCol="pred")
 
 
@@ -58,22 +62,38 @@ def optimum_gaps(table: DataFrame, key: str, epoch_counts: Sequence[int], lr: fl
 def fit_standardized(table: DataFrame, key: str, epochs: int, lr: float) -> StandardizedFit:
     """Fit on features scaled to mean 0 and variance 1; a constant feature becomes 0 and gets no weight.
 
-    Standardising is linear, so it is applied to the sums of products instead of to the rows.
+    Standardising is linear, so in a narrow table it is applied to the sums of products instead of to the rows.
     """
-    means, covariance = _means_and_covariance(table, key)
-    deviations = np.sqrt(np.diag(covariance)[:-1])
-    factors = np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+    fit = _standardized_products if len(feature_names(table, key)) <= MAX_NARROW_WIDTH else _standardized_rows
+    means, factors, scaled = fit(table, key, Schedule.of_epochs(epochs, lr))
+    coefficients = scaled[1:] * factors
+    intercept = scaled[0] - coefficients @ means
+    model = DescentRegressionModel.from_coefficients(coefficients, intercept, predictionCol="pred")
+    return StandardizedFit(scaled, model)
+
 
+def _standardized_products(table: DataFrame, key: str, schedule: Schedule) -> tuple[np.ndarray, ...]:
+    means, covariance = _means_and_covariance(table, key)
+    factors = _scaling_factors(np.diag(covariance)[:-1])
     label_factors = np.append(factors, 1.0)
     scaled_means = np.concatenate([[1.0], np.zeros_like(factors), means[-1:]])
     mean_products = np.outer(scaled_means, scaled_means)
     mean_products[1:, 1:] += covariance * np.outer(label_factors, label_factors)
+    return means[:-1], factors, descend(CrossProducts(mean_products), schedule).weights
 
-    scaled = descend(CrossProducts(mean_products), Schedule.of_epochs(epochs, lr)).weights
-    coefficients = scaled[1:] * factors
-    intercept = scaled[0] - coefficients @ means[:-1]
-    model = DescentRegressionModel.from_coefficients(coefficients, intercept, predictionCol="pred")
-    return StandardizedFit(scaled, model)
+
+def _standardized_rows(table: DataFrame, key: str, schedule: Schedule) -> tuple[np.ndarray, ...]:
+    design = design_matrix(table, key)
+    spreads = design.select(F.posexplode("features")).groupBy("pos").agg(F.avg("col"), F.var_pop("col")).collect()
+    _require_sound(len(spreads), n_flawed=0)
+    _, means, variances = np.array(sorted(spreads)).T
+    factors = _scaling_factors(variances)
+    scaled = F.zip_with(subtract(F.col("features"), number_array(means)), number_array(factors), lambda a, b: a * b)
+    return means, factors, _fit(design.withColumn("features", scaled), len(means), schedule)
+
+
+def _scaling_factors(variances: np.ndarray) -> np.ndarray:
+    return np.divide(1.0, np.sqrt(variances), out=np.zeros_like(variances), where=variances > 0)
 
 
 def column_covariances(table: DataFrame, key: str) -> DataFrame:
@@ -107,8 +127,18 @@ def _means_and_covariance(table: DataFrame, key: str) -> tuple[np.ndarray, np.nd
 
 def _products(design: DataFrame, width: int) -> CrossProducts:
     (products,), n_flawed = cross_products(training_rows(design, "features", "label", width), width)
+    _require_sound(products.n_rows, n_flawed)
+    return products
+
+
+def _fit(design: DataFrame, width: int, schedule: Schedule) -> np.ndarray:
+    rows = GroupedRows(training_rows(design, "features", "label", width), width)
+    _require_sound(rows.sizes[0], rows.n_flawed)
+    return rows.fit(np.ones((1, 1), bool), schedule)[0]
+
+
+def _require_sound(n_rows: int, n_flawed: int) -> None:
     if n_flawed:
         raise UnusableRowsError(f"{n_flawed} rows hold values that are not finite")
-    if products.n_rows == 0:
+    if n_rows == 0:
         raise NoTrainingRowsError("the table has no complete row")
-    return products

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from tallyfit.errors import ModelNotFoundError, NoTrainingRowsError, TallyfitError
 from tallyfit.functions.numbers import number_array, significant
 from tallyfit.functions.vectors import dot, is_usable, norm, scale, with_intercept
-from tallyfit.ml.cross_products import cross_products, squared_errors
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import Features, training_rows, usable_rows
 from tallyfit.ml.losses import loss_columns
+from tallyfit.ml.objectives import GroupedRows
 from tallyfit.operators.ranking import top_k
 from tallyfit.sources.tables import local_table
 
-# All models go to every task, so a registry of more weights than this (32 MB) is refused.
-MAX_WEIGHTS = 2**22
 # Up to this many weights, every model's prediction is written out for the code generator.
 MAX_UNROLLED_WEIGHTS = 128
 RANKING_DIGITS = 9
@@ -35,13 +33,16 @@ class ModelSet(NamedTuple):
         return self.weights.shape[1] - 1
 
 
-def sound_models(registry: DataFrame, width: int) -> ModelSet:
-    """The models that have an intercept and ``width`` further weights, all finite."""
-    most = MAX_WEIGHTS // (width + 1)
+def sound_models(registry: DataFrame, width: int, max_weights: int = 2**22) -> ModelSet:
+    """The models that have an intercept and ``width`` further weights, all finite.
+
+    All of them go to every task, so several with more than ``max_weights`` (8 bytes each) in all are refused.
+    """
+    most = max(max_weights // (width + 1), 1)
     sound = registry.where(is_usable(F.col("weights"), width + 1)).select("model_name", "weights")
     found = sorted(sound.take(most + 1))
     if len(found) > most:
-        raise TallyfitError(f"the registry holds more than {most} models; select the ones to compare")
+        raise TallyfitError(f"the registry holds more than {most} models; select fewer or raise max_weights")
     if not found:
         raise ModelNotFoundError(f"no model has {width + 1} finite weights")
     return ModelSet([row.model_name for row in found], np.array([row.weights for row in found]))
@@ -76,13 +77,12 @@ def _predictions(vectors: Features, models: ModelSet) -> Column:
 
 def rank_models(points: DataFrame, features: str, label: str, models: ModelSet) -> DataFrame:
     """``(model_name, place, n_rows, root_l2, rmse)``, best first, from one pass for all the models."""
-    rows = training_rows(points, features, label, models.width)
-    (products,), _ = cross_products(rows, models.width)
-    if products.n_rows == 0:
+    rows = GroupedRows(training_rows(points, features, label, models.width), models.width)
+    if rows.sizes[0] == 0:
         raise NoTrainingRowsError("there is no usable row to compare the models on")
-    errors = squared_errors(rows, [products], models.weights)[0]
+    errors = rows.squared_errors(models.weights)[0]
     table = local_table(points.sparkSession, zip(models.names, errors), "model_name string, error double")
-    n_rows = F.lit(products.n_rows).cast("bigint")
+    n_rows = F.lit(rows.sizes[0]).cast("bigint")
     losses = table.select("model_name", n_rows.alias("n_rows"), *loss_columns(F.col("error"), n_rows))
     ranked = top_k(losses, [significant(F.col("rmse"), RANKING_DIGITS), "model_name"], len(models.names))
     return ranked.select("model_name", "place", "n_rows", "root_l2", "rmse")

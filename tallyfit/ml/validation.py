@@ -1,21 +1,19 @@
 """K-fold cross-validation of gradient-descent models."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
-from itertools import accumulate, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.errors import DivergedError, UnusableRowsError
-from tallyfit.ml.cross_products import CrossProducts, cross_products, squared_errors
-from tallyfit.ml.descent import Schedule, descend
+from tallyfit.ml.descent import Schedule
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import Features, design_matrix, feature_names, training_rows
 from tallyfit.ml.folds import cut_folds
-from tallyfit.ml.losses import loss_columns
+from tallyfit.ml.losses import losses_of
+from tallyfit.ml.objectives import GroupedRows
 from tallyfit.sources.tables import local_table
 
 # The training loss is reported after epochs 0, 10, 20 and so on.
@@ -30,54 +28,61 @@ class CrossValidation:
     """One model per contiguous fold of a numeric table, each trained on all the other folds.
 
     The table has a unique integer ``key`` and the label in its last column; rows with a null are left
-    out. Creating the object sums the products of every fold in one pass. All models, loss curves and
-    searches follow from those sums, so further settings cost no further scans.
+    out. Up to 1024 features, creating the object sums the products of every fold in one pass, from which
+    all models, loss curves and searches follow. Wider tables take one pass per step for all the folds.
     """
 
     def __init__(self, table: DataFrame, key: str, n_folds: int):
-        self.spark = table.sparkSession
+        self.spark, self.n_folds = table.sparkSession, n_folds
         self.folded = cut_folds(design_matrix(table, key), key, n_folds)
         width = len(feature_names(table, key))
-        self._rows = training_rows(self.folded, "features", "label", width, group=F.col("fold"))
-        self._folds, n_flawed = cross_products(self._rows, width, n_folds)
-        if n_flawed:
-            raise UnusableRowsError(f"{n_flawed} rows hold values that are not finite")
-        self.n_valid = self._folds[0].n_rows
+        rows = training_rows(self.folded, "features", "label", width, group=F.col("fold"))
+        self._folds = GroupedRows(rows, width, n_folds)
+        if self._folds.n_flawed:
+            raise UnusableRowsError(f"{self._folds.n_flawed} rows hold values that are not finite")
+        self.n_valid = self._folds.sizes[0]
         self.n_train = self.n_valid * (n_folds - 1)
+        self._fitted: dict[tuple[int, float], np.ndarray] = {}
 
-    def fit(self, epochs: int, lr: float, start: np.ndarray | None = None) -> np.ndarray:
-        """The weights of every fold's model, one row each, from zero or continuing from ``start``."""
-        schedule = Schedule.of_epochs(epochs, lr)
-        starts = [None] * len(self._folds) if start is None else start
-        return np.array([descend(self._without(fold), schedule, at).weights for fold, at in enumerate(starts)])
+    def fit(self, epochs: int, lr: float) -> np.ndarray:
+        """The weights of every fold's model, one row each. Steps that an earlier call took are not repeated."""
+        done = max((count for count, rate in self._fitted if rate == lr and count <= epochs), default=0)
+        trains_on, schedule = ~np.eye(self.n_folds, dtype=bool), Schedule.of_epochs(epochs - done, lr)
+        self._fitted[epochs, lr] = self._folds.fit(trains_on, schedule, self._fitted.get((done, lr)))
+        return self._fitted[epochs, lr].copy()
 
     def validation_losses(self, epochs: int, lr: float) -> DataFrame:
         """``(fold, n_train, n_valid, root_l2, rmse)``: each model's loss on the fold it did not see."""
-        errors = np.diag(self._squared_errors(self.fit(epochs, lr))).tolist()
-        rows = [(fold, self.n_train, self.n_valid, error) for fold, error in enumerate(errors)]
-        table = local_table(self.spark, rows, "fold int, n_train bigint, n_valid bigint, error double")
-        return table.select("fold", "n_train", "n_valid", *loss_columns(F.col("error"), F.col("n_valid")))
+        rows = [(fold, self.n_train, self.n_valid, *losses) for fold, *losses in self.validation_report(epochs, lr)]
+        return local_table(self.spark, rows, "fold int, n_train bigint, n_valid bigint, root_l2 double, rmse double")
+
+    def validation_report(self, epochs: int, lr: float) -> list[tuple[int, float, float]]:
+        """The folds and both losses of ``validation_losses`` as plain values."""
+        errors = np.diag(self._folds.squared_errors(self.fit(epochs, lr)))
+        return [(fold, *losses_of(error, self.n_valid)) for fold, error in enumerate(errors)]
 
     def loss_history(self, epochs: int, lr: float, every: int = REPORT_EVERY) -> DataFrame:
         """``(fold, epoch, root_l2, rmse)``: each model's training loss after the update of some epochs."""
-        stops, models, weights = [], [], None
-        for epoch in range(0, epochs, every):
-            weights = self.fit(every if epoch else 1, lr, start=weights)
-            stops += [(fold, epoch) for fold in range(len(weights))]
-            models += list(weights)
-        errors = self._squared_errors(np.array(models)).T if models else []
-        rows = [(fold, epoch, np.delete(by_fold, fold).sum()) for (fold, epoch), by_fold in zip(stops, errors)]
-        table = local_table(self.spark, sorted(rows), "fold int, epoch int, error double")
-        return table.select("fold", "epoch", *loss_columns(F.col("error"), F.lit(self.n_train)))
+        rows = self.training_report(epochs, lr, every)
+        return local_table(self.spark, rows, "fold int, epoch int, root_l2 double, rmse double")
+
+    def training_report(self, epochs: int, lr: float, every: int = REPORT_EVERY) -> list[tuple[int, int, float, float]]:
+        """The rows of ``loss_history`` as plain values."""
+        stops = [(fold, epoch) for epoch in range(0, epochs, every) for fold in range(self.n_folds)]
+        models = [weights for epoch in range(0, epochs, every) for weights in self.fit(epoch + 1, lr)]
+        errors = self._folds.squared_errors(np.array(models)).T
+        return sorted(
+            (fold, epoch, *losses_of(np.delete(by_fold, fold).sum(), self.n_train))
+            for (fold, epoch), by_fold in zip(stops, errors)
+        )
 
     def learning_curve(self, epochs: int, lr: float) -> DataFrame:
         """``(n_train, train_rmse, valid_rmse)`` for training on the first fold, the first two, and so on.
 
         Every model is validated on the last fold, which shows whether more rows would still help.
         """
-        schedule = Schedule.of_epochs(epochs, lr)
-        models = np.array([descend(products, schedule).weights for products in accumulate(self._folds[:-1])])
-        mean_errors = self._squared_errors(models).T / self.n_valid
+        models = self._folds.fit(np.tri(self.n_folds, dtype=bool)[:-1], Schedule.of_epochs(epochs, lr))
+        mean_errors = self._folds.squared_errors(models).T / self.n_valid
         rows = [
             (n_folds * self.n_valid, np.sqrt(by_fold[:n_folds].mean()), np.sqrt(by_fold[-1]))
             for n_folds, by_fold in enumerate(mean_errors, 1)
@@ -99,22 +104,18 @@ class CrossValidation:
 
     def grid_search(self, rates: Sequence[float], epoch_counts: Sequence[int]) -> DataFrame:
         """``(lr, epochs, diverged, mean_rmse, is_best)`` per setting; ties go to fewer epochs, then lower lr."""
-        losses = {(epochs, lr): self._mean_rmse(epochs, lr) for lr, epochs in product(rates, epoch_counts)}
+        settings = [(epochs, lr) for lr, epochs in product(rates, epoch_counts)]
+        sound = {setting: models for setting in settings if (models := self._fit_if_sound(*setting)) is not None}
+        errors = self._folds.squared_errors(np.array([weights for models in sound.values() for weights in models]))
+        held_out = errors.T.reshape(-1, self.n_folds, self.n_folds).diagonal(axis1=1, axis2=2)
+        losses = dict.fromkeys(settings) | dict(zip(sound, np.sqrt(held_out / self.n_valid).mean(axis=1).tolist()))
         best = min(((loss, *setting) for setting, loss in losses.items() if loss is not None), default=None)
         rows = [(lr, epochs, loss is None, loss, (loss, epochs, lr) == best) for (epochs, lr), loss in losses.items()]
         return local_table(self.spark, rows, GRID_SCHEMA)
 
-    def _mean_rmse(self, epochs: int, lr: float) -> float | None:
+    def _fit_if_sound(self, epochs: int, lr: float) -> np.ndarray | None:
         try:
             models = self.fit(epochs, lr)
         except DivergedError:
             return None
-        if np.abs(models).max() > MAX_SOUND_WEIGHT:
-            return None
-        return float(np.sqrt(np.diag(self._squared_errors(models)) / self.n_valid).mean())
-
-    def _without(self, held_out: int) -> CrossProducts:
-        return reduce(operator.add, (products for fold, products in enumerate(self._folds) if fold != held_out))
-
-    def _squared_errors(self, models: np.ndarray) -> np.ndarray:
-        return squared_errors(self._rows, self._folds, models)
+        return models if np.abs(models).max() <= MAX_SOUND_WEIGHT else None

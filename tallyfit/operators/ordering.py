@@ -2,14 +2,16 @@
 
 import operator
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tallyfit.errors import UnusableRowsError
 from tallyfit.functions.numbers import number_array
 from tallyfit.operators.ranking import Order
 from tallyfit.sources.scratch import checkpointed
@@ -85,18 +87,19 @@ def _preceding_in_window(
 
 
 class _Search(NamedTuple):
-    """The wanted key has ``rank`` among the keys from ``lowest`` to ``highest``."""
+    """The wanted key has ``rank`` among the ``n_rows`` keys from ``lowest`` to ``highest``."""
 
     lowest: int
     highest: int
     rank: int
+    n_rows: int
 
     def narrowed(self, histogram: list[tuple[int, int]], shift: int) -> "_Search":
         inside = [entry for entry in histogram if self.lowest >> shift <= entry[0] <= self.highest >> shift]
         before = [0, *accumulate(count for _, count in inside)]
         found = bisect_right(before, self.rank) - 1
         lowest = inside[found][0] << shift
-        return _Search(lowest, lowest + (1 << shift) - 1, self.rank - before[found])
+        return _Search(lowest, lowest + (1 << shift) - 1, self.rank - before[found], inside[found][1])
 
 
 class KeyIndex:
@@ -109,17 +112,37 @@ class KeyIndex:
     def __init__(self, frame: DataFrame, key: str):
         self._keys = frame.select(F.col(key).cast("bigint").alias("key"), F.lit(1).alias("n"))
         block_start = F.shiftleft(F.shiftright("key", HISTOGRAM_BITS), HISTOGRAM_BITS).alias("key")
-        self._blocks = checkpointed(self._keys.groupBy(block_start).agg(F.count("key").alias("n")))
-        n_rows, self._lowest, self._highest = self._blocks.agg(F.sum("n"), F.min("key"), F.max("key")).first()
+        blocks, seen = self._keys.groupBy(block_start).agg(F.count("key").alias("n")), Observation()
+        extent = F.sum("n"), F.count("key"), F.min("key"), F.max("key")
+        self._blocks = checkpointed(blocks.observe(seen, *extent))
+        n_rows, self._n_blocks, self._lowest, self._highest = seen.get.values()
         self.n_rows: int = n_rows or 0
 
     def keys_at(self, ranks: Sequence[int]) -> list[int]:
         """The keys at these positions, which count from 0."""
-        searches = [_Search(self._lowest, self._highest, rank) for rank in ranks]
-        n_bits = max((self._highest - self._lowest).bit_length(), HISTOGRAM_BITS + 1)
-        for shift in reversed(range(0, n_bits, HISTOGRAM_BITS)):
+        return [search.lowest for search in self._find(ranks)]
+
+    def borders_after(self, ranks: Sequence[int]) -> list[int]:
+        """Like ``keys_at``, but refuses a key that the next row repeats, since no comparison could part them."""
+        searches = self._find(ranks)
+        for key, _, rank, n_rows in searches:
+            if rank < n_rows - 1:
+                raise UnusableRowsError(f"the rows cannot be cut evenly, because {n_rows} of them have the key {key}")
+        return [search.lowest for search in searches]
+
+    def _find(self, ranks: Sequence[int]) -> list[_Search]:
+        searches = [_Search(self._lowest, self._highest, rank, self.n_rows) for rank in ranks]
+        # A few blocks fit into one histogram however far apart they lie.
+        span = self._highest - self._lowest if self._n_blocks > 2**HISTOGRAM_BITS else 0
+        for shift in reversed(range(0, max(span.bit_length(), HISTOGRAM_BITS + 1), HISTOGRAM_BITS)):
             wanted = reduce(operator.or_, (F.col("key").between(s.lowest, s.highest) for s in searches))
             counts = (self._blocks if shift else self._keys).where(wanted)
-            histogram = sorted(counts.groupBy(F.shiftright("key", shift)).sum("n").collect())
-            searches = [search.narrowed(histogram, shift) for search in searches]
-        return [search.lowest for search in searches]
+            bars = counts.select(F.shiftright("key", shift).alias("bar"), "n")
+            # Single blocks, and rows that are known to be few, need no shuffle to be added up.
+            if shift != HISTOGRAM_BITS and max(search.n_rows for search in searches) > 2**HISTOGRAM_BITS:
+                bars = bars.groupBy("bar").sum("n")
+            histogram = Counter()
+            for bar, count in bars.collect():
+                histogram[bar] += count
+            searches = [search.narrowed(sorted(histogram.items()), shift) for search in searches]
+        return searches

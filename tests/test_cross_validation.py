@@ -3,15 +3,25 @@
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyfit.cli import main
-from tallyfit.errors import NoTrainingRowsError, SchemaError
+from tallyfit.errors import NoTrainingRowsError, SchemaError, UnusableRowsError
 from tallyfit.jobs.cv_regression import cross_validate_and_predict
 from tallyfit.ml import CrossValidation, folds, numeric_tables
 from tallyfit.ml.features import design_matrix
+from tallyfit.plans import students
 from tallyfit.session import session_settings
-from tests.support import assert_rows, descend_over_rows, lines_in_file_order, physical_plan, rows_in_file_order, table
+from tests.support import (
+    assert_rows,
+    descend_over_rows,
+    lines_in_file_order,
+    physical_plan,
+    rows_in_file_order,
+    sample_tables,
+    table,
+)
 
 KEYS = [-(2**62), -7, 0, 1, 2, 70_000, 70_001, 2**40, 2**53 + 1, 2**53 + 2, 2**63 - 1]
 
@@ -43,6 +53,32 @@ def test_folds_need_enough_rows_and_at_least_two_of_them(spark):
         folds.cut_folds(spark.range(2), "id", 1)
 
 
+def test_a_key_that_is_repeated_across_a_fold_border_is_refused(spark):
+    def rows(*keys):
+        return table(spark, "id int, x int, y int", *[(key, i, i) for i, key in enumerate(keys)])
+
+    with pytest.raises(UnusableRowsError, match="3 of them have the key 3"):
+        CrossValidation(rows(1, 2, 3, 3, 3, 6, 7, 8, 9), "id", 3)
+    assert CrossValidation(rows(1, 3, 3, 4, 5, 6, 7, 8, 9), "id", 3).n_train == 6
+
+
+def test_a_table_of_1100_features_matches_descent_over_rows(spark):
+    data = np.random.default_rng(3).random((12, 1101))
+    x, y = data[:, :-1], data[:, -1]
+    wide = spark.createDataFrame(pa.table({"id": np.arange(12), **{f"c{i}": data[:, i] for i in range(1101)}}))
+
+    in_fold = np.arange(12) // 4 == np.arange(3)[:, None]
+    models = [descend_over_rows(x[~held], y[~held], n_steps=3, rate=0.002) for held in in_fold]
+    errors = [np.square(model[0] + x[held] @ model[1:] - y[held]).sum() for model, held in zip(models, in_fold)]
+    validation = CrossValidation(wide, "id", 3)
+    assert validation.fit(3, 0.001) == pytest.approx(np.array(models))
+    losses = [(fold, 8, 4, error**0.25, (error / 4) ** 0.5) for fold, error in enumerate(errors)]
+    assert_rows(validation.validation_losses(3, 0.001), losses)
+
+    scaled = descend_over_rows((x - x.mean(axis=0)) / x.std(axis=0), y, n_steps=2, rate=0.002)
+    assert numeric_tables.fit_standardized(wide, "id", 2, 0.001).scaled_weights == pytest.approx(scaled)
+
+
 def test_design_matrix_refuses_columns_that_are_not_numeric(spark):
     with pytest.raises(SchemaError, match="'name' must be numeric"):
         design_matrix(table(spark, "id bigint, name string, label int"), "id")
@@ -88,6 +124,13 @@ def test_job_logs_losses_quarantines_gaps_and_writes_predictions_in_file_order(s
     assert logged == [*curves, "fold 0", "fold 1", "fold 2"]
 
 
+def test_the_whole_query_needs_few_spark_jobs(spark):
+    spark.sparkContext.setJobGroup("cv-regression", "counting jobs")
+    students.cv_regression_job(spark, sample_tables("sf0.01")).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("cv-regression")) <= 18
+
+
 def test_command_line_reports_divergence_and_writes_no_predictions(spark, samples, tmp_path, capsys):
     path = write_numbers(tmp_path / "rows.csv", samples)
     with pytest.raises(SystemExit):
