@@ -1,9 +1,10 @@
 """Exact overlap between tags, without making a row for every pair of tags in a list.
 
-Tags are ranked from most to least frequent, and a pair is counted by its rarer tag. Each tag receives the
-more frequent part of the lists it is in and tallies them inside its task. Only pairs that can still reach
-the top list of one of their tags become rows. A frequent tag has few partners above it and is split over
-several tasks.
+Tags that are carried by exactly the same entities are twins. Only the first few of them by name can be in any
+top list, so the others are set aside. The rest are ranked from most to least frequent, and a pair is counted by
+its rarer tag. Tags are dealt into buckets, and a frequent tag into several. Each list is sent once to every
+bucket that holds one of its tags and is tallied there. Only pairs that can still reach the top list of one of
+their tags become rows.
 """
 
 from collections.abc import Iterator
@@ -12,15 +13,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.text import run_borders
 from tallyfit.operators.joins import join_lookup
 from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.ranking import top_k_per_group
 from tallyfit.sources.scratch import checkpointed
 
 LISTS_PER_SLICE = 100_000
+RANKS_PER_BUCKET = 2**23
+PAIRS_AT_ONCE = 2**19
 
 _TALLY_KEYS = ["rank", "slice", "other_rank"]
 _WHOLE = -1
@@ -37,11 +41,14 @@ def related_tags(
     lists = entities.groupBy(F.sort_array(tags).alias("tags")).agg(F.count("*").alias("weight"))
     lists = checkpointed(lists.withColumn("list_id", F.monotonically_increasing_id()))
     members = lists.select("list_id", "weight", F.explode("tags").alias("tag"))
-    sizes = members.groupBy("tag").agg(F.sum("weight").alias("size"), F.count("*").alias("n_lists"))
-    ranks = number_rows(sizes.where(F.col("size") >= min_overlap), [F.desc("size"), F.desc("tag")], "rank")
+    carriers = F.struct(*(F.bit_xor(F.xxhash64("list_id", F.lit(seed))) for seed in (0, 1))).alias("carriers")
+    sizes = members.groupBy("tag").agg(F.sum("weight").alias("size"), F.count("*").alias("n_lists"), carriers)
+    sizes = checkpointed(sizes.where(F.col("size") >= min_overlap))
+    first_twins = top_k_per_group(sizes, ["carriers"], ["tag"], k + 1)
+    ranks = number_rows(first_twins.select("tag", "size", "n_lists"), [F.desc("size"), F.desc("tag")], "rank")
 
     ranked_members = join_lookup(members, ranks.drop("size"), ["tag"], matches="n_lists")
-    pairs = _count_overlaps(ranked_members, k, min_overlap, lists_per_slice)
+    pairs = _count_overlaps(deal_lists(ranked_members, lists_per_slice), k, min_overlap)
     others = ranks.toDF(*[f"other_{name}" for name in ranks.columns])
     named = join_lookup(pairs, ranks, ["rank"], matches="n_lists")
     named = join_lookup(named, others, ["other_rank"], matches="other_n_lists")
@@ -50,44 +57,90 @@ def related_tags(
     mirrored = F.struct(F.col("other_tag").alias("tag"), F.col("tag").alias("other_tag"))
     both_ways = F.inline(F.array(F.struct("tag", "other_tag"), mirrored))
     scored = named.select(both_ways, "n_both", jaccard.alias("jaccard"))
-    return top_k_per_group(scored, ["tag"], [F.desc("jaccard"), "other_tag"], k)
+    top_lists = top_k_per_group(scored, ["tag"], [F.desc("jaccard"), "other_tag"], k)
 
+    leaders = first_twins.where(F.col("place") <= k).select("carriers", "place", F.col("tag").alias("other_tag"))
+    later_twins = sizes.join(ranks, "tag", "left_anti").join(leaders, "carriers")
+    return top_lists.union(later_twins.select("tag", "place", "other_tag", "size", F.lit(1.0)))
 
-def _count_overlaps(members: DataFrame, k: int, min_overlap: int, lists_per_slice: int) -> DataFrame:
-    """``(rank, other_rank, n_both)`` for all pairs in the top lists and some others, the rarer tag first."""
+
+def deal_lists(members: DataFrame, lists_per_slice: int = LISTS_PER_SLICE) -> DataFrame:
+    """From ``(list_id, weight, rank, n_lists)``, one row per list and ``bucket`` that holds any of its tags.
+
+    The row has the list's ``weight`` and rising ``ranks``, and the ``positions`` and ``slices`` of those tags.
+    """
     lists = members.groupBy("list_id", "weight").agg(
         F.sort_array(F.collect_list(F.struct("rank", "n_lists"))).alias("members")
     )
-    n_slices = F.ceil(F.col("member.n_lists") / lists_per_slice)
-    slice_of_list = F.when(n_slices > 1, F.pmod(F.xxhash64("list_id"), n_slices)).otherwise(_WHOLE)
-    shares = (
-        lists.withColumn("ranks", F.col("members.rank"))
-        .select("list_id", "weight", "ranks", F.posexplode("members").alias("n_above", "member"))
-        .where(F.col("n_above") > 0)
+    lists = checkpointed(lists.where(F.size("members") > 1))
+    n_buckets = _bucket_count(lists)
+
+    def placed(member: Column, position: Column) -> Column:
+        n_slices = F.ceil(member["n_lists"] / lists_per_slice)
+        part = F.when(n_slices > 1, F.pmod(F.xxhash64("list_id"), n_slices)).otherwise(_WHOLE)
+        bucket = F.pmod(F.xxhash64(member["rank"], part), F.lit(n_buckets))
+        return F.struct(bucket.alias("bucket"), (position + 1).alias("position"), part.alias("slice"))
+
+    n_runs = F.size("borders") - 1
+    runs = F.arrays_zip(F.slice("borders", F.lit(1), n_runs), F.slice("borders", F.lit(2), n_runs))
+    own = F.slice("placed", F.col("start") + 1, F.col("end") - F.col("start"))
+    return (
+        lists.withColumn("placed", F.sort_array(F.transform(F.slice("members", F.lit(2), F.size("members")), placed)))
+        .withColumns({"buckets": F.transform("placed", lambda tag: tag["bucket"]), "ranks": F.col("members.rank")})
+        .withColumn("borders", run_borders(F.col("buckets")))
+        .select("weight", "ranks", "placed", F.inline(runs).alias("start", "end"))
         .select(
-            "member.rank",
-            slice_of_list.alias("slice"),
+            own["bucket"][0].alias("bucket"),
             "weight",
-            F.slice("ranks", F.lit(1), F.col("n_above")).alias("above"),
+            F.slice("ranks", F.lit(1), F.array_max(own["position"]) + 1).alias("ranks"),
+            own["position"].alias("positions"),
+            own["slice"].alias("slices"),
         )
     )
-    tallies = (
-        shares.repartition("rank", "slice")
-        .sortWithinPartitions("rank")
-        .mapInArrow(partial(_tally_partners, k, min_overlap), "rank bigint, other_rank bigint, n_both bigint")
-    )
+
+
+def _bucket_count(lists: DataFrame) -> int:
+    """Enough buckets to keep all cores busy and each bucket's lists within ``RANKS_PER_BUCKET``."""
+    length = F.size("members")
+    by_length = lists.groupBy(F.floor(F.log2(length))).agg(F.max(length), F.sum(length)).collect()
+    n_buckets = lists.sparkSession.sparkContext.defaultParallelism
+    while sum(n_ranks * min(1, longest / n_buckets) for _, longest, n_ranks in by_length) > RANKS_PER_BUCKET:
+        n_buckets *= 2
+    return n_buckets
+
+
+def _count_overlaps(dealt: DataFrame, k: int, min_overlap: int) -> DataFrame:
+    """``(rank, other_rank, n_both)`` for all pairs in the top lists and some others, the rarer tag first."""
+
+    def tally_bucket(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _tally_partners(k, min_overlap, _partners_by_tag(pa.concat_batches(list(lists))))
+
+    tallies = dealt.groupBy("bucket").applyInArrow(tally_bucket, "rank bigint, other_rank bigint, n_both bigint")
     pairs = tallies.groupBy("rank", "other_rank").agg(F.sum("n_both").alias("n_both"))
     return checkpointed(pairs.where(F.col("n_both") >= min_overlap))
 
 
-def _tally_partners(k: int, min_overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partners_by_tag(lists: pa.RecordBatch) -> Iterator[pa.Table]:
+    """The more frequent partners of the bucket's tags in each of their lists, by tag and a bounded part at a time."""
+    ranks, lengths = lists["ranks"].flatten().to_numpy(), lists["ranks"].value_lengths().to_numpy()
+    owner = pc.list_parent_indices(lists["positions"]).to_numpy()
+    n_above, slices = (lists[name].flatten().to_numpy() for name in ("positions", "slices"))
+    starts, weights = (lengths.cumsum() - lengths)[owner], lists["weight"].to_numpy()[owner]
+    own_ranks = ranks[starts + n_above]
+    order = np.argsort(own_ranks, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(n_above[order].cumsum() // PAIRS_AT_ONCE)) + 1):
+        counts = n_above[part]
+        entry = np.repeat(part, counts)
+        above = starts[entry] + np.arange(len(entry)) - np.repeat(counts.cumsum() - counts, counts)
+        yield pa.table([own_ranks[entry], slices[entry], ranks[above], weights[entry]], [*_TALLY_KEYS, "weight"])
+
+
+def _tally_partners(k: int, min_overlap: int, parts: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Sum the weights per tag and partner. Input is sorted by tag, so only the last tag's sums stay open."""
     unfinished = []
-    for batch in batches:
-        owners = batch.select(["rank", "slice", "weight"]).take(pc.list_parent_indices(batch["above"]))
-        partners = pa.table(owners.append_column("other_rank", batch["above"].flatten()))
+    for partners in parts:
         tally = _sum_weights([*unfinished, partners])
-        is_open = pc.equal(tally["rank"], batch["rank"][-1])
+        is_open = pc.equal(tally["rank"], partners["rank"][-1])
         unfinished = [tally.filter(is_open)]
         yield from _reportable(tally.filter(pc.invert(is_open)), k, min_overlap)
     for tally in unfinished:

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import parse_integer
-from tallyfit.operators import tags
+from tallyfit.operators import overlap, tags
 from tallyfit.operators.overlap import related_tags
-from tallyfit.session import session_settings
 from tests.support import assert_rows, table
 
 
@@ -47,10 +46,11 @@ def test_most_tagged_breaks_ties_by_plays_as_text(catalogue):
 
 
 @pytest.mark.parametrize(("lists_per_slice", "min_overlap"), [(5, 2), (5, 3), (10**6, 1)])
-def test_overlap_is_exact_when_tags_are_split_over_tasks_and_batches(spark, lists_per_slice, min_overlap):
+def test_overlap_is_exact_when_tags_are_split_over_tasks_and_batches(spark, monkeypatch, lists_per_slice, min_overlap):
     draw = Random(2)
     lists = [{f"t{int(draw.paretovariate(0.5))}" for _ in range(draw.randrange(9))} for _ in range(200)]
     lists += [{"t1", "twin"}] * 100 + [{f"t{i}" for i in range(300)}]
+    lists += [{f"t{i}", "t2", *(f"same{j}" for j in range(9))} for i in range(1, 5)]
     carriers = {tag: {i for i, held in enumerate(lists) if tag in held} for tag in set().union(*lists)}
 
     partners = {tag: [] for tag in carriers}
@@ -64,8 +64,8 @@ def test_overlap_is_exact_when_tags_are_split_over_tasks_and_batches(spark, list
     ]
 
     entities = table(spark, "tags array<string>", (None,), *[(list(held),) for held in lists])
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_rows(related_tags(entities, "tags", 3, min_overlap, lists_per_slice), expected)
+    monkeypatch.setattr(overlap, "PAIRS_AT_ONCE", 7)
+    assert_rows(related_tags(entities, "tags", 3, min_overlap, lists_per_slice), expected)
 
 
 def test_a_long_list_shared_by_two_entities_ties_on_the_lowest_names(spark):
@@ -73,3 +73,11 @@ def test_a_long_list_shared_by_two_entities_ties_on_the_lowest_names(spark):
     found = related_tags(table(spark, "tags array<string>", (names,), (names[::-1],)), "tags", 2)
     lowest = {tag: [other for other in names[:3] if other != tag][:2] for tag in names}
     assert_rows(found, [(tag, place, other, 2, 1.0) for tag in names for place, other in enumerate(lowest[tag], 1)])
+
+
+def test_doubling_a_list_about_doubles_what_is_shuffled(spark):
+    def n_sent(length):
+        members = spark.range(length).selectExpr("0 list_id", "2 weight", "id rank", "1 n_lists")
+        return overlap.deal_lists(members).agg(F.sum(F.size("ranks") + 2 * F.size("positions"))).first()[0]
+
+    assert n_sent(8000) / n_sent(4000) == pytest.approx(2, rel=0.05)
