@@ -29,7 +29,7 @@ class CurrentListings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = BatchTable(spark, folder, self.SCHEMA, combine=self.latest)
+        self.table = BatchTable(spark, folder, self.SCHEMA, combine=self.latest, ordered_by="listing_id")
 
     def latest(self, updates: DataFrame) -> DataFrame:
         """Each listing's update with the greatest ``scraped_at``, null being oldest, then ``update_id``."""

@@ -53,11 +53,10 @@ def stream_monthly_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tfidf_frozen_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the later and undated reviews under the vocabulary saved from the first half of 2024."""
     folder = scratch_path(spark, "frozen-vocabulary")
-    is_history = is_before(F.col("posted_at"), VOCABULARY_FROZEN_ON)
-    history = review_corpus(spark, data_dir, "posted_at").where(is_history)
+    history = review_corpus(spark, data_dir, "posted_at").where(is_before(F.col("posted_at"), VOCABULARY_FROZEN_ON))
     top_vocabulary(history, VOCABULARY_SIZE).write.parquet(f"{folder}/vocabulary")
-    job = FrozenVocabularyScores(spark, f"{folder}/job", f"{folder}/vocabulary")
-    return replay(job, read_table(spark, data_dir, "reviews").where(~is_history), "review_id")
+    job = FrozenVocabularyScores(spark, f"{folder}/job", f"{folder}/vocabulary", VOCABULARY_FROZEN_ON)
+    return replay(job, read_table(spark, data_dir, "reviews"), "review_id")
 
 
 @empty_without_model("point_id bigint, site_id bigint, pred double")

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.sources.folders import Folder
@@ -16,6 +17,9 @@ Combine = Callable[[DataFrame], DataFrame]
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 MAX_PENDING_CHANGES = 32
+# A lookup of up to so many keys is pushed down to the files, in which an ordered table has small pages.
+MAX_PUSHED_KEYS = 10_000
+ORDERED_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class _Commit(NamedTuple):
@@ -39,14 +43,24 @@ class BatchTable:
     With ``combine``, a function that folds all rows of a key into one, merging a batch is an upsert.
     A batch normally writes just its own rows, and readers combine them with the last snapshot. A new
     snapshot is written once the changes have grown to half its size or become too many.
+
+    With ``ordered_by``, a BIGINT column, rows are stored in its order, and looking up some of its values
+    skips the files and pages that cannot hold them.
+
+    Every write announces its number under ``started/``. The markers are therefore listed only once, and
+    again only if another object has written since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, combine: Combine | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, combine: Combine | None = None, ordered_by: str = ""
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._combine = combine
+        self._combine, self._ordered_by = combine, ordered_by
         self._data = Folder(spark, f"{folder}/data")
         self._markers = Folder(spark, f"{folder}/commits")
+        self._started = Folder(spark, f"{folder}/started")
+        self._known: list[_Commit] | None = None
 
     def has(self, batch: str) -> bool:
         """Whether the batch has been applied."""
@@ -57,6 +71,7 @@ class BatchTable:
         current = self._current()
         rows = self._scan(current)
         if keys is not None:
+            rows = rows.where(self._may_hold(keys))
             rows = rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], "left_semi")
         return self._combine(rows) if self._combine and len(current) > 1 else rows
 
@@ -86,7 +101,19 @@ class BatchTable:
         return [f"{self._data.path}/{name}" for name in older]
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._markers.names()]
+        if self._known is None or (self._started / f"{len(self._known):010d}").exists():
+            self._known = [_Commit(*name.split("-", 3)) for name in self._markers.names()]
+        return self._known
+
+    def _may_hold(self, keys: DataFrame) -> Column:
+        """A condition for the scan that all rows with these keys meet."""
+        if self._ordered_by not in keys.columns:
+            return F.lit(True)
+        key = F.col(self._ordered_by)
+        values = [value for (value,) in keys.select(key).dropna().take(MAX_PUSHED_KEYS + 1)]
+        if 0 < len(values) <= MAX_PUSHED_KEYS:
+            return key.isNull() | F.expr(f"{self._ordered_by} IN ({', '.join(f'{value}L' for value in values)})")
+        return key.isNull() | key.between(*keys.agg(F.min(key), F.max(key)).first())
 
     def _current(self) -> list[_Commit]:
         commits = self._commits()
@@ -112,5 +139,11 @@ class BatchTable:
         if not re.fullmatch(r"[\w.-]*", batch):
             raise ValueError(f"batch name {batch!r} may hold only letters, digits, '_', '.' and '-'")
         commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex[:12], batch)
-        self._typed(rows).write.partitionBy(*partition_by).parquet(f"{self._data.path}/{commit.name}")
+        rows, options = self._typed(rows), {}
+        if self._ordered_by:
+            order = rows.orderBy if kind == SNAPSHOT else rows.sortWithinPartitions
+            rows, options = order(self._ordered_by), ORDERED_PAGES
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self._data.path}/{commit.name}")
+        (self._started / commit.number).create()
         self._markers.mark(commit.name)
+        self._known = [*self._known[: int(commit.number)], commit]

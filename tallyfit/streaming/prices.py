@@ -10,7 +10,7 @@ from tallyfit.functions.dates import day_of
 from tallyfit.jobs.incremental import CurrentListings
 from tallyfit.operators.integer_sums import SUMS_SCHEMA, add_sums, integer_sums, moments_of_sums
 from tallyfit.operators.joins import broadcast_if_small
-from tallyfit.operators.moments import merge_summaries, moments, name_moments
+from tallyfit.operators.moments import name_moments
 from tallyfit.sources.scratch import checkpointed
 from tallyfit.streaming.job import StreamJob, first_deliveries
 
@@ -22,17 +22,16 @@ class HostPriceMoments(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "host_id bigint, cnt bigint, mean double, var double"
-        self._hosts = self._table("hosts", schema, partial(merge_summaries, keys=["host_id"]))
+        self._hosts = self._table("hosts", f"host_id bigint, {SUMS_SCHEMA}", partial(add_sums, keys=["host_id"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream.select("update_id", "host_id", "price").dropna(subset="price"))
 
     def publish(self, rows: DataFrame, batch: str) -> None:
-        self._hosts.merge(rows.groupBy("host_id").agg(*moments("price")), batch)
+        self._hosts.merge(integer_sums(rows, ["host_id"], "price"), batch)
 
     def result(self) -> DataFrame:
-        return name_moments(self._hosts.read().select("host_id", "cnt", "mean", "var"), "price")
+        return name_moments(moments_of_sums(self._hosts.read()).select("host_id", "cnt", "mean", "var"), "price")
 
 
 class DailyPriceWindows(StreamJob):
@@ -50,8 +49,8 @@ class DailyPriceWindows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: timedelta = timedelta(hours=48)):
         super().__init__(spark, folder)
         self.allowed_delay = allowed_delay
-        schema = "scrape_day date, district string, is_late boolean, mean double, var double, cnt bigint"
-        self._days = self._table("days", schema, partial(merge_summaries, keys=self.KEYS))
+        schema = f"scrape_day date, district string, is_late boolean, {SUMS_SCHEMA}"
+        self._days = self._table("days", schema, partial(add_sums, keys=self.KEYS))
         self._late = self._table("late_updates", self.INPUT_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,11 +61,11 @@ class DailyPriceWindows(StreamJob):
     def publish(self, rows: DataFrame, batch: str) -> None:
         updates = checkpointed(rows)
         self._late.merge(updates.where("is_late"), batch)
-        self._days.merge(updates.groupBy(*self.KEYS).agg(*moments("price")), batch)
+        self._days.merge(integer_sums(updates, self.KEYS, "price"), batch)
 
     def result(self) -> DataFrame:
         late = F.col("is_late")
-        return self._days.read().groupBy("scrape_day", "district").agg(
+        return moments_of_sums(self._days.read()).groupBy("scrape_day", "district").agg(
             F.sum(F.when(~late, F.col("cnt")).otherwise(0)).alias("cnt"),
             F.sum(F.when(late, F.col("cnt")).otherwise(0)).alias("n_late"),
             F.max(F.when(~late, F.col("mean"))).alias("mean_price"),
@@ -83,6 +82,7 @@ class CurrentPriceMoments(StreamJob):
 
     When a listing changes, its old price is subtracted from its old group and the new one added. The
     sums are exact, so earlier updates leave no trace, and a batch rewrites only the listings it names.
+    Listings are stored in id order, so a small batch also reads only the pages that hold them.
     """
 
     INPUT_SCHEMA = CurrentListings.SCHEMA
@@ -97,7 +97,7 @@ class CurrentPriceMoments(StreamJob):
     def publish(self, rows: DataFrame, batch: str) -> None:
         listings = self._listings
         arrived = broadcast_if_small(listings.latest(rows))
-        before = listings.table.read(keys=arrived.select("listing_id"))
+        before = checkpointed(listings.table.read(keys=arrived.select("listing_id")))
         after = listings.latest(before.unionByName(arrived))
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
         # The groups go first: their change is relative to the listings as they were before this batch.

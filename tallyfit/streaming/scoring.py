@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.dates import is_before
 from tallyfit.functions.text import ascii_terms
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import screen
@@ -11,15 +12,23 @@ from tallyfit.streaming.job import StreamJob
 
 
 class FrozenVocabularyScores(StreamJob):
-    """``tf / df`` scores of new reviews under a saved vocabulary, which those reviews never change."""
+    """``tf / df`` scores of new reviews under a saved vocabulary, which those reviews never change.
 
-    INPUT_SCHEMA = "review_id bigint, review string"
+    Reviews posted before the day ``frozen_on`` are the vocabulary's history and get no scores, however late
+    they arrive. Undated ones count as new.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary_path: str):
+    INPUT_SCHEMA = "review_id bigint, posted_at timestamp_ntz, review string"
+
+    def __init__(self, spark: SparkSession, folder: str, vocabulary_path: str, frozen_on: str):
         super().__init__(spark, folder)
+        self._frozen_on = frozen_on
         self._vocabulary = Vocabulary(spark.read.parquet(vocabulary_path))
         self._scores = self._table("scores", "review_id bigint, term string, tf_idf double")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(~is_before(F.col("posted_at"), self._frozen_on))
+
     def publish(self, rows: DataFrame, batch: str) -> None:
         corpus = rows.select("review_id", ascii_terms(F.col("review")).alias("terms"))
         self._scores.merge(self._vocabulary.score_terms(corpus), batch)

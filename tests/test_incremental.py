@@ -13,14 +13,15 @@ from tallyfit.jobs.incremental import CurrentListings, RunningMarketMoments, Ter
 from tallyfit.ml import DescentRegressionModel
 from tallyfit.ml.descent import Schedule
 from tallyfit.operators.moments import name_moments
+from tallyfit.operators.tfidf import top_vocabulary
 from tallyfit.plans import prices_sql, reviews_sql, streams_sql
-from tallyfit.plans.inputs import saved_model, student_labels
+from tallyfit.plans.inputs import review_corpus, saved_model, student_labels
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.tables import local_table, read_table
 from tallyfit.streaming.leaders import MonthlyVocabulary, TopTags
 from tallyfit.streaming.models import LossMonitor, MonthlyRefit
 from tallyfit.streaming.prices import CurrentPriceMoments, DailyPriceWindows, HostPriceMoments
-from tallyfit.streaming.scoring import ModelScoring
+from tallyfit.streaming.scoring import FrozenVocabularyScores, ModelScoring
 from tests.support import assert_matches_sql, assert_rows, rows_of, table
 
 
@@ -60,6 +61,7 @@ STREAMS = [
     (CurrentPriceMoments, "listing_updates", streams_sql.CURRENT_PRICE_MOMENTS),
     (TopTags, "artists", streams_sql.TOP_TAGS_WITH_ARTIST),
     (MonthlyVocabulary, "reviews", streams_sql.MONTHLY_VOCABULARY),
+    (FrozenVocabularyScores, "reviews", streams_sql.FROZEN_VOCABULARY_SCORES),
     (ModelScoring, "dense_points", streams_sql.SCORED_POINTS),
     (LossMonitor, "outside_scores", streams_sql.WEEKLY_LOSSES),
     (MonthlyRefit, "dense_points", streams_sql.MONTHLY_MODELS),
@@ -70,7 +72,11 @@ STREAMS = [
 def test_streams_resume_after_a_stop_in_the_middle_of_a_batch(
     spark, odd_tables, tmp_path, monkeypatch, kind, source, sql
 ):
+    if kind is FrozenVocabularyScores:
+        history = review_corpus(spark, odd_tables, "posted_at").where(F.col("posted_at") < "2024-07-01")
+        top_vocabulary(history, 100).write.parquet(f"{tmp_path}/vocabulary")
     arguments = {
+        FrozenVocabularyScores: [f"{tmp_path}/vocabulary", "2024-07-01"],
         ModelScoring: [saved_model(spark, odd_tables, "current")],
         LossMonitor: [student_labels(spark, odd_tables)],
         MonthlyRefit: [3, Schedule.of_iters(100, 0.1)],

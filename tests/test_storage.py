@@ -1,5 +1,6 @@
 """Tables that change batch by batch, shared scratch space, and CSV round trips."""
 
+import csv
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,12 +11,28 @@ from pyspark.sql import functions as F
 
 from tallyfit.errors import TallyfitError
 from tallyfit.operators.integer_sums import add_sums
+from tallyfit.plans import artists, exploration
+from tallyfit.session import session_settings
 from tallyfit.sources.batch_table import BatchTable
 from tallyfit.sources.csv_files import read_csv, read_numeric_csv, write_csv
+from tallyfit.sources.csv_records import split_records
+from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import scratch_path, shared_folder
-from tests.support import assert_rows, table
+from tallyfit.sources.tables import read_table
+from tests.support import assert_rows, rows_of, sample_tables, table
 
 COUNTS = "key bigint, n bigint"
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+# Made up for the tests, to be as awkward as possible.
+AWKWARD_TEXTS = ['say "hi", twice', "a\nb\r\nc\rd", " padded\t", "ends in \\", '\\"', "#", "null", "\x00", "😀", None]
+CATALOG_QUERIES = [
+    artists.most_played_artist,
+    artists.most_frequent_tag,
+    artists.top_ten_tags,
+    artists.top_artists_by_top_tags,
+    artists.most_tagged_artists,
+    exploration.artist_pages,
+]
 
 
 @pytest.fixture
@@ -76,13 +93,64 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_texts_survive_a_csv_round_trip(spark, tmp_path):
-    # Made up for the test, to be as awkward as possible.
-    texts = ['say "hi", twice', "a\nb\r\nc\rd", " padded\t", "ends in \\", '\\"', "#", "null", "\x00", "😀", None]
-    rows = list(enumerate(texts))
+    rows = list(enumerate(AWKWARD_TEXTS))
     write_csv(table(spark, "id int, text string", *rows), str(tmp_path / "csv"))
     assert_rows(read_csv(spark, str(tmp_path / "csv")), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_multi_line_csv_is_read_by_many_tasks_to_the_same_rows(spark, tmp_path, line_end):
+    texts = [*AWKWARD_TEXTS, "long\n" * 200, '"\n"', "text"] * 5
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "text"), *enumerate(texts), ()])
+    whole = read_csv(spark, str(tmp_path / "in.csv"))
+    with session_settings(spark, SMALL_SPLITS):
+        assert split_records(spark, str(tmp_path / "in.csv")).rdd.getNumPartitions() > 10
+        split = read_csv(spark, str(tmp_path / "in.csv"))
+    assert split.dtypes == whole.dtypes == [("id", "int"), ("text", "string")]
+    assert_rows(split, enumerate(texts))
+
+
+def test_a_stray_quote_swallows_no_records(spark, tmp_path):
+    rows = [(i, 'a 5" nail' if i == 3 else "plain") for i in range(100)]
+    (tmp_path / "in.csv").write_text("id,text\n" + "".join(f"{i},{text}\n" for i, text in rows))
+    with session_settings(spark, SMALL_SPLITS):
+        assert_rows(read_csv(spark, str(tmp_path / "in.csv")), rows)
+
+
+@pytest.mark.parametrize("query", CATALOG_QUERIES)
+def test_a_partitioned_table_gives_the_same_result_through_the_catalog(spark, tmp_path, query):
+    flat = sample_tables("sf0.001")
+    rows = read_table(spark, flat, "artists").withColumn("shard", F.pmod("artist_id", F.lit(3)))
+    rows.where("shard = 0").write.partitionBy("shard").parquet(f"{tmp_path}/artists.parquet")
+    query(spark, str(tmp_path)).collect()
+    rows.where("shard > 0").write.partitionBy("shard").parquet(f"{tmp_path}/artists.parquet", mode="append")
+    expected = rows_of(query(spark, flat))
+    assert any(expected[0])
+    assert_rows(query(spark, str(tmp_path)).drop("shard"), expected)
+
+
+def test_looking_up_one_key_reads_a_small_part_of_an_ordered_table(spark, open_counts):
+    counts = open_counts(ordered_by="key")
+    counts.merge(spark.range(100_000).repartition(4).select(F.col("id").alias("key"), F.lit(1).alias("n")), "large")
+    counts.merge(table(spark, COUNTS, (77_777, 1), (None, 5)), "small")
+    found = counts.read(keys=table(spark, "key bigint", (77_777,), (None,)))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert set(found.collect()) == {(77_777, 2), (None, 5)}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 2000
+
+
+def test_markers_are_listed_again_only_after_another_object_has_written(spark, open_counts, monkeypatch):
+    writer, reader, listed, names = open_counts(), open_counts(), [], Folder.names
+    assert_rows(reader.read(), [])
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    for batch in "abc":
+        writer.merge(table(spark, COUNTS, (1, 1)), batch)
+    assert len(listed) == 1
+    assert_rows(reader.read(), [(1, 3)])
+
+
 def test_numeric_csv_without_a_key_is_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("x.1,y\n5,6\n7,oops\n")
     (tmp_path / "a.csv").write_text("x.1,y\n3,4\n1,\n")
