@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfit.ml.losses import latest_scores_with_labels
@@ -26,11 +26,17 @@ def export_scores(scores: DataFrame, labels: DataFrame, folder: str) -> Export:
     """Write each scorer's latest labelled scores to ``<folder>/scorer=<name>`` as ``true,pred`` CSV.
 
     A name that is unfit for a folder, being empty, very long or unusual, is replaced there by its SHA-256.
+    ``<folder>/_names`` then lists each such ``scorer`` with its ``folder_name`` as Parquet.
     """
-    paired = checkpointed(latest_scores_with_labels(scores, labels))
+    is_plain, seen = F.col("scorer").rlike(PLAIN_NAME), Observation()
+    counts = F.count_if(F.col("label").isNull()), F.count_if(~is_plain)
+    paired = checkpointed(latest_scores_with_labels(scores, labels).observe(seen, *counts))
+    n_unlabelled, n_renamed = seen.get.values()
     aligned = paired.where(F.col("label").isNotNull())
-    folder_name = F.when(F.col("scorer").rlike(PLAIN_NAME), F.col("scorer")).otherwise(F.sha2("scorer", 256))
+    folder_name = F.when(is_plain, F.col("scorer")).otherwise(F.sha2("scorer", 256))
     write_predictions(aligned.withColumn("scorer", folder_name), folder, partition_by=["scorer"])
-    n_unlabelled = paired.where(F.col("label").isNull()).count()
+    if n_renamed:
+        renamed = aligned.where(~is_plain).select("scorer", folder_name.alias("folder_name")).distinct()
+        renamed.write.parquet(f"{folder}/_names")
     log.log(logging.WARNING if n_unlabelled else logging.INFO, "%d scores found no label", n_unlabelled)
     return Export(aligned, n_unlabelled)

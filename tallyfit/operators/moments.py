@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import is_finite
+from tallyfit.operators.integer_sums import integer_sums, moments_of_sums
 from tallyfit.operators.joins import join_lookup
 from tallyfit.sources.scratch import checkpointed
 
@@ -27,15 +28,22 @@ def name_moments(states: DataFrame, measure: str, count: str = "cnt") -> DataFra
 
 
 def rollup_moments(frame: DataFrame, levels: Sequence[str], value: str) -> DataFrame:
-    """States and missing counts for every prefix of ``levels``, whose length is the row's ``depth``.
+    """An integer column's states and missing counts for every prefix of ``levels``, whose length is ``depth``.
 
-    Unlike SQL's rollup, the overall row at depth 0 is present even for empty input.
+    Only the exact sums of the finest groups are rolled up, not the rows. Unlike SQL's rollup, the overall
+    row at depth 0 is present even for empty input.
     """
-    measures = [*moments(value), F.count_if(F.col(value).isNull()).alias("n_missing")]
+    marked = frame.select(*levels, F.isnull(value).alias("_missing"), F.coalesce(value, F.lit(0)).alias(value))
+    finest = integer_sums(marked, [*levels, "_missing"], value)
+    n_missing = F.when(F.col("_missing"), F.col("cnt")).otherwise(0)
+    counts = {"n_missing": n_missing, "cnt": F.col("cnt") - n_missing}
+    finest = checkpointed(finest.withColumns(counts).drop("_missing"))
+
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in finest.columns if name not in levels]
     prefixes = [list(levels[:length]) for length in range(1, len(levels) + 1)]
     depth = len(levels) - F.bit_count(F.grouping_id())
-    grouped = frame.groupingSets(prefixes, *levels).agg(depth.alias("depth"), *measures)
-    return grouped.unionByName(frame.agg(F.lit(0).alias("depth"), *measures), allowMissingColumns=True)
+    grouped = finest.groupingSets(prefixes, *levels).agg(depth.alias("depth"), *totals)
+    return moments_of_sums(grouped.unionByName(finest.agg(F.lit(0).alias("depth"), *totals), allowMissingColumns=True))
 
 
 def merge_means(states: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

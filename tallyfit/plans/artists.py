@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyfit.functions.tags import tag_list, tag_set
 from tallyfit.jobs.artist_catalog import load_artist_catalog, write_play_chart, write_with_row_ids
 from tallyfit.operators import overlap, tags
-from tallyfit.operators.moments import moments, name_moments
+from tallyfit.operators.integer_sums import integer_moments
+from tallyfit.operators.moments import name_moments
 from tallyfit.operators.ranking import greatest_row
 from tallyfit.operators.sketches import distinct_sketch
 from tallyfit.operators.tfidf import distinctive_terms
@@ -92,7 +93,7 @@ def tag_play_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, variance and maximum of the plays under every tag, each artist counting once."""
     artists = artists_with_plays(spark, data_dir).select("artist_id", "plays", TAGS).dropna().distinct()
     tagged = artists.select("plays", F.explode(tag_set(F.col(TAGS))).alias("tag"))
-    states = tagged.groupBy("tag").agg(*moments("plays"), F.max("plays").alias("max_plays"))
+    states = integer_moments(tagged, ["tag"], "plays", F.max("plays").alias("max_plays"))
     return name_moments(states.select("tag", "cnt", "mean", "var", "max_plays"), "plays", count="n_artists")
 
 

@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import month_start
 from tallyfit.jobs.incremental import CurrentListings, RunningMarketMoments
-from tallyfit.operators.integer_sums import integer_sums, z_scores
-from tallyfit.operators.moments import (
-    merge_means,
-    merge_variances,
-    moments,
-    name_moments,
-    rollup_moments,
-    with_total,
-)
+from tallyfit.operators.integer_sums import integer_moments, integer_sums, z_scores
+from tallyfit.operators.moments import merge_means, merge_variances, name_moments, rollup_moments, with_total
 from tallyfit.operators.sketches import approx_percentiles
 from tallyfit.plans.inputs import distinct_updates, market_states
 from tallyfit.sources.scratch import scratch_path
@@ -32,7 +25,7 @@ def feed_price_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population variance and count of all prices in the feed."""
-    return name_moments(distinct_updates(spark, data_dir, "price").agg(*moments("price")), "price")
+    return name_moments(integer_moments(distinct_updates(spark, data_dir, "price"), [], "price"), "price")
 
 
 def monthly_collector_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs leave in storage besides their results. All records, the broken ones too, are made up."""
 
+import gzip
 import hashlib
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,6 +14,9 @@ from tallyfit.jobs.column_moments import column_moments
 from tallyfit.jobs.listing_ingest import ListingIngest
 from tallyfit.jobs.score_export import export_scores
 from tallyfit.plans.artists import artist_play_chart
+from tallyfit.plans.listing_files import price_reader_reconcile, price_variance_job
+from tallyfit.plans.prices import feed_price_variance, price_moments_rollup
+from tallyfit.plans.streams import stream_price_moments
 from tallyfit.session import session_settings
 from tallyfit.sources.state_files import MEAN_STATE
 from tests.support import assert_rows, lines_in_file_order, rows_in_file_order, sample_tables, table
@@ -41,8 +45,32 @@ def exports(tmp_path):
 def test_moments_are_written_as_one_line_beside_the_rejected_lines(spark, exports, tmp_path):
     assert_rows(column_moments(spark, exports, "price", str(tmp_path / "out")), [(200.0, 20_000 / 3, 3)])
     assert lines_in_file_order(tmp_path / "out" / "result") == [f"200.0 {20_000 / 3} 3"]
-    ((file, line, copies),) = rows_in_file_order(tmp_path / "out" / "quarantine")
-    assert (Path(file).name, line, copies) == ("first.csv", "6,wordy,ask,1", 2)
+    refused = sorted((Path(file).name, *rest) for file, *rest in rows_in_file_order(tmp_path / "out" / "quarantine"))
+    assert refused == [("first.csv", "6,wordy,ask,1", "rejected", 2), ("other.csv", "id,rate", "no_column", 1)]
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_moments_are_found_despite_foreign_bytes_crlf_and_gzip(spark, tmp_path, split_bytes):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "latin.csv").write_bytes(b"id,name,price\n2,Mir\xf3,5")
+    (tmp_path / "in" / "crlf.csv").write_bytes(b"id,price\r\n1,100\r\n2,200\r\n")
+    (tmp_path / "in" / "packed.csv.gz").write_bytes(gzip.compress(b"id,price\r\n3,95\r\n"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        state = column_moments(spark, str(tmp_path / "in"), "price", str(tmp_path / "out"), MEAN_STATE)
+    assert_rows(state, [(100.0, 4)])
+
+
+def test_all_variance_routes_agree_on_huge_prices(spark, tmp_path):
+    amounts, variance = [2**60, 2**60 + 50, 2**60 + 100], pytest.approx(5000 / 3)
+    lines = [(1, i, line) for i, line in enumerate(["id,price", *(f"1,{amount}" for amount in amounts)])]
+    updates = [(i, 1, "Port", "Quay", amount) for i, amount in enumerate(amounts)]
+    table(spark, "file_id long, line_id long, line string", *lines).write.parquet(f"{tmp_path}/listing_lines.parquet")
+    feed = table(spark, "update_id long, host_id long, district string, neighbourhood string, price long", *updates)
+    feed.write.parquet(f"{tmp_path}/listing_updates.parquet")
+
+    for query in (price_variance_job, feed_price_variance, price_moments_rollup, stream_price_moments):
+        assert query(spark, str(tmp_path)).first().var_price == variance
+    assert price_reader_reconcile(spark, str(tmp_path)).select("loose_var", "strict_var").first() == (variance,) * 2
 
 
 def test_a_column_that_no_file_has_gives_an_empty_state(spark, exports, tmp_path):
@@ -135,3 +163,4 @@ def test_exported_parts_read_in_row_order(spark, tmp_path):
     for name, first in [("a", 0), (hashlib.sha256(b"").hexdigest(), 1)]:
         lines = [line for line in lines_in_file_order(tmp_path / "out" / f"scorer={name}") if line != "true,pred"]
         assert lines == [f"{row_id}.0,1.0" for row_id in range(first, 600, 2)]
+    assert rows_in_file_order(tmp_path / "out" / "_names") == [("", hashlib.sha256(b"").hexdigest())]
