@@ -62,7 +62,7 @@ def play_count_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ten_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten page names with the most plays, whatever their tags."""
+    """Each page name's alphabetically last play count, and the ten names for which that is the greatest number."""
     return tags.top_entities(read_table(spark, data_dir, "artists"), "artist_lastfm", "scrobbles_lastfm", 10)
 
 
@@ -146,7 +146,8 @@ def host_portfolio_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_price_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of text per district that sums up its prices."""
     districts = distinct_updates(spark, data_dir, "district", "price").dropna(subset="price").groupBy("district")
-    caption = F.format_string("%d prices from %d to %d", F.count("*"), F.min("price"), F.max("price"))
+    mean = F.rint(F.avg("price") * 100) / 100
+    caption = F.format_string("%d prices from %d to %d, mean %.2f", F.count("*"), F.min("price"), F.max("price"), mean)
     return districts.agg(caption.alias("caption"))
 
 

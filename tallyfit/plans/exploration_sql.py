@@ -93,7 +93,8 @@ GROUP BY hosts.n_listings
 
 DISTRICT_PRICE_CAPTIONS = f"""
 WITH {UPDATES}
-SELECT district, printf('%d prices from %d to %d', count(*), min(price), max(price)) AS caption
+SELECT district, printf('%d prices from %d to %d, mean %.2f', count(*), min(price), max(price),
+                        round_even(avg(price) * 100, 0) / 100) AS caption
 FROM updates WHERE price IS NOT NULL GROUP BY district
 """
 

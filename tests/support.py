@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame
 
 from tallyfit.sources.tables import local_table
 
+UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -82,6 +86,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_operators(spark) -> set[str]:
+    """The names of the physical operators in all plans that the application has run lately, writes included."""
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(i).physicalPlanDescription() or "" for i in range(runs.size()))
+    return {name for plan in plans for name in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)}
+
+
 def rows_in_file_order(folder: Path) -> list[tuple]:
     """The rows of a folder's Parquet parts, as a reader who opens them by name would see them."""
     parts = sorted(folder.glob("part-*.parquet"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
 from tallyfit.operators.ordering import KeyIndex, number_rows, preceding_totals
 from tallyfit.operators.ranking import greatest_row, last_rows, top_k, top_k_per_group
+from tallyfit.plans.exploration import reviews_in_posting_order
 from tallyfit.session import session_settings
-from tests.support import assert_rows, physical_plan, rows_of, table
+from tests.support import assert_rows, physical_plan, rows_of, run_sql, table
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
 TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -93,3 +94,9 @@ def test_broadcast_depends_on_measured_bytes_not_on_rows(spark):
     with session_settings(spark, TINY_BROADCASTS):
         assert "BroadcastHashJoin" in plan_with(10)
         assert "BroadcastHashJoin" not in plan_with(5000)
+
+
+def test_reviews_come_in_posting_order_across_partitions(spark, odd_tables):
+    _, expected = run_sql("SELECT review_id, hotel_id, posted_at FROM reviews ORDER BY 3 NULLS LAST, 1", odd_tables)
+    with session_settings(spark, MANY_PARTITIONS):
+        assert rows_of(reviews_in_posting_order(spark, odd_tables)) == expected

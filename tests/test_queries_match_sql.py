@@ -1,17 +1,16 @@
 """Each ready-made query returns what its SQL states: on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from tallyfit.session import session_settings
 from tests.stated_queries import STATED_QUERIES
-from tests.support import assert_matches_sql, physical_plan, sample_tables
+from tests.support import UNSCALABLE_OPERATORS, assert_matches_sql, executed_operators, physical_plan, sample_tables
 
 # Lookups take the path of tables too large to broadcast, and days must not depend on the session's zone.
 UNFRIENDLY_SESSION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def compare(session, query, sql, data_dir, settings):
@@ -30,7 +29,7 @@ def comparisons(request, spark, odd_tables, empty_tables):
         "odd": (odd_tables, UNFRIENDLY_SESSION),
         "empty": (empty_tables, {}),
     }
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     # The first stream would do this, but two first streams at once would race.
     ensure_callback_server_started(spark.sparkContext._gateway)
     with ThreadPoolExecutor(max_workers=6) as pool:
@@ -47,3 +46,10 @@ def comparisons(request, spark, odd_tables, empty_tables):
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES])
 def test_query_matches_its_sql(comparisons, query, sql, tables):
     comparisons[query, tables].result()
+
+
+def test_no_write_or_checkpoint_on_the_way_used_an_unscalable_operator(spark, comparisons):
+    wait(comparisons.values())
+    spark.range(1).collect()
+    operators = executed_operators(spark)
+    assert operators and not operators & UNSCALABLE_OPERATORS
