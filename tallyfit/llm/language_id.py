@@ -26,6 +26,10 @@ FEATURE_BITS = 16
 GRAM_BATCH_BYTES = 2**15
 MAX_EXHAUSTIVE_LANGUAGES = 5
 SMOOTHING = 0.01
+# A sum of log ratios is measured against the spread of a chance sum with so many more terms, so that a stray
+# n-gram cannot settle a short text.
+LOG_RATIO_SPREAD = 4
+PRIOR_GRAMS = 256
 # Every ASCII character but a letter is read as a space.
 _LETTERS_ONLY = bytes(value if value >= 128 or chr(value).isalpha() else 32 for value in range(256))
 
@@ -106,8 +110,8 @@ class LanguageIdentifier:
             rows, features = _distinct_grams(texts[part])
             n_grams = np.bincount(rows)
             sums = np.add.reduceat(self.weights.take(features, axis=0), n_grams.cumsum() - n_grams, dtype=np.float64)
-            evidence.append(sums / np.sqrt(n_grams)[:, None])
-        return np.tanh(np.concatenate(evidence) / 4)
+            evidence.append(sums / np.sqrt(n_grams + PRIOR_GRAMS)[:, None])
+        return np.tanh(np.concatenate(evidence) / LOG_RATIO_SPREAD)
 
     def decode(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row of bits: the nearest language's number, one minus its weighted loss, and its lead."""
