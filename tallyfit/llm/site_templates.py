@@ -87,7 +87,8 @@ def _templates(outlines: DataFrame, recurrence: Recurrence, recurrence_in_articl
     versions = outlines.groupBy("host", "version").agg(
         F.count("*").alias("n_rows"), F.min(F.array_distinct("subtrees.hash")).alias("hashes")
     )
-    hosts = versions.groupBy("host").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_pages"))
+    sizes = F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_pages")
+    hosts = checkpointed(versions.groupBy("host").agg(*sizes))
     counts = (
         versions.where(F.col("host") != "")
         .select("host", F.explode("hashes").alias("hash"))
@@ -97,10 +98,11 @@ def _templates(outlines: DataFrame, recurrence: Recurrence, recurrence_in_articl
     )
     rules = {"template": recurrence, "article_template": recurrence_in_article}
     reached = {name: rule.reached(F.col("n_with"), F.col("n_pages")) for name, rule in rules.items()}
-    # Checkpointed between the join and the grouping, which leaves Spark free to split a large host in the join.
+    # With a checkpoint before and after it, Spark is free to split a large host in this join.
     recurring = checkpointed(counts.join(hosts, "host").where(reached["template"] | reached["article_template"]))
     lists = [F.listagg(F.when(reached[name], F.col("hash").cast("string")), ",").alias(name) for name in rules]
-    return hosts.join(recurring.groupBy("host").agg(*lists), "host", "left").fillna("", list(rules))
+    with_all_hosts = recurring.unionByName(hosts, allowMissingColumns=True)
+    return with_all_hosts.groupBy("host", "n_rows").agg(*lists).fillna("", list(rules))
 
 
 def _blocks_under(template: str) -> Column:
