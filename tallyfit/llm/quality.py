@@ -124,24 +124,39 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Each window is written as its words and then its position, so that sorting puts equal windows together."""
+    """Sorting puts equal windows side by side. Hashes rule out most windows, and the rest are compared as text."""
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + i] for i in range(REPEAT_WINDOW)), start.cast("string"))
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start), *(F.get(words, start + i) for i in range(1, REPEAT_WINDOW))]
 
-    def repeated_starts(windows: Column) -> Column:
-        def recurs(keys: Column) -> Column:
-            return F.filter(windows, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1)))
+    def hash_and_start(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start.cast("bigint"))
 
-        repeated = bind(F.transform(windows, lambda window: F.substring_index(window, " ", REPEAT_WINDOW)), recurs)
-        return F.sort_array(F.transform(repeated, lambda window: F.substring_index(window, " ", -1).cast("int")))
+    def text_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return _struct(text=F.concat_ws(" ", *window_at(start)), start=start)
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW)))
+        gains = _with_next(starts, lambda start, later: F.least(later - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(bind(windows, repeated_starts), covered)).otherwise(0)
+    suspects = _recurring(F.transform(words, hash_and_start), lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    repeated = _recurring(F.transform(F.array_distinct(suspects), text_and_start), lambda a, b: a["text"] == b["text"])
+    return bind(F.sort_array(repeated["start"]), covered)
+
+
+def _recurring(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The values that are the ``same`` as a neighbour in sorted order, some of them twice."""
+
+    def pairs(ordered: Column) -> Column:
+        return _with_next(ordered, lambda value, later: F.when(same(value, later), F.array(value, later)))
+
+    return F.flatten(F.array_compact(bind(F.sort_array(values), pairs)))
+
+
+def _with_next(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with the one after it, and the last with null."""
+    return F.zip_with(values, F.slice(values, F.lit(2), F.size(values)), combine)
 
 
 def _count_where(values: Column, condition: Callable[[Column], Column]) -> Column:
