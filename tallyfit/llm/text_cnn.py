@@ -127,13 +127,15 @@ def _leanings(texts: Sequence[np.ndarray], labels: np.ndarray, n_steps: int = 30
     Each step shares the blame for every such text among its rows in proportion to their chances. Words that
     merely accompany the telling ones are thereby cleared.
     """
-    distinct = [np.unique(rows) for rows in texts]
-    n_with = np.bincount(np.concatenate([[0], *distinct]), minlength=2**ROW_BITS)
-    positives = [rows for rows, label in zip(distinct, labels) if label]
-    rows = np.concatenate([np.zeros(0, np.int64), *positives])
-    text = np.repeat(np.arange(len(positives)), [len(own) for own in positives])
-    chances = np.bincount(rows, minlength=2**ROW_BITS) / (n_with + prior)
+    n_with, blame, positives = np.full(2**ROW_BITS, prior), np.zeros(2**ROW_BITS), []
+    for rows, label in zip(texts, labels):
+        n_with[rows] += 1
+        if label:
+            blame[rows] += 1
+            positives.append(np.unique(rows))
     for _ in range(n_steps):
-        any_fires = -np.expm1(np.bincount(text, np.log1p(-chances[rows])))
-        chances = np.bincount(rows, chances[rows] / any_fires[text], 2**ROW_BITS) / (n_with + prior)
-    return chances
+        chances, blame = blame / n_with, np.zeros(2**ROW_BITS)
+        for rows in positives:
+            own = chances[rows]
+            np.add.at(blame, rows, own / (1 - np.prod(1 - own)))
+    return blame / n_with

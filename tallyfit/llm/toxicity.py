@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.llm.columns import over_texts, unused_name, whole_text, with_fields
@@ -51,8 +51,9 @@ class ToxicityClassifier:
         merged = F.max("toxic").alias("toxic"), F.min("language").alias("language")
         sample = _fetch(rows.join(F.broadcast(chosen), "key").groupBy("text").agg(*merged), max_sample_bytes)
 
-        texts = [np.frombuffer(value.as_buffer(), np.uint32).reshape(-1, N_HASHES) for value in sample["rows"]]
-        toxic, languages = sample["toxic"].to_numpy(), sample["language"].to_numpy()
+        texts = [np.frombuffer(example.rows, np.uint32).reshape(-1, N_HASHES) for example in sample]
+        toxic = np.array([example.toxic for example in sample], bool)
+        languages = np.array([example.language for example in sample], object)
         held_back = np.arange(len(texts)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
         network = TextCnn.fit([texts[i] for i in np.flatnonzero(~held_back)], toxic[~held_back], seed=seed)
         logits = network.logits([texts[i] for i in np.flatnonzero(held_back)])
@@ -100,8 +101,8 @@ def _named(language: str) -> Column:
     return F.col(language).cast("string")
 
 
-def _fetch(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The embedding rows of as many texts as fit into ``max_bytes``, in the order of their hashes."""
+def _fetch(sample: DataFrame, max_bytes: int) -> list[Row]:
+    """The embedding rows of as many texts as fit into ``max_bytes``, those with the least ``draw``."""
     drawn = sample.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
     drawn = checkpointed(drawn.where(F.col("size") <= max_bytes))
     sizes = drawn.select("draw", "size").toArrow().sort_by("draw")
@@ -113,4 +114,4 @@ def _fetch(sample: DataFrame, max_bytes: int) -> pa.Table:
         return pa.array([rows.tobytes() for rows in embedding_rows(texts)], pa.binary())
 
     hashed = drawn.select("draw", "toxic", "language", over_texts(hash_words, "binary", "text").alias("rows"))
-    return hashed.toArrow().sort_by("draw")
+    return sorted(hashed.toLocalIterator(prefetchPartitions=True), key=lambda example: example.draw)
