@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import broadcast_if_small
 from tallyfit.sources.scratch import checkpointed
 
 
@@ -15,12 +16,12 @@ def least_connected(edges: DataFrame) -> DataFrame:
     """
     edges = checkpointed(edges.distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return broadcast_if_small(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@
    their full n-gram sets. It returns link counts and a spanning forest, never the pairs.
 5. The forests are merged into classes.
 
-A pair that meets in several buckets is counted only in the home of the first.
+A pair that meets in several buckets is counted only in the home of the first. Aggregates are stored before
+they are joined back, because only then may Spark split a frequent key over several tasks.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.columns import over_texts, unused_name, whole_text
 from tallyfit.llm.components import least_connected
 from tallyfit.llm.minhash import Banding, Grams
+from tallyfit.operators.joins import broadcast_if_small
 from tallyfit.sources.scratch import checkpointed, stored
 
 # The sieve that thins out a scan has at most this many rows of 64 bits each.
@@ -56,7 +58,7 @@ class JaccardJoin:
         what links connect, and its id is its least key. Other input columns are ignored.
         """
         rows, texts = self._linked_texts(docs)
-        class_ids = texts.groupBy("root").agg(F.min("key").alias("class_id"))
+        class_ids = broadcast_if_small(texts.groupBy("root").agg(F.min("key").alias("class_id")))
         described = texts.select("digest", "root", "n_links").join(class_ids, "root")
         return rows.join(described, "digest").select(F.col("key").alias(self.key), "class_id", "n_links")
 
@@ -82,7 +84,7 @@ class JaccardJoin:
         linked = texts.join(links, "node", "left").join(roots, "node", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         summary = linked.select("digest", "key", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
-        return rows.select("key", "digest"), summary
+        return rows.select("key", "digest"), checkpointed(summary)
 
     def _digest(self) -> Column:
         return F.unhex(F.md5(whole_text(self.text)))
@@ -104,14 +106,14 @@ class JaccardJoin:
         """
         entries = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("size"))
-        shared = entries.join(buckets.where(F.col("size") > 1), "bucket")
+        shared = entries.join(broadcast_if_small(buckets.where(F.col("size") > 1).drop("size")), "bucket")
         led = checkpointed(shared.groupBy("node", "lead").agg(F.collect_list("band").alias("bands")))
-        homes = led.groupBy("node").agg(F.min("lead").alias("home")).withColumnRenamed("node", "lead")
+        homes = broadcast_if_small(led.groupBy("node").agg(F.min("lead")).toDF("lead", "home"))
         home_bands = F.flatten(F.collect_list("bands")).alias("home_bands")
         members = checkpointed(led.join(homes, "lead").groupBy("node", "home").agg(home_bands).join(texts, "node"))
         n_blocks = F.ceil(F.greatest(F.count("*") / self.block_texts, F.sum("n_bytes") / self.block_bytes))
-        sized = members.join(members.groupBy("home").agg(n_blocks.alias("n_blocks")), "home")
-        return checkpointed(sized.withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks")))
+        sized = members.join(broadcast_if_small(members.groupBy("home").agg(n_blocks.alias("n_blocks"))), "home")
+        return sized.withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks"))
 
     def _verify(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         wanted = members.select("key", "digest")
