@@ -26,6 +26,8 @@ from tallyfit.sources.scratch import checkpointed, stored
 
 # The sieve that thins out a scan has at most this many rows of 64 bits each.
 SIEVE_ROWS = 2**18
+# A home of up to so many blocks has too few tiles to be worth comparing in two steps.
+MAX_BLOCKS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -57,19 +59,37 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar to this one, exact copies included. A class is
         what links connect, and its id is its least key. Other input columns are ignored.
         """
-        rows, texts = self._linked_texts(docs)
-        class_ids = broadcast_if_small(texts.groupBy("root").agg(F.min("key").alias("class_id")))
-        described = texts.select("digest", "root", "n_links").join(class_ids, "root")
+        rows, texts = self._distinct_texts(docs)
+        verified = self._verify(docs, self._blocks(texts), n_partners=F.col("n_blocks"))
+        links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+        linked = _with_roots(texts, least_connected(_forest(verified))).join(links, "node", "left")
+        linked = checkpointed(linked.select("digest", "key", "root", n_links.alias("n_links")))
+        class_ids = broadcast_if_small(linked.groupBy("root").agg(F.min("key").alias("class_id")))
+        described = linked.drop("key").join(class_ids, "root")
         return rows.join(described, "digest").select(F.col("key").alias(self.key), "class_id", "n_links")
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each class, one with its least key. The columns are unchanged."""
-        _, texts = self._linked_texts(docs)
+        """Exactly one row of each class, one with its least key. The columns are unchanged.
+
+        No links are counted here, so texts that are connected already need not be compared. A large home is
+        first compared with one of its blocks, which connects nearly all of a group of near copies in linear
+        time. Only the texts that this leaves out are then compared with all the others.
+        """
+        _, texts = self._distinct_texts(docs)
+        members = self._blocks(texts)
+        waits = (F.col("n_blocks") > MAX_BLOCKS_AT_ONCE) & (F.col("block") > 0)
+        roots = least_connected(_forest(self._verify(docs, members, F.when(waits, 1).otherwise(F.col("n_blocks")))))
+        if not members.where(waits).isEmpty():
+            rest = self._verify_unconnected(docs, checkpointed(_with_roots(members.where(waits), roots)))
+            roots = least_connected(roots.union(_forest(rest)))
+
         first = F.min(F.struct(F.col("key").isNull(), "key", "digest")).alias("first")
-        return self._pick(docs, checkpointed(texts.groupBy("root").agg(first).select("first.key", "first.digest")))
+        keepers = _with_roots(texts, roots).groupBy("root").agg(first).select("first.key", "first.digest")
+        return self._pick(docs, checkpointed(keepers))
 
-    def _linked_texts(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows as ``key`` and ``digest``, and each distinct text with its least ``key``, ``root`` and links."""
+    def _distinct_texts(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows as ``key`` and ``digest``, and each distinct text as a ``node`` with its least ``key``."""
         rows = stored(docs.select(F.col(self.key).alias("key"), self._digest().alias("digest"), *self._sketch()))
         merged = rows.groupBy("digest").agg(
             F.min("key").alias("key"),
@@ -77,14 +97,7 @@ class JaccardJoin:
             F.first("n_bytes").alias("n_bytes"),
             F.first("bands").alias("bands"),
         )
-        texts = stored(merged.withColumn("node", F.monotonically_increasing_id()))
-        verified = checkpointed(self._verify(docs, self._blocks(texts)))
-        links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        roots = least_connected(verified.where(F.col("root") < F.col("node")).select("node", "root"))
-        linked = texts.join(links, "node", "left").join(roots, "node", "left")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        summary = linked.select("digest", "key", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
-        return rows.select("key", "digest"), checkpointed(summary)
+        return rows.select("key", "digest"), stored(merged.withColumn("node", F.monotonically_increasing_id()))
 
     def _digest(self) -> Column:
         return F.unhex(F.md5(whole_text(self.text)))
@@ -111,17 +124,34 @@ class JaccardJoin:
         homes = broadcast_if_small(led.groupBy("node").agg(F.min("lead")).toDF("lead", "home"))
         home_bands = F.flatten(F.collect_list("bands")).alias("home_bands")
         members = checkpointed(led.join(homes, "lead").groupBy("node", "home").agg(home_bands).join(texts, "node"))
-        n_blocks = F.ceil(F.greatest(F.count("*") / self.block_texts, F.sum("n_bytes") / self.block_bytes))
-        sized = members.join(broadcast_if_small(members.groupBy("home").agg(n_blocks.alias("n_blocks"))), "home")
-        return sized.withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks"))
-
-    def _verify(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        sizes = broadcast_if_small(members.groupBy("home").agg(self._n_blocks(F.lit(True)).alias("n_blocks")))
+        return members.join(sizes, "home").withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks"))
+
+    def _n_blocks(self, among: Column) -> Column:
+        n_texts, n_bytes = F.count_if(among), F.sum(F.when(among, F.col("n_bytes")))
+        return F.least(F.ceil(F.greatest(n_texts / self.block_texts, n_bytes / self.block_bytes)), n_texts)
+
+    def _verify_unconnected(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """Verify all pairs of each home but those within its largest class so far, whose blocks come last."""
+        sizes = members.groupBy("home", "root").count()
+        largest = sizes.groupBy("home").agg(F.max_by("root", "count").alias("largest"))
+        members = members.join(broadcast_if_small(largest), "home")
+        inside, draw = F.col("root") == F.col("largest"), F.xxhash64("digest", "home")
+        counts = self._n_blocks(inside).alias("n_inside"), self._n_blocks(~inside).alias("n_outside")
+        members = members.join(broadcast_if_small(checkpointed(members).groupBy("home").agg(*counts)), "home")
+        n_inside, n_outside = F.col("n_inside"), F.col("n_outside")
+        block = F.when(inside, n_outside + F.pmod(draw, n_inside)).otherwise(F.pmod(draw, n_outside))
+        n_partners = F.when(inside, n_outside).otherwise(n_outside + n_inside)
+        return self._verify(docs, members.where(n_outside > 0).withColumn("block", block), n_partners)
+
+    def _verify(self, docs: DataFrame, members: DataFrame, n_partners: Column) -> DataFrame:
+        """Compare each member's block with the first ``n_partners`` blocks of its home."""
         wanted = members.select("key", "digest")
         candidates = self._pick(_sieved(docs.select(self.key, self.text), self.key, wanted.select("key")), wanted)
         texts = candidates.select(self._digest().alias("digest"), whole_text(self.text).alias("text"))
         tiles = (
             members.join(texts, "digest")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .select("home", "low", "high", "block", "node", "copies", "bands", "home_bands", "text")
             .groupBy("home", "low", "high")
@@ -131,7 +161,7 @@ class JaccardJoin:
         def verify_tile(tile: pa.Table) -> pa.Table:
             return _link_summary(tile.sort_by("node").combine_chunks().to_batches()[0], n, threshold)
 
-        return tiles.applyInArrow(verify_tile, "node bigint, root bigint, n_links bigint")
+        return checkpointed(tiles.applyInArrow(verify_tile, "node bigint, root bigint, n_links bigint"))
 
     def _pick(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
         """One row for each wanted pair of ``key`` and ``digest``. Repeated rows are merged before the shuffle."""
@@ -141,6 +171,14 @@ class JaccardJoin:
         return distinct.join(wanted.select(F.struct("key", "digest").alias(identity)), identity, "semi").drop(identity)
 
 
+def _forest(verified: DataFrame) -> DataFrame:
+    return verified.where(F.col("root") < F.col("node")).select("node", "root")
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """All rows with a wanted ``key`` and a few others, found without a shuffle by a bit table of fixed size."""
 
