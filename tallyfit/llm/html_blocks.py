@@ -72,7 +72,9 @@ class _BlockReader(HTMLParser):
         is_block = tag in BLOCK_TAGS
         while is_block and (self._open[-1].tag == "p" or tag in ENDED_BY_SIBLING.get(self._open[-1].tag, "").split()):
             self._close_innermost()
-        hidden, named, main = _marks(dict(attrs)) if attrs else (False, False, False)
+        hidden, named, main = _marks(tag, dict(attrs)) if attrs else (False, False, False)
+        # Within preformatted text, classes such as "comment" only colour the code.
+        named = named and not self._n_open["pre"]
         unseen = self._open[-1].unseen or hidden or tag in UNSEEN_TAGS or (named and not is_block)
         if is_block and not unseen:
             self._end_block()
@@ -115,10 +117,12 @@ class _BlockReader(HTMLParser):
         self._open[-1].parts.append(digest)
 
 
-def _marks(attributes: dict[str, str | None]) -> tuple[bool, bool, bool]:
+def _marks(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool, bool]:
     """Whether the attributes hide an element, name it as furniture, and declare it the main content."""
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    # A heading's id merely repeats its words.
+    naming = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
+    names = " ".join(attributes.get(name) or "" for name in naming)
     named = any(word.lower() in FURNITURE_NAMES for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names)))
     return hidden, named, attributes.get("role") == "main"
 
