@@ -8,7 +8,6 @@ their tags become rows.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

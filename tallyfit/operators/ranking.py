@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.session import session_settings
+from tallyfit.sources.scratch import checkpointed
+
 Order = Sequence[Column | str]
 
-PRESELECTION_SLICES = 256
+GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_k(frame: DataFrame, order: Order, k: int) -> DataFrame:
@@ -23,18 +26,15 @@ def top_k_per_group(frame: DataFrame, groups: Sequence[str], order: Order, k: in
     """The first ``k`` rows of every group in a total order, with their ``place`` from 1.
 
     Spark cuts each group to ``k`` rows per task before shuffling, so a huge group does no harm. It does
-    that only for small ``k``; beyond that, groups are first cut within hashed slices.
+    that only up to a configured ``k``, so for a greater one the rows are computed under a raised limit.
     """
     others = [name for name in frame.columns if name not in groups]
-    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slice_of_row = F.pmod(F.xxhash64(*others), F.lit(PRESELECTION_SLICES))
-        frame = _first_rows(frame, [*groups, slice_of_row], order, k)
-    return _first_rows(frame, groups, order, k).select(*groups, "place", *others)
-
-
-def _first_rows(frame: DataFrame, groups: Order, order: Order, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= k)
+    first = frame.withColumn("place", place).where(F.col("place") <= k).select(*groups, "place", *others)
+    if k <= int(frame.sparkSession.conf.get(GROUP_LIMIT)):
+        return first
+    with session_settings(frame.sparkSession, {GROUP_LIMIT: str(k)}):
+        return checkpointed(first)
 
 
 def greatest_row(frame: DataFrame, by: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
