@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.columns import over_texts, struct_array, whole_text
+from tallyfit.llm.columns import over_texts, whole_text
 from tallyfit.llm.hmm import HiddenMarkovModel
 from tallyfit.llm.words import Words, byte_slices, offsets_of, ranges, split_words
 from tallyfit.ml.partial_sums import sum_over_batches
@@ -31,6 +31,9 @@ MAX_LOOKUP_TOKEN_BYTES = 48
 SEGMENT_TOKENS = 256
 TEXT_BATCH_BYTES = 2**22
 SYMBOL_BATCH_BYTES = 2**19
+# The forward recursion takes as many steps as the longest of its texts has tokens, so it is given many at once.
+FORWARD_BATCH_BYTES = 2**25
+_TEXT_SUMS = "struct<n_tokens: bigint, log_counts: double, log_masses: double, rare: array<binary>, log_paths: double>"
 
 
 class _Lookup(NamedTuple):
@@ -111,21 +114,28 @@ class LanguageModel:
         null or repeated, other columns are ignored, and an empty table gives no rows.
         """
         lookup, hmm, log_masses = self.lookup, self.hmm, np.log10(self.symbol_masses)
+        log_counts_by_rank = np.log10(np.append(lookup.counts, 0) + 1)
 
-        def score_texts(texts: pa.Array) -> pa.Array:
+        def count_part(texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
             tokens = _tokens(texts)
             ranks, symbols = lookup.encode(tokens)
             rare, starts = np.flatnonzero(ranks < 0), tokens.offsets[:-1]
             rare_tokens = tokens._replace(starts=tokens.starts[rare], ends=tokens.ends[rare]).strings()
-            return struct_array(
-                n_tokens=tokens.counts,
-                log_counts=np.add.reduceat(np.log10(np.append(lookup.counts, 0) + 1)[ranks], starts),
-                log_rest=hmm.log10_likelihoods(symbols, tokens.offsets) - np.add.reduceat(log_masses[symbols], starts),
-                rare=pa.ListArray.from_arrays(np.searchsorted(rare, tokens.offsets), rare_tokens.cast(pa.binary())),
-            )
+            sums = {
+                "n_tokens": tokens.counts,
+                "log_counts": np.add.reduceat(log_counts_by_rank[ranks], starts),
+                "log_masses": np.add.reduceat(log_masses[symbols], starts),
+                "rare": pa.ListArray.from_arrays(np.searchsorted(rare, tokens.offsets), rare_tokens.cast(pa.binary())),
+            }
+            return symbols, pa.record_batch(sums)
+
+        def score_texts(texts: pa.Array) -> pa.Array:
+            symbols, sums = zip(*(count_part(texts[part]) for part in byte_slices(texts, TEXT_BATCH_BYTES)))
+            sums = pa.concat_batches(sums)
+            log_paths = hmm.log10_likelihoods(np.concatenate(symbols), offsets_of(sums["n_tokens"]))
+            return sums.append_column("log_paths", pa.array(log_paths)).to_struct_array()
 
-        fields = "struct<n_tokens: bigint, log_counts: double, log_rest: double, rare: array<binary>>"
-        sums = over_texts(score_texts, fields, text, TEXT_BATCH_BYTES)
+        sums = over_texts(score_texts, _TEXT_SUMS, text, FORWARD_BATCH_BYTES)
         scored = docs.select(F.col(key).alias("key"), sums.alias("sums"))
         rows = stored(scored.select("key", "sums.*", F.monotonically_increasing_id().alias("row")))
         rare_sums = (
@@ -145,7 +155,7 @@ class LanguageModel:
                 "n_tokens",
                 (F.col("n_frequent") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
                 (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-                (log_counts + F.col("log_rest")).alias("score"),
+                (log_counts + F.col("log_paths") - F.col("log_masses")).alias("score"),
             )
         )
 
