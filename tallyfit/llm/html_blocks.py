@@ -21,6 +21,7 @@ UNSEEN_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ENDED_BY_SIBLING = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+MIN_MENU_ENTRIES = 3
 
 # Words in a class, id or role by which sites commonly name what surrounds an article.
 FURNITURE_NAMES = frozenset(
@@ -54,6 +55,7 @@ class _BlockReader(HTMLParser):
         self.subtrees: list[tuple[int, int, int]] = []
         self.closed: list[_Element] = []
         self._open, self._n_open, self._text = [_Element("", 0)], Counter(), []
+        self._in_link, self._last_unlinked_block = False, -1
 
     def read(self, html: str) -> "_BlockReader":
         # Browsers read a marked section as a comment, whereas the parser refuses those it does not know.
@@ -65,6 +67,7 @@ class _BlockReader(HTMLParser):
         return self
 
     def handle_starttag(self, tag, attrs):
+        self._in_link |= tag == "a" and "href" in dict(attrs)
         if tag in LINE_BREAK_TAGS:
             self._end_block()
         if tag in LINE_BREAK_TAGS or tag in IGNORED_TAGS:
@@ -83,6 +86,7 @@ class _BlockReader(HTMLParser):
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
+        self._in_link &= tag != "a"
         if self._n_open[tag]:
             while self._close_innermost().tag != tag:
                 pass
@@ -90,6 +94,8 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1].unseen:
             self._text.append(data)
+            if not self._in_link and not data.isspace():
+                self._last_unlinked_block = len(self.blocks)
 
     def _end_block(self):
         if self._text and not self._open[-1].unseen:
@@ -102,7 +108,9 @@ class _BlockReader(HTMLParser):
         self._end_block()
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        if len(element.parts) > 1:
+        if len(element.parts) >= MIN_MENU_ENTRIES and self._last_unlinked_block < element.first:
+            self._add_subtree(f"<{element.tag}> of links at depth {len(self._open)}", element.first)
+        elif len(element.parts) > 1:
             self._add_subtree(f"<{element.tag}>{element.parts}", element.first)
         else:
             self._open[-1].parts += element.parts
@@ -131,7 +139,8 @@ def outline(html: str) -> dict:
     """A page's visible ``blocks`` in order, and its ``subtrees`` as a hash with their first and last block.
 
     A subtree's hash covers its tags and text, but no attributes. An element with a single part has that
-    part's hash. ``content`` lists the blocks that the markup itself does not set apart from the article,
+    part's hash. A list of nothing but links is hashed by its place, so that a menu recurs even if its
+    entries change. ``content`` lists the blocks that the markup itself does not set apart from the article,
     and ``declared`` tells whether the markup says where the article is.
     """
     page = _BlockReader().read(html)

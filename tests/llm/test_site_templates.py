@@ -64,6 +64,15 @@ def test_what_recurs_on_a_host_is_removed_there_and_nowhere_else(spark, broadcas
     assert found == [*bodies[:7], *(f"{body}\nSeldom said" for body in bodies[7:]), "Thanks for reading\nImprint"]
 
 
+def test_an_unmarked_menu_recurs_although_its_entries_change(spark):
+    def page(i):
+        menu = "".join(f'<li><a href="/{i}">topic {i} {entry}</a> ' for entry in range(3 + i))
+        return f'<ul>{menu}</ul><div><p>story {i}<p><a href="/">source {i}</a><p>end {i}</div>'
+
+    found = texts_of(spark, [("http://a.test/", page(i)) for i in range(4)])
+    assert found == [f"story {i}\nsource {i}\nend {i}" for i in range(4)]
+
+
 def test_copies_of_an_article_do_not_make_it_template(spark):
     bodies = [prose(30, seed) for seed in (0, 0, 0, 0, 0, 0, 1, 2)]
     pages = [("http://a.test/", unmarked_page("a", f"<p>{body}") + f"<footer>{i}") for i, body in enumerate(bodies)]
@@ -96,3 +105,4 @@ def test_sample_pages_give_their_articles(spark):
     expected = [(page_id, url, article_of(markup), len(article_of(markup))) for page_id, url, markup in pages]
     texts = queries.page_texts(spark, sample_tables("sf0.01"))
     assert_rows(texts.select("page_id", "url", "text", "n_chars"), expected)
+    assert texts.where("n_template_blocks > 0").count() > len(pages) / 2
