@@ -6,6 +6,10 @@ from typing import NamedTuple
 import numpy as np
 
 INITIAL_STAY = 0.9
+# A longer sequence would run on alone, a step at a time, so it is cut into stretches that run side by side.
+MAX_STEPS = 2**15
+STRETCH_SYMBOLS = 256
+STRETCHES_AT_ONCE = 512
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -30,16 +34,20 @@ class HiddenMarkovModel(NamedTuple):
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each sequence ``symbols[offsets[i]:offsets[i + 1]]``, its probability summed over all state paths."""
-        order, steps = _by_time(symbols, offsets)
+        lengths = np.diff(offsets)
+        order, steps = _by_time(symbols, offsets[:-1], np.where(lengths > MAX_STEPS, 0, lengths))
         totals = np.zeros(len(order))
         for _, _, _, scale in self._forward(steps):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        totals = totals[np.argsort(order)]
+        for long in np.flatnonzero(lengths > MAX_STEPS):
+            totals[long] = self._chained_log10_likelihood(symbols[offsets[long] : offsets[long + 1]])
+        return totals
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The Baum-Welch counts of non-empty sequences, as one flat array that may be added to others."""
         n_states, n_symbols = self.emission.shape
-        steps = list(self._forward(_by_time(symbols, offsets)[1]))
+        steps = list(self._forward(_by_time(symbols, offsets[:-1], np.diff(offsets))[1]))
         moves, correction = np.zeros((n_states, n_states)), np.zeros((n_states, 0), self.emission.dtype)
         for _, predicted, belief, _ in reversed(steps):
             going_on = belief[:, : correction.shape[1]]
@@ -75,12 +83,28 @@ class HiddenMarkovModel(NamedTuple):
             yield symbols, predicted, belief, scale
             predicted = self.transition.T @ belief
 
-
-def _by_time(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    def _chained_log10_likelihood(self, sequence: np.ndarray) -> float:
+        """The recursion is linear in the state distribution, so a stretch acts on it as one matrix."""
+        whole, rest = np.split(sequence, [len(sequence) - len(sequence) % STRETCH_SYMBOLS])
+        whole = whole.reshape(-1, STRETCH_SYMBOLS)
+        total, predicted = 0.0, self.start
+        for stretches in [*np.split(whole, range(STRETCHES_AT_ONCE, len(whole), STRETCHES_AT_ONCE)), rest[None]]:
+            matrices = np.tile(np.eye(len(predicted)), (len(stretches), 1, 1))
+            for symbols in stretches.T:
+                matrices *= self.emission.T[symbols, None]
+                scale = matrices.sum(axis=(1, 2), keepdims=True)
+                matrices = np.tensordot(matrices / scale, self.transition, 1)
+                total += np.log10(scale).sum()
+            for matrix in matrices:
+                reached = predicted @ matrix
+                total, predicted = total + np.log10(reached.sum()), _normalized(reached)
+        return total
+
+
+def _by_time(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """The sequences by falling length, and for each time the symbols of those that are still running."""
-    lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
-    starts, n_running = offsets[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    starts, n_running = starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
     return order, (symbols[starts[:n] + time].astype(np.intp) for time, n in enumerate(n_running))
 
 

@@ -60,6 +60,15 @@ def test_a_long_sequence_does_not_underflow(hmm):
     assert uniform.log10_likelihoods(np.zeros(9000, int), np.array([0, 9000])) == pytest.approx(9000 * math.log10(0.25))
 
 
+def test_long_sequences_score_the_same_in_stretches(hmm, monkeypatch):
+    offsets = offsets_of([3, 2000, 40, 256, 1024, 11, 255])
+    symbols = np.random.default_rng(2).integers(4, size=offsets[-1])
+    step_by_step = hmm.log10_likelihoods(symbols, offsets)
+    monkeypatch.setattr("tallyfit.llm.hmm.MAX_STEPS", 20)
+    monkeypatch.setattr("tallyfit.llm.hmm.STRETCHES_AT_ONCE", 2)
+    assert hmm.log10_likelihoods(symbols, offsets) == pytest.approx(step_by_step, rel=1e-12)
+
+
 def test_scores_use_the_counts_of_tokens_outside_the_lookup(spark):
     model = LanguageModel.fit(documents(spark, TRAINING), n_states=3, n_iterations=2, lookup_tokens=40)
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
