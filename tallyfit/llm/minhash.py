@@ -25,12 +25,22 @@ class Grams(NamedTuple):
         counts = words.counts - n + 1
         return cls(window_hashes(words.hashes(), n)[ranges(words.offsets[:-1], counts)], offsets_of(counts))
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes, and ascending pairs of a position among them and a text that has that n-gram."""
+        n_texts = len(self.offsets) - 1
+        distinct, gram = np.unique(self.hashes, return_inverse=True)
+        pairs = np.sort(gram * n_texts + np.repeat(np.arange(n_texts), np.diff(self.offsets)))
+        return distinct, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_texts)
+
+    def consensus(self) -> np.ndarray:
+        """The n-grams that more than half of the texts have."""
+        distinct, gram, _ = self.entries()
+        return distinct[2 * np.bincount(gram) > len(self.offsets) - 1]
+
     def overlaps(self) -> np.ndarray:
         """For any two texts the number of distinct n-grams they share. The diagonal holds the set sizes."""
         n_texts = len(self.offsets) - 1
-        distinct, gram = np.unique(self.hashes, return_inverse=True)
-        entries = np.sort(gram * n_texts + np.repeat(np.arange(n_texts), np.diff(self.offsets)))
-        gram, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], n_texts)
+        distinct, gram, text = self.entries()
         sizes, is_shared = np.bincount(text), np.bincount(gram, minlength=len(distinct)) > 1
         column, text = (np.cumsum(is_shared) - 1)[gram[is_shared[gram]]], text[is_shared[gram]]
 

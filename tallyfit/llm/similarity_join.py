@@ -3,9 +3,11 @@
 1. One scan gives every row its band hashes. Equal texts then collapse into one node.
 2. Nodes are shuffled on their band hashes, and buckets with a single node are dropped.
 3. Buckets that overlap are given the same home, so that a text travels once and not once per band.
-4. A large home is cut into blocks, and each pair of blocks is a tile. A task verifies a tile's candidates on
-   their full n-gram sets. It returns link counts and a spanning forest, never the pairs.
-5. The forests are merged into classes.
+4. In a very large home, each text is compared once with the home's consensus. Those close enough to it are
+   provably all linked, so their pairs are counted instead of compared.
+5. A home is cut into blocks, and each pair of blocks is a tile. A task verifies a tile's remaining candidates
+   on their full n-gram sets. It returns link counts and a spanning forest, never the pairs.
+6. The forests are merged into classes.
 
 A pair that meets in several buckets is counted only in the home of the first. Aggregates are stored before
 they are joined back, because only then may Spark split a frequent key over several tasks.
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.llm.cliques import find_cliques
 from tallyfit.llm.columns import over_texts, unused_name, whole_text
 from tallyfit.llm.components import least_connected
 from tallyfit.llm.minhash import Banding, Grams
@@ -60,7 +63,7 @@ class JaccardJoin:
         what links connect, and its id is its least key. Other input columns are ignored.
         """
         rows, texts = self._distinct_texts(docs)
-        verified = self._verify(docs, self._blocks(texts), n_partners=F.col("n_blocks"))
+        verified = self._count_links(docs, self._blocks(texts))
         links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         linked = _with_roots(texts, least_connected(_forest(verified))).join(links, "node", "left")
@@ -78,7 +81,7 @@ class JaccardJoin:
         """
         _, texts = self._distinct_texts(docs)
         members = self._blocks(texts)
-        waits = (F.col("n_blocks") > MAX_BLOCKS_AT_ONCE) & (F.col("block") > 0)
+        waits = _in_large_home() & (F.col("block") > 0)
         roots = least_connected(_forest(self._verify(docs, members, F.when(waits, 1).otherwise(F.col("n_blocks")))))
         if not members.where(waits).isEmpty():
             rest = self._verify_unconnected(docs, checkpointed(_with_roots(members.where(waits), roots)))
@@ -116,6 +119,7 @@ class JaccardJoin:
         """One row per text and home, with the ``home_bands`` that lead there, its ``block`` and ``n_blocks``.
 
         A bucket's lead is its least node, and its home is the least lead among all buckets of that node.
+        Nothing is known of the links yet, so every node is its own ``root``.
         """
         entries = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("size"))
@@ -125,18 +129,27 @@ class JaccardJoin:
         home_bands = F.flatten(F.collect_list("bands")).alias("home_bands")
         members = checkpointed(led.join(homes, "lead").groupBy("node", "home").agg(home_bands).join(texts, "node"))
         sizes = broadcast_if_small(members.groupBy("home").agg(self._n_blocks(F.lit(True)).alias("n_blocks")))
-        return members.join(sizes, "home").withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks"))
+        block = F.pmod(F.xxhash64("digest"), "n_blocks")
+        return members.join(sizes, "home").withColumns({"block": block, "root": F.col("node")})
 
     def _n_blocks(self, among: Column) -> Column:
         n_texts, n_bytes = F.count_if(among), F.sum(F.when(among, F.col("n_bytes")))
         return F.least(F.ceil(F.greatest(n_texts / self.block_texts, n_bytes / self.block_bytes)), n_texts)
 
+    def _count_links(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """Rows of ``node``, ``root`` and ``n_links`` in which each of a node's links is counted exactly once."""
+        large = members.where(_in_large_home())
+        if large.isEmpty():
+            return self._verify(docs, members, n_partners=F.col("n_blocks"))
+        cliques = find_cliques(self._with_texts(docs, large), self.n, self.threshold)
+        return cliques.union(self._verify_unconnected(docs, checkpointed(_with_roots(members, _forest(cliques)))))
+
     def _verify_unconnected(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """Verify all pairs of each home but those within its largest class so far, whose blocks come last."""
+        """Verify all pairs with different roots. The blocks of a large home's commonest root never meet each other."""
         sizes = members.groupBy("home", "root").count()
         largest = sizes.groupBy("home").agg(F.max_by("root", "count").alias("largest"))
         members = members.join(broadcast_if_small(largest), "home")
-        inside, draw = F.col("root") == F.col("largest"), F.xxhash64("digest", "home")
+        inside, draw = _in_large_home() & (F.col("root") == F.col("largest")), F.xxhash64("digest", "home")
         counts = self._n_blocks(inside).alias("n_inside"), self._n_blocks(~inside).alias("n_outside")
         members = members.join(broadcast_if_small(checkpointed(members).groupBy("home").agg(*counts)), "home")
         n_inside, n_outside = F.col("n_inside"), F.col("n_outside")
@@ -146,14 +159,11 @@ class JaccardJoin:
 
     def _verify(self, docs: DataFrame, members: DataFrame, n_partners: Column) -> DataFrame:
         """Compare each member's block with the first ``n_partners`` blocks of its home."""
-        wanted = members.select("key", "digest")
-        candidates = self._pick(_sieved(docs.select(self.key, self.text), self.key, wanted.select("key")), wanted)
-        texts = candidates.select(self._digest().alias("digest"), whole_text(self.text).alias("text"))
         tiles = (
-            members.join(texts, "digest")
+            self._with_texts(docs, members)
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select("home", "low", "high", "block", "node", "copies", "bands", "home_bands", "text")
+            .select("home", "low", "high", "block", "node", "root", "copies", "bands", "home_bands", "text")
             .groupBy("home", "low", "high")
         )
         n, threshold = self.n, self.threshold
@@ -163,6 +173,12 @@ class JaccardJoin:
 
         return checkpointed(tiles.applyInArrow(verify_tile, "node bigint, root bigint, n_links bigint"))
 
+    def _with_texts(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        wanted = members.select("key", "digest")
+        candidates = self._pick(_sieved(docs.select(self.key, self.text), self.key, wanted.select("key")), wanted)
+        texts = candidates.select(self._digest().alias("digest"), whole_text(self.text).alias("text"))
+        return members.join(texts, "digest")
+
     def _pick(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
         """One row for each wanted pair of ``key`` and ``digest``. Repeated rows are merged before the shuffle."""
         identity = unused_name(docs, "identity")
@@ -171,12 +187,16 @@ class JaccardJoin:
         return distinct.join(wanted.select(F.struct("key", "digest").alias(identity)), identity, "semi").drop(identity)
 
 
+def _in_large_home() -> Column:
+    return F.col("n_blocks") > MAX_BLOCKS_AT_ONCE
+
+
 def _forest(verified: DataFrame) -> DataFrame:
     return verified.where(F.col("root") < F.col("node")).select("node", "root")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return nodes.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -196,7 +216,7 @@ def _sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def _link_summary(tile: pa.RecordBatch, n: int, threshold: float) -> pa.Table:
     """For each linked node of a tile, the least node it is connected to there and the rows it is linked with."""
-    node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+    node, known_root, block, copies = (tile[name].to_numpy() for name in ("node", "root", "block", "copies"))
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
     leads_here = np.zeros(bands.shape, bool)
     leads_here[tile["home_bands"].value_parent_indices(), tile["home_bands"].flatten()] = True
@@ -205,7 +225,7 @@ def _link_summary(tile: pa.RecordBatch, n: int, threshold: float) -> pa.Table:
     for band, here in zip(bands.T[::-1], leads_here.T[::-1]):
         np.copyto(candidate, here, where=band[:, None] == band)
     sides = block if tile["low"][0] != tile["high"][0] else node
-    candidate &= sides[:, None] != sides
+    candidate &= (sides[:, None] != sides) & (known_root[:, None] != known_root)
 
     overlaps = Grams.of(tile["text"], n).overlaps()
     sizes = overlaps.diagonal()

@@ -6,8 +6,10 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.llm import queries, queries_sql
+from tallyfit.llm.cliques import are_central
 from tallyfit.llm.components import least_connected
 from tallyfit.llm.minhash import Banding, Grams
 from tallyfit.llm.similarity_join import JaccardJoin
@@ -51,6 +53,32 @@ def test_classes_and_links_are_exact_however_groups_are_cut(spark, block_texts):
     assert by_id(kept, "doc_id") == sorted({row[1] for row in expected})
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_central_texts_are_all_linked_whatever_the_centre(threshold):
+    shifted = [numbered_words(start, length) for start in range(9) for length in range(80, 125, 3)]
+    grams = Grams.of(pa.array([*TEXTS, *shifted]).fill_null(""), 5)
+    overlaps = grams.overlaps()
+    similarities = overlaps / (overlaps.diagonal()[:, None] + overlaps.diagonal() - overlaps)
+    centres = [Grams.of(pa.array(voters), 5).consensus() for voters in (CLUSTER, CLUSTER[:1], CHAIN[:1], CHAIN)]
+    cliques = [np.flatnonzero(are_central(grams, centre, threshold)) for centre in centres]
+    assert all((similarities[np.ix_(clique, clique)] >= threshold).all() for clique in cliques)
+    assert len(cliques[0]) > 20 and len(cliques[2]) > 5 and len(cliques[3]) == 0
+
+
+def test_work_grows_linearly_with_a_group_of_close_copies(spark, monkeypatch):
+    sent, verify = [], JaccardJoin._verify
+
+    def counted_verify(join, docs, members, n_partners):
+        sent.append(members.agg(F.sum(n_partners)).first()[0])
+        return verify(join, docs, members, n_partners)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counted_verify)
+    stamped = [f"{numbered_words(0, 100)} visit{number % 290}" for number in range(300)]
+    texts = [*stamped, numbered_words(0, 120), numbered_words(0, 140), *SMALL]
+    assert_rows(JaccardJoin(block_texts=10).classes(documents(spark, texts)), classes_of_all_pairs(texts))
+    assert sum(sent) < 2 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_texts_are_compared_to_their_ends(spark):
     on_threshold, below = numbered_words(0, 84), numbered_words(21, 83)
     opening = numbered_words(1000, 60_000)
