@@ -5,6 +5,8 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallyfit.functions.numbers import number_array
 
 # Up to this many products are written out one by one, which keeps them in generated code.
 UNROLLED_WIDTH = 32
+# More weights than this would swell the plan, so they travel to the tasks as a numpy array instead.
+MAX_LITERAL_WIDTH = 2**16
 
 
 def quoted(name: str) -> str:
@@ -80,6 +84,9 @@ def norm(vector: Column) -> Column:
 
 def weighted_sum(vector: Column, weights: Sequence[float]) -> Column:
     """The dot product of a vector with as many constant weights."""
+    if len(weights) > MAX_LITERAL_WIDTH:
+        positions = F.when(F.size(vector) == len(weights), F.sequence(F.lit(0), F.size(vector) - 1))
+        return sparse_weighted_sum(positions, vector, weights)
     if len(weights) > UNROLLED_WIDTH:
         return dot(vector, number_array(weights))
     products = (F.get(vector, i) * float(weight) for i, weight in enumerate(weights))
@@ -87,6 +94,25 @@ def weighted_sum(vector: Column, weights: Sequence[float]) -> Column:
 
 
 def sparse_weighted_sum(indices: Column, values: Column, weights: Sequence[float]) -> Column:
-    """The dot product of a sparse vector with constant weights, touching only its listed positions."""
+    """The dot product of a sparse vector with constant weights, touching only its listed positions.
+
+    It is null if the lists differ in length, hold a null, or name a position that has no weight.
+    """
+    if len(weights) > MAX_LITERAL_WIDTH:
+        return _weighted_sum_in_arrow(F.arrays_zip(indices.alias("index"), values.alias("value")), weights)
     lookup = number_array(weights)
     return total(F.zip_with(indices, values, lambda index, value: F.get(lookup, index) * value))
+
+
+def _weighted_sum_in_arrow(entries: Column, weights: Sequence[float]) -> Column:
+    lookup = np.array(weights, float)
+
+    def weighted_sums(vectors: pa.Array) -> pa.Array:
+        index, value = (part.to_numpy(zero_copy_only=False) for part in vectors.flatten().flatten())
+        row = np.repeat(np.arange(len(vectors)), vectors.value_lengths().fill_null(0))
+        sound = (index >= 0) & (index < len(lookup)) & np.array(vectors.flatten().field("value").is_valid())
+        sums = np.bincount(row[sound], lookup[index[sound].astype(int)] * value[sound], len(vectors))
+        undefined = np.array(vectors.is_null()) | (np.bincount(row[~sound], minlength=len(vectors)) > 0)
+        return pa.array(sums, pa.float64(), mask=undefined)
+
+    return F.arrow_udf(weighted_sums, "double")(entries.cast("array<struct<index: int, value: double>>"))

@@ -10,7 +10,7 @@ from tallyfit.functions.csv_fields import field_value, raw_fields
 from tallyfit.functions.numbers import is_finite, number_array, parse_integer, rounded_ratio, significant
 from tallyfit.functions.tags import tag_list
 from tallyfit.functions.text import ascii_terms, unicode_terms
-from tests.support import rows_of, table
+from tests.support import physical_plan, rows_of, table
 
 
 def evaluate(spark, function, kind, values):
@@ -97,3 +97,22 @@ def test_weighted_sum_at_any_width(spark, width):
 
 def test_norm_does_not_overflow(spark):
     assert evaluate(spark, vectors.norm, "array<double>", [[3e200, -4e200]]) == [pytest.approx(5e200)]
+
+
+@pytest.mark.parametrize("max_literal_width", [2, 3])
+def test_sparse_sums_are_the_same_wherever_the_weights_are_kept(spark, monkeypatch, max_literal_width):
+    monkeypatch.setattr(vectors, "MAX_LITERAL_WIDTH", max_literal_width)
+    sound = [([0, 2], [1.0, 0.5], 6.0), ([], [], 0.0), ([1], [math.inf], math.inf)]
+    flawed = [([3], [1.0]), ([-1], [1.0]), ([None], [1.0]), ([0], [None]), ([0, 1], [1.0]), (None, [1.0]), ([0], None)]
+    rows = [*sound, *((*lists, None) for lists in flawed)]
+    points = table(spark, "idx array<int>, vals array<double>, wanted double", *rows)
+    found = vectors.sparse_weighted_sum(F.col("idx"), F.col("vals"), [2.0, 4.0, 8.0])
+    assert [value for (value,) in points.select(found).collect()] == [wanted for *_, wanted in rows]
+
+
+def test_very_many_weights_stay_out_of_the_plan(spark):
+    width = 2**18
+    points = spark.range(width - 1, width + 1).select(F.array_repeat(F.lit(0.5), F.col("id").cast("int")).alias("x"))
+    sums = points.select(vectors.weighted_sum(F.col("x"), [2.0] * width).alias("total"))
+    assert [row.total for row in sums.collect()] == [None, width]
+    assert len(physical_plan(sums)) < 10_000
