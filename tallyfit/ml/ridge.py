@@ -3,10 +3,11 @@
 They minimise the sum of squared errors plus ``penalty`` times the sum of squared coefficients. Plain
 descent crawls on features of very uneven frequency, so they are solved by conjugate gradients. The
 ``predict_`` functions take rows with a ``label`` and the flag ``is_train``, learn from the flagged rows
-alone, and add ``pred`` to all rows.
+alone, and add ``pred`` to all rows. Given several penalties, they choose one within those rows too.
 """
 
 import logging
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,13 +18,16 @@ from tallyfit.ml.cross_products import CrossProducts
 from tallyfit.ml.descent import Descent, Objective
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import training_rows
-from tallyfit.ml.objectives import open_objective
+from tallyfit.ml.objectives import GroupedRows, open_objective
 from tallyfit.operators.tfidf import Vocabulary
 from tallyfit.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
 TOLERANCE = 1e-4
+VALIDATE_ONE_IN = 5
+
+Penalty = float | Sequence[float]
 
 
 def solve_ridge(
@@ -57,27 +61,48 @@ def solve_ridge(
     return Descent(weights, n_steps, True)
 
 
+def choose_penalty(rows: DataFrame, width: int, penalties: Sequence[float], max_steps: int | None = None) -> float:
+    """The penalty whose model errs least on a fifth of the ``training_rows`` after learning from the rest.
+
+    Rows are split by a hash of their content, so copies stay on one side. Ties go to the greatest penalty.
+    """
+    penalties = sorted(penalties, reverse=True)
+    validates = F.pmod(F.xxhash64(*rows.columns), F.lit(VALIDATE_ONE_IN)) == 0
+    models = _fit(rows.where(~validates), width, penalties, max_steps)
+    (errors,) = GroupedRows(rows.where(validates), width).squared_errors(models)
+    log.info("squared validation errors by penalty: %s", dict(zip(penalties, errors.tolist())))
+    return penalties[np.argmin(errors)]
+
+
+def _fit(rows: DataFrame, width: int, penalties: Sequence[float], max_steps: int | None) -> np.ndarray:
+    with open_objective(rows, width) as (objective, _):
+        # Steps on sums of products read no data, so those may as well go on until only rounding is left.
+        tolerance = 1e-12 if isinstance(objective, CrossProducts) else TOLERANCE
+        solutions = [solve_ridge(objective, penalty, tolerance, max_steps) for penalty in penalties]
+    for _, n_steps, converged in solutions:
+        if converged:
+            log.info("ridge regression converged in %d steps", n_steps)
+        else:
+            log.warning("ridge regression has not converged after %d steps", n_steps)
+    return np.array([solution.weights for solution in solutions])
+
+
 def predict_from_vectors(
-    points: DataFrame, features: str, width: int, penalty: float = 0.3, max_steps: int | None = None
+    points: DataFrame, features: str, width: int, penalty: Penalty = 0.3, max_steps: int | None = None
 ) -> DataFrame:
     """Replace a column of usable feature vectors by a prediction that is linear in them.
 
     The steps taken are logged, as a warning if they ended short of the solver's tolerance.
     """
     rows = training_rows(points.where("is_train"), features, "label", width)
-    with open_objective(rows, width) as (objective, _):
-        # Steps on sums of products read no data, so those may as well go on until only rounding is left.
-        tolerance = 1e-12 if isinstance(objective, CrossProducts) else TOLERANCE
-        weights, n_steps, converged = solve_ridge(objective, penalty, tolerance, max_steps)
-    if converged:
-        log.info("ridge regression converged in %d steps", n_steps)
-    else:
-        log.warning("ridge regression has not converged after %d steps", n_steps)
+    if isinstance(penalty, Sequence):
+        penalty = choose_penalty(rows, width, penalty, max_steps)
+    (weights,) = _fit(rows, width, [penalty], max_steps)
     return DescentRegressionModel(weights, featuresCol=features, predictionCol="pred").transform(points).drop(features)
 
 
 def predict_from_terms(
-    corpus: DataFrame, vocabulary_size: int | None = None, penalty: float = 3.0, unit_length: bool = True
+    corpus: DataFrame, vocabulary_size: int | None = None, penalty: Penalty = 3.0, unit_length: bool = True
 ) -> DataFrame:
     """Replace the array ``terms`` by a prediction from the counts of all terms of the training rows.
 

@@ -24,13 +24,16 @@ TRAINING_ENDS_ON = "2024-10-01"
 HOLD_OUT_ONE_IN = 4
 # Words grow without end, and so few let the model be solved from a single pass over the reviews.
 RATING_VOCABULARY_SIZE = 1000
+# What ``choose_penalty`` picks from 0.1, 0.3, 1, 3, 10 and 30 on the training rows of the sample tables.
+RATING_PENALTY, PRICE_PENALTY, PLAYS_PENALTY, SPARSE_PENALTY = 10.0, 3.0, 1.0, 0.1
 
 
 def rating_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each review's rating from the 1,000 most widespread terms, learning from those before October."""
     is_train = valid_rating().isNotNull() & is_before(F.col("posted_at"), TRAINING_ENDS_ON)
     corpus = review_corpus(spark, data_dir, "review_id", is_train.alias("is_train"), valid_rating().alias("label"))
-    return predict_from_terms(corpus, RATING_VOCABULARY_SIZE).withColumn("pred", clip(F.col("pred"), 1.0, 5.0))
+    predicted = predict_from_terms(corpus, RATING_VOCABULARY_SIZE, RATING_PENALTY)
+    return predicted.withColumn("pred", clip(F.col("pred"), 1.0, 5.0))
 
 
 def price_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def price_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     stay = F.floor(F.log2("minimum_nights")).alias("stay")
     categories = F.array(*[_category(column) for column in ("district", "neighbourhood", "room_type", stay)])
     rows = updates.select("update_id", is_train.alias("is_train"), label.alias("label"), categories.alias("terms"))
-    return predict_from_terms(stored(rows), unit_length=False)
+    return predict_from_terms(stored(rows), penalty=PRICE_PENALTY, unit_length=False)
 
 
 def _category(column: str | Column) -> Column:
@@ -56,7 +59,8 @@ def plays_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(F.col("plays") >= 0, F.log1p("plays"))
     rows = stored(artists.select("artist_id", label.alias("label"), tag_set(F.col(TAGS)).alias("terms")))
     is_train = is_training_row(rows, "artist_id", "label", HOLD_OUT_ONE_IN)
-    return predict_from_terms(rows.select("artist_id", is_train.alias("is_train"), "label", "terms"))
+    corpus = rows.select("artist_id", is_train.alias("is_train"), "label", "terms")
+    return predict_from_terms(corpus, penalty=PLAYS_PENALTY)
 
 
 def sparse_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +68,5 @@ def sparse_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_rows(sparse_points(spark, data_dir), "x", SPARSE_WIDTH)
     points = usable.withColumn("label", F.when(is_finite(F.col("y")), F.col("y")))
     is_train = is_training_row(points, "point_id", "label", HOLD_OUT_ONE_IN)
-    return predict_from_vectors(points.select("point_id", is_train.alias("is_train"), "label", "x"), "x", SPARSE_WIDTH)
+    marked = points.select("point_id", is_train.alias("is_train"), "label", "x")
+    return predict_from_vectors(marked, "x", SPARSE_WIDTH, SPARSE_PENALTY)

@@ -8,9 +8,10 @@ import pytest
 from tallyfit.errors import SchemaError, TallyfitError
 from tallyfit.ml import DescentRegression
 from tallyfit.ml.cross_products import CrossProducts
+from tallyfit.ml.features import training_rows
 from tallyfit.ml.registry import rank_models, sound_models
-from tallyfit.ml.ridge import predict_from_terms, predict_from_vectors, solve_ridge
-from tests.support import assert_rows, table
+from tallyfit.ml.ridge import choose_penalty, predict_from_terms, predict_from_vectors, solve_ridge
+from tests.support import assert_rows, rows_of, table
 
 
 def test_the_solver_goes_on_to_its_tolerance_or_says_that_it_has_not():
@@ -33,6 +34,21 @@ def test_a_search_that_is_cut_short_is_reported(spark, caplog):
     assert caplog.messages == ["ridge regression has not converged after 1 steps"]
 
 
+def test_the_penalty_is_chosen_within_the_training_rows(spark):
+    random, penalties = np.random.default_rng(1), (1e-6, 1e4)
+    x = random.normal(size=(100, 40))
+    exact, noise = x.sum(axis=1), random.normal(size=100)
+
+    def points(labels):
+        rows = zip([True] * 70 + [False] * 30, labels.tolist(), x.tolist())
+        return table(spark, "is_train boolean, label double, x array<double>", *rows)
+
+    noisy = training_rows(points(noise), "x", "label", 40)
+    assert choose_penalty(noisy, 40, penalties) == choose_penalty(noisy.limit(0), 40, penalties) == 1e4
+    predicted = predict_from_vectors(points(np.append(exact[:70], noise[70:])), "x", 40, penalties)
+    assert np.ravel(rows_of(predicted.select("pred"))) == pytest.approx(exact, abs=1e-3)
+
+
 def test_even_the_rarest_of_many_categories_is_learned(spark):
     rows = [(i, True, float(i % 7), [f"place{i}"]) for i in range(1500)]
     corpus = table(spark, "id int, is_train boolean, label double, terms array<string>", *rows)
