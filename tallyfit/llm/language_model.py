@@ -13,13 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.columns import over_texts, whole_text
+from tallyfit.llm.columns import BATCH_BYTES, over_texts, whole_text
 from tallyfit.llm.hmm import HiddenMarkovModel
-from tallyfit.llm.words import Words, byte_slices, offsets_of, ranges, split_words
+from tallyfit.llm.words import HashIndex, Words, byte_slices, offsets_of, ranges, split_words
 from tallyfit.ml.partial_sums import sum_over_batches
 from tallyfit.sources.scratch import stored
 
@@ -29,23 +28,24 @@ MIN_SYMBOL_COUNT = 8
 MAX_LOOKUP_TOKEN_BYTES = 48
 # Training restarts the state chain after so many tokens, which bounds the memory of the backward pass.
 SEGMENT_TOKENS = 256
-TEXT_BATCH_BYTES = 2**22
 SYMBOL_BATCH_BYTES = 2**19
+# Tokens are tallied over this much text before their counts leave the Python worker.
+COUNT_BATCH_BYTES = 2**25
 # The forward recursion takes as many steps as the longest of its texts has tokens, so it is given many at once.
 FORWARD_BATCH_BYTES = 2**25
 _TEXT_SUMS = "struct<n_tokens: bigint, log_counts: double, log_masses: double, rare: array<binary>, log_paths: double>"
 
 
 class _Lookup(NamedTuple):
-    """The frequent tokens that every task knows, by falling count. The first ``n_own`` are symbols of their own."""
+    """The 64-bit hashes of the frequent tokens, by falling count. The first ``n_own`` are symbols of their own."""
 
-    tokens: pa.Array
+    hashes: HashIndex
     counts: np.ndarray
     n_own: int
 
     def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank in the lookup, or -1, and its symbol."""
-        ranks = pc.index_in(tokens.strings(), self.tokens).fill_null(-1).to_numpy()
+        ranks = self.hashes.find(tokens.hashes())
         shared = np.flatnonzero((ranks < 0) | (ranks >= self.n_own))
         ends = tokens.ends[shared]
         suffixes = tokens._replace(starts=np.maximum(tokens.starts[shared], ends - CLASS_SUFFIX_BYTES), ends=ends)
@@ -96,7 +96,7 @@ class LanguageModel:
             sequences = np.split(lookup.encode(tokens)[1], tokens.offsets[1:-1])
             return pa.array([sequence.tobytes() for sequence in sequences], pa.binary())
 
-        encoded = stored(docs.select(over_texts(encode_texts, "binary", text, TEXT_BATCH_BYTES).alias("symbols")))
+        encoded = stored(docs.select(over_texts(encode_texts, "binary", text).alias("symbols")))
         shares = masses / masses.sum()
         hmm = HiddenMarkovModel.initial(n_states, shares, seed)
         for _ in range(n_iterations):
@@ -130,7 +130,7 @@ class LanguageModel:
             return symbols, pa.record_batch(sums)
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            symbols, sums = zip(*(count_part(texts[part]) for part in byte_slices(texts, TEXT_BATCH_BYTES)))
+            symbols, sums = zip(*(count_part(texts[part]) for part in byte_slices(texts, BATCH_BYTES)))
             sums = pa.concat_batches(sums)
             log_paths = hmm.log10_likelihoods(np.concatenate(symbols), offsets_of(sums["n_tokens"]))
             return sums.append_column("log_paths", pa.array(log_paths)).to_struct_array()
@@ -165,11 +165,15 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(texts).padded(1)
 
 
+def _listed_tokens(vocabulary: pa.Array) -> Words:
+    words = split_words(vocabulary)
+    return words.padded(1 - words.counts)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in byte_slices(batch[0], TEXT_BATCH_BYTES):
-            tokens, counts = _tokens(batch[0][part]).strings().value_counts().flatten()
-            yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
+    for texts in (batch[0][rows] for batch in batches for rows in byte_slices(batch[0], COUNT_BATCH_BYTES)):
+        parts = [_tokens(texts[part]).strings().cast(pa.binary()) for part in byte_slices(texts, BATCH_BYTES)]
+        yield pa.record_batch(pa.chunked_array(parts).value_counts().flatten(), names=["token", "count"])
 
 
 def _frequent_tokens(vocabulary: DataFrame, max_tokens: int, max_own: int) -> _Lookup:
@@ -186,15 +190,14 @@ def _frequent_tokens(vocabulary: DataFrame, max_tokens: int, max_own: int) -> _L
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     counts = frequent["count"].to_numpy()
     n_own = min(max_own, int((counts >= MIN_SYMBOL_COUNT).sum()))
-    return _Lookup(frequent["token"].combine_chunks().cast(pa.large_binary()), counts, n_own)
+    return _Lookup(HashIndex(_listed_tokens(frequent["token"].combine_chunks()).hashes()), counts, n_own)
 
 
 def _symbol_masses(vocabulary: DataFrame, lookup: _Lookup) -> np.ndarray:
     """For each symbol, the sum of count plus one over its tokens, a class's unseen token included."""
 
     def add_batch(masses: np.ndarray, batch: pa.RecordBatch) -> None:
-        words = split_words(batch["token"])
-        _, symbols = lookup.encode(words.padded(1 - words.counts))
+        _, symbols = lookup.encode(_listed_tokens(batch["token"]))
         masses += np.bincount(symbols, batch["count"].to_numpy() + 1, len(masses))
 
     masses = sum_over_batches(vocabulary, N_CLASSES + lookup.n_own, add_batch, vocabulary.rdd.getNumPartitions())

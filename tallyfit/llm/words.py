@@ -71,6 +71,32 @@ class Words(NamedTuple):
         return Words(self.data, starts, ends, offsets_of(self.counts + n_empty))
 
 
+class HashIndex:
+    """The positions of 64-bit hashes, in a table with linear probing that is built once and searched in bulk."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = np.append(hashes, np.uint64(0))
+        self._slots = np.full(4 << len(hashes).bit_length(), -1, np.int32)
+        waiting, step = np.arange(len(hashes)), 0
+        while len(waiting):
+            slots, first = np.unique(self._slot_of(hashes[waiting], step), return_index=True)
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = waiting[first[free]]
+            waiting, step = np.delete(waiting, first[free]), step + 1
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The first position of each hash, or -1."""
+        found = self._slots.take(self._slot_of(hashes, 0))
+        searching, step = np.flatnonzero(self._hashes.take(found) != hashes), 1
+        while len(searching := searching[found[searching] >= 0]):
+            found[searching] = self._slots[self._slot_of(hashes[searching], step)]
+            searching, step = searching[self._hashes[found[searching]] != hashes[searching]], step + 1
+        return found
+
+    def _slot_of(self, hashes: np.ndarray, step: int) -> np.ndarray:
+        return (hashes.view(np.int64) + step) & (len(self._slots) - 1)
+
+
 def split_words(texts: pa.Array, word_bytes: bytes = NON_SPACE) -> Words:
     """Lower-case A-Z and find the runs of ``word_bytes``. The texts must not be null."""
     encoded = texts.cast(pa.large_binary()).to_pylist()

@@ -72,7 +72,7 @@ def test_long_sequences_score_the_same_in_stretches(hmm, monkeypatch):
 def test_scores_use_the_counts_of_tokens_outside_the_lookup(spark):
     model = LanguageModel.fit(documents(spark, TRAINING), n_states=3, n_iterations=2, lookup_tokens=40)
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
-    assert dict(rows_of(model.vocabulary)) == counts and len(model.lookup.tokens) <= 40 < len(counts)
+    assert dict(rows_of(model.vocabulary)) == counts and len(model.lookup.counts) <= 40 < len(counts)
 
     def symbol_of(token):
         return model.lookup.encode(split_words(pa.array([token])).padded(1))[1][0]

@@ -2,13 +2,15 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfit.llm.words import ALPHANUMERIC, NON_SPACE, byte_slices, plain_words, split_words
+from tallyfit.llm.words import ALPHANUMERIC, NON_SPACE, HashIndex, byte_slices, plain_words, split_words
 
 PATTERNS = {NON_SPACE: rb"[^\x20\x09-\x0D]+", ALPHANUMERIC: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
+CROWDED_HASHES = st.lists(st.sampled_from([high << 61 | low for high in range(8) for low in (0, 1, 2**20 - 1)]))
 
 
 @settings(deadline=None, database=None)
@@ -27,6 +29,13 @@ def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     assert len(set(split_words(pa.array(variants)).hashes())) == len(variants)
 
 
+@settings(deadline=None, database=None)
+@given(CROWDED_HASHES, CROWDED_HASHES)
+def test_the_index_finds_the_first_position_of_hashes_that_share_slots(known, asked):
+    found = HashIndex(np.array(known, np.uint64)).find(np.array(asked, np.uint64))
+    assert found.tolist() == [known.index(value) if value in known else -1 for value in asked]
+
+
 def test_plain_words_ignore_case_and_punctuation_in_any_script():
     found = plain_words(pa.array(["“ÉTÉ”—don’t\xa0Мир, 中文ok"])).strings().cast(pa.string())
     assert found.to_pylist() == ["été", "don", "t", "мир", "中", "文", "ok"]
