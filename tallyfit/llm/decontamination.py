@@ -3,6 +3,9 @@
 An item that may differ by k edits is cut into k + 1 pieces. Any passage within k edits holds one of them
 unchanged, so exact piece hits miss no match. The words around each hit are then compared with the whole
 item by Myers' bit-parallel edit distance.
+
+That holds wherever the cuts are made. They are placed so that wording which many items share, such as a
+prompt, is no piece of its own, since each of its occurrences would be compared with all those items.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.columns import over_texts, struct_array, unused_name, whole_text
-from tallyfit.llm.words import Words, plain_words, ranges, window_hashes
+from tallyfit.llm.words import Words, offsets_of, plain_words, ranges, window_hashes
 from tallyfit.sources.scratch import stored
 
+# A longer piece is looked up by so many of its words, the rarest stretch.
+MAX_PIECE_WORDS = 5
+
 
 class Benchmark:
     """Test items that training documents must not contain.
@@ -86,8 +92,9 @@ class _PieceIndex:
         self._reach = words.counts + self._budgets
 
         n_pieces = np.where(words.counts >= min_words, self._budgets + 1, 0)
-        item, piece = np.repeat(np.arange(len(items)), n_pieces), ranges(0 * n_pieces, n_pieces)
-        starts, ends = (words.offsets[item] + cut * words.counts[item] // n_pieces[item] for cut in (piece, piece + 1))
+        rarity = _running_rarity(self._words)
+        item, starts, ends = _cut(rarity, words.offsets, n_pieces)
+        starts, ends = _rarest_parts(rarity, starts, ends)
         self._widths = np.unique(ends - starts).tolist()
         hashes = np.zeros(len(item), np.uint64)
         for width in self._widths:
@@ -129,6 +136,35 @@ class _PieceIndex:
         return zip(text[order], item[order], (position - words.offsets[text])[order])
 
 
+def _running_rarity(words: np.ndarray) -> np.ndarray:
+    """The weight of all words before each position. A word in a passage that occurs n times weighs 1 / n."""
+    _, window, counts = np.unique(window_hashes(words, MAX_PIECE_WORDS), return_inverse=True, return_counts=True)
+    sharing = np.ones(len(words))
+    for shift in range(MAX_PIECE_WORDS):
+        covered = sharing[shift : shift + len(window)]
+        np.maximum(covered, counts[window], out=covered)
+    return np.append(0, np.cumsum(1 / sharing))
+
+
+def _cut(rarity: np.ndarray, offsets: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, start and end of all pieces. An item's pieces are disjoint, not empty, and of about equal rarity."""
+    item, piece = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0 * n_pieces, n_pieces)
+    first, end, number = offsets[item], offsets[item + 1], np.arange(len(item))
+    even = rarity[first] + (rarity[end] - rarity[first]) * piece / n_pieces[item]
+    latest = end - n_pieces[item] + piece
+    starts = np.maximum.accumulate(np.minimum(np.searchsorted(rarity, even), latest) - number) + number
+    return item, starts, np.minimum(np.append(starts, offsets[-1])[1:], end)
+
+
+def _rarest_parts(rarity: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    widths = np.minimum(ends - starts, MAX_PIECE_WORDS)
+    n_choices = ends - starts - widths + 1
+    piece, start = np.repeat(np.arange(len(starts)), n_choices), ranges(starts, n_choices)
+    rarest_first = np.lexsort([rarity[start] - rarity[start + widths[piece]], piece])
+    chosen = start[rarest_first[offsets_of(n_choices)[:-1]]]
+    return chosen, chosen + widths
+
+
 def _stretches(positions: Sequence[int], reach: int) -> list[list[int]]:
     """The ranges within ``reach`` of ascending positions, merged so that no word is compared twice."""
     stretches = []

@@ -2,11 +2,12 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfit.llm import queries
+from tallyfit.llm import decontamination, queries
 from tallyfit.llm.decontamination import Benchmark, closest_end
 from tests.llm.corpus import by_id, documents, prose, words
 from tests.support import assert_rows, physical_plan, run_sql, sample_tables, table
@@ -32,6 +33,11 @@ def edited(item, n_edits, draw):
     return item
 
 
+def matches_in(texts, items, error_rate=0.2):
+    index = decontamination._PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), error_rate, 1)
+    return [{match["item_id"]: match["distance"] for match in own} for own in index.find_items(texts).to_pylist()]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=150), st.text("abcd", max_size=150))
 def test_bit_parallel_distance(pattern, text):
@@ -62,6 +68,24 @@ def test_exactly_the_passages_within_the_budget_are_found(spark, block_bytes):
     assert [] in expected and max(own[0][0] for own in expected if own) > 10
 
 
+@pytest.mark.parametrize("error_rate", [0, 0.125, 0.25, 0.5, 0.875])
+def test_no_match_is_lost_when_items_share_their_wording(error_rate):
+    draw, prompt = Random(3), words(14, "prompt")
+    items = [[*prompt[: draw.randrange(15)], *words(draw.randrange(1, 9), i), *prompt[i % 20 :]] for i in range(30)]
+    texts = [edited(item, draw.randrange(int(len(item) * error_rate) + 3), draw) for item in items * 2]
+    distances = [[closest_by_table(item, text)[0] for item in items] for text in texts]
+    expected = [{i: found for i, found in enumerate(own) if found <= len(items[i]) * error_rate} for own in distances]
+    assert matches_in(pa.array(map(" ".join, texts)), list(map(" ".join, items)), error_rate) == expected
+
+
+def test_a_prompt_of_all_items_is_not_compared_with_each(monkeypatch):
+    prompt, compared = prose(12, "prompt"), []
+    items = [f"{prompt} {prose(30, seed)}" for seed in range(1000)]
+    monkeypatch.setattr(decontamination, "closest_end", lambda *pair: compared.append(pair) or closest_end(*pair))
+    assert matches_in(pa.array([f"{prompt} {prose(30, 'other')}", items[7]]), items) == [{}, {7: 0}]
+    assert len(compared) < 50
+
+
 def test_formatting_is_ignored_and_no_match_spans_two_documents(spark):
     item = words(20, "item")
     items = table(spark, ITEMS, (7, " ".join(item)), (7, " ".join(item)), (8, None), (9, ""), (None, "of the"))
