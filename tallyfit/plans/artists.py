@@ -8,6 +8,7 @@ from tallyfit.jobs.artist_catalog import load_artist_catalog, write_play_chart,
 from tallyfit.operators import overlap, tags
 from tallyfit.operators.integer_sums import integer_moments
 from tallyfit.operators.moments import name_moments
+from tallyfit.operators.neighbours import nearest_neighbours
 from tallyfit.operators.ranking import greatest_row
 from tallyfit.operators.sketches import distinct_sketch
 from tallyfit.operators.tfidf import distinctive_terms
@@ -111,6 +112,12 @@ def artist_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("artist", "place", F.col("term").alias("tag"), "score")
 
 
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every artist, five others with the most similar ``tf / df`` tag profile, and the cosine of each."""
+    corpus = artists_with_plays(spark, data_dir).select("artist", tag_list(F.col(TAGS)).alias("terms"))
+    return nearest_neighbours(corpus, "artist", 5)
+
+
 def tag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's exact occurrences and an estimate of how many different artist names carry it."""
     named = read_table(spark, data_dir, "artists").dropna(subset="artist_lastfm")
