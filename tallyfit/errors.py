@@ -27,3 +27,7 @@ class ModelNotFoundError(TallyfitError):
 
 class DivergedError(TallyfitError):
     """Gradient descent reached weights that are not finite."""
+
+
+class SingularFitError(TallyfitError):
+    """Features are constant or collinear, so no single set of weights fits best."""

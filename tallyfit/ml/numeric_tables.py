@@ -112,7 +112,12 @@ def column_covariances(table: DataFrame, key: str) -> DataFrame:
 
 
 def _means_and_covariance(table: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    """Products are summed around one of the rows, so large offsets cost no digits and constants give 0."""
+    origin, products = shifted_products(table, key)
+    return origin + products.means(), products.covariance()
+
+
+def shifted_products(table: DataFrame, key: str) -> tuple[np.ndarray, CrossProducts]:
+    """One of the rows and the products summed around it, so large offsets cost no digits and constants give 0."""
     design = design_matrix(table, key)
     origin = design.first()
     if origin is None:
@@ -121,8 +126,7 @@ def _means_and_covariance(table: DataFrame, key: str) -> tuple[np.ndarray, np.nd
         F.array(*[F.col("features")[i] - value for i, value in enumerate(origin.features)]).alias("features"),
         (F.col("label") - origin.label).alias("label"),
     )
-    products = _products(shifted, len(origin.features))
-    return np.append(origin.features, origin.label) + products.means(), products.covariance()
+    return np.append(origin.features, origin.label), _products(shifted, len(origin.features))
 
 
 def _products(design: DataFrame, width: int) -> CrossProducts:

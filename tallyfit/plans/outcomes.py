@@ -6,7 +6,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.errors import ModelNotFoundError, NoTrainingRowsError
+from tallyfit.errors import ModelNotFoundError, NoTrainingRowsError, SingularFitError
 from tallyfit.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def empty_without_model(schema: str) -> Callable[[Query], Query]:
         def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
             try:
                 return query(spark, data_dir)
-            except (NoTrainingRowsError, ModelNotFoundError) as reason:
+            except (NoTrainingRowsError, SingularFitError, ModelNotFoundError) as reason:
                 log.warning("%s has no rows: %s", query.__name__, reason)
                 return local_table(spark, [], schema)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.vectors import with_intercept
 from tallyfit.jobs.cv_regression import cross_validate_and_predict
+from tallyfit.jobs.regression_report import REPORT_SCHEMA, write_regression_report
 from tallyfit.jobs.score_export import export_scores
 from tallyfit.ml import CrossValidation, DescentRegression, folds, numeric_tables
 from tallyfit.ml.features import design_matrix, feature_names
@@ -74,6 +75,13 @@ def descent_optimum_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric_tables.optimum_gaps(students, KEY, (10, 100, 1000, 10_000), LEARNING_RATE)
 
 
+@empty_without_model(REPORT_SCHEMA)
+def regression_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which answers matter: least-squares weights, standard errors and t values, also written as lines of text."""
+    students = read_table(spark, data_dir, "students_train")
+    return write_regression_report(students, KEY, scratch_path(spark, "regression-report"))
+
+
 @empty_without_model(SCALED_WEIGHTS_SCHEMA)
 def fit_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a fit on standardised features, in scaled and in original units."""
