@@ -25,13 +25,11 @@ def validate_training_table(points: DataFrame, key: str, features: str, label: s
     )
 
 
-def train(
-    points: DataFrame, estimator: DescentRegression, quarantine_folder: str, width: int | None = None
-) -> DescentRegressionModel:
-    """Fit on the usable rows. Without ``width``, usable vectors are those of the most frequent length."""
+def train(points: DataFrame, estimator: DescentRegression, quarantine_folder: str) -> DescentRegressionModel:
+    """Fit on the usable rows. Their vectors have the most frequent length, ties going to the smallest."""
     estimator.transformSchema(points.schema)
     features, label = estimator.getFeaturesCol(), estimator.getLabelCol()
-    width = most_common_width(points, features) if width is None else width
+    width = most_common_width(points, features)
     return estimator.fit(_set_aside(points, features, width, label, quarantine_folder))
 
 

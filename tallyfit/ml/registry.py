@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyfit.errors import ModelNotFoundError, NoTrainingRowsError, TallyfitError
 from tallyfit.functions.numbers import number_array, significant
-from tallyfit.functions.vectors import dot, is_usable, norm, scale, with_intercept
+from tallyfit.functions.vectors import all_finite, dot, is_usable, norm, scale, with_intercept
 from tallyfit.ml.estimator import DescentRegressionModel
 from tallyfit.ml.features import Features, training_rows, usable_rows
 from tallyfit.ml.losses import loss_columns
 from tallyfit.ml.objectives import GroupedRows
 from tallyfit.operators.ranking import top_k
+from tallyfit.operators.vector_stats import summarize_vectors
 from tallyfit.sources.tables import local_table
 
 # Up to this many weights, every model's prediction is written out for the code generator.
@@ -75,6 +76,22 @@ def _predictions(vectors: Features, models: ModelSet) -> Column:
     return F.transform(starts, lambda start: dot(with_intercept(vectors.values), F.slice(flat, start, length)))
 
 
+def mean_predictions(registry: DataFrame, points: DataFrame, features: str) -> DataFrame:
+    """Add to each model the number ``n_points`` of finite arrays that fit it, and its ``mean_pred`` on them, or null.
+
+    A linear model's mean prediction is its prediction for the mean point. So one pass, which averages the points
+    of each length, serves models of any number and width, and no point is paired with a model.
+    """
+    vectors = with_intercept(F.col(features).cast("array<double>"))
+    usable = points.where(all_finite(F.col(features))).select(vectors.alias("z"), F.size(vectors).alias("length"))
+    weights = registry.select("model_name", F.size("weights").alias("length"), F.posexplode("weights"))
+    products = weights.join(summarize_vectors(usable, "z", ["length"]), ["length", "pos"])
+    scores = products.groupBy("model_name").agg(
+        F.max("n_rows").alias("n_points"), F.sum(F.col("col") * F.col("mean_value")).alias("mean_pred")
+    )
+    return registry.join(scores, "model_name", "left").fillna({"n_points": 0})
+
+
 def rank_models(points: DataFrame, features: str, label: str, models: ModelSet) -> DataFrame:
     """``(model_name, place, n_rows, root_l2, rmse)``, best first, from one pass for all the models."""
     rows = GroupedRows(training_rows(points, features, label, models.width), models.width)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import number_array
 from tallyfit.jobs import modelling
+from tallyfit.jobs.model_exchange import import_models, publish_models
 from tallyfit.ml import DescentRegression, DescentRegressionModel, grouped, registry
 from tallyfit.ml.descent import Schedule
 from tallyfit.ml.estimator import DEFAULT_ITERS, DEFAULT_LEARNING_RATE
@@ -54,11 +55,11 @@ def vector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_model(WEIGHTS_SCHEMA)
 def estimator_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that the estimator reaches with its default parameters."""
+    """The weights that the estimator reaches with its default parameters on vectors of the most frequent length."""
     points = read_table(spark, data_dir, "dense_points")
     estimator = DescentRegression(**POINT_COLUMNS)
     quarantine = scratch_path(spark, "fit-quarantine")
-    return _weight_table(spark, modelling.train(points, estimator, quarantine, POINT_WIDTH))
+    return _weight_table(spark, modelling.train(points, estimator, quarantine))
 
 
 @empty_without_model("point_id bigint, pred double")
@@ -71,6 +72,13 @@ def model_save_load_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score(points, loaded, f"{folder}/quarantine").select("point_id", "pred")
 
 
+def model_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the saved models as folders for JVM readers, import those, and try each model on the points."""
+    folder = scratch_path(spark, "published-models")
+    publish_models(read_table(spark, data_dir, "saved_models"), folder)
+    return registry.mean_predictions(import_models(spark, folder), read_table(spark, data_dir, "dense_points"), "x")
+
+
 def model_transform_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the points with a model that is built from given weights and has no intercept."""
     model = DescentRegressionModel.from_coefficients(GIVEN_COEFFICIENTS, **POINT_COLUMNS)

@@ -12,16 +12,16 @@ from tallyfit.plans.sql_parts import (
 
 _SOUND_MODELS = f"sound AS MATERIALIZED (SELECT *, 0 AS model FROM saved_models WHERE {usable('weights', 4)})"
 
+_COMMON_WIDTH = """(
+    SELECT len(x) FROM dense_points WHERE x IS NOT NULL GROUP BY len(x) ORDER BY count(*) DESC, len(x) LIMIT 1)"""
+
 
 def _fit(n_steps: int, lr: float) -> str:
     return f"WITH RECURSIVE {LABELLED_POINTS}, {descent('labelled', 4, n_steps, lr)}"
 
 
-VERDICT_COUNTS = """
-WITH judged AS (
-    SELECT *, (SELECT len(x) FROM dense_points WHERE x IS NOT NULL
-               GROUP BY len(x) ORDER BY count(*) DESC, len(x) LIMIT 1)::INT AS n_features
-    FROM dense_points)
+VERDICT_COUNTS = f"""
+WITH judged AS (SELECT *, {_COMMON_WIDTH}::INT AS n_features FROM dense_points)
 SELECT CASE WHEN x IS NULL THEN 'no_features'
             WHEN len(x) <> n_features THEN 'wrong_length'
             WHEN len([v FOR v IN x IF isfinite(v)]) < len(x) THEN 'bad_feature'
@@ -40,7 +40,30 @@ SELECT label, pos, count(*) AS n_rows, sum(value) AS sum_value, avg(value) AS me
 FROM elements GROUP BY label, pos
 """
 
-DEFAULT_FIT = f"{_fit(101, 0.1)} SELECT pos, weight, (SELECT count(*) FROM labelled) AS n_rows FROM ({WEIGHT_ROWS})"
+DEFAULT_FIT = f"""
+WITH RECURSIVE
+elements AS MATERIALIZED (
+    SELECT 0 AS model, z, y, generate_subscripts(z, 1) AS i
+    FROM (SELECT list_prepend(1e0, x) AS z, y FROM dense_points WHERE {usable("x", _COMMON_WIDTH)} AND isfinite(y))),
+descent(model, step, w) AS (
+    SELECT DISTINCT model, 0, [0e0 FOR v IN z] FROM elements
+    UNION ALL
+    SELECT model, step + 1, list(weight ORDER BY i)
+    FROM (SELECT model, step, i, w[i] - 0.1 * avg(z[i] * (list_dot_product(z, w) - y)) AS weight
+          FROM descent JOIN elements USING (model) WHERE step < 101 GROUP BY model, step, w, i)
+    GROUP BY model, step),
+fitted AS (SELECT model, w FROM descent WHERE step = 101)
+SELECT pos, weight, (SELECT count(*) FROM elements WHERE i = 1) AS n_rows FROM ({WEIGHT_ROWS})
+"""
+
+EXCHANGED_MODELS = f"""
+WITH published AS MATERIALIZED (
+    SELECT model_name, coalesce(iters, 100) AS iters, coalesce(lr, 0.1) AS lr, weights
+    FROM saved_models WHERE len(weights) > 0 AND {usable("weights", "len(weights)")}),
+finite AS MATERIALIZED (SELECT list_prepend(1e0, x) AS z FROM dense_points WHERE {usable("x", "len(x)")})
+SELECT published.*, count(z) AS n_points, avg(list_dot_product(z, weights)) AS mean_pred
+FROM published LEFT JOIN finite ON len(z) = len(weights) GROUP BY ALL
+"""
 
 FITTED_PREDICTIONS = f"""
 {_fit(301, 1.0)}

@@ -16,7 +16,7 @@ def lower_case(text: str) -> str:
     return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
 
 
-def usable(vector: str, width: int) -> str:
+def usable(vector: str, width: int | str) -> str:
     """Whether the vector has exactly ``width`` finite elements."""
     return f"len({vector}) = {width} AND len([v FOR v IN {vector} IF isfinite(v)]) = {width}"
 

@@ -2,7 +2,7 @@
 
 import copy
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path below the folder matches the glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)
@@ -90,13 +94,22 @@ class Folder:
         (self / joined)._move_to(self / target)
         self.discard_staged(names)
 
+    def move_staged(self, targets: Mapping[str, str]) -> None:
+        """Give entries new paths within a folder that ``publish`` has handed out. Any other is refused."""
+        self._require_staging()
+        for name, target in targets.items():
+            (self / name)._move_to(self / target)
+
     def discard_staged(self, names: Iterable[str]) -> None:
         """Remove intermediate entries from a folder that ``publish`` has handed out. Any other is refused."""
-        if not self._path.getName().startswith(STAGING_PREFIX):
-            raise ValueError(f"{self.path} is not a staging folder")
+        self._require_staging()
         for name in names:
             self._files.delete((self / name)._path, True)
 
+    def _require_staging(self) -> None:
+        if not self._path.getName().startswith(STAGING_PREFIX):
+            raise ValueError(f"{self.path} is not a staging folder")
+
     def _move_to(self, target: "Folder") -> None:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):

@@ -19,6 +19,7 @@ from tallyfit.ml.acceptance import recovery_report
 from tallyfit.ml.descent import Schedule
 from tallyfit.ml.resumable import ResumableTraining
 from tallyfit.ml.stages import fit_on_columns
+from tallyfit.plans.points import estimator_fit_job
 from tallyfit.sources.synthetic import linear_data
 from tests.support import assert_rows, descend_over_rows, rows_in_file_order, table
 
@@ -203,3 +204,11 @@ def test_many_models_are_scored_and_ranked_and_a_perfect_one_has_no_loss(spark):
     assert_rows(spread, [(label, label + 100, label, label + 200, 201) for _, label in LINE])
     ranked = registry.rank_models(points, "features", "label", models)
     assert_rows(ranked, [(name, i + 1, 3, (3 * i * i) ** 0.25, float(i)) for i, name in enumerate(models.names)])
+
+
+@pytest.mark.parametrize("width", [0, 2])
+def test_the_fit_job_takes_the_smallest_of_the_most_frequent_lengths(spark, tmp_path, width):
+    rows = [([i / 4] * length, float(i)) for i in range(4) for length in (width, 3)]
+    table(spark, "x array<double>, y double", *rows).write.parquet(f"{tmp_path}/dense_points.parquet")
+    weights = descend_over_rows(np.array([x for x, _ in rows[::2]]), np.arange(4.0), 101, 0.1)
+    assert_rows(estimator_fit_job(spark, str(tmp_path)), [(pos, weight, 4) for pos, weight in enumerate(weights)])
