@@ -1,5 +1,7 @@
 """Fields of strictly quoted CSV: each is free of quotes, or wholly quoted with inner quotes doubled."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", QUOTE * 2), None).when(field.startswith(QUOTE), inner).otherwise(field)
 
 
+def csv_record(values: Iterable[Column]) -> Column:
+    """The values as one record, each quoted only if it must be. Null is an empty field."""
+    return F.concat_ws(",", *[_raw_field(value.cast("string")) for value in values])
+
+
+def _raw_field(text: Column) -> Column:
+    in_quotes = F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+    return F.when(text.isNull(), "").when(text.rlike(r'\A[^",\r\n]++\z'), text).otherwise(in_quotes)
+
+
 def header_names(header: Column) -> Column:
     """The names between the commas of a header line."""
     return F.split(header, ",")

@@ -1,5 +1,7 @@
 """From texts to a stored document-by-term matrix of ``tf / df`` scores, wide or sparse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,16 @@ def term_matrix(corpus: DataFrame, key: str, n_terms: int, keep_id: bool = True)
     terms = vocabulary.terms
     # Rows are sorted while still sparse. The checkpoint spares the sort's sampling pass from scoring.
     vectors = checkpointed(vocabulary.score_vectors(corpus.select(F.col(quoted(key)).alias("key"), "terms")))
-    rows = vectors.orderBy("key").select("key", _dense(F.col("term_numbers"), F.col("scores")).alias("dense"))
-    cells = [f"coalesce(get(dense, {number}), 0)" for number in range(len(terms))]
+    rows = vectors.orderBy("key")
     if not keep_id:
-        return rows.selectExpr(*cells).toDF(*terms)
-    return rows.selectExpr("key", *cells).toDF(FALLBACK_KEY if key.lower() in terms else key, *terms)
+        return widen(rows, len(terms)).toDF(*terms)
+    return widen(rows, len(terms), before=["key"]).toDF(FALLBACK_KEY if key.lower() in terms else key, *terms)
+
+
+def widen(vectors: DataFrame, n_terms: int, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+    """Spread ``term_numbers`` and ``scores`` over one column per term, between the columns ``before`` and ``after``."""
+    rows = vectors.select(*before, *after, _dense(F.col("term_numbers"), F.col("scores")).alias("dense"))
+    return rows.selectExpr(*before, *[f"coalesce(get(dense, {number}), 0)" for number in range(n_terms)], *after)
 
 
 def _dense(numbers: Column, scores: Column) -> Column:

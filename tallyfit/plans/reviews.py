@@ -8,11 +8,12 @@ from tallyfit.functions.text import ascii_terms, unicode_terms
 from tallyfit.functions.vectors import assemble
 from tallyfit.jobs.incremental import TermTable
 from tallyfit.jobs.term_matrix import write_term_matrix, write_term_vectors
+from tallyfit.jobs.training_csv import read_training_csv, write_training_csv
 from tallyfit.operators import tfidf
 from tallyfit.operators.moments import moments, name_moments
 from tallyfit.operators.sketches import running_distinct, term_sketches, widespread_terms
 from tallyfit.plans.inputs import VOCABULARY_SIZE, review_corpus, valid_rating
-from tallyfit.sources.csv_files import write_csv
+from tallyfit.sources.csv_files import write_csv, write_single_csv
 from tallyfit.sources.scratch import scratch_path
 from tallyfit.sources.tables import local_table, read_table, spread, write_table
 from tallyfit.streaming.replay import apply_in_batches
@@ -55,6 +56,15 @@ def tfidf_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select(F.col("review_id").cast("bigint"), assemble(matrix.columns[1:]).alias("scores"))
 
 
+def review_training_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn one ``Review,Rating`` CSV into a training CSV of 100 term scores, and trace its rows to their records."""
+    folder = scratch_path(spark, "training-csv")
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "review", "rating")
+    source = write_single_csv(reviews.toDF("review_id", "Review", "Rating"), "review_id", f"{folder}/source")
+    write_training_csv(spark, source, VOCABULARY_SIZE, f"{folder}/output")
+    return read_training_csv(spark, f"{folder}/output")
+
+
 def tfidf_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of sparse ``tf / df`` vectors over a stored vocabulary of 10,000 terms."""
     corpus = review_corpus(spark, data_dir, "review_id")

@@ -27,6 +27,12 @@ sparse AS (
 SELECT review_id, [coalesce(cells[i], 0e0) FOR i IN generate_series(1, width)] AS scores FROM sparse
 """
 
+TRAINING_ROWS = f"""
+SELECT row_number() OVER (ORDER BY review_id) AS row_no, record_no, scores, rating::DOUBLE AS label
+FROM (SELECT review_id, rating, row_number() OVER (ORDER BY review_id) AS record_no FROM reviews)
+JOIN ({SCORE_MATRIX}) USING (review_id) WHERE rating IS NOT NULL
+"""
+
 SPARSE_SCORES = f"""
 WITH {_SCORED}
 SELECT review_id, list((place - 1)::INT ORDER BY place) AS term_numbers, list(tf_idf ORDER BY place) AS scores

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tallyfit.errors import SchemaError
+from tallyfit.errors import SchemaError, TallyfitError
+from tallyfit.functions.csv_fields import csv_record
+from tallyfit.functions.vectors import quoted
 from tallyfit.operators.ordering import number_rows
 from tallyfit.sources.csv_records import split_records
 from tallyfit.sources.tables import local_table
+from tallyfit.sources.text_files import land_lines, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +28,7 @@ DIALECT = {
 # The header of a predictions file: the label, then the prediction.
 PREDICTION_HEADER = ("true", "pred")
 UNPARSED = "_unparsed"
+POSITION = "_position"
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -32,6 +36,22 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     frame.write.options(**DIALECT).csv(folder)
 
 
+def write_single_csv(frame: DataFrame, order_by: str, folder: str) -> str:
+    """Write one CSV file in the order of a unique integer column, which is left out, and return the file's folder.
+
+    A large file is sorted and written in segments by many tasks, like any landed file.
+    """
+    names = [name for name in frame.columns if name != order_by]
+    header, record = csv_record(map(F.lit, names)), csv_record(F.col(quoted(name)) for name in names)
+    (first,) = frame.agg(F.min(order_by)).first()
+    if first is None:
+        lines = frame.sparkSession.range(1).select("id", header)
+    else:
+        lines = frame.select(order_by, F.concat_ws("\n", F.when(F.col(order_by) == first, header), record))
+    land_lines(lines.toDF("line_id", "line").withColumn("file_id", F.lit(0)), folder, line_break=None)
+    return f"{folder}/file_id=0"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -57,27 +77,51 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     return _parser(spark, path, multi_line=True)(spark.read)
 
 
-def _parser(spark: SparkSession, path: str, multi_line: bool) -> Callable[[DataFrameReader], DataFrame]:
+def read_csv_with_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_csv_as_text`` for a single file, led by a BIGINT ``_position`` that rises, with gaps, through it."""
+    n_files = len(spark.read.text(path).inputFiles())
+    if n_files != 1:
+        raise TallyfitError(f"records have an order only within a single file, but {path} holds {n_files}")
+    rows = _parser(spark, path, multi_line=True, positions=True)(spark.read)
+    return rows.withColumn(POSITION, F.col(POSITION).cast("bigint"))
+
+
+def _parser(
+    spark: SparkSession, path: str, multi_line: bool, positions: bool = False
+) -> Callable[[DataFrameReader], DataFrame]:
     """Spark's parser takes multi-line files whole. If more tasks could share them, it is given their records."""
 
     def parse_files(reader: DataFrameReader) -> DataFrame:
-        return reader.options(**DIALECT, multiLine=multi_line).csv(path)
+        rows = reader.options(**DIALECT, multiLine=multi_line).csv(path)
+        return rows.select(F.monotonically_increasing_id().alias(POSITION), "*") if positions else rows
 
     split, whole = (spark.read.text(path, wholetext=wholetext) for wholetext in (False, True))
     has_partition_columns = len(split.columns) > 1
-    if not multi_line or has_partition_columns or split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions():
+    if not multi_line or has_partition_columns:
+        return parse_files
+    if split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions() and not _has_crlf_file(spark, path):
         return parse_files
     records = split_records(spark, path)
     if records is None:
         log.warning("%s has quotes inside unquoted fields, so each file is read by a single task", path)
         return parse_files
+    if positions:
+        # A blank line is no record, but the parser could not tell that once it has a position.
+        records = records.where(F.col("value") != "").withColumn("value", F.concat_ws(",", "line_no", "value"))
     # The parser drops every record that equals its header, so it gets one of stand-in names.
     names = {uuid.uuid4().hex: name for name in parse_files(spark.read).columns}
-    rows = local_table(spark, [(",".join(names),)], "value string").union(records)
+    rows = local_table(spark, [(",".join(names),)], "value string").union(records.select("value"))
     texts = getattr(rows._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return lambda reader: DataFrame(reader.options(**DIALECT)._jreader.csv(texts), spark).withColumnsRenamed(names)
 
 
+def _has_crlf_file(spark: SparkSession, path: str) -> bool:
+    """Whether a header ends in CRLF. Given such a file whole, Spark's parser would turn CRLF in texts into LF."""
+    lines = read_lines(spark, path, line_end="\n").where(F.col("split") == 0)
+    files = lines.groupBy("file").agg(F.min_by(F.col("line").endswith("\r"), "serial").alias("is_crlf"))
+    return not files.where("is_crlf").isEmpty()
+
+
 def read_numeric_csv(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
     """Read all-numeric CSV as doubles, led by a BIGINT ``key`` and followed by the column ``_unparsed``.
 

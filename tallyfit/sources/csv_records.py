@@ -25,7 +25,10 @@ _PIECES = "file_number bigint, line_no bigint, text binary, starts_inside boolea
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of every record but the files' headers, in no order. None if a stray quote hides the borders."""
+    """``(line_no, value)`` of every record but the files' headers, in no order: where it begins, and its text.
+
+    None if a stray quote hides the borders.
+    """
     lines = read_lines_in_fixed_splits(spark, path, line_end="\n").withColumn("odd", has_odd_quotes(F.col("line")))
     join_lines = partial(_join_lines, _split_starts(lines))
     pieces = lines.select("serial", "odd", F.col("line").cast("binary")).mapInArrow(join_lines, _PIECES)
@@ -45,7 +48,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     records = pieces.where(~F.col("cut")).select("line_no", "text").union(records)
     text = F.col("text").cast("binary")
     without_cr = F.when(F.col("text").endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    return records.where(F.col("line_no") > 0).select(without_cr.cast("string").alias("value"))
+    return records.where(F.col("line_no") > 0).select("line_no", without_cr.cast("string").alias("value"))
 
 
 def _split_starts(lines: DataFrame) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_small, join_lookup
-from tallyfit.operators.ordering import BLOCK_BITS, preceding_totals
+from tallyfit.operators.ordering import BLOCK_BITS, number_rows, preceding_totals
 from tallyfit.session import session_settings
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
@@ -32,16 +32,17 @@ JOINED_PART = "part-00000.txt"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def land_lines(lines: DataFrame, folder: str, line_break: str = "", segment_bytes: int = SEGMENT_BYTES) -> None:
+def land_lines(lines: DataFrame, folder: str, line_break: str | None = "", segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``(file_id, line_id, line)`` rows as one text file per ``file_id``, in ``line_id`` order.
 
-    A CR or LF inside a line is replaced by ``line_break``. A file beyond ``segment_bytes`` is sorted and
-    written in segments by many tasks, and those are then joined. The folder appears only once it is
-    complete and is never written twice, so a rerun after a stop leaves no partial or doubled files.
+    A CR or LF inside a line is replaced by ``line_break``, unless that is None. A file beyond ``segment_bytes`` is
+    sorted and written in segments by many tasks, and those are then joined. The folder appears only once
+    it is complete and is never written twice, so a rerun after a stop leaves no partial or doubled files.
     """
     unbroken = F.col("line")
-    for character in "\r\n":
-        unbroken = F.replace(unbroken, F.lit(character), F.lit(line_break))
+    if line_break is not None:
+        for character in "\r\n":
+            unbroken = F.replace(unbroken, F.lit(character), F.lit(line_break))
     lines = lines.select("file_id", "line_id", unbroken.alias("line"))
     if not Folder(lines.sparkSession, folder).publish(partial(_write_files, lines, segment_bytes)):
         log.warning("%s has been landed before and is left as it is", folder)
@@ -163,6 +164,20 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("file", (F.col("before") + F.col("serial") - F.col("first") + 1).alias("line_no"), "line")
 
 
+def read_numbered_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a table's parts but each part's header, as ``(row_no, line)``, counted from 1 in name order.
+
+    As in ``read_numbered_lines``, only the line counts of the splits are sorted.
+    """
+    lines = read_lines_in_fixed_splits(spark, folder)
+    n_headers = (F.col("split") == 0).cast("int")
+    counts = (F.count("*") - n_headers).alias("n"), (F.min("serial") + n_headers).alias("first")
+    splits = number_rows(lines.groupBy("file", "split").agg(*counts), ["file", "split"], "place")
+    splits = preceding_totals(splits.withColumn("table", F.lit(0)), "table", "place", {"before": F.col("n")})
+    rows = join_lookup(lines, splits, ["file", "split"], matches="n").where(F.col("serial") >= F.col("first"))
+    return rows.select((F.col("before") + F.col("serial") - F.col("first") + 1).alias("row_no"), "line")
+
+
 def read_lines_with_header(spark: SparkSession, folder: str, from_header: FromHeader) -> DataFrame:
     """Every line below ``folder`` as ``(file, header, ..., line)``, ``header`` being its file's first line.
 

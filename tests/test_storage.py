@@ -109,6 +109,7 @@ def test_one_multi_line_csv_is_read_by_many_tasks_to_the_same_rows(spark, tmp_pa
         split = read_csv(spark, str(tmp_path / "in.csv"))
     assert split.dtypes == whole.dtypes == [("id", "int"), ("text", "string")]
     assert_rows(split, enumerate(texts))
+    assert_rows(whole, enumerate(texts))
 
 
 def test_a_stray_quote_swallows_no_records(spark, tmp_path):
