@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 from tallyfit.errors import TallyfitError
 from tallyfit.jobs.column_moments import column_moments
 from tallyfit.jobs.cv_regression import cross_validate_and_predict
+from tallyfit.jobs.model_exchange import MODEL_CLASS, import_models, publish_models
+from tallyfit.jobs.regression_report import write_regression_report
 from tallyfit.jobs.term_matrix import write_term_matrix
+from tallyfit.jobs.training_csv import write_training_csv
 from tallyfit.operators.moments import merge_means, merge_variances
 from tallyfit.plans import TOPICS
 from tallyfit.plans.outcomes import Query
@@ -52,12 +55,34 @@ def _term_matrix(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_term_matrix(spark, arguments.csv, arguments.terms, arguments.output, *columns)
 
 
+def _training_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """A numeric training CSV of tf/df scores and labels from one CSV of rated texts."""
+    columns = arguments.text_column, arguments.label_column
+    write_training_csv(spark, arguments.csv, arguments.terms, arguments.output, *columns)
+
+
 def _cv_regression(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Cross-validate on numeric CSV and write the fold ensemble's test predictions."""
     settings = arguments.folds, arguments.epochs, arguments.lr
     cross_validate_and_predict(spark, arguments.train, arguments.test, *settings, arguments.output, arguments.key)
 
 
+def _regression_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Least-squares weights, standard errors and t values for the last column of a Parquet table."""
+    report = write_regression_report(spark.read.parquet(arguments.table), arguments.key, arguments.output)
+    report.drop("report_line").show(report.count(), truncate=False)
+
+
+def _publish_models(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write a Parquet table of models as folders for JVM readers, and show those left out."""
+    publish_models(spark.read.parquet(arguments.table), arguments.output, arguments.model_class).show(truncate=False)
+
+
+def _import_models(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Read a folder of model folders into a Parquet table."""
+    import_models(spark, arguments.folder).write.parquet(arguments.output)
+
+
 def _copy_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy a folder of files in parallel, resuming an earlier copy."""
     print(f"{copy_files(spark, arguments.source, arguments.target)} files copied")
@@ -111,12 +136,24 @@ def _parser() -> argparse.ArgumentParser:
     matrix.add_argument("--key", help="the column that identifies a document; by default doc_id or a new one")
     matrix.add_argument("--drop-id", action="store_true", help="write only the term columns")
 
+    training = add("training-csv", _training_csv, "csv", "output")
+    training.add_argument("--terms", type=int, default=100, help="the vocabulary size (default: 100)")
+    training.add_argument("--text-column", default="review", help="the column of texts (default: review)")
+    training.add_argument("--label-column", default="rating", help="the column of labels (default: rating)")
+
     regression = add("cv-regression", _cv_regression, "train", "test", "output")
     regression.add_argument("--folds", type=int, default=3, help="the number of folds (default: 3)")
     regression.add_argument("--epochs", type=int, default=100, help="the number of steps (default: 100)")
     regression.add_argument("--lr", type=float, default=0.0001, help="the learning rate (default: 0.0001)")
     regression.add_argument("--key", default="row_id", help="the ordering column; without it, file order")
 
+    report = add("regression-report", _regression_report, "table", "output")
+    report.add_argument("--key", default="row_id", help="a column that is no feature (default: row_id)")
+
+    publish = add("publish-models", _publish_models, "table", "output")
+    publish.add_argument("--model-class", default=MODEL_CLASS, help="the class that the metadata names as the writer")
+
+    add("import-models", _import_models, "folder", "output")
     add("copy-files", _copy_files, "source", "target")
 
     queries = ready_made_queries()

@@ -57,6 +57,7 @@ STATED_QUERIES = [
     (artists.artist_tag_weights, artists_sql.ARTIST_TAG_WEIGHTS),
     (artists.top_ten_tags, artists_sql.TOP_TEN_TAGS),
     (reviews.tfidf_matrix_job, reviews_sql.SCORE_MATRIX),
+    (reviews.review_training_csv_job, reviews_sql.TRAINING_ROWS),
     (reviews.tokenize_reviews, reviews_sql.REVIEW_TOKENS),
     (reviews.term_frequency, reviews_sql.TERM_FREQUENCIES),
     (reviews.document_frequency, reviews_sql.DOCUMENT_FREQUENCIES),
@@ -88,6 +89,7 @@ STATED_QUERIES = [
     (students.single_model_predictions, students_sql.SINGLE_MODEL_PREDICTIONS),
     (students.scorer_losses, students_sql.SCORER_LOSSES),
     (points.estimator_fit_job, points_sql.DEFAULT_FIT),
+    (points.model_exchange_job, points_sql.EXCHANGED_MODELS),
     (points.model_save_load_score, points_sql.FITTED_PREDICTIONS),
     (points.validate_feature_vectors, points_sql.VERDICT_COUNTS),
     (points.vector_summary, points_sql.EMBEDDING_SUMMARY),
