@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallyfit.errors import SchemaError, TallyfitError
-from tallyfit.functions.csv_fields import csv_record
+from tallyfit.functions.csv_fields import csv_record, has_odd_quotes
 from tallyfit.functions.vectors import quoted
 from tallyfit.operators.ordering import number_rows
 from tallyfit.sources.csv_records import split_records
+from tallyfit.sources.schemas import require_absent
 from tallyfit.sources.tables import local_table
 from tallyfit.sources.text_files import land_lines, read_lines
 
@@ -93,13 +94,16 @@ def _parser(
 
     def parse_files(reader: DataFrameReader) -> DataFrame:
         rows = reader.options(**DIALECT, multiLine=multi_line).csv(path)
-        return rows.select(F.monotonically_increasing_id().alias(POSITION), "*") if positions else rows
+        if not positions:
+            return rows
+        require_absent(rows.schema, POSITION)
+        return rows.select(F.monotonically_increasing_id().alias(POSITION), "*")
 
     split, whole = (spark.read.text(path, wholetext=wholetext) for wholetext in (False, True))
     has_partition_columns = len(split.columns) > 1
     if not multi_line or has_partition_columns:
         return parse_files
-    if split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions() and not _has_crlf_file(spark, path):
+    if split.rdd.getNumPartitions() <= whole.rdd.getNumPartitions() and not _may_quote_crlf(spark, path):
         return parse_files
     records = split_records(spark, path)
     if records is None:
@@ -115,11 +119,12 @@ def _parser(
     return lambda reader: DataFrame(reader.options(**DIALECT)._jreader.csv(texts), spark).withColumnsRenamed(names)
 
 
-def _has_crlf_file(spark: SparkSession, path: str) -> bool:
-    """Whether a header ends in CRLF. Given such a file whole, Spark's parser would turn CRLF in texts into LF."""
-    lines = read_lines(spark, path, line_end="\n").where(F.col("split") == 0)
-    files = lines.groupBy("file").agg(F.min_by(F.col("line").endswith("\r"), "serial").alias("is_crlf"))
-    return not files.where("is_crlf").isEmpty()
+def _may_quote_crlf(spark: SparkSession, path: str) -> bool:
+    """Whether a file with CRLF line ends has a field that spans lines. Parsing it whole would drop that field's CR."""
+    line = F.col("line")
+    is_crlf = F.min_by(line.endswith("\r"), F.when(F.col("split") == 0, F.col("serial")))
+    at_risk = (is_crlf & F.bool_or(has_odd_quotes(line))).alias("at_risk")
+    return not read_lines(spark, path, line_end="\n").groupBy("file").agg(at_risk).where("at_risk").isEmpty()
 
 
 def read_numeric_csv(spark: SparkSession, path: str, key: str = "row_id") -> DataFrame:
