@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.linalg import DenseVector, Vectors
 
+from tallyfit.cli import main
 from tallyfit.errors import OutputExistsError
 from tallyfit.jobs.model_exchange import MODELS_SCHEMA, import_models, publish_models
 from tallyfit.ml import DescentRegressionModel
@@ -57,3 +58,10 @@ def test_each_model_is_tried_on_the_points_of_its_own_width(spark):
     points = table(spark, "x array<double>", ([],), ([1.0],), ([1.0],), ([4.0],), ([math.nan],), (None,))
     tried = mean_predictions(table(spark, "model_name string, weights array<double>", *models), points, "x")
     assert_rows(tried.drop("weights"), [("flat", 1, 5.0), ("line", 3, 5.0), ("plane", 0, None)])
+
+
+def test_the_commands_take_a_table_to_folders_and_back(spark, tmp_path):
+    table(spark, MODELS_SCHEMA, ("m", None, None, [2.5])).write.parquet(f"{tmp_path}/table")
+    main(["publish-models", f"{tmp_path}/table", f"{tmp_path}/models"])
+    main(["import-models", f"{tmp_path}/models", f"{tmp_path}/imported"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/imported"), [("m", 100, 0.1, [2.5])])

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfit.cli import main
 from tallyfit.errors import NoTrainingRowsError, SingularFitError
 from tallyfit.jobs.regression_report import report_line, write_regression_report
 from tallyfit.ml.least_squares import Estimate, least_squares
@@ -72,3 +73,9 @@ def test_the_query_has_no_rows_for_a_constant_feature_or_an_empty_table(spark, o
 )
 def test_halves_round_away_from_zero_and_signs_stay(weight, variance, line):
     assert report_line(Estimate("age", Fraction(weight), Fraction(variance))) == f"age: {line}"
+
+
+def test_the_command_writes_the_lines(spark, tmp_path):
+    table(spark, "id int, a int, y int", *[(b, a, 2 * a - 1) for a, b in PAIRS]).write.parquet(f"{tmp_path}/table")
+    main(["regression-report", f"{tmp_path}/table", f"{tmp_path}/report", "--key", "id"])
+    assert lines_in_file_order(tmp_path / "report") == ["a: weight=2.00, t=n/a", "intercept: weight=-1.00, t=n/a"]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyfit.cli import main
 from tallyfit.errors import TallyfitError
 from tallyfit.jobs.training_csv import read_training_csv, write_training_csv
 from tallyfit.session import session_settings
@@ -58,3 +59,11 @@ def test_several_files_have_no_common_order(spark, tmp_path):
         (tmp_path / name).write_text("Review,Rating\ngood,5\n")
     with pytest.raises(TallyfitError, match="single file"):
         read_csv_with_positions(spark, str(tmp_path))
+
+
+def test_the_command_takes_other_column_names(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("stars,source,body\n4,web,good good\n2,app,not good\n")
+    main(["training-csv", f"{tmp_path}/in.csv", f"{tmp_path}/out", "--text-column=body", "--label-column=stars"])
+    header, *lines = lines_in_file_order(tmp_path / "out" / "training")
+    assert header == "good,not,target_label"
+    assert [line for line in lines if line != header] == ["1.0,0.0,4.0", "0.5,1.0,2.0"]
