@@ -42,6 +42,9 @@ class _Element:
     unseen: bool = False
     furniture: bool = False
     main: bool = False
+    place: int = 0
+    in_article: bool = False
+    in_furniture: bool = False
     end: int = 0
     parts: list[int] = field(default_factory=list)
 
@@ -55,7 +58,7 @@ class _BlockReader(HTMLParser):
         self.subtrees: list[tuple[int, int, int]] = []
         self.closed: list[_Element] = []
         self._open, self._n_open, self._text = [_Element("", 0)], Counter(), []
-        self._in_link, self._last_unlinked_block = False, -1
+        self._in_link, self._text_begun, self._last_prose_block = False, False, -1
 
     def read(self, html: str) -> "_BlockReader":
         # Browsers read a marked section as a comment, whereas the parser refuses those it does not know.
@@ -82,8 +85,7 @@ class _BlockReader(HTMLParser):
         if is_block and not unseen:
             self._end_block()
         if is_block or unseen:
-            self._open.append(_Element(tag, len(self.blocks), unseen, named or tag in FURNITURE_TAGS, main))
-            self._n_open[tag] += 1
+            self._enter(_Element(tag, len(self.blocks), unseen, named or tag in FURNITURE_TAGS, main))
 
     def handle_endtag(self, tag):
         self._in_link &= tag != "a"
@@ -94,8 +96,18 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1].unseen:
             self._text.append(data)
-            if not self._in_link and not data.isspace():
-                self._last_unlinked_block = len(self.blocks)
+            # An article's links are part of its prose.
+            if (self._open[-1].in_article or not self._in_link) and not data.isspace():
+                self._last_prose_block = len(self.blocks)
+                self._text_begun |= self._open[-1].in_article or not self._open[-1].in_furniture
+
+    def _enter(self, element: _Element):
+        parent = self._open[-1]
+        element.place = xxhash.xxh3_64_intdigest(element.tag.encode(), parent.place)
+        element.in_article = parent.in_article or element.main or element.tag in ("article", "main")
+        element.in_furniture = parent.in_furniture or element.furniture
+        self._open.append(element)
+        self._n_open[element.tag] += 1
 
     def _end_block(self):
         if self._text and not self._open[-1].unseen:
@@ -108,8 +120,8 @@ class _BlockReader(HTMLParser):
         self._end_block()
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        if len(element.parts) >= MIN_MENU_ENTRIES and self._last_unlinked_block < element.first:
-            self._add_subtree(f"<{element.tag}> of links at depth {len(self._open)}", element.first)
+        if self._is_menu(element):
+            self._add_subtree(f"<{element.tag}> of links at {element.place}", element.first)
         elif len(element.parts) > 1:
             self._add_subtree(f"<{element.tag}>{element.parts}", element.first)
         else:
@@ -119,6 +131,11 @@ class _BlockReader(HTMLParser):
             self.closed.append(element)
         return element
 
+    def _is_menu(self, element: _Element) -> bool:
+        only_links = len(element.parts) >= MIN_MENU_ENTRIES and self._last_prose_block < element.first
+        # Once the running text has begun, an unmarked list may be its sources or contents.
+        return only_links and (element.in_furniture or not self._text_begun)
+
     def _add_subtree(self, content: str, first: int):
         digest = xxhash.xxh3_64_intdigest(content.encode()) - 2**63
         self.subtrees.append((digest, first, len(self.blocks) - 1))
@@ -139,9 +156,10 @@ def outline(html: str) -> dict:
     """A page's visible ``blocks`` in order, and its ``subtrees`` as a hash with their first and last block.
 
     A subtree's hash covers its tags and text, but no attributes. An element with a single part has that
-    part's hash. A list of nothing but links is hashed by its place, so that a menu recurs even if its
-    entries change. ``content`` lists the blocks that the markup itself does not set apart from the article,
-    and ``declared`` tells whether the markup says where the article is.
+    part's hash. A menu is hashed by the path of tags that leads to it, so that it recurs even if its entries
+    change. That is a list of nothing but links, outside any article or main element, which is marked as
+    furniture or stands before the running text. ``content`` lists the blocks that the markup itself does not
+    set apart from the article, and ``declared`` tells whether the markup says where the article is.
     """
     page = _BlockReader().read(html)
 

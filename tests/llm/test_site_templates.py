@@ -73,6 +73,32 @@ def test_an_unmarked_menu_recurs_although_its_entries_change(spark):
     assert found == [f"story {i}\nsource {i}\nend {i}" for i in range(4)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>{menu}</nav><article><p>{story}</p>{own}</article>",
+        "<nav>{menu}</nav><main>{own}<p>{story}</main>",
+        '<div>{menu}</div><div role="main">{own}<p>{story}</div>',
+        "<div>{menu}</div><div><p>{story}</p>{own}</div>",
+    ],
+)
+def test_an_article_keeps_its_own_list_of_links_beside_a_menu(spark, layout):
+    def links(names):
+        return "<ul>{}</ul>".format("".join(f'<li><a href="/">{name}</a>' for name in names))
+
+    pages, expected = [], []
+    for i in range(6):
+        topics, sources = ([f"{kind} {i} {entry}" for entry in range(3)] for kind in ("topic", "source"))
+        pages.append(("http://a.test/", layout.format(menu=links(topics), story=f"story {i}", own=links(sources))))
+        expected.append("\n".join([*sources, f"story {i}"] if "{own}<p>" in layout else [f"story {i}", *sources]))
+    assert texts_of(spark, pages) == expected
+
+
+def test_lists_of_links_under_different_ancestors_differ():
+    menu = "<ul>{}</ul>".format('<li><a href="/">x</a>' * 3)
+    assert outline(f"<nav>{menu}</nav>")["subtrees"][-1] != outline(f"<div>{menu}</div>")["subtrees"][-1]
+
+
 def test_copies_of_an_article_do_not_make_it_template(spark):
     bodies = [prose(30, seed) for seed in (0, 0, 0, 0, 0, 0, 1, 2)]
     pages = [("http://a.test/", unmarked_page("a", f"<p>{body}") + f"<footer>{i}") for i, body in enumerate(bodies)]
