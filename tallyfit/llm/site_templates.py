@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyfit.llm.columns import bind, over_texts
 from tallyfit.llm.html_blocks import outline
-from tallyfit.operators.joins import join_lookup
+from tallyfit.operators.joins import broadcast_if_small, join_lookup
 from tallyfit.sources.scratch import checkpointed, stored
 
 _SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "last": pa.int32()})
@@ -41,18 +41,20 @@ def extract_main_text(
     html: str = "html",
     recurrence: Recurrence = Recurrence(3, 0.4),
     recurrence_in_article: Recurrence = Recurrence(5, 0.8),
+    widespread_pages: int = 1000,
 ) -> DataFrame:
     """One row per page: ``key``, ``url``, the main ``text``, ``n_blocks`` and ``n_template_blocks``.
 
     Every page is parsed once and its element subtrees are hashed. Spark counts the hashes per host, and
     subtrees that recur are deleted. Pages with the same content count once, so copies of an article do not
     turn it into template. What a page declares as its article must recur more widely to be deleted.
+    Elsewhere, ``widespread_pages`` pages suffice whatever their share, as in one section of a large host.
     Counting cannot see furniture that differs on each page, such as comments, nor the template of a host
     with very few pages, so whatever the markup names as furniture is left out as well. The remaining blocks
     are joined by line feeds, each with its references decoded and its white space collapsed.
 
-    Pages are shuffled only if the templates are too large to broadcast, and those of large hosts not even
-    then. Null or empty HTML gives an empty text, and pages of any length or depth are read whole. A page
+    Pages are shuffled only if the templates are too large to broadcast, and a large host never meets in one
+    task. Null or empty HTML gives an empty text, and pages of any length or depth are read whole. A page
     without a host shares no template. Keys may be null or repeated, repeated rows stay repeated, other
     columns are ignored, and an empty table gives no rows.
     """
@@ -64,12 +66,13 @@ def extract_main_text(
     page = over_texts(outline_pages, from_arrow_type(_OUTLINE).simpleString(), html)
     parsed = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), page.alias("page"))
     outlines = stored(parsed.select("key", "url", "host", "page.*", _content_hash(F.col("page")).alias("version")))
-    templates = _templates(outlines, recurrence, recurrence_in_article)
+    templates, sections = _templates(outlines, recurrence, recurrence_in_article, widespread_pages)
+    described = _with_section_templates(join_lookup(outlines, templates, ["host"], matches="n_rows"), sections)
 
     template_blocks = _blocks_under("template")
     deleted = F.when(F.col("declared"), _blocks_under("article_template")).otherwise(template_blocks)
     kept = F.transform(F.array_except("content", deleted), lambda position: F.col("blocks")[position])
-    return join_lookup(outlines, templates, ["host"], matches="n_rows").select(
+    return described.select(
         F.col("key").alias(key),
         F.col("url").alias(url),
         F.array_join(kept, "\n").alias("text"),
@@ -82,8 +85,14 @@ def _content_hash(page: Column) -> Column:
     return F.xxhash64(F.transform(page["content"], lambda position: page["blocks"][position]))
 
 
-def _templates(outlines: DataFrame, recurrence: Recurrence, recurrence_in_article: Recurrence) -> DataFrame:
-    """One row per host with its recurring hashes as text: at most its subtrees per page over ``min_share``."""
+def _templates(
+    outlines: DataFrame, recurrence: Recurrence, recurrence_in_article: Recurrence, widespread_pages: int
+) -> tuple[DataFrame, DataFrame]:
+    """The templates of whole hosts, and those of their sections.
+
+    The first has one row per host with its recurring hashes as text: at most its subtrees per page over
+    ``min_share``. The second has no such bound, so it has one row per ``host`` and widespread ``hash``.
+    """
     versions = outlines.groupBy("host", "version").agg(
         F.count("*").alias("n_rows"), F.min(F.array_distinct("subtrees.hash")).alias("hashes")
     )
@@ -94,15 +103,37 @@ def _templates(outlines: DataFrame, recurrence: Recurrence, recurrence_in_articl
         .select("host", F.explode("hashes").alias("hash"))
         .groupBy("host", "hash")
         .agg(F.count("*").alias("n_with"))
-        .where(F.col("n_with") >= min(recurrence.min_pages, recurrence_in_article.min_pages))
+        .where(F.col("n_with") >= min(recurrence.min_pages, recurrence_in_article.min_pages, widespread_pages))
     )
     rules = {"template": recurrence, "article_template": recurrence_in_article}
     reached = {name: rule.reached(F.col("n_with"), F.col("n_pages")) for name, rule in rules.items()}
+    in_section = (F.col("n_with") >= widespread_pages) & ~reached["template"]
+    recurs = reached["template"] | reached["article_template"] | in_section
     # With a checkpoint before and after it, Spark is free to split a large host in this join.
-    recurring = checkpointed(counts.join(hosts, "host").where(reached["template"] | reached["article_template"]))
+    recurring = checkpointed(counts.join(hosts, "host").where(recurs))
     lists = [F.listagg(F.when(reached[name], F.col("hash").cast("string")), ",").alias(name) for name in rules]
     with_all_hosts = recurring.unionByName(hosts, allowMissingColumns=True)
-    return with_all_hosts.groupBy("host", "n_rows").agg(*lists).fillna("", list(rules))
+    has_sections = (F.count_if(in_section) > 0).alias("has_sections")
+    templates = with_all_hosts.groupBy("host", "n_rows").agg(*lists, has_sections).fillna("", list(rules))
+    return templates, recurring.where(in_section).select("host", "hash")
+
+
+def _with_section_templates(pages: DataFrame, sections: DataFrame) -> DataFrame:
+    """Extend each page's ``template`` by just those section hashes that it holds, so no list grows with its host."""
+    if sections.isEmpty():
+        return pages
+    sectioned = pages.where("has_sections").withColumn("layout", F.xxhash64("subtrees.hash"))
+    held = (
+        sectioned.groupBy("host", "layout")
+        .agg(F.count("*").alias("n_copies"), F.first(F.array_distinct("subtrees.hash")).alias("hashes"))
+        .withColumn("hash", F.explode_outer("hashes"))
+        .join(broadcast_if_small(sections.withColumn("listed", F.col("hash").cast("string"))), ["host", "hash"], "left")
+        .groupBy("host", "layout", "n_copies")
+        .agg(F.listagg("listed", ",").alias("section_template"))
+    )
+    extended = join_lookup(sectioned, held, ["host", "layout"], matches="n_copies")
+    extended = extended.withColumn("template", F.concat_ws(",", "template", "section_template"))
+    return pages.where(~F.col("has_sections")).unionByName(extended.select(*pages.columns))
 
 
 def _blocks_under(template: str) -> Column:

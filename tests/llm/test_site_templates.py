@@ -111,6 +111,19 @@ def test_a_declared_article_loses_only_what_nearly_all_pages_repeat(spark):
     assert texts_of(spark, pages) == bodies
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_section_of_a_large_host_loses_its_footer_outside_declared_articles(spark, broadcast_limit):
+    sizes = {"news": 1000, "sport": 1000, "arts": 999}
+    stories = [(name, f"{name} story {i}") for name, size in sizes.items() for i in range(size)]
+    pages = [("http://a.test/", f"<p>{story}<p>The {name} desk<p>Imprint") for name, story in stories]
+    expected = [story + "\nThe arts desk" * (name == "arts") for name, story in stories]
+    pages += [pages[0], ("http://a.test/", None), ("http://a.test/", "<article>Ask<p>The news desk")]
+    pages += [("http://b.test/", "The news desk")]
+    expected += [expected[0], "", "Ask\nThe news desk", "The news desk"]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert texts_of(spark, pages) == expected
+
+
 def test_odd_pages(spark):
     long_page = "".join(f"<p>{i}" for i in range(50_000))
     pages = [(None, f"<p>same<p>{i}") for i in range(4)]
