@@ -4,18 +4,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm.columns import over_texts, unused_name, whole_text, with_fields
 from tallyfit.llm.sampling import sample_per_label
 from tallyfit.llm.text_cnn import N_HASHES, TextCnn, embedding_rows, sigmoid
 from tallyfit.sources.scratch import checkpointed
+from tallyfit.sources.tables import local_table
 
-# One sampled text in so many is kept out of training and sets the thresholds.
+# One sampled text in so many is kept out of training, so that even a small corpus has some to set the thresholds.
 CALIBRATION_EVERY = 6
 # Moving a threshold by one unit of log odds must save more than so many errors.
 THRESHOLD_INERTIA = 1.5
+# The log odds among which a threshold is chosen.
+CUTS = np.linspace(-6, 6, 241)
+# Up to so many labelled keys are broadcast, which saves scoring the unlabelled texts.
+MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -40,26 +45,23 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from up to ``max_texts_per_label`` whole texts of each label, ``max_sample_bytes`` in all.
 
-        The sample is drawn among the keys, so the corpus is scanned once and not shuffled. Null labels and
-        keys are ignored, any label but 0 means toxic, and a text with both labels counts once, as toxic.
-        Without any toxic example, every text scores low.
+        The thresholds come from all labelled texts that the network was not trained on. The sample is drawn
+        among the keys, so the texts are scanned twice and not shuffled. Null labels and keys are ignored, any
+        label but 0 means toxic, and a text with both labels counts once, as toxic. Without any toxic example,
+        every text scores low.
         """
         verdicts = labels.select(F.col(key).alias("key"), F.col(label).cast("boolean").alias("toxic"))
         rows = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"), _named(language).alias("language"))
         present = checkpointed(verdicts.join(rows.select("key"), "key", "semi"))
         chosen = sample_per_label(present, "toxic", "key", max_texts_per_label, max_labels=2)
-        merged = F.max("toxic").alias("toxic"), F.min("language").alias("language")
-        sample = _fetch(rows.join(F.broadcast(chosen), "key").groupBy("text").agg(*merged), max_sample_bytes)
-
-        texts = [np.frombuffer(example.rows, np.uint32).reshape(-1, N_HASHES) for example in sample]
-        toxic = np.array([example.toxic for example in sample], bool)
-        languages = np.array([example.language for example in sample], object)
-        held_back = np.arange(len(texts)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
-        network = TextCnn.fit([texts[i] for i in np.flatnonzero(~held_back)], toxic[~held_back], seed=seed)
-        logits = network.logits([texts[i] for i in np.flatnonzero(held_back)])
-        toxic, languages = toxic[held_back], languages[held_back]
-        speakers = {name: languages == name for name in sorted(set(languages) - {None})}
-        return cls(network, {name: best_threshold(logits[own], toxic[own]) for name, own in speakers.items()})
+        merged = F.max("toxic").alias("toxic")
+        sample = _fetch(rows.join(F.broadcast(chosen), "key").groupBy("text").agg(merged), max_sample_bytes)
+
+        training = [example for number, example in enumerate(sample, 1) if number % CALIBRATION_EVERY]
+        texts = [np.frombuffer(example.rows, np.uint32).reshape(-1, N_HASHES) for example in training]
+        network = TextCnn.fit(texts, np.array([example.toxic for example in training], bool), seed=seed)
+        counts = _logit_counts(network, rows, present, [example.draw for example in training])
+        return cls(network, _thresholds(counts))
 
     def classify(self, docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
         """Add ``score`` from 0 to 1, the ``threshold`` of the row's language, and ``flagged`` if it is reached.
@@ -90,11 +92,56 @@ class ToxicityClassifier:
         return F.coalesce(*calibrated, F.lit(0.5))
 
 
-def best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
+def best_threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray | float = 1.0) -> float:
     """The score threshold with the fewest errors, held near 0.5 unless the examples give a reason to move."""
-    cuts = np.linspace(-6, 6, 241)
-    n_errors = ((logits >= cuts[:, None]) != toxic).sum(axis=1)
-    return float(sigmoid(cuts[np.argmin(n_errors + THRESHOLD_INERTIA * np.abs(cuts))]))
+    n_errors = (((logits >= CUTS[:, None]) != toxic) * weights).sum(axis=1)
+    return float(sigmoid(CUTS[np.argmin(n_errors + THRESHOLD_INERTIA * np.abs(CUTS))]))
+
+
+def _logit_counts(network: TextCnn, rows: DataFrame, verdicts: DataFrame, trained_draws: list[int]) -> DataFrame:
+    """The number ``n`` of distinct labelled texts by ``language``, ``toxic`` and ``logit``, null if trained on.
+
+    A logit is rounded down to a cut, which leaves it on the same side of every possible threshold.
+    """
+
+    def rounded_logits(texts: pa.Array) -> pa.Array:
+        n_reached = np.searchsorted(CUTS, network.logits(embedding_rows(texts)), side="right")
+        return pa.array(np.append(-np.inf, CUTS)[n_reached])
+
+    merged = F.max("toxic").alias("toxic")
+    verdicts = verdicts.dropna()
+    if verdicts.count() <= MAX_BROADCAST_KEYS:
+        rows = rows.join(F.broadcast(verdicts.select("key")), "key", "semi")
+    logit = over_texts(rounded_logits, "double", "text").alias("logit")
+    trained = local_table(rows.sparkSession, [(draw, True) for draw in trained_draws], "draw bigint, trained boolean")
+    unseen_logit = F.when(F.col("trained").isNull(), F.col("logit")).alias("logit")
+    return (
+        rows.select("key", "language", F.xxhash64("text").alias("draw"), logit)
+        .join(verdicts.groupBy("key").agg(merged), "key")
+        .groupBy("draw")
+        .agg(merged, F.max("logit").alias("logit"), F.collect_set("language").alias("languages"))
+        .join(F.broadcast(trained), "draw", "left")
+        .select(F.explode("languages").alias("language"), "toxic", unseen_logit)
+        .groupBy("language", "toxic", "logit")
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def _thresholds(counts: DataFrame) -> dict[str, float]:
+    """Each language's best threshold on its unseen texts.
+
+    Training uses up more of the rarer label, so the texts are weighted back to the language's own toxic share.
+    """
+    n_unseen = F.sum(F.when(F.col("logit").isNotNull(), F.col("n")))
+    label = Window.partitionBy("language", "toxic")
+    stands_for = F.try_divide(F.sum("n").over(label), n_unseen.over(label))
+    bins = counts.withColumn("weight", F.col("n") * stands_for).where(F.col("logit").isNotNull())
+    histograms = bins.groupBy("language").agg(F.collect_list(F.struct("logit", "toxic", "n", "weight")))
+    thresholds = {}
+    for language, histogram in sorted(histograms.collect()):
+        logits, toxic, n, weights = map(np.array, zip(*sorted(histogram)))
+        thresholds[language] = best_threshold(logits, toxic, weights * n.sum() / weights.sum())
+    return thresholds
 
 
 def _named(language: str) -> Column:
@@ -113,5 +160,5 @@ def _fetch(sample: DataFrame, max_bytes: int) -> list[Row]:
     def hash_words(texts: pa.Array) -> pa.Array:
         return pa.array([rows.tobytes() for rows in embedding_rows(texts)], pa.binary())
 
-    hashed = drawn.select("draw", "toxic", "language", over_texts(hash_words, "binary", "text").alias("rows"))
+    hashed = drawn.select("draw", "toxic", over_texts(hash_words, "binary", "text").alias("rows"))
     return sorted(hashed.toLocalIterator(prefetchPartitions=True), key=lambda example: example.draw)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.llm import queries, text_cnn
+from tallyfit.llm import queries, text_cnn, toxicity
 from tallyfit.llm.text_cnn import TextCnn, sigmoid
 from tallyfit.llm.toxicity import ToxicityClassifier, best_threshold
 from tallyfit.sources.tables import read_table
@@ -28,6 +28,24 @@ def classifier(spark):
     return ToxicityClassifier.fit(documents(spark, texts), table(spark, LABELS, *labels))
 
 
+@pytest.fixture
+def thresholds_of(spark, monkeypatch):
+    """Fits on groups of ``(language, toxic, logit, n_texts)`` with a network that only counts words."""
+
+    class WordCounter:
+        def logits(self, texts):
+            return np.array([len(rows) - 6.0 for rows in texts])
+
+    def fit(groups, **options):
+        examples = [example for *example, n_texts in groups for _ in range(n_texts)]
+        rows = [(i, lang, toxic, f"w{i}" + " w" * (logit + 5)) for i, (lang, toxic, logit) in enumerate(examples)]
+        docs = table(spark, "doc_id bigint, lang string, toxic int, text string", *rows)
+        return ToxicityClassifier.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), **options).thresholds
+
+    monkeypatch.setattr(TextCnn, "fit", lambda *_, **__: WordCounter())
+    return fit
+
+
 def test_logits_pool_every_window_of_a_text(network, monkeypatch):
     monkeypatch.setattr(text_cnn, "WINDOWS_AT_ONCE", 4)
     texts = [np.random.default_rng(n_words).integers(1, 30, (n_words, 3)) for n_words in (0, 1, 3, 4, 5, 50)]
@@ -80,6 +98,23 @@ def test_thresholds_move_only_for_enough_errors():
     assert best_threshold(logits[:21], toxic[:21]) == 0.5
 
 
+def test_a_rare_language_is_calibrated_on_its_labels_outside_the_sample(thresholds_of, monkeypatch):
+    groups = [("en", 0, -4, 1000), ("en", 1, 4, 1000), ("xx", 0, -4, 20), ("xx", 1, -2, 20), ("xx", None, -1, 99)]
+    thresholds = thresholds_of(groups, max_texts_per_label=30)
+    assert sigmoid(-4) < thresholds.get("xx", 0.5) <= sigmoid(-2)
+    assert thresholds["en"] == 0.5
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_KEYS", 0)
+    assert thresholds_of(groups, max_texts_per_label=30) == thresholds
+
+
+@pytest.mark.parametrize("max_texts", [60, 600, 6000])
+def test_the_size_of_the_sample_does_not_move_a_threshold(thresholds_of, max_texts):
+    groups = [("en", 0, -4, 2500), ("en", 0, -1, 100), ("en", 1, -1, 300)]
+    groups += [("de", 0, -4, 2000), ("de", 0, 1, 600), ("de", 1, 1, 300)]
+    expected = {"en": sigmoid(-1), "de": sigmoid(1.05)}
+    assert thresholds_of(groups, max_texts_per_label=max_texts) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("labels", "options"), [([], {}), ([(0, 0)], {}), ([(0, 1)], {"max_sample_bytes": 3})])
 def test_without_a_toxic_example_in_the_sample_nothing_is_flagged(spark, labels, options):
     docs = documents(spark, ["blorp", "the"])
