@@ -10,15 +10,17 @@ from tallyfit.sources.tables import local_table
 def sample_per_label(rows: DataFrame, label: str, identity: str, max_rows: int, max_labels: int) -> DataFrame:
     """Up to ``max_rows`` distinct ``identity`` values of every non-null label, those with the least hashes.
 
-    Returns the two columns. The labels are counted first, so that the scan passes on only about twice the
-    wanted rows and no task sorts more. More than ``max_labels`` labels are refused, which bounds the sample.
+    Returns the two columns. Each label's distinct hashes are counted first, so that the scan passes on about
+    twice the wanted values, however many copies there are, and no task sorts more. More than ``max_labels``
+    labels are refused, which bounds the sample.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, identity)
-    counts = labelled.groupBy(label).agg((F.lit(2.0 * max_rows) / F.count("*")).alias("_rate"))
+    hashed = F.xxhash64(identity)
+    counts = labelled.groupBy(label).agg((F.lit(2.0 * max_rows) / F.count_distinct(hashed)).alias("_rate"))
     rates = counts.limit(max_labels + 1).collect()
     if len(rates) > max_labels:
         raise TallyfitError(f"column {label!r} has more than {max_labels} distinct labels")
-    draw = F.xxhash64(identity) / 2.0**64 + 0.5
+    draw = hashed / 2.0**64 + 0.5
     return (
         labelled.join(F.broadcast(local_table(rows.sparkSession, rates, counts.schema)), label)
         .where(draw <= F.col("_rate"))

@@ -71,6 +71,14 @@ def test_samples_are_bounded_per_label_and_repeatable(spark):
         sample_per_label(rows, "label", "id", 50, max_labels=1)
 
 
+@pytest.mark.parametrize("max_rows", [50, 1000])
+def test_copies_do_not_shrink_a_sample(spark, max_rows):
+    rows = spark.range(100_000).selectExpr("'en' AS label", "concat('text ', least(id, 499)) AS text")
+    sample = rows_of(sample_per_label(rows, "label", "text", max_rows, max_labels=1))
+    assert len(sample) == min(max_rows, 500)
+    assert_rows(sample_per_label(rows.distinct(), "label", "text", max_rows, max_labels=1), sample)
+
+
 def test_held_out_accuracy(spark):
     docs = read_table(spark, sample_tables("sf0.01"), "documents")
     held_out = queries.predicted_languages(spark, sample_tables("sf0.01")).where("held_out").join(docs, "doc_id")
