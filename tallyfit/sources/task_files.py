@@ -3,12 +3,15 @@
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 from tallyfit.sources.folders import Folder
 
@@ -55,10 +58,59 @@ class TaskFolder:
 
     def write(self, path: str, sources: Iterable[pa.NativeFile]) -> None:
         """Join the sources into a new file. It is filled beside the folder and moved in when it is complete."""
-        unfinished, final = f"{posixpath.dirname(self.root)}/_unfinished-{uuid.uuid4().hex}", f"{self.root}/{path}"
-        with self._files.open_output_stream(unfinished, compression=None) as writer:
-            for source in sources:
-                with source:
-                    shutil.copyfileobj(source, writer, CHUNK_BYTES)
+        with self._draft(path) as draft, self._files.open_output_stream(draft, compression=None) as writer:
+            _pour(sources, writer)
+
+    def can_write_ranges(self) -> bool:
+        """Whether several tasks can write into one file at their own offsets, as on a local or mounted disk."""
+        return self.store == "file://"
+
+    @contextmanager
+    def drafts(self, paths: Iterable[str]) -> Iterator[dict[str, str]]:
+        """An empty file beside the folder for each path, for ``write_range``. They move in if the block succeeds."""
+        with ExitStack() as stack:
+            drafts = {path: stack.enter_context(self._draft(path)) for path in paths}
+            for draft in drafts.values():
+                open(draft, "xb").close()
+            yield drafts
+
+    @contextmanager
+    def _draft(self, path: str) -> Iterator[str]:
+        """A fresh name beside the folder. Its file becomes ``path`` if the block succeeds, and is removed if not."""
+        draft, final = f"{posixpath.dirname(self.root)}/_unfinished-{uuid.uuid4().hex}", f"{self.root}/{path}"
+        try:
+            yield draft
+        except Exception:
+            with suppress(OSError):
+                self._files.delete_file(draft)
+            raise
         self._files.create_dir(posixpath.dirname(final))
-        self._files.move(unfinished, final)
+        self._files.move(draft, final)
+
+
+def write_range(draft: str, start: int, length: int, sources: Iterable[pa.NativeFile]) -> None:
+    """Fill ``length`` bytes of a draft from the sources. A repeated task merely writes the same bytes again."""
+    with open(draft, "r+b") as writer:
+        writer.seek(start)
+        _pour(sources, writer)
+        if writer.tell() != start + length:
+            raise OSError(f"got {writer.tell() - start} bytes instead of {length} for offset {start} of {draft}")
+
+
+def run_as_tasks(rows: DataFrame, n_tasks: int, action: Callable[..., None]) -> None:
+    """Call ``action`` with the other columns of each row, in the task that its column ``task`` numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(**row)
+            yield batch
+
+    dealt = rows.repartitionById(n_tasks, "task").drop("task")
+    dealt.mapInArrow(run, dealt.schema).write.format("noop").mode("append").save()
+
+
+def _pour(sources: Iterable[pa.NativeFile], writer: pa.NativeFile | BinaryIO) -> None:
+    for source in sources:
+        with source:
+            shutil.copyfileobj(source, writer, CHUNK_BYTES)

@@ -20,7 +20,7 @@ from tallyfit.session import session_settings
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
 from tallyfit.sources.tables import local_table
-from tallyfit.sources.task_files import TaskFolder
+from tallyfit.sources.task_files import TaskFolder, run_as_tasks, write_range
 
 log = logging.getLogger(__name__)
 
@@ -88,23 +88,41 @@ def _split_large_files(lines: DataFrame, segment_bytes: int) -> DataFrame | None
 
 
 def _join_segments(staging: Folder) -> None:
-    """Make one file of each id's segments: by the file system if it can, or else by streaming them in a task."""
+    """Make one file of each id's segments: by the file system, by a task per segment, or failing both by one task."""
     by_file = defaultdict(list)
     for name in sorted(staging.names(), key=len):
         if SEGMENT_MARK in name:
             by_file[name.partition(SEGMENT_MARK)[0]].append(name)
 
+    in_task = TaskFolder.of(staging)
     if staging.can_concatenate():
         for file, segments in by_file.items():
             staging.concatenate_staged(segments, f"{file}/{JOINED_PART}")
+    elif in_task.can_write_ranges():
+        _write_as_ranges(staging.spark, in_task, by_file)
     else:
         files = local_table(staging.spark, by_file.items(), "file string, segments array<string>")
-        appended = files.repartition(len(by_file)).mapInArrow(partial(_append, TaskFolder.of(staging)), files.schema)
+        appended = files.repartition(len(by_file)).mapInArrow(partial(_append, in_task), files.schema)
         appended.write.format("noop").mode("append").save()
     for segments in by_file.values():
         staging.discard_staged(segments)
 
 
+def _write_as_ranges(spark: SparkSession, staging: TaskFolder, by_file: Mapping[str, list[str]]) -> None:
+    def write_segment(draft: str, start: int, length: int, part: str) -> None:
+        write_range(draft, start, length, [staging.open(part)])
+
+    with staging.drafts(f"{file}/{JOINED_PART}" for file in by_file) as drafts:
+        ranges = []
+        for draft, segments in zip(drafts.values(), by_file.values(), strict=True):
+            start = 0
+            for part, length in (found for segment in segments for found in staging.walk(segment)):
+                ranges.append((len(ranges), draft, start, length, part))
+                start += length
+        rows = local_table(spark, ranges, "task int, draft string, start bigint, length bigint, part string")
+        run_as_tasks(rows, len(ranges), write_segment)
+
+
 def _append(staging: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

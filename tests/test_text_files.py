@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tallyfit.session import session_settings
 from tallyfit.sources import text_files
 from tallyfit.sources.file_copy import copy_files
 from tallyfit.sources.folders import Folder
+from tallyfit.sources.task_files import TaskFolder
 from tallyfit.sources.text_files import land_lines, landed_file_id, read_lines_with_header, read_numbered_lines
 from tests.support import assert_rows, table
 
@@ -31,6 +33,22 @@ def lines(spark):
     return table(spark, LINES, *reversed(rows))
 
 
+@pytest.fixture
+def reading_tasks(tmp_path_factory, monkeypatch):
+    """Counts the tasks that open a file, and loses each of them once."""
+    marks, open_file = tmp_path_factory.mktemp("tasks"), TaskFolder.open
+
+    def mark_and_open(folder, path):
+        if task := TaskContext.get():
+            if task.attemptNumber() == 0:
+                raise OSError("task lost on purpose")
+            (marks / f"{task.stageId()}-{task.partitionId()}").touch()
+        return open_file(folder, path)
+
+    monkeypatch.setattr(TaskFolder, "open", mark_and_open)
+    return lambda: len(list(marks.iterdir()))
+
+
 def contents(folder):
     return {path.relative_to(folder): path.read_bytes() for path in folder.glob("*/part-*")}
 
@@ -65,6 +83,19 @@ def test_a_large_file_is_sorted_by_several_tasks_and_still_lands_as_one(spark, l
     assert text_files._split_large_files(lines, 400).select("file_id").distinct().count() > 10 + len(FILES)
 
 
+@pytest.mark.parametrize("ranged", [True, False], ids=["ranged", "sequential_store"])
+def test_each_segment_has_its_own_task_if_the_store_allows(spark, tmp_path, monkeypatch, reading_tasks, ranged):
+    if not ranged:
+        monkeypatch.setattr(TaskFolder, "can_write_ranges", lambda _: False)
+    files = {key: [f"é {key} {i}".ljust(400 + i, ".") for i in range(n)] for key, n in [(1, 12), (2, 2)]}
+    rows = [(key, i << 32, line) for key, texts in files.items() for i, line in enumerate(texts)]
+    land_lines(table(spark, LINES, *rows), str(tmp_path / "landed"), segment_bytes=400)
+    found = {path.parent.name: data.decode() for path, data in contents(tmp_path / "landed").items()}
+    assert found == {f"file_id={key}": "\n".join(texts) + "\n" for key, texts in files.items()}
+    assert reading_tasks() == len(rows) if ranged else reading_tasks() <= len(files)
+    assert [path.name for path in tmp_path.iterdir()] == ["landed"]
+
+
 @pytest.mark.parametrize("splits", [{}, SMALL_SPLITS], ids=["whole", "split"])
 def test_lines_and_headers_come_back_unchanged(spark, lines, tmp_path, splits):
     folder = tmp_path / "landed"
