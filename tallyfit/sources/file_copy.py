@@ -1,6 +1,6 @@
 """Copying a folder of files byte for byte, shared out among tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice
 
@@ -12,20 +12,24 @@ from tallyfit.errors import OutputExistsError
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.scratch import checkpointed
 from tallyfit.sources.tables import local_table
-from tallyfit.sources.task_files import CHUNK_BYTES, TaskFolder
+from tallyfit.sources.task_files import CHUNK_BYTES, TaskFolder, run_as_tasks, write_range
 
 SUCCESS = "_SUCCESS"
 BYTES_PER_TASK = 256 * 1024**2
+RANGE_BYTES = 32 * 1024**2
 # Opening a file costs about as much as reading so many bytes.
 OPEN_COST_BYTES = 1024**2
 
 
-def copy_files(spark: SparkSession, source: str, target: str) -> int:
+def copy_files(spark: SparkSession, source: str, target: str, range_bytes: int = RANGE_BYTES) -> int:
     """Copy all files below ``source``, hidden and empty ones too, to ``target``. Returns how many were copied.
 
     Both folders are listed by tasks and the lists are joined. Files that are in both are compared byte for
     byte, in parallel ranges, and any difference refuses the copy before it begins. The others appear only
     when complete, so a lost task or a stopped copy resumes where it was. ``_SUCCESS`` comes last.
+
+    A file beyond ``range_bytes`` is copied by one task per range, if the target's store can concatenate files or
+    write at an offset. On any other store it takes one task.
     """
     origin, destination = Folder(spark, source), Folder(spark, target)
     reader = TaskFolder.of(origin)
@@ -40,6 +44,11 @@ def copy_files(spark: SparkSession, source: str, target: str) -> int:
         files = both.where(F.col("arrived_size").isNull())
     missing = checkpointed(files.where(F.col("path") != SUCCESS))
     n_files, n_tasks = _workload(missing)
+    if destination.can_concatenate() or writer.can_write_ranges():
+        is_large = F.col("size") > range_bytes
+        _copy_large(missing.where(is_large), reader, writer, range_bytes)
+        missing = missing.where(~is_large)
+        _, n_tasks = _workload(missing)
     copies = missing.repartition(n_tasks).mapInArrow(partial(_copy, reader, writer), missing.schema)
     copies.write.format("noop").mode("append").save()
 
@@ -80,6 +89,51 @@ def _require_equal(files: DataFrame, source: TaskFolder, target: TaskFolder) ->
         raise OutputExistsError(f"{target.root}/{path} exists and differs from {source.root}/{path}")
 
 
+def _copy_large(files: DataFrame, source: TaskFolder, target: TaskFolder, range_bytes: int) -> None:
+    """Copy in ranges, as many files at a time as there are cores, so that a stop loses no more than those."""
+    spark = files.sparkSession
+    destination = Folder(spark, f"{target.store}{target.root}")
+    waiting = files.select("path", "size").coalesce(1).toLocalIterator()
+    while sizes := dict(islice(waiting, spark.sparkContext.defaultParallelism)):
+        if destination.can_concatenate():
+            _copy_as_parts(sizes, source, destination, range_bytes)
+        else:
+            _copy_in_place(spark, sizes, source, target, range_bytes)
+
+
+def _copy_in_place(
+    spark: SparkSession, sizes: dict[str, int], source: TaskFolder, target: TaskFolder, range_bytes: int
+) -> None:
+    def copy_range(path: str, start: int, length: int) -> None:
+        with source.open(path) as original:
+            write_range(drafts[path], start, length, [original.get_stream(start, length)])
+
+    with target.drafts(sizes) as drafts:
+        _for_each_range(spark, sizes, range_bytes, copy_range)
+
+
+def _copy_as_parts(sizes: dict[str, int], source: TaskFolder, destination: Folder, range_bytes: int) -> None:
+    def copy_range(path: str, start: int, length: int) -> None:
+        with source.open(path) as original:
+            parts.write(f"{names[path]}-{start}/part", [original.get_stream(start, length)])
+
+    names = {path: str(number) for number, path in enumerate(sizes)}
+    with destination.staging_sibling() as staging:
+        parts = TaskFolder.of(staging)
+        _for_each_range(destination.spark, sizes, range_bytes, copy_range)
+        for path, name in names.items():
+            staging.concatenate_staged([f"{name}-{start}" for start in range(0, sizes[path], range_bytes)], name)
+            staging.release_staged(name, destination / path)
+
+
+def _for_each_range(
+    spark: SparkSession, sizes: dict[str, int], range_bytes: int, action: Callable[[str, int, int], None]
+) -> None:
+    starts = [(path, start) for path, size in sizes.items() for start in range(0, size, range_bytes)]
+    ranges = [(task, path, start, min(range_bytes, sizes[path] - start)) for task, (path, start) in enumerate(starts)]
+    run_as_tasks(local_table(spark, ranges, "task int, path string, start bigint, length bigint"), len(ranges), action)
+
+
 def _copy(source: TaskFolder, target: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch["path"].to_pylist():

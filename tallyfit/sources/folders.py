@@ -2,7 +2,8 @@
 
 import copy
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -100,6 +101,11 @@ class Folder:
         for name, target in targets.items():
             (self / name)._move_to(self / target)
 
+    def release_staged(self, name: str, target: "Folder") -> None:
+        """Move a finished entry out of a staging folder. Any other folder is refused."""
+        self._require_staging()
+        (self / name)._move_to(target)
+
     def discard_staged(self, names: Iterable[str]) -> None:
         """Remove intermediate entries from a folder that ``publish`` has handed out. Any other is refused."""
         self._require_staging()
@@ -122,6 +128,16 @@ class Folder:
         child._files.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def staging_sibling(self) -> Iterator["Folder"]:
+        """Make a hidden sibling with a fresh name for intermediate files. It alone is removed when the block ends."""
+        staging = Folder(self.spark, f"{self.uri.rpartition('/')[0]}/{STAGING_PREFIX}{uuid.uuid4().hex}")
+        staging.create()
+        try:
+            yield staging
+        finally:
+            staging._files.delete(staging._path, True)
+
     def publish(self, write: Callable[[str], None]) -> bool:
         """Let ``write`` fill a hidden sibling and give that this folder's name once it is complete.
 

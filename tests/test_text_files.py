@@ -1,6 +1,7 @@
 """Landing, copying and reading raw text files. The lines are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 from pyspark import TaskContext
@@ -160,6 +161,32 @@ def test_copy_is_exact_and_resumes_without_touching_what_has_arrived(spark, line
     assert contents(target) == contents(source) == original
 
 
+@pytest.mark.parametrize("settings", [{}, CONCATENATING_STORE], ids=["in_place", "concatenated"])
+def test_a_large_file_is_copied_by_one_task_per_range(spark, tmp_path, reading_tasks, settings):
+    files = {"a %20/large é.gz": random.Random(0).randbytes(2**26 + 1)}
+    write_files(tmp_path / "source", files)
+    with session_settings(spark, settings):
+        assert copy_files(spark, str(tmp_path / "source"), str(tmp_path / "copy #1")) == 1
+    assert reading_tasks() == 3
+    assert all_files(tmp_path / "copy #1") == {**files, "_SUCCESS": b""}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["copy #1", "source"]
+
+
+@pytest.mark.parametrize("settings", [{}, CONCATENATING_STORE], ids=["in_place", "concatenated"])
+def test_a_stopped_copy_in_ranges_shows_no_partial_file_and_resumes(spark, tmp_path, monkeypatch, settings):
+    files = {f"{size}.bin": random.Random(size).randbytes(size) for size in (0, 10, 11, 12, 19, 20, 21)}
+    source, target, open_file = tmp_path / "source", tmp_path / "target", TaskFolder.open
+    write_files(source, files)
+    with session_settings(spark, settings):
+        with monkeypatch.context() as patch, pytest.raises(PySparkException, match="gone"):
+            patch.setattr(TaskFolder, "open", lambda folder, path: open_file(folder, path.replace("21", "gone")))
+            copy_files(spark, str(source), str(target), range_bytes=10)
+        arrived = all_files(target)
+        assert arrived.items() < files.items()
+        assert copy_files(spark, str(source), str(target), range_bytes=10) == len(files) - len(arrived)
+    assert all_files(target) == {**files, "_SUCCESS": b""}
+
+
 @pytest.mark.parametrize("existing", [b"precious", b"old", b"new" * 2**22 + b"?"], ids=["longer", "as_long", "end"])
 def test_copy_refuses_to_replace_a_different_file(spark, tmp_path, existing):
     original = b"new" * 2**22 + b"!" if existing.endswith(b"?") else b"new"
