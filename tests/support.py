@@ -3,9 +3,11 @@
 import math
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -93,6 +95,21 @@ def executed_operators(spark) -> set[str]:
     return {name for plan in plans for name in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)}
 
 
+@contextmanager
+def stages_run(spark) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that ran in it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages.extend(store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage))
+
+
 def rows_in_file_order(folder: Path) -> list[tuple]:
     """The rows of a folder's Parquet parts, as a reader who opens them by name would see them."""
     parts = sorted(folder.glob("part-*.parquet"))

@@ -9,7 +9,7 @@ import pytest
 from tallyfit.operators import neighbours
 from tallyfit.plans.artists import similar_artists
 from tallyfit.plans.sql_parts import TAGS
-from tests.support import rows_of, run_sql, sample_tables, table
+from tests.support import rows_of, run_sql, sample_tables, stages_run, table
 
 CORPUS = "name string, terms array<string>"
 
@@ -60,6 +60,30 @@ def test_the_search_can_be_exact_with_twins_salted_terms_and_a_huge_profile(spar
     assert shares == pytest.approx(1)
 
 
+def mixed_profiles(n_entities):
+    """Made-up profiles that are all different mixes of a few frequent terms."""
+    draw = Random(5)
+    return [(f"e{i}", [f"t{term}" for term in draw.sample(range(24), 6)]) for i in range(n_entities)]
+
+
+def test_compared_pairs_are_not_shuffled(spark):
+    rows = mixed_profiles(1200)
+    occurrences = [(name, term) for name, terms in rows for term in terms]
+    with stages_run(spark) as stages:
+        shares = shares_of_best(neighbours.nearest_neighbours(table(spark, CORPUS, *rows), "name", 5), occurrences, 5)
+    assert (shares >= 0.9).mean() >= 0.95
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * len(occurrences)
+
+
+@pytest.mark.parametrize("quality", [0.9, 1])
+def test_later_passes_read_on_until_every_row_is_proven(spark, monkeypatch, quality):
+    for name, value in {"FIRST_DEPTH": 4, "HOLDERS_PER_PASS": 30, "HOLDERS_AT_ONCE": 7, "PAIRS_PER_KEY": 64}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    rows = mixed_profiles(200)
+    found = neighbours.nearest_neighbours(table(spark, CORPUS, *rows), "name", 3, quality, max_unproven=0)
+    assert shares_of_best(found, [(name, term) for name, terms in rows for term in terms], 3).min() > quality - 1e-9
+
+
 def test_no_artists_have_no_neighbours(spark, empty_tables):
     found = similar_artists(spark, empty_tables)
     assert found.columns == ["artist", "place", "other_artist", "similarity"]
