@@ -11,15 +11,15 @@ AddBatch = Callable[[np.ndarray, pa.RecordBatch], None]
 
 SLICE_LENGTH = 512
 SLICE_SCHEMA = "start bigint, amounts binary"
-# The tasks' arrays are fetched as they are while together they hold at most this many doubles (32 MB).
-MAX_FETCHED = 2**22
+# Fetching the tasks' arrays instead of their sum may cost this many more doubles (256 KB). A fit pays it every step.
+MAX_SURPLUS = 2**15
 
 
 def sum_over_batches(frame: DataFrame, size: int, add_batch: AddBatch, n_tasks: int | None = None) -> np.ndarray:
     """Let every task add its batches into an array of ``size`` doubles, and sum those arrays.
 
     The arrays are cut into slices that are added up on the cluster, so only ``size`` numbers come back
-    however many tasks ran. That stage is skipped if ``n_tasks`` is known to be small.
+    however many tasks ran. That stage is skipped if the arrays of ``n_tasks`` are hardly more than their sum.
     """
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +30,7 @@ def sum_over_batches(frame: DataFrame, size: int, add_batch: AddBatch, n_tasks:
         yield _as_batch({start: sums[start : start + SLICE_LENGTH] for start in range(0, size, SLICE_LENGTH)})
 
     slices = frame.mapInArrow(sum_in_task, SLICE_SCHEMA)
-    if n_tasks is None or n_tasks * size > MAX_FETCHED:
+    if n_tasks is None or (n_tasks - 1) * size > MAX_SURPLUS:
         slices = slices.repartition("start").mapInArrow(lambda batches: [_as_batch(_add_slices(batches))], SLICE_SCHEMA)
     total = np.zeros(size)
     for start, amounts in _add_slices(slices.toArrow().to_batches()).items():

@@ -4,14 +4,17 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.errors import SchemaError, TallyfitError
+from tallyfit.functions.vectors import sparse_vector
 from tallyfit.ml import DescentRegression
 from tallyfit.ml.cross_products import CrossProducts
 from tallyfit.ml.features import training_rows
+from tallyfit.ml.objectives import open_objective
 from tallyfit.ml.registry import rank_models, sound_models
 from tallyfit.ml.ridge import choose_penalty, predict_from_terms, predict_from_vectors, solve_ridge
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, stages_run, table
 
 
 def test_the_solver_goes_on_to_its_tolerance_or_says_that_it_has_not():
@@ -55,6 +58,16 @@ def test_even_the_rarest_of_many_categories_is_learned(spark):
     assert predict_from_terms(corpus, penalty=0.001).where("abs(pred - label) < 0.05").count() == 1500
 
 
+def test_a_wide_step_fetches_one_gradient_however_many_tasks_ran(spark):
+    width = 40_000
+    x = sparse_vector(width, F.array("id"), F.array(F.lit(1.0)))
+    points = spark.range(width, numPartitions=12).select(x.alias("x"), F.col("id").alias("y"))
+    with open_objective(training_rows(points, "x", "y", width), width) as (objective, _), stages_run(spark) as stages:
+        gradient = objective.gradient(np.zeros(width + 1))
+    assert gradient == pytest.approx(-np.append((width - 1) / 2, np.arange(width) / width))
+    assert 0 < sum(stage.resultSize() for stage in stages) < 2 * gradient.nbytes
+
+
 def test_the_greatest_width_is_a_parameter(spark):
     points = table(spark, "features array<double>, label double", ([1.0, 2.0, 3.0], 1.0))
     with pytest.raises(SchemaError, match="raise maxFeatures"):
