@@ -13,7 +13,7 @@ from tallyfit.operators import tfidf
 from tallyfit.session import session_settings
 from tallyfit.sources.csv_files import read_csv_as_text
 from tallyfit.sources.tables import read_table
-from tests.support import assert_rows, physical_plan, rows_in_file_order, rows_of, sample_tables, table
+from tests.support import assert_rows, physical_plan, rows_in_file_order, rows_of, sample_tables, stages_run, table
 
 TEXTS = ["Good hotel, good food!", "good  ROOM", "hotel\nroom café good", "!!!", "id hotel", None]
 
@@ -108,6 +108,30 @@ def test_one_file_gives_the_same_matrix_when_many_tasks_read_it(spark, tmp_path)
     assert rows_in_file_order(tmp_path / "split") == rows_in_file_order(tmp_path / "whole")
 
 
+def test_distinctive_terms_are_counted_and_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "TOKENS_PER_TASK", 2000)
+    groups = [None, *range(1, 60), *[0] * 30]
+    rows = [(groups[i % 90], [f"t{(i * i + 7 * j) % 9001}" for j in range(20)]) for i in range(1800)]
+    corpus = table(spark, "hotel int, terms array<string>", *rows, (98, None), (99, []))
+    with stages_run(spark) as stages:
+        found = rows_of(tfidf.distinctive_terms(corpus, "hotel", 3))
+
+    counts = Counter((hotel, term) for hotel, terms in rows for term in terms)
+    doc_freqs, expected = Counter(term for _, term in counts), []
+    for hotel in set(groups):
+        own = [(term, n, doc_freqs[term], n / doc_freqs[term]) for (of, term), n in counts.items() if of == hotel]
+        own.sort(key=lambda scored: (-scored[-1], scored[0]))
+        expected += [(hotel, place, *scored) for place, scored in enumerate(own[:3], 1)]
+    assert Counter(found) == Counter(expected)
+    # The counts are written once and scanned twice: streamed into the vocabulary, and then sorted for the ranking.
+    written, _, ranked = sorted(
+        (stage.stageId(), stage.numTasks())
+        for stage in stages
+        if len(counts) in (stage.inputRecords(), stage.outputRecords())
+    )
+    assert min(written[1], ranked[1]) >= len(counts) / 4000
+
+
 def test_a_huge_token_and_a_large_size_are_no_obstacle(spark):
     huge = "z" * 9 * 2**20
     matrix = term_matrix(corpus_of(spark, ["a b", f"a {huge}", "a"]), "id", 60_000)
