@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.errors import TallyfitError
-from tallyfit.sources.tables import local_table
 
 
 def sample_per_label(rows: DataFrame, label: str, identity: str, max_rows: int, max_labels: int) -> DataFrame:
@@ -16,15 +15,14 @@ def sample_per_label(rows: DataFrame, label: str, identity: str, max_rows: int,
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, identity)
     hashed = F.xxhash64(identity)
-    counts = labelled.groupBy(label).agg((F.lit(2.0 * max_rows) / F.count_distinct(hashed)).alias("_rate"))
+    counts = labelled.groupBy(label).agg(F.lit(2.0 * max_rows) / F.count_distinct(hashed))
     rates = counts.limit(max_labels + 1).collect()
     if len(rates) > max_labels:
         raise TallyfitError(f"column {label!r} has more than {max_labels} distinct labels")
     draw = hashed / 2.0**64 + 0.5
+    own_rate = F.coalesce(*(F.when(F.col(label) == F.lit(value), rate) for value, rate in rates), F.lit(None))
     return (
-        labelled.join(F.broadcast(local_table(rows.sparkSession, rates, counts.schema)), label)
-        .where(draw <= F.col("_rate"))
-        .select(label, identity)
+        labelled.where(draw <= own_rate)
         .distinct()
         .withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
         .where(F.col("_rank") <= max_rows)
